@@ -16,6 +16,8 @@ def register_table_functions(spark: SparkSession) -> None:
     They yield the same rows and columns as the DataFrame extractors, and need no join or shuffle::
 
         SELECT p.url, t.team, t.pts FROM pages AS p, LATERAL box_score_rows(p.html) AS t
+
+    A page that yields nothing drops out. Spark 4.1 drops it from a ``LEFT JOIN LATERAL`` as well.
     """
     extractors = {
         "box_score_rows": (BOX_SCORE_READER, let("box", box_of("page"), team_rows("box"))),

@@ -11,17 +11,15 @@ from scorelake.runtime import spread
 from scorelake.sources.lake import Lake, read_input
 
 _PAGE_YIELD = """
-    WITH yielded AS (
-        SELECT 'box_fetches' AS log, page.fetch_id, team.team IS NOT NULL AS found, team.team AS name
-        FROM {box_fetches} AS page LEFT JOIN LATERAL box_score_rows(page.html) AS team
-        UNION ALL
-        SELECT 'schedule_pages', page.fetch_id, game.row_no IS NOT NULL, game.home
-        FROM {schedule_pages} AS page LEFT JOIN LATERAL schedule_rows(page.html) AS game
-        UNION ALL
-        SELECT 'season_pages', page.fetch_id, club.row_no IS NOT NULL, club.team_name
-        FROM {season_pages} AS page LEFT JOIN LATERAL per_game_rows(page.html) AS club
+    WITH yielded (log, fetch_id, is_row, name) AS (
+        SELECT 'box_fetches', fetch_id, true, team FROM {box_fetches}, LATERAL box_score_rows(html)
+        UNION ALL SELECT 'schedule_pages', fetch_id, true, home FROM {schedule_pages}, LATERAL schedule_rows(html)
+        UNION ALL SELECT 'season_pages', fetch_id, true, team_name FROM {season_pages}, LATERAL per_game_rows(html)
+        UNION ALL SELECT 'box_fetches', fetch_id, false, NULL FROM {box_fetches}
+        UNION ALL SELECT 'schedule_pages', fetch_id, false, NULL FROM {schedule_pages}
+        UNION ALL SELECT 'season_pages', fetch_id, false, NULL FROM {season_pages}
     )
-    SELECT log, fetch_id, int(count_if(found)) AS n_rows, sort_array(collect_list(name)) AS names
+    SELECT log, fetch_id, int(count_if(is_row)) AS n_rows, sort_array(collect_list(name)) AS names
     FROM yielded
     GROUP BY log, fetch_id
 """
