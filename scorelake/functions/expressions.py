@@ -1,13 +1,13 @@
 """Literals, names and array idioms for composing SQL expressions."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 
 def literal(value: str | float) -> str:
-    """A string, or a double without loss of precision."""
+    """A string, or a finite double without loss of precision."""
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return f"double('{float(value)!r}')"
+    return f"{float(value)!r}D"
 
 
 def quoted(name: str) -> str:
@@ -15,6 +15,10 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def aliased(columns: Mapping[str, str]) -> list[str]:
+    return [f"{value} AS {name}" for name, value in columns.items()]
+
+
 def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
@@ -38,6 +42,12 @@ def last_match(keys: str, values: str, key: str) -> str:
     return f"get({values}, size({keys}) - int(array_position(reverse({keys}), {key})))"
 
 
+def last_matches(keys: str, values: str, wanted: str) -> str:
+    """``last_match`` for every key in the array ``wanted``, computing ``keys`` and ``values`` only once."""
+    backwards = struct(keys=f"reverse({keys})", items=f"reverse({values})")
+    return let("backwards", backwards, f"transform({wanted}, key -> {first_match('backwards.keys', 'backwards.items', 'key')})")
+
+
 def last_per_key(items: str, field: str) -> str:
     """The structs of ``items`` that are the last with their value of ``field``, which must not be null."""
     keys = f"{items}.{field}"

@@ -31,12 +31,13 @@ class PageReader(NamedTuple):
 
     read: Callable[[Element], Any]
     arrow_type: pa.DataType
+    skip_plain_rows: bool = False
 
     def udf(self):
-        read, arrow_type = self
+        read, arrow_type, skip_plain_rows = self
 
         def read_pages(pages: pa.Array) -> pa.Array:
-            return pa.array((read(parse(html.as_py())) for html in pages), arrow_type, size=len(pages))
+            return pa.array((read(parse(html.as_py(), skip_plain_rows)) for html in pages), arrow_type, size=len(pages))
 
         return F.arrow_udf(read_pages, from_arrow_type(arrow_type))
 
@@ -87,7 +88,7 @@ def box_score_reader(footer_table_id: str, markers: Sequence[str]) -> PageReader
 
     texts = pa.list_(_TEXT)
     fields = {"clubs": texts, "details": texts, "tables": pa.list_(_TABLE), "comments": pa.map_(_TEXT, _COMMENT)}
-    return PageReader(read, pa.struct(fields))
+    return PageReader(read, pa.struct(fields), skip_plain_rows=True)
 
 
 def _text(element: Element) -> str:

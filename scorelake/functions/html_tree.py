@@ -12,16 +12,25 @@ from xml.etree.ElementTree import Element, SubElement
 COMMENT = "#comment"
 
 _ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)[^>=]*+)*+"""
-_TOKEN = re.compile(
-    rf"""<(?:
-        (script|style|title|textarea)(?=[\s/>]){_ATTRIBUTES}>((?:[^<]++|<(?!/\1[\s/>]))*+)[^>]*+>?
-      | ([a-z][^\s/>]*+)({_ATTRIBUTES})>(?:([^<]*+)</\3>)?
-      | /([a-z][^\s/>]*+)[^>]*+>
-      | !--((?=-?>)|(?:[^-]++|-(?!-!?>))*+)(?:-{{0,2}}!?>|\Z)
-      | [a-z!?/][^>]*+>?
-    )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
+# The content of a table's head or body, if it is nothing but rows, cells and text.
+_PLAIN_ROWS = r"(?:(?<=<thead>|<tbody>)[^<]*+(?:</?t[rdh][\s>][^<]*+)*+(?=</t(?:head|body)>))?"
+
+
+def _token_pattern(passed_over: str = "") -> re.Pattern:
+    """Raw-text elements, start tags (with their text and end tag if those follow), end tags, comments, the rest."""
+    return re.compile(
+        rf"""<(?:
+            (script|style|title|textarea)(?=[\s/>]){_ATTRIBUTES}>((?:[^<]++|<(?!/\1[\s/>]))*+)[^>]*+>?
+          | ([a-z][^\s/>]*+)({_ATTRIBUTES})>{passed_over}(?:([^<]*+)</\3>)?
+          | /([a-z][^\s/>]*+)[^>]*+>
+          | !--((?=-?>)|(?:[^-]++|-(?!-!?>))*+)(?:-{{0,2}}!?>|\Z)
+          | [a-z!?/][^>]*+>?
+        )""",
+        re.ASCII | re.IGNORECASE | re.VERBOSE,
+    )
+
+
+_ALL_TOKENS, _TOKENS_OUTSIDE_PLAIN_ROWS = _token_pattern(), _token_pattern(_PLAIN_ROWS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&(?:#[xX]?[0-9a-fA-F]+;?|([0-9a-zA-Z]++(?:;|(?!=))))")
 
@@ -67,13 +76,18 @@ def _decode_entity(match: re.Match) -> str:
 _PARSED_ATTRIBUTES = _ParsedAttributes()
 
 
-def parse(html: str | None) -> Element:
-    """The page's tree. Comments are ``COMMENT`` elements that keep their exact text in the attribute ``text``."""
-    pieces = iter(_TOKEN.split(html or ""))
+def parse(html: str | None, skip_plain_rows: bool = False) -> Element:
+    """The page's tree. Comments are ``COMMENT`` elements that keep their exact text in the attribute ``text``.
+
+    ``skip_plain_rows`` leaves table heads and bodies empty if they hold only rows, cells and text. That is most
+    of a page, and of no use to a reader of footers.
+    """
+    tokens = _TOKENS_OUTSIDE_PLAIN_ROWS if skip_plain_rows else _ALL_TOKENS
+    pieces = iter(tokens.split(html or ""))
     page = Element("#page")
     page.text = unescape(next(pieces))
     stack = [page]
-    for raw_tag, raw_text, start, attributes, leaf_text, end, comment, text in zip(*[pieces] * (_TOKEN.groups + 1)):
+    for raw_tag, raw_text, start, attributes, leaf_text, end, comment, text in zip(*[pieces] * (tokens.groups + 1)):
         if start:
             tag = start.lower()
             if _make_room(stack, tag):

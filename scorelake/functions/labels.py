@@ -4,7 +4,7 @@ from scorelake.functions.expressions import let, literal
 from scorelake.functions.text import strip_text
 
 _TRAILING_STAR = r"\*\z"
-_LETTER_RUN_EDGE = r"(?<=\P{L})(?=\p{L})|(?<=\p{L})(?=\P{L})"
+_LETTER_RUN = r"\p{L}+|\P{L}+"
 
 
 def team_code(table_id: str) -> str:
@@ -19,8 +19,8 @@ def club_name(text: str) -> str:
 
 def model_title(slug: str) -> str:
     """``Multi-Layer Perceptron`` from ``multi-layer_perceptron``: each run of letters is capitalised."""
-    runs = f"split(replace({slug}, '_', ' '), {literal(_LETTER_RUN_EDGE)})"
-    return f"array_join(transform({runs}, letters -> initcap(letters)), '')"
+    runs = f"regexp_extract_all(replace({slug}, '_', ' '), {literal(_LETTER_RUN)}, 0)"
+    return f"array_join(transform({runs}, run -> concat(upper(substr(run, 1, 1)), lower(substr(run, 2)))), '')"
 
 
 def matchup_label(visitor: str, home: str) -> str:

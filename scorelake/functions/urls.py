@@ -1,5 +1,7 @@
 """Sites, link targets and the addresses of a league's pages."""
 
+import re
+
 from scorelake.functions.dates import season_end_year
 from scorelake.functions.expressions import let, literal
 from scorelake.functions.text import extract, strip_text
@@ -47,9 +49,11 @@ def _without_dot_segments(url: str) -> str:
         THEN concat({origin}, '/', array_join({kept}, '/'), {rest}) ELSE {url} END"""
 
 
-def path_basename(path: str) -> str:
-    """The last ``/``-separated piece."""
-    return f"substring_index({path}, '/', -1)"
+def path_basename(path: str, suffix: str = "") -> str:
+    """The last ``/``-separated piece, without ``suffix`` if it ends in that."""
+    name = f"substring_index({path}, '/', -1)"
+    ending = literal(re.escape(suffix) + r"\z")
+    return f"regexp_replace({name}, {ending}, '')" if suffix else name
 
 
 def league_year(href: str) -> str:

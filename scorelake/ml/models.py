@@ -1,14 +1,15 @@
 """Fitted scalers and models, and their application to DataFrames."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
-from scorelake.functions.expressions import array, literal
+from scorelake.functions.expressions import aliased, array, literal
 
 
 @dataclass(frozen=True, eq=False)
@@ -19,13 +20,17 @@ class Scaler:
     mean: np.ndarray
     scale: np.ndarray
 
+    def expressions(self) -> dict[str, str]:
+        """Each feature's scaled value as SQL."""
+        parameters = zip(self.features, map(literal, self.mean), map(literal, self.scale))
+        return {name: f"(({name} - {mean}) / {scale})" for name, mean, scale in parameters}
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the features scaled in place."""
-        scaled = {
-            name: f"({name} - {literal(mean)}) / {literal(scale)} AS {name}"
-            for name, mean, scale in zip(self.features, self.mean, self.scale)
-        }
-        return rows.selectExpr(*(scaled.get(name, name) for name in rows.columns))
+        return rows.selectExpr(*aliased({name: name for name in rows.columns} | self.expressions()))
+
+    def transform(self, matrix: np.ndarray) -> np.ndarray:
+        return (matrix - self.mean) / self.scale
 
 
 @dataclass(frozen=True, eq=False)
@@ -38,9 +43,12 @@ class LinearModel:
     kind = "linear"
     layers = None
 
-    def column(self, features: Sequence[str]) -> Column:
-        terms = (f"{literal(weight)} * {name}" for weight, name in zip(self.weights, features, strict=True))
-        return F.expr(" + ".join((literal(self.intercept), *terms)))
+    def predict(self, scaled: np.ndarray) -> np.ndarray:
+        return scaled @ self.weights + self.intercept
+
+    def expression(self, scaled: Iterable[str]) -> str:
+        terms = (f"{literal(weight)} * {value}" for weight, value in zip(self.weights, scaled, strict=True))
+        return " + ".join((literal(self.intercept), *terms))
 
 
 @dataclass(frozen=True, eq=False)
@@ -66,14 +74,6 @@ class Network:
         input_weights, biases, output_weights = self.parts()
         return np.maximum(scaled @ input_weights + biases, 0) @ output_weights + self.intercept
 
-    def column(self, features: Sequence[str]) -> Column:
-        """Two matrix products per Arrow batch; as a SQL expression this would be over a thousand terms a row."""
-
-        def forward(*columns: pa.Array) -> pa.Array:
-            return pa.array(self.predict(as_matrix(columns)))
-
-        return F.arrow_udf(forward, "double")(*features)
-
 
 Model = LinearModel | Network
 
@@ -102,12 +102,23 @@ class Bundle:
 
     def with_predictions(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns ``keep`` of each unscaled row, and all models' values for it in the array ``predictions``."""
-        features = self.scaler.features
-        scaled = self.scaler.apply(rows.selectExpr(*keep, *features))
-        predictions = F.array(*(model.column(features) for model in self.models.values())).cast("array<double>")
-        predicted = scaled.select(*keep, predictions.alias("predictions"))
+        predicted = rows.select(*keep, self._predictions().alias("predictions"))
         return predicted if self.models else predicted.limit(0)
 
+    def _predictions(self) -> Column:
+        """Linear models are plain SQL. A network would be thousands of terms, so its bundle runs as matrix products."""
+        scaler, models = self.scaler, list(self.models.values())
+        if all(model.kind == "linear" for model in models):
+            scaled = scaler.expressions().values()
+            return F.expr(f"CAST({array(model.expression(scaled) for model in models)} AS array<double>)")
+
+        def predict(rows: pa.Array) -> pa.Array:
+            scaled = scaler.transform(rows.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(scaler.features)))
+            values = np.column_stack([model.predict(scaled) for model in models])
+            return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * len(models), values.ravel())
+
+        return F.arrow_udf(predict, ArrayType(DoubleType()))(F.expr(array(scaler.features)))
+
     def by_model(self, rows: DataFrame) -> DataFrame:
         """Turn the array ``predictions`` into one row per ``model`` and its ``predicted`` value."""
         slugs = f"CAST({array(map(literal, self.models))} AS array<string>)"

@@ -76,7 +76,7 @@ class TrainingSet:
 
         def pack(block: pa.Table) -> pa.Table:
             rows = as_matrix(block.sort_by("draw").select([*scaler.features, LABEL]).columns)
-            rows[:, :-1] = (rows[:, :-1] - scaler.mean) / scaler.scale
+            rows[:, :-1] = scaler.transform(rows[:, :-1])
             return pa.table({"block": block["block"][:1], "rows": [rows.tobytes()]})
 
         draw = f"xxhash64({', '.join(FACT_KEY)})"

@@ -7,7 +7,7 @@ column, so a page's blocks are matched to each other within its own row and noth
 from pyspark.sql import DataFrame
 
 from scorelake.functions.dates import parse_game_date, season_label
-from scorelake.functions.expressions import array, last_match, last_per_key, let, literal, struct
+from scorelake.functions.expressions import aliased, array, last_match, last_matches, last_per_key, let, literal, struct
 from scorelake.functions.html_readers import box_score_reader
 from scorelake.functions.labels import team_code
 from scorelake.functions.text import strip_text, to_number
@@ -69,10 +69,13 @@ def page_error(box: str) -> str:
     return let("checked", box, error)
 
 
-def _keyed_stats(cells: str, fields: tuple[Field, ...]) -> dict[str, str]:
-    """Each field's number from the last cell with its ``data-stat``."""
-    texts = {field: last_match(f"{cells}.stat", f"{cells}.text", literal(field.data_stat)) for field in fields}
-    return {field.name: to_number(text, field.type) for field, text in texts.items()}
+def _stat_texts(cells: str, fields: tuple[Field, ...]) -> str:
+    """For each field, the text of the last cell with its ``data-stat``."""
+    return let("keyed", cells, last_matches("keyed.stat", "keyed.text", array(literal(f.data_stat) for f in fields)))
+
+
+def _typed(texts: str, fields: tuple[Field, ...]) -> dict[str, str]:
+    return {field.name: to_number(f"{texts}[{place}]", field.type) for place, field in enumerate(fields)}
 
 
 def _period_points(cells: str, compat: bool = False) -> dict[str, str]:
@@ -87,15 +90,18 @@ def team_rows(box: str, compat: bool = False) -> str:
 
     There is a row for each team with basic totals. A block or cell that the team lacks gives nulls.
     """
+
+    def cells_in(block: str) -> str:
+        return last_match(f"{box}.{block}.team", f"{box}.{block}.cells", "totals.team")
+
     blocks = struct(
         team="totals.team",
         side=f"CASE array_position({box}.codes, totals.team) WHEN 1 THEN 0 WHEN 2 THEN 1 END",
         game_date=parse_game_date(f"{box}.date_text", compat),
-        basic="totals.cells",
-        **{
-            block: last_match(f"{box}.{block}.team", f"{box}.{block}.cells", "totals.team")
-            for block in ("advanced", "factors", "lines")
-        },
+        basic=_stat_texts("totals.cells", BASIC),
+        advanced=_stat_texts(cells_in("advanced"), ADVANCED),
+        factors=_stat_texts(cells_in("factors"), FOUR_FACTORS),
+        lines=cells_in("lines"),
     )
     row = struct(
         game_date="own.game_date",
@@ -103,9 +109,9 @@ def team_rows(box: str, compat: bool = False) -> str:
         home_team=f"get({box}.clubs, 1)",
         away_team=f"get({box}.clubs, 0)",
         team="own.team",
-        **_keyed_stats("own.basic", BASIC),
-        **_keyed_stats("own.advanced", ADVANCED),
-        **_keyed_stats("own.factors", FOUR_FACTORS),
+        **_typed("own.basic", BASIC),
+        **_typed("own.advanced", ADVANCED),
+        **_typed("own.factors", FOUR_FACTORS),
         **_period_points("own.lines", compat),
         side="own.side",
         team_name=f"get({box}.clubs, own.side)",
@@ -145,14 +151,14 @@ def footer_totals(boxes: DataFrame, blocks: tuple[str, ...] = _FOOTER_BLOCKS) ->
     )
 
 
-def _block_rows(boxes: DataFrame, block: str, columns: dict[str, str]) -> DataFrame:
-    teams = boxes.selectExpr("* EXCEPT (box)", f"inline({last_per_key(f'box.{block}', 'team')})")
-    return teams.selectExpr("* EXCEPT (cells)", *(f"{value} AS {name}" for name, value in columns.items()))
+def _block_rows(boxes: DataFrame, block: str) -> DataFrame:
+    return boxes.selectExpr("* EXCEPT (box)", f"inline({last_per_key(f'box.{block}', 'team')})")
 
 
 def four_factors(boxes: DataFrame) -> DataFrame:
     """Per page and team: pace and the four factors."""
-    return _block_rows(boxes, "factors", _keyed_stats("cells", FOUR_FACTORS))
+    teams = _block_rows(boxes, "factors").selectExpr("* EXCEPT (cells)", f"{_stat_texts('cells', FOUR_FACTORS)} AS texts")
+    return teams.selectExpr("* EXCEPT (texts)", *aliased(_typed("texts", FOUR_FACTORS)))
 
 
 def line_score(boxes: DataFrame) -> DataFrame:
@@ -161,7 +167,8 @@ def line_score(boxes: DataFrame) -> DataFrame:
     total = points.pop("total_pts")
     extra_periods = f"slice(cells, {len(QUARTERS) + 1}, size(cells) - {len(QUARTERS) + 1})"
     overtime = f"transform({extra_periods}, cell -> {to_number('cell.text', 'int')})"
-    return _block_rows(boxes, "lines", {**points, "overtime_pts": overtime, "total_pts": total})
+    columns = aliased({**points, "overtime_pts": overtime, "total_pts": total})
+    return _block_rows(boxes, "lines").selectExpr("* EXCEPT (cells)", *columns)
 
 
 def commented_html(pages: DataFrame) -> DataFrame:

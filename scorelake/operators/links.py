@@ -48,9 +48,15 @@ def season_links(pages: DataFrame) -> DataFrame:
     return page_links(pages, in_season_cell, ("scope", "data-stat", "class"))
 
 
+def flag_seasons(links: DataFrame, min_year: int = FIRST_SEASON_YEAR) -> DataFrame:
+    """Add the ``year`` in which a link's season ended, and ``kept`` if that is ``min_year`` or later."""
+    years = links.withColumn("year", F.expr(league_year("href")))
+    return years.withColumn("kept", F.col("year").isNotNull() & (F.col("year") >= min_year))
+
+
 def filter_seasons(links: DataFrame, min_year: int = FIRST_SEASON_YEAR) -> DataFrame:
-    """The links to seasons that ended in ``min_year`` or later, with that ``year``."""
-    return links.withColumn("year", F.expr(league_year("href"))).where(F.col("year") >= min_year)
+    """The links that ``flag_seasons`` keeps."""
+    return flag_seasons(links, min_year).where("kept").drop("kept")
 
 
 def expand_months(seasons: DataFrame, months: Sequence[str] = SEASON_MONTHS) -> DataFrame:

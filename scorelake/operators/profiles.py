@@ -1,9 +1,7 @@
-"""Statistical profiles of the facts: correlations, quantiles and distinct counts."""
+"""Profiles of the facts from mergeable sketches: quantiles and distinct counts."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,64 +13,9 @@ QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 _QUANTILE_ACCURACY = 1000
 _SKETCH_LOG2_BUCKETS = 14
 
-_COLUMN_SUMMARY = ("mean", "squares", "low", "high")
-_PAIR_SCHEMA = "a int, b int, n bigint, products double, " + ", ".join(
-    f"{name}_{side} double" for name in _COLUMN_SUMMARY for side in "ab"
-)
-
-
-def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient for every two ``columns``, over the rows in which both are finite.
-
-    Each batch of rows is reduced to centred sums by a few matrix products, and Spark pools those per pair of
-    columns. The coefficient is null if either column is constant on the pair's rows.
-    """
-    numbers = rows.selectExpr(*(f"double({name}) AS {name}" for name in columns))
-    no_rows = rows.sparkSession.range(len(columns) - 1, numPartitions=1).selectExpr(
-        "int(id) AS a", f"explode(sequence(int(id) + 1, {len(columns) - 1})) AS b", "0L AS n"
-    )
-    partials = numbers.mapInArrow(_summarize_pairs, _PAIR_SCHEMA).unionByName(no_rows, allowMissingColumns=True)
-
-    pair = "OVER (PARTITION BY a, b)"
-    offsets = (f"mean_{s} - try_divide(sum(n * mean_{s}) {pair}, sum(n) {pair}) AS offset_{s}" for s in "ab")
-    spreads = " * ".join(f"sqrt(sum(squares_{s} + n * offset_{s} * offset_{s}))" for s in "ab")
-    correlation = f"""CASE WHEN min(low_a) < max(high_a) AND min(low_b) < max(high_b)
-        THEN try_divide(sum(products + n * offset_a * offset_b), {spreads}) END"""
-    pooled = partials.selectExpr("*", *offsets).groupBy("a", "b")
-    names = array(map(literal, columns))
-    return pooled.agg(F.expr("sum(n) AS n_rows"), F.expr(f"{correlation} AS r")).selectExpr(
-        f"{names}[a] AS stat_a", f"{names}[b] AS stat_b", "n_rows", "if(abs(r) > 1, sign(r), r) AS correlation"
-    )
-
-
-def _summarize_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In the matrices below, entry (i, j) describes column i over the rows that also have column j."""
-    for batch in batches:
-        values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-        present = np.isfinite(values)
-        values[~present] = np.nan
-        centre = np.array([np.median(column[has]) if has.any() else 0.0 for column, has in zip(values, present)])
-        centred = np.where(present, values - centre[:, None], 0.0)
-        flags = present.astype(float)
-
-        counts, sums = flags @ flags.T, centred @ flags.T
-        means = sums / np.maximum(counts, 1)
-        summary = {
-            "mean": centre[:, None] + means,
-            "squares": np.square(centred) @ flags.T - sums * means,
-            "low": np.column_stack([np.fmin.reduce(values, axis=1, where=has, initial=np.inf) for has in present]),
-            "high": np.column_stack([np.fmax.reduce(values, axis=1, where=has, initial=-np.inf) for has in present]),
-        }
-        a, b = (index.astype(np.int32) for index in np.triu_indices(len(values), 1))
-        products = centred @ centred.T - sums * means.T
-        pairs = {"a": a, "b": b, "n": counts[a, b].astype(np.int64), "products": products[a, b]}
-        for name in _COLUMN_SUMMARY:
-            pairs |= {f"{name}_a": summary[name][a, b], f"{name}_b": summary[name][b, a]}
-        yield pa.record_batch(pairs)
-
 
 def approx_quantiles(rows: DataFrame, columns: Sequence[str], by: str = "season") -> DataFrame:
-    """Per group and column: the exact row count and the approximate ``QUANTILES``, from mergeable sketches."""
+    """Per group and column: the exact row count and the approximate ``QUANTILES``."""
     shares = array(map(literal, QUANTILES.values()))
     sketches = (F.expr(f"approx_percentile({name}, {shares}, {_QUANTILE_ACCURACY}) AS {name}") for name in columns)
     groups = rows.groupBy(by).agg(F.expr("count(*) AS n_rows"), *sketches)

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorelake.functions.expressions import first_match, let, literal, quoted, struct
+from scorelake.functions.expressions import array, first_match, let, literal, quoted, struct
 from scorelake.functions.text import to_number
 from scorelake.operators.html_tables import read_grids
 from scorelake.operators.rows import lookup_join
@@ -131,6 +131,13 @@ def typed_averages(merged: DataFrame) -> DataFrame:
     return merged.selectExpr(*kept, *texts).selectExpr(*kept, *(f"{to_number(name)} AS {name}" for name in AVERAGES))
 
 
+def differing_averages(new: DataFrame, old: DataFrame) -> DataFrame:
+    """One row for each value on which two readings of the same ``typed_averages`` disagree."""
+    both = new.join(old.selectExpr(*SNAPSHOT_KEY, f"struct({', '.join(AVERAGES)}) AS old"), list(SNAPSHOT_KEY))
+    pairs = array(struct(stat=literal(name), value=name, old_value=f"old.{name}") for name in AVERAGES)
+    return both.selectExpr(*SNAPSHOT_KEY, "team_name", f"inline({pairs})").where("value IS DISTINCT FROM old_value")
+
+
 def describe_columns(merged: DataFrame, page: str) -> DataFrame:
     """One row per ``page`` and column: its ``source_position`` and in how many rows it is present and filled."""
     cells = merged.selectExpr(page, "column_names", "posexplode_outer(cell_texts) AS (source_position, text)")

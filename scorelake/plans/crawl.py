@@ -15,7 +15,7 @@ from scorelake.sources.text_tables import UrlList
 log = logging.getLogger(__name__)
 
 
-def _season_links(index_fetches: DataFrame, min_year: int = links.FIRST_SEASON_YEAR) -> DataFrame:
+def _kept_seasons(index_fetches: DataFrame, min_year: int = links.FIRST_SEASON_YEAR) -> DataFrame:
     pages = fetches.newest_pages(index_fetches).select("url", "html")
     return links.filter_seasons(links.season_links(pages), min_year).select("url", "link_no", "href", "year")
 
@@ -26,6 +26,13 @@ def box_score_links(schedule_fetches: DataFrame) -> DataFrame:
     return links.links_by_text(pages).selectExpr("fetch_id", "url", "link_no", "target_url AS game_url")
 
 
+def season_links(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every season link of every stored league index, with its year and whether the crawl follows it."""
+    pages = fetches.successful(read_input(spark, input_dir, "index_pages")).select("fetch_id", "url", "html")
+    judged = links.flag_seasons(links.season_links(pages))
+    return judged.select("fetch_id", "link_no", "href", "target_url", "year", "kept")
+
+
 def discover_schedule_urls(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, min_year: int = links.FIRST_SEASON_YEAR
 ) -> DataFrame:
@@ -35,7 +42,7 @@ def discover_schedule_urls(
     """
     lake = Lake(spark, input_dir, output_dir)
     index_fetches = lake.read("index_pages")
-    seasons = lake.table("season_links").replace(_season_links(index_fetches, min_year))
+    seasons = lake.table("season_links").replace(_kept_seasons(index_fetches, min_year))
     months = links.expand_months(seasons)
     barren = fetches.successful(index_fetches).select("url").subtract(seasons.select("url"))
     kept, *_ = concurrently(
@@ -72,7 +79,7 @@ def resolve_page_links(spark: SparkSession, input_dir: str) -> DataFrame:
 def schedule_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Which wanted schedule pages are stored, how many games they link to, and why the others are not."""
     schedule_fetches = read_input(spark, input_dir, "schedule_pages")
-    months = links.expand_months(_season_links(read_input(spark, input_dir, "index_pages")))
+    months = links.expand_months(_kept_seasons(read_input(spark, input_dir, "index_pages")))
     wanted = months.selectExpr("schedule_url AS url").distinct().dropna()
     games = box_score_links(schedule_fetches).groupBy("url").agg(F.count_distinct("game_url").alias("games"))
     coverage = wanted.join(fetches.fetch_states(schedule_fetches), "url", "left").join(games, "url", "left")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorelake.ml.models import Bundle
 from scorelake.operators import matchups, reports, schedules
 from scorelake.plans.defaults import GAME_DAY
-from scorelake.plans.snapshots import refresh_team_averages
+from scorelake.plans.seasons import refresh_team_averages
 from scorelake.plans.training import retrain_models
 from scorelake.runtime import concurrently, materialize
 from scorelake.sources.lake import Lake

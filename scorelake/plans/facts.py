@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorelake.ml.correlations import pairwise_correlations
 from scorelake.operators import averages, facts, features, profiles
 from scorelake.plans.defaults import FACTS_CUTOFF
 from scorelake.runtime import concurrently, materialize
@@ -54,7 +55,7 @@ def pregame_averages(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, input_dir: str) -> DataFrame:
     """How the stats correlate with each other and with points, to spot leaking and redundant features."""
-    return profiles.pairwise_correlations(read_current_games(spark, input_dir), STATS)
+    return pairwise_correlations(read_current_games(spark, input_dir), STATS)
 
 
 def approx_feature_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:

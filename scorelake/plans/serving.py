@@ -11,7 +11,7 @@ from scorelake.operators import averages, features, matchups, reports
 from scorelake.plans.defaults import FACTS_CUTOFF
 from scorelake.plans.facts import read_current_games
 from scorelake.runtime import materialize
-from scorelake.schema import GAME_KEY
+from scorelake.schema import FEATURES, GAME_KEY
 from scorelake.sources.lake import Lake, read_input
 from scorelake.sources.model_store import load_models
 
@@ -24,6 +24,12 @@ def serving_features(spark: SparkSession, input_dir: str) -> DataFrame:
     return matchups.serving_features(read_input(spark, input_dir, "team_average"))
 
 
+def lookup_team_stats(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What the snapshot holds for each side of every coming game, gaps included, to see what needs repair."""
+    sides = matchups.lookup_team_stats(read_input(spark, input_dir, "slate_games"), serving_features(spark, input_dir))
+    return sides.select(*GAME_KEY, "side", "team_name", "complete", *FEATURES)
+
+
 def matchup_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Both clubs' features for every coming game that can be scored."""
     clubs = matchups.complete_clubs(serving_features(spark, input_dir))

@@ -9,6 +9,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -61,7 +62,8 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if rows.isStreaming or estimated_bytes(rows) >= cores * spark._jconf.filesMaxPartitionBytes():
         return rows
-    return rows.repartition(cores, *unique_key)
+    # By the key itself the shuffle would be skipped after a grouping by that key, whose partitions are coalesced.
+    return rows.repartition(cores, F.xxhash64(*unique_key))
 
 
 def small_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:

@@ -72,5 +72,5 @@ class DatabaseTable:
             f"{finite(quoted(name))} AS {quoted(name)}" if sql_type == "double" else quoted(name)
             for name, sql_type in rows.dtypes
         ]
-        storable = rows.selectExpr(*columns).repartition(self.connections)
-        storable.write.jdbc(self.url, self.name, mode, self._properties)
+        writer = rows.selectExpr(*columns).write.option("numPartitions", self.connections)
+        writer.jdbc(self.url, self.name, mode, self._properties)
