@@ -53,7 +53,9 @@ def lookup_join(
         return rows.join(lookup, keys, how)
     frequent = F.broadcast(_frequent_keys(rows, keys))
     slices = F.coalesce("_slices", F.lit(1))
-    salt = F.pmod(F.hash(*map(quoted, rows.columns)), slices)
+    # A null key matches nothing, so its rows may go to any slice.
+    keyless = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+    salt = F.pmod(F.hash(*map(quoted, rows.columns)), F.when(keyless, KEY_SLICES).otherwise(slices))
     salted = rows.join(frequent, keys, "left").withColumn("_salt", salt)
     repeated = lookup.join(frequent, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.drop("_slices").join(repeated.drop("_slices"), [*keys, "_salt"], how).drop("_salt")

@@ -14,7 +14,7 @@ avg(stl) AS stl,
 avg(blk) AS blk,
 avg(tov) AS tov,
 avg(pf) AS pf,
-sum(fg + 0.5 * fg3) FILTER (fga IS NOT NULL) / nullif(sum(fga) FILTER (fg + fg3 IS NOT NULL), 0) AS efg_pct,
+sum(fg + 0.5 * fg3) FILTER (fga IS NOT NULL) / nullif(sum(fga) FILTER (fg IS NOT NULL AND fg3 IS NOT NULL), 0) AS efg_pct,
 sum(fg3a) FILTER (fga IS NOT NULL) / nullif(sum(fga) FILTER (fg3a IS NOT NULL), 0) AS fg3a_rate,
 sum(fta) FILTER (fga IS NOT NULL) / nullif(sum(fga) FILTER (fta IS NOT NULL), 0) AS fta_rate,
 avg(orb_pct) FILTER (isfinite(orb_pct)) AS orb_pct,
