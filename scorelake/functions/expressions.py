@@ -45,7 +45,8 @@ def last_match(keys: str, values: str, key: str) -> str:
 def last_matches(keys: str, values: str, wanted: str) -> str:
     """``last_match`` for every key in the array ``wanted``, computing ``keys`` and ``values`` only once."""
     backwards = struct(keys=f"reverse({keys})", items=f"reverse({values})")
-    return let("backwards", backwards, f"transform({wanted}, key -> {first_match('backwards.keys', 'backwards.items', 'key')})")
+    found = first_match("backwards.keys", "backwards.items", "key")
+    return let("backwards", backwards, f"transform({wanted}, key -> {found})")
 
 
 def last_per_key(items: str, field: str) -> str:

@@ -41,6 +41,7 @@ def fixed_width(text: str, width: int, align: str = "left") -> str:
 
     ``align`` is ``left``, ``right`` or ``centre``; centring puts an odd space on the right.
     """
-    gap = f"greatest({width} - length(unpadded), 0)"
-    before = {"left": "0", "right": gap, "centre": f"int({gap} DIV 2)"}[align]
-    return let("unpadded", text, f"concat(space({before}), unpadded, space({gap} - {before}))")
+    if align == "centre":
+        text = f"concat(space(int(greatest({width} - length({text}), 0) DIV 2)), {text})"
+    pad = {"left": "rpad", "centre": "rpad", "right": "lpad"}[align]
+    return let("unpadded", text, f"{pad}(unpadded, greatest(length(unpadded), {width}))")

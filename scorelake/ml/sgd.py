@@ -35,11 +35,11 @@ def fit_sgd(
     def loss(point: np.ndarray) -> float:
         return (mean_squared_error(moments, _as_model(point)) + penalty @ np.square(point)) / 2
 
+    descend = partial(_descend, penalty=penalty, preconditioner=preconditioner)
     best = np.append(np.zeros(len(gram)), moments.label_mean)
     rate, stalled = _FIRST_RATE, 0
     for pass_no in range(max_passes):
-        work = partial(_descend, start=best, rate=rate, penalty=penalty, preconditioner=preconditioner, seed=(seed, pass_no))
-        point = training.sum_over_blocks(work) / moments.count
+        point = training.sum_over_blocks(partial(descend, start=best, rate=rate, seed=(seed, pass_no))) / moments.count
         if loss(best) - loss(point) >= tolerance:
             stalled = 0
         else:

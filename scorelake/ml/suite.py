@@ -9,14 +9,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from scorelake.ml.least_squares import fit_lasso, fit_linear, fit_ridge
+from scorelake.ml.metrics import regression_metrics
 from scorelake.ml.mlp import fit_mlp
 from scorelake.ml.models import Bundle, Model
 from scorelake.ml.moments import moments_of
 from scorelake.ml.sgd import fit_sgd
 from scorelake.ml.svr import fit_svr
 from scorelake.ml.training_set import TrainingSet
-from scorelake.runtime import concurrently
-from scorelake.schema import FEATURES
+from scorelake.runtime import concurrently, small_frame
+from scorelake.schema import FEATURES, LABEL
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +34,11 @@ STANDARD_MODELS: Mapping[str, Fit] = {
 }
 DATASET = "Feature-Reduced X/Y Split Dataset"
 
+_OUTCOME_SCHEMA = (
+    "run_id string, model string, slug string, position int, dataset string, status string, error string, "
+    "served boolean, train_rows bigint, test_rows bigint, mae double, mse double, rmse double, r2 double"
+)
+
 
 def model_slug(name: str) -> str:
     """The name under which a model is stored."""
@@ -43,10 +49,19 @@ NAME_BY_SLUG = {model_slug(name): name for name in STANDARD_MODELS}
 
 
 class TrainedSuite(NamedTuple):
+    """What came of training. ``names`` and ``errors`` are by slug, and ``names`` lists every model in order."""
+
+    names: dict[str, str]
     bundle: Bundle
     errors: dict[str, Exception]
     train_rows: int
 
+    def failure(self, slug: str) -> str | None:
+        """Why the bundle lacks a model, if it does."""
+        if slug in self.errors:
+            return repr(self.errors[slug])
+        return None if self.train_rows else "There are no training rows"
+
     def complete_bundle(self) -> Bundle:
         """The bundle, for callers that cannot do without any model: raises the first failure, if there was one."""
         for error in self.errors.values():
@@ -62,16 +77,19 @@ def train_suite(
     A model whose fit fails is left out of the bundle and listed in ``errors`` under its slug. Without training
     rows the bundle is empty.
     """
+    names = {model_slug(name): name for name in models}
+    if len(names) < len(models):
+        raise ValueError(f"Some of these models would be stored under the same name: {', '.join(models)}")
     rows = matrix.where("NOT is_test")
     moments = moments_of(rows, features)
     if moments is None:
-        return TrainedSuite(Bundle.empty(features), {}, 0)
+        return TrainedSuite(names, Bundle.empty(features), {}, 0)
     with TrainingSet(rows, moments) as training:
         attempts = (partial(_attempt, name, fit, training) for name, fit in models.items())
-        results = dict(zip(map(model_slug, models), concurrently(matrix.sparkSession, *attempts)))
+        results = dict(zip(names, concurrently(matrix.sparkSession, *attempts)))
     errors = {slug: result for slug, result in results.items() if isinstance(result, Exception)}
     fitted = {slug: result for slug, result in results.items() if slug not in errors}
-    return TrainedSuite(Bundle(training.scaler, fitted), errors, moments.count)
+    return TrainedSuite(names, Bundle(training.scaler, fitted), errors, moments.count)
 
 
 def _attempt(name: str, fit: Fit, training: TrainingSet) -> Model | Exception:
@@ -85,3 +103,25 @@ def _attempt(name: str, fit: Fit, training: TrainingSet) -> Model | Exception:
     except Exception as error:
         log.warning("Leaving out %s, whose fit failed: %r", name, error)
         return error
+
+
+def describe_run(suite: TrainedSuite, served: Bundle, holdout: DataFrame) -> DataFrame:
+    """One row per listed model: whether it was trained, whether ``served`` holds it, and its holdout metrics."""
+    metrics = regression_metrics(served.predict(holdout, keep=[LABEL]), "model")
+    by_slug = {row.model: row.asDict() for row in metrics.withColumnRenamed("n_rows", "test_rows").collect()}
+    rows = (
+        {
+            **by_slug.get(slug, {"test_rows": 0}),
+            "run_id": served.run_id,
+            "model": name,
+            "slug": slug,
+            "position": position,
+            "dataset": DATASET,
+            "status": "trained" if slug in suite.bundle.models else "failed",
+            "error": suite.failure(slug),
+            "served": slug in served.models,
+            "train_rows": suite.train_rows,
+        }
+        for position, (slug, name) in enumerate(suite.names.items(), 1)
+    )
+    return small_frame(holdout.sparkSession, rows, _OUTCOME_SCHEMA)

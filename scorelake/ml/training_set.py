@@ -80,7 +80,8 @@ class TrainingSet:
             return pa.table({"block": block["block"][:1], "rows": [rows.tobytes()]})
 
         draw = f"xxhash64({', '.join(FACT_KEY)})"
-        dealt = self._rows.selectExpr(f"{draw} AS draw", f"int(pmod({draw}, {count})) AS block", *scaler.features, LABEL)
+        placing = (f"{draw} AS draw", f"int(pmod({draw}, {count})) AS block")
+        dealt = self._rows.selectExpr(*placing, *scaler.features, LABEL)
         cores = dealt.sparkSession.sparkContext.defaultParallelism
         tasks = min(count, max(cores, count // _BLOCKS_PER_TASK))
         return dealt.repartitionById(tasks, "block").groupBy("block").applyInArrow(pack, "block int, rows binary")

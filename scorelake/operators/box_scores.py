@@ -157,7 +157,8 @@ def _block_rows(boxes: DataFrame, block: str) -> DataFrame:
 
 def four_factors(boxes: DataFrame) -> DataFrame:
     """Per page and team: pace and the four factors."""
-    teams = _block_rows(boxes, "factors").selectExpr("* EXCEPT (cells)", f"{_stat_texts('cells', FOUR_FACTORS)} AS texts")
+    texts = _stat_texts("cells", FOUR_FACTORS)
+    teams = _block_rows(boxes, "factors").selectExpr("* EXCEPT (cells)", f"{texts} AS texts")
     return teams.selectExpr("* EXCEPT (texts)", *aliased(_typed("texts", FOUR_FACTORS)))
 
 
@@ -182,7 +183,8 @@ def commented_html(pages: DataFrame) -> DataFrame:
 def check_pages(pages: DataFrame, compat: bool = False) -> DataFrame:
     """Per page: its ``error`` and its fact rows as the array ``teams``. Only broken pages keep their ``html``."""
     boxes = read_box_scores(pages.selectExpr("*", "html AS body"))
-    checked = boxes.selectExpr("* EXCEPT (box)", f"{page_error('box')} AS error", f"{team_rows('box', compat)} AS teams")
+    error, teams = page_error("box"), team_rows("box", compat)
+    checked = boxes.selectExpr("* EXCEPT (box)", f"{error} AS error", f"{teams} AS teams")
     return checked.selectExpr("* EXCEPT (body)", "if(error IS NULL, NULL, body) AS html")
 
 

@@ -38,7 +38,9 @@ def next_load_time(team_games: DataFrame) -> Column:
 
 def records_as_facts(records: DataFrame) -> DataFrame:
     """Records of game files in the fact table's layout. They date from their file, which names no side or club."""
-    return records.selectExpr(*FACT_COLUMNS, "int(NULL) AS side", "string(NULL) AS team_name", "modified_at AS loaded_at")
+    return records.selectExpr(
+        *FACT_COLUMNS, "int(NULL) AS side", "string(NULL) AS team_name", "modified_at AS loaded_at"
+    )
 
 
 def changed_facts(team_games: DataFrame, incoming: DataFrame) -> DataFrame:

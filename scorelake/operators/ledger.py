@@ -11,17 +11,18 @@ from scorelake.functions.expressions import literal
 from scorelake.functions.text import strip_text
 from scorelake.functions.urls import is_web_url, site_of
 from scorelake.operators.rows import lookup_join
+from scorelake.runtime import spread
 
 PENDING, DONE, FAILED = 0, 1, 2
 BATCH_SIZE = 10
 
-_MARK_COLUMNS = {"error": "string", "team_rows": "int", "run_id": "string"}
+MARK_COLUMNS = {"error": "string", "team_rows": "int", "run_id": "string"}
 _REJECTIONS = ("known", "repeated", "invalid")
 
 
 def ledger_entries(rows: DataFrame) -> DataFrame:
     """Rows with ``game_url`` and ``scraped_status`` in the layout of the log."""
-    marks = [name if name in rows.columns else f"{kind}(NULL) AS {name}" for name, kind in _MARK_COLUMNS.items()]
+    marks = [name if name in rows.columns else f"{kind}(NULL) AS {name}" for name, kind in MARK_COLUMNS.items()]
     return rows.selectExpr("game_url", "scraped_status", *marks)
 
 
@@ -76,7 +77,7 @@ def next_batch(ledger: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
 def number_urls(files: DataFrame) -> DataFrame:
     """One row per non-blank line of each list file: ``path``, ``line_no`` from 1 and the stripped ``game_url``."""
     lines = rf"array_remove(transform(split(content, '[\r\n]'), line -> {strip_text('line')}), '')"
-    numbered = files.selectExpr("path", f"posexplode({lines}) AS (place, game_url)")
+    numbered = spread(files, "path").selectExpr("path", f"posexplode({lines}) AS (place, game_url)")
     return numbered.selectExpr("path", "place + 1 AS line_no", "game_url")
 
 

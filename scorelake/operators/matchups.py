@@ -72,7 +72,8 @@ def pair_clubs(slate: DataFrame, clubs: DataFrame) -> DataFrame:
     details = ", ".join(name for name in clubs.columns if name != "team_name")
     games = distinct_games(slate)
     for side in SIDES:
-        games = lookup_join(games, clubs.selectExpr(f"team_name AS {side}", f"struct({details}) AS {side}_club"), [side])
+        lookup = clubs.selectExpr(f"team_name AS {side}", f"struct({details}) AS {side}_club")
+        games = lookup_join(games, lookup, [side])
     sides = games.selectExpr(*GAME_KEY, "posexplode(array(visitor_club, home_club)) AS (side, club)")
     return sides.selectExpr(*GAME_KEY, "side", _TEAM_NAME, "club.*")
 

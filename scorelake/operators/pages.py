@@ -20,7 +20,10 @@ def parse_pages(pages: DataFrame, reader: PageReader, expression: str) -> DataFr
 def describe_page_files(page_files: DataFrame, fetches: DataFrame) -> DataFrame:
     """For pages kept as files named by ``fetch_id``: the URL they came from, their size and their checksum."""
     described = page_files.selectExpr(
-        "try_cast(name AS bigint) AS fetch_id", "n_bytes", "bigint(length(html)) AS n_chars", "sha2(html, 256) AS sha256"
+        "try_cast(name AS bigint) AS fetch_id",
+        "n_bytes",
+        "bigint(length(html)) AS n_chars",
+        "sha2(html, 256) AS sha256",
     )
     located = described.join(fetches.select("fetch_id", "url"), "fetch_id", "left")
     return located.select("fetch_id", "url", "n_bytes", "n_chars", "sha256")

@@ -9,19 +9,22 @@ from scorelake.functions.expressions import array, literal, struct
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
-# Quantiles are off by at most one rank in this many, and distinct counts have a standard error of 0.8 percent.
-_QUANTILE_ACCURACY = 1000
-_SKETCH_LOG2_BUCKETS = 14
+# Sizes of the sketches: ranks are off by about 0.2 percent at worst, and counts by 0.8 percent typically.
+_QUANTILE_SKETCH_SIZE = 1600
+_COUNT_SKETCH_LOG2_SIZE = 14
 
 
 def approx_quantiles(rows: DataFrame, columns: Sequence[str], by: str = "season") -> DataFrame:
     """Per group and column: the exact row count and the approximate ``QUANTILES``."""
     shares = array(map(literal, QUANTILES.values()))
-    sketches = (F.expr(f"approx_percentile({name}, {shares}, {_QUANTILE_ACCURACY}) AS {name}") for name in columns)
+    sketches = (F.expr(f"kll_sketch_agg_double({name}, {_QUANTILE_SKETCH_SIZE}) AS {name}") for name in columns)
     groups = rows.groupBy(by).agg(F.expr("count(*) AS n_rows"), *sketches)
-    stats = array(struct(stat=literal(name), found=name) for name in columns)
-    quantiles = (f"found[{place}] AS {name}" for place, name in enumerate(QUANTILES))
-    return groups.selectExpr(by, "n_rows", f"inline({stats})").selectExpr(by, "stat", "n_rows", *quantiles)
+    stats = array(struct(stat=literal(name), sketch=name) for name in columns)
+    return (
+        groups.selectExpr(by, "n_rows", f"inline({stats})")
+        .selectExpr(by, "stat", "n_rows", f"kll_sketch_get_quantile_double(sketch, {shares}) AS found")
+        .selectExpr(by, "stat", "n_rows", *(f"found[{place}] AS {name}" for place, name in enumerate(QUANTILES)))
+    )
 
 
 def approx_counts(team_games: DataFrame) -> DataFrame:
@@ -29,7 +32,7 @@ def approx_counts(team_games: DataFrame) -> DataFrame:
     counted = {"games": "game_url", "clubs": "team_name"}
     # Sketches skip empty text, which is a value here, so they are given hashes.
     sketches = (
-        F.expr(f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {_SKETCH_LOG2_BUCKETS}) AS {name}")
+        F.expr(f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {_COUNT_SKETCH_LOG2_SIZE}) AS {name}")
         for name, column in counted.items()
     )
     seasons = team_games.groupBy("season").agg(F.expr("count(*) AS n_rows"), *sketches)

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from scorelake.functions.expressions import quoted
 from scorelake.runtime import fits_broadcast
 
-# A salted join cuts each key into slices of about one part in this many of all rows.
-KEY_SLICES = 1000
+# A salted join cuts its most frequent keys into slices. Any other key holds under a thousandth of the rows.
+SALTED_KEYS = 1000
+MAX_SLICES = 1000
+MIN_SLICE_ROWS = 100
 
 
 def require_columns(rows: DataFrame, names: Sequence[str]) -> None:
@@ -55,15 +57,14 @@ def lookup_join(
     slices = F.coalesce("_slices", F.lit(1))
     # A null key matches nothing, so its rows may go to any slice.
     keyless = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
-    salt = F.pmod(F.hash(*map(quoted, rows.columns)), F.when(keyless, KEY_SLICES).otherwise(slices))
+    salt = F.pmod(F.hash(*map(quoted, rows.columns)), F.when(keyless, MAX_SLICES).otherwise(slices))
     salted = rows.join(frequent, keys, "left").withColumn("_salt", salt)
     repeated = lookup.join(frequent, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.drop("_slices").join(repeated.drop("_slices"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _frequent_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that need several slices. By their definition there are fewer than ``KEY_SLICES`` of them."""
-    counts = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
-    total = counts.agg(F.sum("_rows")).scalar()
-    slices = F.ceil(F.col("_rows") * KEY_SLICES / total).cast("int")
-    return counts.select(*keys, slices.alias("_slices")).where("_slices > 1")
+    """At most ``SALTED_KEYS`` keys with their numbers of slices. Both sides of the join get the same ones."""
+    counts = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows")).where(f"_rows >= {2 * MIN_SLICE_ROWS}")
+    frequent = counts.orderBy(F.desc("_rows"), *keys).limit(SALTED_KEYS)
+    return frequent.selectExpr(*keys, f"int(least(_rows DIV {MIN_SLICE_ROWS}, {MAX_SLICES})) AS _slices")

@@ -14,7 +14,11 @@ from scorelake.operators.fetches import IS_OK, newest_pages
 from scorelake.operators.pages import parse_pages
 
 # The tag and data-stat of the three cells that make a table row a game.
-_GAME_CELLS = {"date_text": ("th", "date_game"), "visitor": ("td", "visitor_team_name"), "home": ("td", "home_team_name")}
+_GAME_CELLS = {
+    "date_text": ("th", "date_game"),
+    "visitor": ("td", "visitor_team_name"),
+    "home": ("td", "home_team_name"),
+}
 
 SCHEDULE_READER = row_reader(frozenset(stat for _, stat in _GAME_CELLS.values()))
 

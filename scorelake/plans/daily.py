@@ -71,22 +71,26 @@ def _newest_models(lake: Lake) -> Bundle:
 
 def _predict_day(lake: Lake, day: date, snapshot: Callable[[], DataFrame], models: Callable[[], Bundle]) -> DataFrame:
     """Get the games, the snapshot and the models side by side, then store the day's predictions and omissions."""
-    schedule_fetches, part = lake.read("schedule_pages"), day.isoformat()
+    schedule_fetches = lake.read("schedule_pages")
+    store = partial(_store_day, lake, day)
     games, clubs, bundle, _ = concurrently(
         lake.spark,
         lambda: materialize(schedules.games_on(schedule_fetches, day)),
         lambda: materialize(matchups.serving_features(snapshot())),
         models,
-        lambda: lake.table("sites_without_schedule").append(schedules.sites_without_schedule(schedule_fetches, day), part),
+        lambda: store("sites_without_schedule", schedules.sites_without_schedule(schedule_fetches, day)),
     )
     predictions, _ = concurrently(
         lake.spark,
-        lambda: lake.table("predictions").append(matchups.score_matchups(games, matchups.complete_clubs(clubs), bundle), part),
-        lambda: lake.table("skipped_games").append(matchups.skipped_games(games, clubs), part),
+        lambda: store("predictions", matchups.score_matchups(games, matchups.complete_clubs(clubs), bundle)),
+        lambda: store("skipped_games", matchups.skipped_games(games, clubs)),
     )
     return predictions
 
 
 def _post_digests(lake: Lake, day: date, predictions: DataFrame, recipients: Sequence[str]) -> DataFrame:
-    digests = reports.daily_digest(reports.game_reports(predictions), recipients)
-    return lake.table("outbox").append(digests, day.isoformat())
+    return _store_day(lake, day, "outbox", reports.daily_digest(reports.game_reports(predictions), recipients))
+
+
+def _store_day(lake: Lake, day: date, name: str, rows: DataFrame) -> DataFrame:
+    return lake.table(name).append(rows, part=day.isoformat())

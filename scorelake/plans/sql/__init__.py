@@ -25,7 +25,8 @@ _LISTS = {
 
 def stated_queries() -> list[str]:
     """The names of the queries that have a file here."""
-    return sorted(found[1] for file in files(__name__).iterdir() if (found := re.fullmatch(r"([a-z]\w*)\.sql", file.name)))
+    names = (file.name for file in files(__name__).iterdir() if not file.name.startswith("_"))
+    return sorted(name.removesuffix(".sql") for name in names)
 
 
 def expand(sql: str) -> str:

@@ -5,15 +5,14 @@ in the same layout but to ``experiments``, so that it never displaces the run be
 """
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scorelake.ml import validation
-from scorelake.ml.metrics import METRICS, regression_metrics
+from scorelake.ml.metrics import METRICS
 from scorelake.ml.models import Bundle
 from scorelake.ml.moments import moments_of
-from scorelake.ml.suite import DATASET, STANDARD_MODELS, Fit, model_slug, train_suite
+from scorelake.ml.suite import DATASET, STANDARD_MODELS, Fit, describe_run, train_suite
 from scorelake.operators import facts, features, reports
 from scorelake.plans.facts import read_current_games
 from scorelake.runtime import concurrently, materialize, small_frame
@@ -22,11 +21,6 @@ from scorelake.sources.lake import Lake
 from scorelake.sources.model_store import artefacts, load_models, save_models
 from scorelake.sources.text_tables import TextReport
 
-_OUTCOME_SCHEMA = (
-    "run_id string, model string, slug string, position int, dataset string, status string, error string, "
-    "served boolean, train_rows bigint, test_rows bigint, mae double, mse double, rmse double, r2 double"
-)
-
 
 def _matrix(lake: Lake) -> DataFrame:
     return features.training_matrix(facts.current_games(lake.read("team_games")))
@@ -45,16 +39,16 @@ def split_exact_share(spark: SparkSession, input_dir: str) -> DataFrame:
 def fit_scaler(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn each feature's mean and scale from the training rows, and save them."""
     lake = Lake(spark, input_dir, output_dir)
-    schema = "feature string, position int, n_rows bigint, mean double, scale double"
     moments = moments_of(_matrix(lake).where("NOT is_test"), FEATURES)
-    if moments is None:
-        return small_frame(spark, [], schema)
-    experiments = lake.table("experiments")
-    run_id = save_models(experiments, Bundle(moments.scaler(), {}))
-    saved = experiments.read().where(f"run_id = '{run_id}'").selectExpr("mean", "scale", "posexplode(features) AS (i, feature)")
-    return saved.selectExpr(
-        "feature", "i + 1 AS position", f"{moments.count}L AS n_rows", "mean[i] AS mean", "scale[i] AS scale"
-    )
+    rows = []
+    if moments:
+        scaler = moments.scaler()
+        save_models(lake.table("experiments"), Bundle(scaler, {}))
+        rows = [
+            {"feature": feature, "position": position, "n_rows": moments.count, "mean": mean, "scale": scale}
+            for position, (feature, mean, scale) in enumerate(zip(FEATURES, scaler.mean, scaler.scale), 1)
+        ]
+    return small_frame(spark, rows, "feature string, position int, n_rows bigint, mean double, scale double")
 
 
 def scale_features(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -113,25 +107,16 @@ def retrain_models(
     and its text replaces ``training_report``.
     """
     lake = Lake(spark, input_dir, output_dir)
-    matrix, store = concurrently(spark, lambda: materialize(_matrix(lake)), partial(lake.adopt, "model_store"))
-    bundle, errors, train_rows = train_suite(matrix, models)
-    if bundle.models:
-        save_models(store, bundle)
-        bundle = load_models(store.read())
-
-    holdout = regression_metrics(bundle.predict(matrix.where("is_test"), keep=[LABEL]), "model")
-    scores = {row.model: {"test_rows": row.n_rows, **{name: row[name] for name in METRICS}} for row in holdout.collect()}
-    names = {model_slug(name): name for name in models}
-
-    def outcome(position: int, slug: str) -> dict:
-        served = slug in bundle.models
-        error = None if served else repr(errors[slug]) if slug in errors else "There are no training rows"
-        identity = {"run_id": bundle.run_id, "model": names[slug], "slug": slug, "position": position, "dataset": DATASET}
-        state = {"status": "trained" if served else "failed", "error": error, "served": served}
-        return {**identity, **state, "train_rows": train_rows, "test_rows": 0, **scores.get(slug, {})}
-
-    outcomes = small_frame(spark, (outcome(*listed) for listed in enumerate(names, 1)), _OUTCOME_SCHEMA)
-    report = reports.metrics_report(outcomes.where("test_rows > 0").selectExpr("slug AS model", *METRICS), names, DATASET)
+    matrix, store = materialize(_matrix(lake)), lake.adopt("model_store")
+    suite = train_suite(matrix, models)
+    served = suite.bundle
+    if served.models:
+        save_models(store, served)
+        served = load_models(store.read())
+
+    outcomes = describe_run(suite, served, matrix.where("is_test"))
+    measured = outcomes.where("test_rows > 0").selectExpr("slug AS model", *METRICS)
+    report = reports.metrics_report(measured, suite.names, DATASET)
     stored, _ = concurrently(
         spark,
         lambda: lake.table("training_metrics").append(outcomes),

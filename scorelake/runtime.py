@@ -14,6 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Less compressed text than this is parsed sooner than another task starts.
+_SMALLEST_SHARE_BYTES = 16 << 10
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -54,16 +56,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
-    """Share an input of few splits among all cores, ahead of costly work on each row.
+    """Share an input of few splits among more cores, ahead of costly work on each row.
 
     An input with a full split for every core is returned as it is, so large inputs are never shuffled for this.
     """
+    if rows.isStreaming:
+        return rows
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * spark._jconf.filesMaxPartitionBytes():
+    cores, size = spark.sparkContext.defaultParallelism, estimated_bytes(rows)
+    tasks = min(cores, size // _SMALLEST_SHARE_BYTES)
+    if tasks <= 1 or size >= cores * spark._jconf.filesMaxPartitionBytes():
         return rows
     # By the key itself the shuffle would be skipped after a grouping by that key, whose partitions are coalesced.
-    return rows.repartition(cores, F.xxhash64(*unique_key))
+    return rows.repartition(tasks, F.xxhash64(*unique_key))
 
 
 def small_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Small metadata files on any file system that the session's Hadoop configuration can reach."""
 
-import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,8 +20,12 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
-    def uri(self) -> str:
+    def full_path(self) -> str:
         """The path with its scheme and authority spelled out."""
+        return self._files.makeQualified(self._path).toString()
+
+    def uri(self) -> str:
+        """The full path, percent-encoded for libraries other than Hadoop."""
         return self._files.makeQualified(self._path).toUri().toString()
 
     def holds(self, name: str) -> bool:
@@ -44,4 +47,4 @@ class Folder:
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"Another job has just written {posixpath.join(self.uri(), name)}")
+            raise FileExistsError(f"Another job has just written {self.full_path()}/{name}")

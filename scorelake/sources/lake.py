@@ -1,10 +1,9 @@
 """Where a job finds its inputs and keeps its outputs."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from scorelake.runtime import new_work_dir, small_frame
+from scorelake.runtime import new_work_dir
 from scorelake.schema import INPUT_SCHEMAS
 from scorelake.sources.filesystem import Folder
 from scorelake.sources.tables import Table
@@ -41,14 +40,19 @@ class Lake:
         stored = self.table(name)
         return stored.read() if stored.exists() else read_input(self.spark, self.input_dir, name)
 
-    def adopt(self, name: str, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Table:
-        """The stored copy of an input that jobs change. It is made on first use, empty if there is no such input."""
+    def adopt(self, name: str, *added_columns: str) -> Table:
+        """The stored table that continues the input ``name``, for jobs that add to it.
+
+        On first use it starts from the input's files, which are neither copied nor changed, or empty if there is
+        no such input. ``added_columns``, such as ``"origin string"``, are null in the input's rows.
+        """
         table = self.table(name)
         if not table.exists():
-            rows = self.read(name) if self._has_input(name) else small_frame(self.spark, [], INPUT_SCHEMAS[name])
-            table.replace(prepare(rows))
+            table.create(StructType.fromDDL(", ".join((INPUT_SCHEMAS[name], *added_columns))), self._input_paths(name))
         return table
 
-    def _has_input(self, name: str) -> bool:
-        path = f"{self.input_dir}/{name}"
-        return Folder(self.spark, f"{path}.parquet").exists() or Table(self.spark, path).exists()
+    def _input_paths(self, name: str) -> list[str]:
+        stored, plain = Table(self.spark, f"{self.input_dir}/{name}"), f"{self.input_dir}/{name}.parquet"
+        if stored.exists():
+            return stored.folders()
+        return [plain] if Folder(self.spark, plain).exists() else []

@@ -51,10 +51,10 @@ def servable_models(store: DataFrame, run_id: str | None = None) -> DataFrame:
     Of artefacts that share a name within the run, the one with the greatest path counts.
     """
     usable = flag_usable(store if run_id is None else store.where(F.col("run_id") == run_id)).where("usable")
-    artefacts = "sort_array(collect_list(struct(path, model, kind, layers, weights, intercept)) FILTER (WHERE kind <> 'scaler'))"
+    model = "struct(path, model, kind, layers, weights, intercept)"
     runs = usable.groupBy("run_id").agg(
         F.expr("max(struct(path, mean, scale)) FILTER (WHERE kind = 'scaler') AS scaler"),
-        F.expr(f"{artefacts} AS models"),
+        F.expr(f"sort_array(collect_list({model}) FILTER (WHERE kind <> 'scaler')) AS models"),
     )
     newest = runs.where("scaler IS NOT NULL AND size(models) > 0").orderBy(F.desc("run_id")).limit(1)
     models = newest.selectExpr("run_id", "scaler", f"inline({last_per_key('models', 'model')})")
@@ -72,7 +72,9 @@ def load_models(store: DataFrame, run_id: str | None = None) -> Bundle:
 
 def _model_of(row: Row) -> Model:
     weights = np.array(row.weights)
-    return Network(tuple(row.layers), weights, row.intercept) if row.kind == "mlp" else LinearModel(weights, row.intercept)
+    if row.kind == "mlp":
+        return Network(tuple(row.layers), weights, row.intercept)
+    return LinearModel(weights, row.intercept)
 
 
 def artefacts(spark: SparkSession, bundles: Iterable[Bundle]) -> DataFrame:
@@ -95,7 +97,8 @@ def artefacts(spark: SparkSession, bundles: Iterable[Bundle]) -> DataFrame:
 def _parameters_of(bundle: Bundle) -> Iterator[dict]:
     yield {"model": SCALER_NAME, "kind": "scaler", "mean": bundle.scaler.mean, "scale": bundle.scaler.scale}
     for slug, model in bundle.models.items():
-        yield {"model": slug, "kind": model.kind, "layers": model.layers, "weights": model.weights, "intercept": model.intercept}
+        parameters = {"layers": model.layers, "weights": model.weights, "intercept": model.intercept}
+        yield {"model": slug, "kind": model.kind, **parameters}
 
 
 def save_models(store: Table, bundle: Bundle) -> str:

@@ -9,6 +9,7 @@ before a write keeps its rows. A table takes one writer at a time.
 import json
 import uuid
 from bisect import bisect_left
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,7 @@ class Table:
 
     def folders(self) -> list[str]:
         """The folders that hold the table's current files, for readers outside this library."""
-        return [f"{self.path}/{folder}" for folder in self._current().folder_by_part.values()]
+        return [self._locate(folder) for folder in self._current().folder_by_part.values()]
 
     def read(self, without_part: str | None = None) -> DataFrame:
         """The current rows. A batch that is run again reads the table without its own earlier part."""
@@ -53,13 +54,17 @@ class Table:
         if version.schema is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         schema = StructType.fromJson(version.schema)
-        folders = [f"{self.path}/{folder}" for part, folder in version.folder_by_part.items() if part != without_part]
+        folders = [self._locate(folder) for part, folder in version.folder_by_part.items() if part != without_part]
         return self._read_files(folders, schema) if folders else self.spark.createDataFrame([], schema).limit(0)
 
-    def create(self, schema: StructType) -> None:
-        """Start the table without rows, unless it exists."""
+    def create(self, schema: StructType, existing: Sequence[str] = ()) -> None:
+        """Start the table, unless it exists: empty, or from ``existing`` files that stay where they are.
+
+        Columns that those files lack read as null.
+        """
         if not self.exists():
-            self._commit(_Version(1, schema.toNullable().jsonValue()))
+            locations = [Folder(self.spark, path).full_path() for path in existing]
+            self._commit(_Version(1, schema.toNullable().jsonValue(), dict(zip(locations, locations))))
 
     def append(self, rows: DataFrame, part: str | None = None) -> DataFrame:
         """Add ``rows``, creating the table if it is absent, and return them as stored.
@@ -80,9 +85,13 @@ class Table:
     def _write(self, rows: DataFrame, after: int, kept: dict[str, str], part: str | None) -> DataFrame:
         folder = f"{after + 1:06d}-{uuid.uuid4().hex[:12]}"
         schema = rows.schema.toNullable()
-        self._write_files(rows, f"{self.path}/{folder}")
+        self._write_files(rows, self._locate(folder))
         self._commit(_Version(after + 1, schema.jsonValue(), {**kept, part or folder: folder}))
-        return self._read_files([f"{self.path}/{folder}"], schema)
+        return self._read_files([self._locate(folder)], schema)
+
+    def _locate(self, folder: str) -> str:
+        """The table's own folders are listed by name, so that it can be moved, and any others by full path."""
+        return folder if "/" in folder else f"{self.path}/{folder}"
 
     def _has_version(self, number: int) -> bool:
         return self._versions.holds(_file_name(number))

@@ -19,7 +19,8 @@ def line(team, *points):
 
 def box_page(*blocks, clubs=("Owls", "Rooks"), when="7:30 PM, April 1, 2001"):
     links = "".join(f"<strong><a> {club} </a></strong>" for club in clubs)
-    return f'<div class="wide scorebox">{links}<div class="scorebox_meta"><div>{when}</div></div></div>{"".join(blocks)}'
+    meta = f'<div class="scorebox_meta"><div>{when}</div></div>'
+    return f'<div class="wide scorebox">{links}{meta}</div>{"".join(blocks)}'
 
 
 def simple_box_page(**points):

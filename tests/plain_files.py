@@ -52,7 +52,7 @@ def merge_game_files(folder):
 def validate_game_files(folder):
     for file in read_table(folder, "game_csv_files"):
         header, records = split(file["content"])
-        layout = "standard" if header == STANDARD else "reordered" if sorted(header or []) == sorted(STANDARD) else "other"
+        layout = "other" if sorted(header or []) != sorted(STANDARD) else ("reordered", "standard")[header == STANDARD]
         good = len(list(good_records(file["content"])))
         yield dict(
             path=file["path"],
@@ -97,7 +97,8 @@ def upsert_game_facts(folder):
     target = {found: row | {"action": "kept"} for found, row in current_games(folder).items()}
     for found, row in newest_records(folder).items():
         if found not in target or row["modified_at"] > target[found]["loaded_at"]:
-            target[found] = row | {"loaded_at": row["modified_at"], "action": "updated" if found in target else "inserted"}
+            action = "updated" if found in target else "inserted"
+            target[found] = row | {"loaded_at": row["modified_at"], "action": action}
     return [columns(row, "loaded_at", "action") for row in target.values()]
 
 

@@ -157,7 +157,8 @@ def discover_schedule_urls(folder):
 
 def discover_boxscore_urls(folder):
     for row in good(folder, "schedule_pages"):
-        for link_no, href in enumerate((href for _, href, text in anchors(row["html"]) if "Box Score" in (text or "")), 1):
+        hrefs = [href for _, href, text in anchors(row["html"]) if "Box Score" in (text or "")]
+        for link_no, href in enumerate(hrefs, 1):
             yield dict(fetch_id=row["fetch_id"], link_no=link_no, game_url=resolve(row["url"], href))
 
 
@@ -240,7 +241,9 @@ def box_scores(folder):
 def game_headers(folder):
     for fetch_id, url, box in box_scores(folder):
         clubs = dict(club_links=len(box.clubs), away_team=box.away, home_team=box.home)
-        yield dict(fetch_id=fetch_id, url=url, **clubs, date_text=box.date_text, game_date=box.date, season=season(box.date))
+        yield dict(
+            fetch_id=fetch_id, url=url, **clubs, date_text=box.date_text, game_date=box.date, season=season(box.date)
+        )
 
 
 def footer_totals(folder):
@@ -285,7 +288,9 @@ def extract_compat_values(folder):
         for row in box.rows():
             old = dict(game_date=old_date, season=season(old_date), total_pts=box.lines.get(row["team"], [None] * 5)[4])
             pairs = {key: value for name in old for key, value in ((name, row[name]), (f"old_{name}", old[name]))}
-            yield dict(game_url=page["url"], team=row["team"], **pairs, differs=any(row[name] != old[name] for name in old))
+            yield dict(
+                game_url=page["url"], team=row["team"], **pairs, differs=any(row[name] != old[name] for name in old)
+            )
 
 
 def listed_games(html):
@@ -386,7 +391,9 @@ def tidied(rows):
 def tidy_snapshot_columns(folder):
     for page in good(folder, "season_pages"):
         for position, (name, texts) in enumerate(tidied(list(joined_rows(page["html"])))):
-            yield dict(fetch_id=page["fetch_id"], position=position, column_name=name, filled_rows=sum(map(bool, texts)))
+            yield dict(
+                fetch_id=page["fetch_id"], position=position, column_name=name, filled_rows=sum(map(bool, texts))
+            )
 
 
 def refresh_team_averages(folder):

@@ -9,7 +9,15 @@ from tests.support import fact, values, write_inputs
 def test_options_follow_the_functions_parameters(tmp_path):
     # These credentials are made up for the test.
     (tmp_path / "login").write_text("--properties\nuser=scout\npassword=not=real\n")
-    arguments = ["refresh_team_averages", "--input-dir", "in", "--as-of", "2024-11-02", "--compat", f"@{tmp_path}/login"]
+    arguments = [
+        "refresh_team_averages",
+        "--input-dir",
+        "in",
+        "--as-of",
+        "2024-11-02",
+        "--compat",
+        f"@{tmp_path}/login",
+    ]
     options = cli.build_parser().parse_args(arguments)
     assert (options.as_of, options.compat, options.output_dir) == (date(2024, 11, 2), True, None)
     assert options.properties == {"user": "scout", "password": "not=real"}

@@ -16,7 +16,9 @@ from tests.support import assert_same_rows, fact, frame, read_table, records, va
 
 def test_ties_are_settled_column_by_column_with_null_lowest_and_nan_highest(spark):
     versions = [(1, 9.0, "older"), (2, None, "null"), (2, float("inf"), "infinite"), (2, float("nan"), "nan")]
-    rows = small_frame(spark, (dict(zip("kvxn", ("a", *row))) for row in versions), "k string, x double, n string, v int")
+    rows = small_frame(
+        spark, (dict(zip("kvxn", ("a", *row))) for row in versions), "k string, x double, n string, v int"
+    )
     assert values(one_per_key(rows, ["k"], ["v"], count_as="copies"), "n", "copies") == [("nan", 4)]
     assert values(one_per_key(rows.where("v = 2"), ["k"], ["v"], keep="first"), "n") == ["null"]
 
@@ -36,7 +38,8 @@ def test_a_salted_lookup_gives_the_rows_of_a_plain_join(skewed, no_broadcasts, h
 def test_a_salted_lookup_spreads_hot_and_null_keys_over_all_tasks(spark, skewed, no_broadcasts):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        sizes = values(lookup_join(*skewed, ["key"], "left").groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.count("value")), "rows")
+        tasks = lookup_join(*skewed, ["key"], "left").groupBy(F.spark_partition_id())
+        sizes = values(tasks.agg(F.count("*").alias("rows"), F.count("value")), "rows")
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(sizes) == 8 and sizes[-1] < 1.5 * 30_000 / 8

@@ -95,7 +95,12 @@ def test_links_resolve_against_the_site_root(evaluate):
 
 
 def test_league_years_and_month_pages(evaluate):
-    cases = {"/x/ABA_1976.html?NBA_2000.html": 1976, "BAA_1981.html": None, "nba_2001.html": None, "NBA_20011.html": None}
+    cases = {
+        "/x/ABA_1976.html?NBA_2000.html": 1976,
+        "BAA_1981.html": None,
+        "nba_2001.html": None,
+        "NBA_20011.html": None,
+    }
     assert evaluate(urls.league_year("x"), cases) == cases
     cases = {"leagues/NBA_2001.html": "https://a.example/leagues/NBA_2001_games-may.html"}
     assert evaluate(urls.month_url("'https://a.example/leagues/'", "x", "'may'"), cases) == cases

@@ -49,7 +49,12 @@ def test_box_score_list_is_appended_to_and_throttling_is_reported(spark, tmp_pat
 
 
 def test_games_are_numbered_within_their_date(spark):
-    games = [("Wed, Mar 5, 2025", "A", "B"), ("soon", "C", "D"), ("Thu, Mar 6, 2025", "E", ""), ("Wed, Mar 05, 2025", "A", "B")]
+    games = [
+        ("Wed, Mar 5, 2025", "A", "B"),
+        ("soon", "C", "D"),
+        ("Thu, Mar 6, 2025", "E", ""),
+        ("Wed, Mar 05, 2025", "A", "B"),
+    ]
     html = "<table><tr><th data-stat=date_game>Date<th data-stat=home_team_name>Home</table>" + schedule_page(*games)
     listed = schedules.extract_schedule(frame(spark, "schedule_pages", [fetch(1, SITE, html)]))
     assert values(listed, "row_no", "game_seq", "home") == [(1, 1, "B"), (2, None, "D"), (3, 1, ""), (4, 2, "B")]

@@ -26,7 +26,9 @@ def test_a_snapshot_under_page_headers_prefers_tm_to_team(spark):
 
 def test_every_game_is_either_scored_or_skipped(spark, tiny_dir):
     sides = serving.lookup_team_stats(spark, tiny_dir)
-    scored, skipped = (set(values(q(spark, tiny_dir), *GAME_KEY)) for q in (serving.matchup_features, serving.skipped_games))
+    scored, skipped = (
+        set(values(q(spark, tiny_dir), *GAME_KEY)) for q in (serving.matchup_features, serving.skipped_games)
+    )
     listed = set(values(read_table(tiny_dir, "slate_games"), *GAME_KEY))
     assert scored | skipped == listed and not scored & skipped
     assert values(sides, *GAME_KEY) == sorted([*listed, *listed])
@@ -38,7 +40,8 @@ def test_the_layout_of_a_report(spark):
     scores = [(1, "Rooks", "sgdregressor", 99.96), (0, "Owls", "multi-layer_perceptron", 101.24)]
     rows = (game | dict(zip(("side", "team_name", "model", "predicted_score"), score)) for score in scores)
     schema = "site string, game_date date, game_seq int, visitor string, home string, side int, team_name string"
-    report = reports.game_reports(small_frame(spark, rows, f"{schema}, model string, predicted_score double")).first().report
+    predictions = small_frame(spark, rows, f"{schema}, model string, predicted_score double")
+    report = reports.game_reports(predictions).first().report
     assert report.split("\n") == [
         "============================================================",
         "                    Game: Owls vs Rooks                     ",
@@ -52,7 +55,10 @@ def test_the_layout_of_a_report(spark):
 
 
 def test_other_models_follow_the_standard_ones_in_the_metrics_table(spark):
-    rows = (dict(model=slug, mae=1.0, mse=1.0, rmse=1.0, r2=-123456.0) for slug in ("b", "sgdregressor", "a", "ridge_regression"))
+    rows = (
+        dict(model=slug, mae=1.0, mse=1.0, rmse=1.0, r2=-123456.0)
+        for slug in ("b", "sgdregressor", "a", "ridge_regression")
+    )
     metrics = small_frame(spark, rows, "model string, mae double, mse double, rmse double, r2 double")
     lines = [line for _, line in values(reports.metrics_report(metrics, NAME_BY_SLUG, "Set"), "line_no", "line")]
     assert [line[:30].rstrip() for line in lines[2:]] == ["Ridge Regression", "SGDRegressor", "a", "b"]
@@ -69,7 +75,9 @@ def as_slate(folder, sample_dir, **replaced):
 def test_the_daily_job_replaces_only_its_own_day(spark, data_dir, tmp_path, out):
     slate, lake = as_slate(tmp_path, data_dir), Lake(spark, data_dir, out)
     daily.daily_predictions(spark, data_dir, out, recipients=["first@example.com"])
-    earlier = records(daily.daily_predictions(spark, data_dir, out, date(2025, 3, 1), ["a@example.com", "b@example.com"]))
+    earlier = records(
+        daily.daily_predictions(spark, data_dir, out, date(2025, 3, 1), ["a@example.com", "b@example.com"])
+    )
     expected = run_sql(slate, query_sql("daily_digests"))
 
     assert_same_rows(daily.daily_predictions(spark, data_dir, out), expected)

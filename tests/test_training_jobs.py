@@ -43,7 +43,9 @@ def with_predictions(matrix, predicted):
 
 @pytest.mark.parametrize(("job", "alpha"), [(training.fit_linear, 0.0), (training.fit_ridge, 1.0)])
 def test_closed_form_fits(spark, data_dir, matrix, job, alpha):
-    assert_same_rows(job(spark, data_dir), with_predictions(matrix, ridge(matrix[~matrix.is_test], matrix, alpha)), 1e-7)
+    assert_same_rows(
+        job(spark, data_dir), with_predictions(matrix, ridge(matrix[~matrix.is_test], matrix, alpha)), 1e-7
+    )
 
 
 @pytest.mark.parametrize("job", [training.fit_lasso, training.fit_sgd, training.fit_svr, training.fit_mlp])
@@ -54,7 +56,8 @@ def test_other_fits_do_as_well_on_the_holdout_and_are_what_was_saved(spark, data
     predicted = model.predict(bundle.scaler.transform(matrix[list(FEATURES)].to_numpy()))
     assert_same_rows(returned, with_predictions(matrix, predicted))
     test = matrix[matrix.is_test]
-    assert scores(predicted[matrix.is_test], test)["r2"] > scores(ridge(matrix[~matrix.is_test], test), test)["r2"] - 0.01
+    benchmark = scores(ridge(matrix[~matrix.is_test], test), test)
+    assert scores(predicted[matrix.is_test], test)["r2"] > benchmark["r2"] - 0.01
 
 
 def test_test_rows_influence_neither_scaler_nor_model(spark, tiny_dir, tmp_path):
@@ -89,11 +92,16 @@ def test_failed_models_are_left_out_and_no_older_copy_is_served(spark, tiny_dir,
         "Lasso Regression": lambda _: 1 / 0,
         "SGDRegressor": lambda _: LinearModel(np.full(27, np.nan), 0.0),
         "Ridge Regression": STANDARD_MODELS["Ridge Regression"],
-        "Plain Mean": lambda rows: LinearModel(np.zeros(27), rows.scaled_rows().selectExpr("avg(pts + fga)").first()[0]),
+        "Plain Mean": lambda rows: LinearModel(
+            np.zeros(27), rows.scaled_rows().selectExpr("avg(pts + fga)").first()[0]
+        ),
     }
     outcomes = training.retrain_models(spark, tiny_dir, out, listed)
     assert values(outcomes.where("served AND status = 'trained' AND rmse > 0"), "position") == [3, 4]
-    assert values(outcomes.where("NOT served AND status = 'failed' AND error <> '' AND rmse IS NULL"), "position") == [1, 2]
+    assert values(outcomes.where("NOT served AND status = 'failed' AND error <> '' AND rmse IS NULL"), "position") == [
+        1,
+        2,
+    ]
 
     store = Lake(spark, tiny_dir, out).read("model_store")
     bundle = load_models(store)
@@ -103,7 +111,8 @@ def test_failed_models_are_left_out_and_no_older_copy_is_served(spark, tiny_dir,
 
 
 def test_feature_sets_are_compared_on_the_same_rows(spark, data_dir):
-    sql = "SELECT * FROM {{current_team_games}} JOIN (SELECT game_url, team, is_test FROM {{training_matrix}}) USING (game_url, team)"
+    sql = """SELECT games.*, is_test FROM {{current_team_games}} AS games
+        JOIN {{training_matrix}} USING (game_url, team)"""
     rows = pd.DataFrame(run_sql(data_dir, expand(sql))).dropna(subset=WIDE_FEATURES)
     train, test = rows[~rows.is_test], rows[rows.is_test]
     expected = (
@@ -130,5 +139,7 @@ def test_walking_forward_trains_on_earlier_seasons_only(spark, data_dir, matrix)
     expected = []
     for season, test in list(dated.groupby("season"))[1:]:
         train = dated[dated.season < season]
-        expected.append(dict(season=season, train_rows=len(train), test_rows=len(test), **scores(ridge(train, test), test)))
+        expected.append(
+            dict(season=season, train_rows=len(train), test_rows=len(test), **scores(ridge(train, test), test))
+        )
     assert_same_rows(training.walk_forward_validation(spark, data_dir), expected, 1e-7)
