@@ -23,6 +23,11 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def text_array(texts: Iterable[str]) -> str:
+    """An array of string literals, which may be empty."""
+    return f"CAST({array(map(literal, texts))} AS array<string>)"
+
+
 def struct(**fields: str) -> str:
     return "named_struct(" + ", ".join(f"{literal(name)}, {value}" for name, value in fields.items()) + ")"
 

@@ -90,7 +90,7 @@ def parse(html: str | None, skip_plain_rows: bool = False) -> Element:
     for raw_tag, raw_text, start, attributes, leaf_text, end, comment, text in zip(*[pieces] * (tokens.groups + 1)):
         if start:
             tag = start.lower()
-            if _make_room(stack, tag):
+            if (tag == "td" and stack[-1].tag == "tr") or _make_room(stack, tag):
                 element = SubElement(stack[-1], tag, _PARSED_ATTRIBUTES[attributes])
                 if leaf_text is not None:
                     element.text = unescape(leaf_text)
@@ -100,7 +100,9 @@ def parse(html: str | None, skip_plain_rows: bool = False) -> Element:
                 text = leaf_text + text
         elif end:
             tag = end.lower()
-            if tag not in ("body", "html"):
+            if tag == stack[-1].tag:
+                stack.pop()
+            elif tag not in ("body", "html"):
                 _close(stack, (tag,), ("table",) if tag in _TABLE_PARTS or tag == "table" else _CELL_SCOPE)
         elif comment is not None:
             SubElement(stack[-1], COMMENT, text=comment)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from scorelake.functions.expressions import aliased, array, literal
+from scorelake.functions.expressions import aliased, array, literal, text_array
 
 
 @dataclass(frozen=True, eq=False)
@@ -121,6 +121,6 @@ class Bundle:
 
     def by_model(self, rows: DataFrame) -> DataFrame:
         """Turn the array ``predictions`` into one row per ``model`` and its ``predicted`` value."""
-        slugs = f"CAST({array(map(literal, self.models))} AS array<string>)"
+        slugs = text_array(self.models)
         each = rows.selectExpr("* EXCEPT (predictions)", "posexplode_outer(predictions) AS (place, predicted)")
         return each.selectExpr("* EXCEPT (place, predicted)", f"{slugs}[place] AS model", "predicted")

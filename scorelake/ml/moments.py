@@ -84,7 +84,10 @@ class Moments:
 
 
 def moments_by(rows: DataFrame, features: Sequence[str], group: str) -> dict[Group, Moments]:
-    """The moments of each value of the text expression ``group``, in one pass that shuffles no rows."""
+    """The moments of each value of the text expression ``group``, in one pass that shuffles no rows.
+
+    Each group's few kilobytes are collected, so group by something that does not grow with the data, like the season.
+    """
     features = tuple(features)
 
     def summarize(batch: pa.RecordBatch) -> Iterator[tuple[Group, np.ndarray]]:

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorelake.functions.expressions import array, literal
+from scorelake.functions.expressions import text_array
 from scorelake.ml.least_squares import fit_ridge
 from scorelake.ml.metrics import METRICS, regression_metrics
 from scorelake.ml.models import Bundle
@@ -55,14 +55,15 @@ def compare_feature_sets(matrix: DataFrame, feature_sets: Mapping[str, Sequence[
     moments = moments_of(matrix.where("NOT is_test"), features)
     fitted_on = {name: moments.select(names) for name, names in feature_sets.items()} if moments else {}
 
-    holdout = matrix.where("is_test").selectExpr("*", f"explode({array(map(literal, feature_sets))}) AS feature_set")
+    holdout = matrix.where("is_test").selectExpr("*", f"explode({text_array(feature_sets)}) AS feature_set")
     metrics = regression_metrics(_predict_by_group(holdout, "feature_set", fitted_on, features), "feature_set")
     sets = small_frame(
         matrix.sparkSession,
         ({"feature_set": name, "n_features": len(names)} for name, names in feature_sets.items()),
         "feature_set string, n_features int",
     )
-    counts = (f"{moments.count if moments else 0}L AS train_rows", "coalesce(n_rows, 0) AS test_rows")
+    train_rows = moments.count if moments else 0
+    counts = (f"{train_rows}L AS train_rows", f"{matrix.count() - train_rows}L AS test_rows")
     return sets.join(metrics, "feature_set", "left").selectExpr("feature_set", "n_features", *counts, *METRICS)
 
 

@@ -9,7 +9,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorelake.functions.expressions import array, literal
+from scorelake.functions.expressions import array, literal, text_array
 from scorelake.functions.text import finite, is_finite
 from scorelake.operators.rows import lookup_join, one_per_key
 from scorelake.schema import FACT_COLUMNS, FACT_KEY, FEATURES, LABEL, QUARTERS, STATS
@@ -75,7 +75,7 @@ def stat_coverage(games: DataFrame, by: str = "season") -> DataFrame:
         F.expr("min(value) AS min_value"),
         F.expr("max(value) AS max_value"),
     )
-    stat = f"{array(map(literal, STATS))}[place] AS stat"
+    stat = f"{text_array(STATS)}[place] AS stat"
     return counts.selectExpr(by, stat, "n_rows", "missing", "missing = n_rows AS all_missing", "min_value", "max_value")
 
 

@@ -7,11 +7,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorelake.operators.columns import require_columns
 from scorelake.operators.facts import drop_incomplete
-from scorelake.operators.rows import require_columns
 from scorelake.runtime import materialize
 from scorelake.schema import FACT_KEY, FEATURES, LABEL
 
+# The seed of both splits, and the share of rows that they hold out.
 SEED = 42
 TEST_PERCENT = 20
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scorelake.functions.urls import site_of
 from scorelake.operators.rows import one_per_key
 
+# How often a crawler tries a URL in one pass, and how many requests a site tolerates.
 ATTEMPT_LIMIT = 3
 REQUESTS_PER_MINUTE = 19
 

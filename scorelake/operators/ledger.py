@@ -13,6 +13,7 @@ from scorelake.functions.urls import is_web_url, site_of
 from scorelake.operators.rows import lookup_join
 from scorelake.runtime import spread
 
+# The values of ``scraped_status``, and how many URLs a crawler takes at a time.
 PENDING, DONE, FAILED = 0, 1, 2
 BATCH_SIZE = 10
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorelake.functions.expressions import array, literal
+from scorelake.functions.expressions import literal, text_array
 from scorelake.functions.html_readers import anchor_reader
 from scorelake.functions.text import strip_text
 from scorelake.functions.urls import absolute_url, league_year, month_url
@@ -61,5 +61,5 @@ def filter_seasons(links: DataFrame, min_year: int = FIRST_SEASON_YEAR) -> DataF
 
 def expand_months(seasons: DataFrame, months: Sequence[str] = SEASON_MONTHS) -> DataFrame:
     """One row per season link and ``month``, with that month's ``schedule_url``."""
-    by_month = seasons.selectExpr("*", f"explode({array(map(literal, months))}) AS month")
+    by_month = seasons.selectExpr("*", f"explode({text_array(months)}) AS month")
     return by_month.withColumn("schedule_url", F.expr(month_url("url", "href", "month")))

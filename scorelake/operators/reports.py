@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.functions.dates import iso_date
-from scorelake.functions.expressions import array, last_per_key, let, literal, struct
+from scorelake.functions.expressions import last_per_key, let, literal, struct, text_array
 from scorelake.functions.labels import fixed_point, fixed_width, matchup_label, model_title, score_prefix
 from scorelake.schema import GAME_KEY, SIDES
 
@@ -92,11 +92,11 @@ def metrics_report(metrics: DataFrame, names: Mapping[str, str], dataset: str) -
 
     Slugs in ``names`` come first, in that order and under those names; any others follow as they are.
     """
-    place = f"int(array_position({array(map(literal, names))}, model))"
-    name = f"coalesce(get({array(map(literal, names.values()))}, {place} - 1), model)"
+    place = f"int(array_position({text_array(names)}, model))"
+    name = f"coalesce(get({text_array(names.values())}, {place} - 1), model)"
     fields = (name, literal(dataset), *(fixed_point(metric, 4) for metric in ("mae", "mse", "rmse", "r2")))
     line = f"concat({', '.join(map(fixed_width, fields, _METRICS_FIELDS.values()))})"
     header = "".join(heading.ljust(width) for heading, width in _METRICS_FIELDS.items())
     body = metrics.selectExpr(f"{_in_order(line, f'{place} = 0', place, 'model')} AS lines")
-    lines = f"concat({array(map(literal, (header, '=' * _METRICS_WIDTH)))}, lines)"
+    lines = f"concat({text_array([header, '=' * _METRICS_WIDTH])}, lines)"
     return body.selectExpr(f"inline(transform({lines}, (line, i) -> {struct(line_no='i + 1', line='line')}))")

@@ -15,12 +15,6 @@ MAX_SLICES = 1000
 MIN_SLICE_ROWS = 100
 
 
-def require_columns(rows: DataFrame, names: Sequence[str]) -> None:
-    """Fail, naming all of them, if any of the columns is absent."""
-    if absent := [name for name in names if name not in rows.columns]:
-        raise ValueError(f"Absent columns: {', '.join(absent)}")
-
-
 def one_per_key(
     rows: DataFrame,
     keys: Sequence[str],

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.functions.dates import date_literal, parse_schedule_date
-from scorelake.functions.expressions import let, struct
+from scorelake.functions.expressions import first_match, let, struct
 from scorelake.functions.html_readers import row_reader
 from scorelake.functions.text import strip_text
 from scorelake.functions.urls import schedule_path, site_of
@@ -24,23 +24,28 @@ SCHEDULE_READER = row_reader(frozenset(stat for _, stat in _GAME_CELLS.values())
 
 
 def schedule_games(page: str) -> str:
-    """A page's games as an array of ``(row_no, date_text, game_date, game_seq, visitor, home)`` in page order."""
+    """A page's games as an array of ``(row_no, date_text, game_date, game_seq, visitor, home)``."""
     texts = {
         name: strip_text(f"get(filter(cells, cell -> cell.tag = '{tag}' AND cell.stat = '{stat}'), 0).text")
         for name, (tag, stat) in _GAME_CELLS.items()
     }
     whole = " AND ".join(f"game.{name} IS NOT NULL" for name in texts)
     games = f"filter(transform({page}, cells -> {struct(**texts)}), game -> {whole})"
-    dates = f"transform(games, game -> {parse_schedule_date('game.date_text')})"
+    dated = struct(game_date=parse_schedule_date("game.date_text"), row_no="i + 1", texts="game")
+    by_date = f"sort_array(transform({games}, (game, i) -> {dated}))"
+
+    # With the games sorted by date, a game's number within its day is its distance from where that day starts.
+    start = f"if(game.game_date <=> get(games, i - 1).game_date, NULL, {struct(day='game.game_date', place='i')})"
+    starts = f"array_compact(transform(games, (game, i) -> {start}))"
     numbered = struct(
-        row_no="i + 1",
-        date_text="game.date_text",
-        game_date="dates[i]",
-        game_seq="i + 1 - array_size(array_remove(slice(dates, 1, i + 1), dates[i]))",
-        visitor="game.visitor",
-        home="game.home",
+        row_no="game.row_no",
+        date_text="game.texts.date_text",
+        game_date="game.game_date",
+        game_seq=f"i + 1 - {first_match('starts.day', 'starts.place', 'game.game_date')}",
+        visitor="game.texts.visitor",
+        home="game.texts.home",
     )
-    return let("games", games, let("dates", dates, f"transform(games, (game, i) -> {numbered})"))
+    return let("games", by_date, let("starts", starts, f"transform(games, (game, i) -> {numbered})"))
 
 
 def extract_schedule(pages: DataFrame) -> DataFrame:

@@ -3,18 +3,20 @@
 Every page has its own columns, so the key, the suffixes and the columns to keep are worked out page by page.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelake.functions.expressions import array, first_match, let, literal, quoted, struct
 from scorelake.functions.text import to_number
+from scorelake.operators.columns import collect_columns, distinct_labels
 from scorelake.operators.html_tables import read_grids
 from scorelake.operators.rows import lookup_join
 from scorelake.runtime import materialize
 from scorelake.schema import AVERAGES, BASIC, CLUB_HEADERS, HEADERS
 
+# The ids of a season page's two team tables.
 PER_GAME_TABLE, ADVANCED_TABLE = "per_game-team", "advanced-team"
 # What is appended to a header that both tables have.
 SUFFIXES = ("_PerGame", "_Advanced")
@@ -31,6 +33,7 @@ UNWANTED_COLUMNS = (
 # After those are gone, a page ends with the four defensive factors and a spacer.
 TRAILING_COLUMNS = 5
 
+# The per-game table's columns, each with the headers that it may have.
 PER_GAME_COLUMNS = {
     "rk": ("Rk",),
     "team_name": CLUB_HEADERS,
@@ -183,33 +186,17 @@ def tidy_columns(merged: DataFrame, page: str) -> DataFrame:
 def full_snapshot(merged: DataFrame) -> DataFrame:
     """The joined rows with one text column for every name that any page keeps; null where a page lacks it.
 
-    The schema depends on the pages, so this runs a job to learn the names. As for any pivot,
-    ``spark.sql.pivotMaxValues`` bounds their number, and more is an error.
+    The schema depends on the pages, so this runs a job to learn it.
     """
     columns = materialize(tidy_columns(merged, "url"))
-    most = int(merged.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     usual_places = columns.groupBy("column_name").agg(F.avg("position").alias("place"))
-    names = [row.column_name for row in usual_places.orderBy("place", "column_name").take(most + 1)]
-    if len(names) > most:
-        raise ValueError(f"The pages show more than spark.sql.pivotMaxValues = {most} different columns")
+    names = [column.column_name for column in collect_columns(usual_places.orderBy("place", "column_name"))]
 
     kept = columns.groupBy("url").agg(F.expr("array_sort(collect_list(struct(source_position, column_name))) AS kept"))
     rows = lookup_join(merged.select(*SNAPSHOT_KEY, "team_name", "cell_texts"), kept, ["url"], "left")
     fixed = (*SNAPSHOT_KEY, "team_name")
     cells = (
         f"get(cell_texts, {first_match('kept.column_name', 'kept.source_position', literal(name))}) AS {quoted(label)}"
-        for name, label in zip(names, _distinct_ignoring_case(names, fixed))
+        for name, label in zip(names, distinct_labels(names, fixed))
     )
     return rows.selectExpr(*fixed, *cells)
-
-
-def _distinct_ignoring_case(names: Iterable[str], reserved: Iterable[str]) -> list[str]:
-    """Spark's column names ignore case, so later look-alikes get underscores appended."""
-    taken = {name.lower() for name in reserved}
-    labels = []
-    for label in names:
-        while label.lower() in taken:
-            label += "_"
-        taken.add(label.lower())
-        labels.append(label)
-    return labels

@@ -12,6 +12,7 @@ class Field(NamedTuple):
     data_stat: str | None = None
 
 
+# The 49 fact columns in the order of the game files, in the blocks in which a box-score page shows them.
 IDENTITY = (
     Field("game_url", "string", "Game URL"),
     Field("game_date", "date", "Game Date"),
@@ -83,6 +84,7 @@ QUARTERS = ("q1_pts", "q2_pts", "q3_pts", "q4_pts")
 # How game files spell an absent value.
 MISSING_TEXT = "N/A"
 
+# What models predict, and the 27 stats they predict it from, in the order of their weights.
 LABEL = "pts"
 FEATURES = tuple(
     """fga fg_pct fg3 fg3a fg3_pct ft fta ft_pct orb drb trb ast stl blk tov pf efg_pct fg3a_rate fta_rate

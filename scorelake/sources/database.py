@@ -10,6 +10,7 @@ from scorelake.functions.text import finite
 from scorelake.runtime import is_local
 from scorelake.sources.filesystem import Folder
 
+# Rows per exchange with the database.
 CHUNK_ROWS = 1000
 
 

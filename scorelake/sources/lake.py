@@ -10,11 +10,12 @@ from scorelake.sources.tables import Table
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``name`` as jobs have stored it in ``folder``, or else plain Parquet at ``<name>.parquet``."""
+    """The table ``name`` as jobs have stored it in ``folder``, or else plain Parquet at ``<name>.parquet``.
+
+    Plain files are read with their own schema. Under a declared one, an absent column would silently be null.
+    """
     stored = Table(spark, f"{folder}/{name}")
-    if stored.exists():
-        return stored.read()
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return stored.read() if stored.exists() else spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 class Lake:
@@ -40,15 +41,18 @@ class Lake:
         stored = self.table(name)
         return stored.read() if stored.exists() else read_input(self.spark, self.input_dir, name)
 
-    def adopt(self, name: str, *added_columns: str) -> Table:
+    def adopt(self, name: str, **added_columns: str) -> Table:
         """The stored table that continues the input ``name``, for jobs that add to it.
 
         On first use it starts from the input's files, which are neither copied nor changed, or empty if there is
-        no such input. ``added_columns``, such as ``"origin string"``, are null in the input's rows.
+        no such input. ``added_columns``, given with their types, are null in the input's rows.
         """
         table = self.table(name)
         if not table.exists():
-            table.create(StructType.fromDDL(", ".join((INPUT_SCHEMAS[name], *added_columns))), self._input_paths(name))
+            paths = self._input_paths(name)
+            schema = self.read(name).schema if paths else StructType.fromDDL(INPUT_SCHEMAS[name])
+            added = (f"{column} {kind}" for column, kind in added_columns.items() if column not in schema.names)
+            table.create(StructType.fromDDL(", ".join((schema.toDDL(), *added))), paths)
         return table
 
     def _input_paths(self, name: str) -> list[str]:

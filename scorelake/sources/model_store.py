@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from scorelake.functions.expressions import array, last_per_key, literal
+from scorelake.functions.expressions import last_per_key, text_array
 from scorelake.functions.text import is_finite
 from scorelake.functions.urls import path_basename
 from scorelake.ml.models import Bundle, LinearModel, Model, Network, Scaler
@@ -36,7 +36,7 @@ def flag_usable(store: DataFrame) -> DataFrame:
     """Add ``usable``: whether an artefact is a whole, finite scaler or model for the 27 features."""
     width = len(FEATURES)
     model = f"model <> '{SCALER_NAME}' AND {is_finite('intercept')}"
-    usable = f"""features = {array(map(literal, FEATURES))} AND CASE kind
+    usable = f"""features = {text_array(FEATURES)} AND CASE kind
         WHEN 'scaler' THEN model = '{SCALER_NAME}' AND array_min(scale) > 0
             AND {_finite_values("mean", width)} AND {_finite_values("scale", width)}
         WHEN 'linear' THEN {model} AND {_finite_values("weights", width)}

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from scorelake.functions.urls import site_of
 from scorelake.operators import fetches, ledger
-from scorelake.runtime import concurrently, materialize
+from scorelake.runtime import materialize
 from scorelake.sources.lake import Lake
 from scorelake.streaming.runner import KeyedTable, matching, start
 
@@ -35,44 +35,48 @@ def request_rate(lake: Lake) -> DataFrame:
     return _minutes(lake).read()
 
 
-# A pending URL only ever moves to a later stage: an accepted success overrides a failure.
-_STAGES = ("waiting", "failed", "fetched", "done_before")
-_COUNTS = ("urls", "done_before", "fetched", "failed", "waiting")
+# A URL only ever moves to a later stage, so an accepted success overrides a failure.
+_WAITING, _FAILED, _FETCHED, _DONE_BEFORE = range(4)
+_STAGES = {"done_before": _DONE_BEFORE, "fetched": _FETCHED, "failed": _FAILED, "waiting": _WAITING}
 
 
-def _count_stages(urls: DataFrame) -> DataFrame:
-    """Per site: the total ``weight`` of its URLs, and of those at each ``stage``."""
-    stages = (F.expr(f"sum(if(stage = {_STAGES.index(name)}, weight, 0)) AS {name}") for name in _COUNTS[1:])
-    return urls.groupBy(F.expr(f"{site_of('url')} AS site")).agg(F.expr("sum(weight) AS urls"), *stages)
+def _as_counts(urls: DataFrame, weight: str) -> DataFrame:
+    """What each URL adds to its site's counts: ``weight`` to the total and to the count of its ``stage``."""
+    stages = (f"if(stage = {stage}, {weight}, 0L) AS {name}" for name, stage in _STAGES.items())
+    return urls.selectExpr(f"{site_of('url')} AS site", f"{weight} AS urls", *stages)
+
+
+def _per_site(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("site").sum("urls", *_STAGES).toDF("site", "urls", *_STAGES)
 
 
 def start_backfill_progress(box_fetches: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep ``backfill_progress`` current: per site, how many of the ledger's URLs are done, failed and waiting.
 
-    Every start counts the whole ledger against the stored stages of its URLs, which also repairs a batch that
-    was cut short. After that a batch only moves the URLs that it advances from one count to another.
+    Every start counts the whole ledger against the stages stored in ``url_stages``, which also repairs a batch
+    that was cut short. After that a batch only moves the URLs that it advances from one count to another.
     """
-    waiting, failed, fetched, done_before = range(len(_STAGES))
-    progress = lake.table("backfill_progress")
-    stages = KeyedTable(lake.table("url_stages"), ["url"], ["stage"])
+    progress, stages = lake.table("backfill_progress"), KeyedTable(lake.table("url_stages"), ["url"], ["stage"])
     stages.create(StructType.fromDDL("url string, stage int"))
+    first_stage = f"if(scraped_status = {ledger.PENDING}, {_WAITING}, {_DONE_BEFORE}) AS first_stage"
+    listed = materialize(ledger.ledger_state(lake.read("game_urls")).selectExpr("game_url AS url", first_stage))
 
-    statuses = ledger.ledger_state(lake.read("game_urls"))
-    listed = materialize(statuses.selectExpr("game_url AS url", f"scraped_status = {ledger.PENDING} AS pending"))
-    stage = f"if(pending, coalesce(stage, {waiting}), {done_before}) AS stage"
-    progress.replace(_count_stages(listed.join(stages.read(), "url", "left").selectExpr("url", stage, "1 AS weight")))
+    def with_stage(urls: DataFrame, stored: DataFrame) -> DataFrame:
+        return urls.join(stored, "url", "left").withColumn("stage", F.greatest("first_stage", "stage"))
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         settled = fetches.resolve_attempts(batch).where("outcome <> 'open'")
-        reached = materialize(settled.selectExpr("url", f"if(outcome = 'ok', {fetched}, {failed}) AS stage"))
-        # These include an earlier try of this batch, because the count made at the start did.
-        counted = stages.lookup(reached).withColumnRenamed("stage", "before")
-        pending = matching(listed.where("pending"), reached, ["url"]).join(reached, "url")
-        moved = pending.join(counted, "url", "left").fillna({"before": waiting}).where("stage > before")
-        moves = _count_stages(moved.selectExpr("url", "stack(2, before, -1, stage, 1) AS (stage, weight)"))
-        totals = progress.read().union(moves).groupBy("site").agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        concurrently(lake.spark, lambda: progress.replace(totals), lambda: stages.merge(reached, batch_id))
-
+        # Read before the merge. It includes an earlier try of this batch, as the count made at the start did.
+        counted = stages.read()
+        reached = stages.merge(
+            settled.selectExpr("url", f"if(outcome = 'ok', {_FETCHED}, {_FAILED}) AS stage"), batch_id
+        )
+        urls = listed.join(reached.withColumnRenamed("stage", "reached"), "url")
+        moved = with_stage(urls, matching(counted, reached, ["url"])).where("reached > stage")
+        moves = moved.selectExpr("url", "stack(2, stage, -1L, reached, 1L) AS (stage, weight)")
+        progress.replace(_per_site(progress.read().union(_as_counts(moves, "weight"))))
+
+    progress.replace(_per_site(_as_counts(with_stage(listed, stages.read()), "1L")))
     return start(box_fetches.drop("html"), advance, lake, "backfill_progress", every)
 
 

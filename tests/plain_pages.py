@@ -148,7 +148,7 @@ def discover_schedule_urls(folder):
 
     for row in newest(folder, "index_pages"):
         for link_no, href in enumerate((href for a, href, _ in anchors(row["html"]) if is_season_cell(a.parent)), 1):
-            found = re.search(r"[NA]BA_([0-9]{4})\.html", href)
+            found = re.search(r"(?:NBA|ABA)_([0-9]{4})\.html", href)
             for month in MONTHS if found and int(found[1]) >= 1977 else []:
                 url = resolve(row["url"], href.replace(".html", "_games.html"))
                 url = url and f"{url[:-5]}-{month}.html"
@@ -382,9 +382,18 @@ def merge_season_tables(folder):
 
 def tidied(rows):
     """The kept columns of a page's joined rows, as pairs of name and texts."""
-    unwanted = re.compile(r"Rk_(PerGame|Advanced)|(Off|Def)ense Four Factors|Arena|Attend\.(/G)?")
+    # Ranks, group headings and arena figures.
+    unwanted = [
+        "Rk_PerGame",
+        "Rk_Advanced",
+        "Offense Four Factors",
+        "Defense Four Factors",
+        "Arena",
+        "Attend.",
+        "Attend./G",
+    ]
     columns = zip(rows[0]["column_names"], zip(*(row["cell_texts"] for row in rows))) if rows else []
-    columns = [(name, texts) for name, texts in columns if not unwanted.fullmatch(name) and set(texts) != {None}]
+    columns = [(name, texts) for name, texts in columns if name not in unwanted and set(texts) != {None}]
     return [(name or f"Unnamed_{place}", texts) for place, (name, texts) in enumerate(columns)][:-5]
 
 

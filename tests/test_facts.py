@@ -55,9 +55,12 @@ def test_complete_and_incomplete_rows_are_stored_apart(spark, tmp_path, out):
     assert values(lake.table("dropped_games").read(), "game_url", "missing_columns") == [("u2", ["pace", "pts"])]
 
 
-def test_an_absent_feature_is_an_error(spark):
+@pytest.mark.parametrize("job", [training.training_matrix, training.train_model_suite])
+def test_a_feature_that_the_files_lack_is_an_error(spark, tmp_path, job):
+    games = frame(spark, "team_games", [fact("u1", "OWL")])
+    games.drop("pace", "pts").write.parquet(str(tmp_path / "team_games.parquet"))
     with pytest.raises(ValueError, match="pace, pts"):
-        features.training_matrix(frame(spark, "team_games", []).drop("pace", "pts"))
+        job(spark, str(tmp_path))
 
 
 @pytest.mark.parametrize("size", [0, 1, 5, 6, 10_001])

@@ -15,10 +15,12 @@ from tests.support import assert_same_rows, read_table, records, run_sql, values
 SCORE_COLUMNS = "site, game_seq, side, model, team_name, predicted_score"
 
 
-def test_a_snapshot_under_page_headers_prefers_tm_to_team(spark):
+def test_a_snapshot_under_page_headers_prefers_tm_to_team(spark, tmp_path):
     stats = [f"'1.5' AS `{HEADERS[name]}`" for name in AVERAGES]
     snapshot = spark.range(1).selectExpr("'Owls*' AS Team", "'Rooks' AS Tm", *stats)
-    assert values(matchups.serving_features(snapshot), "team_name", "complete", "ff_efg_pct") == [("Rooks", True, 1.5)]
+    snapshot.write.parquet(str(tmp_path / "team_average.parquet"))
+    clubs = serving.serving_features(spark, str(tmp_path))
+    assert values(clubs, "team_name", "complete", "ff_efg_pct") == [("Rooks", True, 1.5)]
     assert values(matchups.serving_features(snapshot.drop("Tm")), "team_name") == ["Owls"]
     with pytest.raises(ValueError, match="Tm, Team"):
         matchups.serving_features(snapshot.drop("Tm", "Team"))
