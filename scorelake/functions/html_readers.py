@@ -37,7 +37,8 @@ class PageReader(NamedTuple):
         read, arrow_type, skip_plain_rows = self
 
         def read_pages(pages: pa.Array) -> pa.Array:
-            return pa.array((read(parse(html.as_py(), skip_plain_rows)) for html in pages), arrow_type, size=len(pages))
+            texts = (str(html.as_buffer() or b"", "utf-8", "replace") for html in pages)
+            return pa.array((read(parse(text, skip_plain_rows)) for text in texts), arrow_type, size=len(pages))
 
         return F.arrow_udf(read_pages, from_arrow_type(arrow_type))
 

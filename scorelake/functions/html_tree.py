@@ -33,6 +33,7 @@ def _token_pattern(passed_over: str = "") -> re.Pattern:
 _ALL_TOKENS, _TOKENS_OUTSIDE_PLAIN_ROWS = _token_pattern(), _token_pattern(_PLAIN_ROWS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&(?:#[xX]?[0-9a-fA-F]+;?|([0-9a-zA-Z]++(?:;|(?!=))))")
+_HUGE_CODE_POINT = re.compile(r"&#[0-9]{100,};?")
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SECTIONS = frozenset(("thead", "tbody", "tfoot"))
@@ -68,9 +69,14 @@ class _ParsedAttributes(dict):
         return attributes
 
 
+def _decode(text: str) -> str:
+    """``text`` with its entities decoded. Python refuses to read a number of thousands of digits."""
+    return unescape(_HUGE_CODE_POINT.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
+
+
 def _decode_entity(match: re.Match) -> str:
     """In an attribute only a whole name is an entity, which keeps ``?a=1&copy=2`` as it is."""
-    return unescape(match[0]) if match[1] is None or match[1] in html5 else match[0]
+    return _decode(match[0]) if match[1] is None or match[1] in html5 else match[0]
 
 
 _PARSED_ATTRIBUTES = _ParsedAttributes()
@@ -85,7 +91,7 @@ def parse(html: str | None, skip_plain_rows: bool = False) -> Element:
     tokens = _TOKENS_OUTSIDE_PLAIN_ROWS if skip_plain_rows else _ALL_TOKENS
     pieces = iter(tokens.split(html or ""))
     page = Element("#page")
-    page.text = unescape(next(pieces))
+    page.text = _decode(next(pieces))
     stack = [page]
     for raw_tag, raw_text, start, attributes, leaf_text, end, comment, text in zip(*[pieces] * (tokens.groups + 1)):
         if start:
@@ -93,7 +99,7 @@ def parse(html: str | None, skip_plain_rows: bool = False) -> Element:
             if (tag == "td" and stack[-1].tag == "tr") or _make_room(stack, tag):
                 element = SubElement(stack[-1], tag, _PARSED_ATTRIBUTES[attributes])
                 if leaf_text is not None:
-                    element.text = unescape(leaf_text)
+                    element.text = _decode(leaf_text)
                 elif tag not in _VOID:
                     stack[_MAX_DEPTH:] = (element,)
             elif leaf_text:
@@ -108,9 +114,9 @@ def parse(html: str | None, skip_plain_rows: bool = False) -> Element:
             SubElement(stack[-1], COMMENT, text=comment)
         elif raw_tag:
             tag = raw_tag.lower()
-            SubElement(stack[-1], tag).text = raw_text if tag in ("script", "style") else unescape(raw_text)
+            SubElement(stack[-1], tag).text = raw_text if tag in ("script", "style") else _decode(raw_text)
         if text:
-            _append_text(stack[-1], unescape(text))
+            _append_text(stack[-1], _decode(text))
     return page
 
 

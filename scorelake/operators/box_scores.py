@@ -7,7 +7,17 @@ column, so a page's blocks are matched to each other within its own row and noth
 from pyspark.sql import DataFrame
 
 from scorelake.functions.dates import parse_game_date, season_label
-from scorelake.functions.expressions import aliased, array, last_match, last_matches, last_per_key, let, literal, struct
+from scorelake.functions.expressions import (
+    aliased,
+    array,
+    last_match,
+    last_matches,
+    last_per_key,
+    let,
+    literal,
+    struct,
+    text_array,
+)
 from scorelake.functions.html_readers import box_score_reader
 from scorelake.functions.labels import team_code
 from scorelake.functions.text import strip_text, to_number
@@ -71,7 +81,7 @@ def page_error(box: str) -> str:
 
 def _stat_texts(cells: str, fields: tuple[Field, ...]) -> str:
     """For each field, the text of the last cell with its ``data-stat``."""
-    return let("keyed", cells, last_matches("keyed.stat", "keyed.text", array(literal(f.data_stat) for f in fields)))
+    return let("keyed", cells, last_matches("keyed.stat", "keyed.text", text_array(f.data_stat for f in fields)))
 
 
 def _typed(texts: str, fields: tuple[Field, ...]) -> dict[str, str]:
@@ -120,9 +130,9 @@ def team_rows(box: str, compat: bool = False) -> str:
     return f"transform(transform({loadable}, totals -> {blocks}), own -> {row})"
 
 
-def read_box_scores(pages: DataFrame) -> DataFrame:
+def read_box_scores(pages: DataFrame, keep_html: bool = False) -> DataFrame:
     """``pages`` with ``html`` replaced by ``box``, which is what the other functions here take."""
-    return parse_pages(pages, BOX_SCORE_READER, f"{box_of('page')} AS box")
+    return parse_pages(pages, BOX_SCORE_READER, f"{box_of('page')} AS box", keep_html)
 
 
 def game_header(boxes: DataFrame) -> DataFrame:
@@ -182,10 +192,10 @@ def commented_html(pages: DataFrame) -> DataFrame:
 
 def check_pages(pages: DataFrame, compat: bool = False) -> DataFrame:
     """Per page: its ``error`` and its fact rows as the array ``teams``. Only broken pages keep their ``html``."""
-    boxes = read_box_scores(pages.selectExpr("*", "html AS body"))
+    boxes = read_box_scores(pages, keep_html=True)
     error, teams = page_error("box"), team_rows("box", compat)
     checked = boxes.selectExpr("* EXCEPT (box)", f"{error} AS error", f"{teams} AS teams")
-    return checked.selectExpr("* EXCEPT (body)", "if(error IS NULL, NULL, body) AS html")
+    return checked.selectExpr("* EXCEPT (html)", "if(error IS NULL, NULL, html) AS html")
 
 
 def broken_pages(checked: DataFrame) -> DataFrame:

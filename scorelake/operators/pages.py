@@ -2,19 +2,20 @@
 
 from pyspark.sql import DataFrame
 
+from scorelake.functions.expressions import quoted
 from scorelake.functions.html_readers import PageReader
 from scorelake.runtime import spread
 
 
-def parse_pages(pages: DataFrame, reader: PageReader, expression: str) -> DataFrame:
+def parse_pages(pages: DataFrame, reader: PageReader, expression: str, keep_html: bool = False) -> DataFrame:
     """``pages`` with ``html`` replaced by a SQL ``expression`` over ``page``, which is what ``reader`` returns.
 
     The other columns pass through and should identify the page. Filter pages beforehand: no predicate is moved
     ahead of the reader.
     """
     others = [name for name in pages.columns if name != "html"]
-    parsed = spread(pages, *others).select(*others, reader("html").alias("page"))
-    return parsed.selectExpr(*others, expression)
+    parsed = spread(pages, *(others or ["html"])).withColumn("page", reader("html"))
+    return parsed.selectExpr(*map(quoted, pages.columns if keep_html else others), expression)
 
 
 def describe_page_files(page_files: DataFrame, fetches: DataFrame) -> DataFrame:

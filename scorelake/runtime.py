@@ -14,6 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Size estimates start from compressed files, whose rows are about this many times larger.
+_COMPRESSION = 4
 # Less compressed text than this is parsed sooner than another task starts.
 _SMALLEST_SHARE_BYTES = 16 << 10
 
@@ -51,8 +53,8 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's own limit for broadcast joins."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether ``rows``, once unpacked, is within the session's own limit for broadcast joins."""
+    return estimated_bytes(rows) * _COMPRESSION <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:

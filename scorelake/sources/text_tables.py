@@ -19,6 +19,7 @@ _CSV_OPTIONS = {
     "multiLine": True,
     "enforceSchema": False,
 }
+_GAME_CSV_OPTIONS = {**_CSV_OPTIONS, "nullValue": MISSING_TEXT}
 
 
 class UrlList(Table):
@@ -27,7 +28,7 @@ class UrlList(Table):
     def _write_files(self, rows: DataFrame, folder: str) -> None:
         (url,) = rows.columns
         # A browser ignores line breaks inside an address, and here they would split it in two.
-        rows.dropna().select(F.translate(url, "\r\n", "")).write.text(folder)
+        rows.dropna().select(F.regexp_replace(url, "[\r\n]", "")).write.text(folder)
 
     def _read_files(self, folders: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).text(folders)
@@ -56,23 +57,33 @@ class CsvTable(Table):
 
 
 class GameCsvTable(Table):
-    """The fact columns as CSV under their 49 headers, with one subfolder per season.
+    """The fact columns as CSV under their 49 headers.
 
     Null, empty and non-finite values are written as ``N/A`` and read back as null.
     """
 
     def _write_files(self, rows: DataFrame, folder: str) -> None:
-        columns = [f"{_writable(field)} AS {quoted(field.header)}" for field in FACT_FIELDS]
-        # Rebalancing gathers a small season into one file and splits a large one among tasks.
-        by_season = rows.selectExpr("season", *columns).hint("rebalance", "season")
-        by_season.write.partitionBy("season").options(**_CSV_OPTIONS, nullValue=MISSING_TEXT).csv(folder)
+        rows.selectExpr(*_headed_columns()).write.options(**_GAME_CSV_OPTIONS).csv(folder)
 
     def _read_files(self, folders: list[str], schema: StructType) -> DataFrame:
         headed = ", ".join(f"{quoted(field.header)} {field.type}" for field in FACT_FIELDS)
-        reader = self.spark.read.schema(headed).options(**_CSV_OPTIONS, nullValue=MISSING_TEXT)
+        reader = self.spark.read.schema(headed).options(**_GAME_CSV_OPTIONS)
         return reader.csv(folders, recursiveFileLookup=True).toDF(*FACT_COLUMNS)
 
 
+class SeasonCsvTable(GameCsvTable):
+    """Game CSV with one subfolder per season."""
+
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        # Rebalancing gathers a small season into one file and splits a large one among tasks.
+        by_season = rows.selectExpr("season", *_headed_columns()).hint("rebalance", "season")
+        by_season.write.partitionBy("season").options(**_GAME_CSV_OPTIONS).csv(folder)
+
+
+def _headed_columns() -> list[str]:
+    return [f"{_writable(field)} AS {quoted(field.header)}" for field in FACT_FIELDS]
+
+
 def _writable(field: Field) -> str:
     if field.type == "string":
         return f"CASE WHEN {field.name} NOT IN ('', {literal(MISSING_TEXT)}) THEN {field.name} END"
