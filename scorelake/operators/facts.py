@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scorelake.functions.expressions import array, literal, text_array
 from scorelake.functions.text import finite, is_finite
-from scorelake.operators.rows import lookup_join, one_per_key
+from scorelake.operators.rows import lookup_join, matching, one_per_key
 from scorelake.schema import FACT_COLUMNS, FACT_KEY, FEATURES, LABEL, QUARTERS, STATS
 
 # When a row breaks each rule of box-score arithmetic. A null operand breaks none.
@@ -48,7 +48,7 @@ def changed_facts(team_games: DataFrame, incoming: DataFrame) -> DataFrame:
 
     ``action`` says which: ``inserted`` or ``updated``. Only the stored keys and load times are read.
     """
-    stored = team_games.groupBy(*FACT_KEY).agg(F.max("loaded_at").alias("stored_at"))
+    stored = matching(team_games.groupBy(*FACT_KEY).agg(F.max("loaded_at").alias("stored_at")), incoming, FACT_KEY)
     later = incoming.join(stored, list(FACT_KEY), "left").where("stored_at IS NULL OR loaded_at > stored_at")
     return later.selectExpr(*incoming.columns, "if(stored_at IS NULL, 'inserted', 'updated') AS action")
 

@@ -11,7 +11,7 @@ from scorelake.operators import averages, features, matchups, reports
 from scorelake.plans.defaults import FACTS_CUTOFF
 from scorelake.plans.facts import read_current_games
 from scorelake.runtime import materialize
-from scorelake.schema import FEATURES, GAME_KEY
+from scorelake.schema import FEATURES, GAME_KEY, LABEL, STATS
 from scorelake.sources.lake import Lake, read_input
 from scorelake.sources.model_store import load_models
 
@@ -79,7 +79,8 @@ def forecast_from_facts(spark: SparkSession, input_dir: str, as_of: date = FACTS
     Fits least squares on three features, and applies it to each club's averages of the current season.
     """
     day = date_literal(as_of)
-    history = materialize(read_current_games(spark, input_dir).where(f"game_date < {day}"))
+    unused = set(STATS) - {*FEATURES, "fg", LABEL}
+    history = materialize(read_current_games(spark, input_dir).where(f"game_date < {day}").drop(*unused))
     least_squares = {"Linear Regression": STANDARD_MODELS["Linear Regression"]}
     bundle = train_suite(features.training_matrix(history), least_squares, SCORING_FEATURES).complete_bundle()
 

@@ -130,7 +130,7 @@ def train_model_suite(spark: SparkSession, input_dir: str, output_dir: str | Non
 
     The metrics measure the fit to a game's own stats. ``forecast_backtest`` measures the error of real forecasts.
     """
-    trained = retrain_models(spark, input_dir, output_dir).where("served")
+    trained = retrain_models(spark, input_dir, output_dir).where("served").orderBy("position")
     return trained.select("model", "slug", "position", "dataset", "train_rows", "test_rows", *METRICS)
 
 

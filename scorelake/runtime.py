@@ -47,6 +47,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measured(rows: DataFrame) -> DataFrame:
+    """``materialize`` as Parquet, so that joins are planned by the rows' real size and not by that of their source."""
+    folder = new_work_dir(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of ``rows``. Runs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

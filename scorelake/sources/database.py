@@ -1,5 +1,6 @@
 """Tables in a relational database, reached over JDBC."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote, urlsplit
 
@@ -12,6 +13,7 @@ from scorelake.sources.filesystem import Folder
 
 # Rows per exchange with the database.
 CHUNK_ROWS = 1000
+_STAGING_TRIES = 3
 
 
 def embedded_database_url(spark: SparkSession, folder: str) -> str:
@@ -41,17 +43,15 @@ class DatabaseTable:
         self.name = name
         self.connections = connections
         self._properties = {"batchsize": str(CHUNK_ROWS), "fetchsize": str(CHUNK_ROWS), **(properties or {})}
+        self._dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(url)
 
     def append(self, rows: DataFrame) -> None:
-        """Insert ``rows`` in chunks, creating the table if it is absent. NaN and infinity become null.
-
-        Each task is one transaction, so a task that dies before its commit leaves nothing for its rerun to double.
-        """
-        self._write(rows, "append")
+        """Insert ``rows``, all or none, creating the table if it is absent. NaN and infinity become null."""
+        self._load(rows, "append")
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the table's rows and columns."""
-        self._write(rows, "overwrite")
+        """Replace the table's rows and columns. The old ones stay until all new rows have reached the database."""
+        self._load(rows, "overwrite")
 
     def read(self, split_by: Sequence[str] = ()) -> DataFrame:
         """The whole table, shared among the connections by the remainders of the integer columns ``split_by``.
@@ -60,18 +60,47 @@ class DatabaseTable:
         """
         if not split_by:
             return self.spark.read.jdbc(self.url, self.name, properties=self._properties)
-        dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
-        total = " + ".join(self._remainder(f"COALESCE({dialect.quoteIdentifier(name)}, 0)") for name in split_by)
+        total = " + ".join(self._remainder(f"COALESCE({self._dialect.quoteIdentifier(name)}, 0)") for name in split_by)
         shares = [f"ABS({self._remainder(total)}) = {share}" for share in range(self.connections)]
         return self.spark.read.jdbc(self.url, self.name, predicates=shares, properties=self._properties)
 
     def _remainder(self, value: str) -> str:
         return f"{{fn MOD({value}, {self.connections})}}"
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        columns = [
-            f"{finite(quoted(name))} AS {quoted(name)}" if sql_type == "double" else quoted(name)
-            for name, sql_type in rows.dtypes
-        ]
-        writer = rows.selectExpr(*columns).write.option("numPartitions", self.connections)
-        writer.jdbc(self.url, self.name, mode, self._properties)
+    def _load(self, rows: DataFrame, mode: str) -> None:
+        """Tasks fill a staging table in chunks, and one statement then copies that into the table."""
+        columns = (f"{finite(quoted(n))} AS {quoted(n)}" if kind == "double" else quoted(n) for n, kind in rows.dtypes)
+        rows = rows.selectExpr(*columns)
+        staging = f"{self.name}_{uuid.uuid4().hex[:8]}"
+        self._write(rows.limit(0), staging, "error")
+        try:
+            self._stage(rows, staging)
+            self._write(rows.limit(0), self.name, mode)
+            names = ", ".join(map(self._dialect.quoteIdentifier, rows.columns))
+            self._execute(f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging}")
+        finally:
+            self._execute(f"DROP TABLE {staging}")
+
+    def _stage(self, rows: DataFrame, staging: str) -> None:
+        """A task whose executor is lost just after its commit runs again and doubles its rows. A count shows that."""
+        expected = rows.count()
+        for _ in range(_STAGING_TRIES):
+            self._write(rows, staging, "append")
+            counted = f"(SELECT COUNT(*) AS staged FROM {staging}) counted"
+            if self.spark.read.jdbc(self.url, counted, properties=self._properties).first()[0] == expected:
+                return
+            self._execute(f"DELETE FROM {staging}")
+        raise RuntimeError(f"The staging table did not hold exactly {expected} rows in {_STAGING_TRIES} tries")
+
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        rows.write.option("numPartitions", self.connections).jdbc(self.url, table, mode, self._properties)
+
+    def _execute(self, statement: str) -> None:
+        properties = getattr(self.spark._jvm, "java.util.Properties")()
+        for key, value in self._properties.items():
+            properties.setProperty(key, value)
+        connection = getattr(self.spark._jvm, "java.sql.DriverManager").getConnection(self.url, properties)
+        try:
+            connection.createStatement().execute(statement)
+        finally:
+            connection.close()

@@ -7,9 +7,10 @@ from pyspark.sql.types import StructType
 
 from scorelake.functions.urls import site_of
 from scorelake.operators import fetches, ledger
+from scorelake.operators.rows import matching
 from scorelake.runtime import materialize
 from scorelake.sources.lake import Lake
-from scorelake.streaming.runner import KeyedTable, matching, start
+from scorelake.streaming.runner import KeyedTable, start
 
 
 def _minutes(lake: Lake) -> KeyedTable:
@@ -27,7 +28,11 @@ def start_request_rate(
     counts = fetches.requests_per_minute(fetch_log, limit)
     table = _minutes(lake)
     table.create(counts.schema)
-    return start(counts, table.merge, lake, "request_rate", every, output_mode="update")
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        table.merge(changed.hint("rebalance"), batch_id)
+
+    return start(counts, store, lake, "request_rate", every, output_mode="update")
 
 
 def request_rate(lake: Lake) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from scorelake.operators import matchups, reports
+from scorelake.operators.rows import matching
 from scorelake.runtime import concurrently, materialize
 from scorelake.schema import GAME_KEY, INPUT_SCHEMAS
 from scorelake.sources.lake import Lake
 from scorelake.sources.model_store import load_models
-from scorelake.streaming.runner import KeyedTable, batch_part, matching, start
+from scorelake.streaming.runner import KeyedTable, batch_part, start
 
 _DAY = ("site", "game_date")
 _PREDICTION_SCHEMA = (
