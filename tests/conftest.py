@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.support import without_broadcasts
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -40,7 +42,5 @@ def out(tmp_path):
 
 @pytest.fixture
 def no_broadcasts(spark):
-    """Plan as for tables that are all too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with without_broadcasts(spark):
+        yield

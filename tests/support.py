@@ -1,6 +1,8 @@
 """Building small inputs and comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from functools import cache
 from pathlib import Path
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from scorelake.cli import batch_commands
 from scorelake.runtime import small_frame
 from scorelake.schema import INPUT_SCHEMAS
 
@@ -97,5 +100,30 @@ def _row_order(row):
     return exact, _sortable(value for value in row.values() if isinstance(value, float))
 
 
+@contextmanager
+def setting(spark, key, value):
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
+def without_broadcasts(spark):
+    """Plan as for tables that are all too large to broadcast."""
+    return setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+def run_selected(request, spark, folder):
+    """For a fixture: a future of the rows of each query ``name`` that a selected test will ask it for.
+
+    Small queries spend most of their time being planned, so several run at once.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    commands = batch_commands()
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda query: records(query(spark, folder)), commands[name]) for name in names}
+
+
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -4,16 +4,29 @@ from datetime import date
 
 import pytest
 
-from scorelake.cli import batch_commands
 from scorelake.plans.sql import query_sql, stated_queries
-from tests.support import START, assert_same_rows, fetch, read_table, run_sql, write_inputs
+from tests.support import (
+    START,
+    assert_same_rows,
+    fetch,
+    read_table,
+    run_selected,
+    run_sql,
+    without_broadcasts,
+    write_inputs,
+)
 
 NAN, INFINITY = float("nan"), float("inf")
 
 
+@pytest.fixture(scope="module")
+def sample_results(request, spark, data_dir):
+    return run_selected(request, spark, data_dir)
+
+
 @pytest.mark.parametrize("name", stated_queries())
-def test_on_the_sample_tables(spark, data_dir, name):
-    assert_same_rows(batch_commands()[name](spark, data_dir), run_sql(data_dir, query_sql(name)))
+def test_on_the_sample_tables(sample_results, data_dir, name):
+    assert_same_rows(sample_results[name].result(), run_sql(data_dir, query_sql(name)))
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +73,12 @@ def odd_dir(tmp_path_factory, tiny_dir):
     )
 
 
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_dir):
+    with without_broadcasts(spark):
+        return run_selected(request, spark, odd_dir)
+
+
 @pytest.mark.parametrize("name", stated_queries())
-def test_on_odd_rows_with_shuffled_joins(spark, odd_dir, no_broadcasts, name):
-    assert_same_rows(batch_commands()[name](spark, odd_dir), run_sql(odd_dir, query_sql(name)))
+def test_on_odd_rows_with_shuffled_joins(odd_results, odd_dir, name):
+    assert_same_rows(odd_results[name].result(), run_sql(odd_dir, query_sql(name)))

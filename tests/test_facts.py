@@ -11,7 +11,7 @@ from scorelake.plans import facts, training
 from scorelake.runtime import small_frame
 from scorelake.schema import FEATURES, LABEL
 from scorelake.sources.lake import Lake
-from tests.support import assert_same_rows, fact, frame, read_table, records, values, write_inputs
+from tests.support import assert_same_rows, fact, frame, read_table, records, setting, values, write_inputs
 
 
 def test_ties_are_settled_column_by_column_with_null_lowest_and_nan_highest(spark):
@@ -36,12 +36,9 @@ def test_a_salted_lookup_gives_the_rows_of_a_plain_join(skewed, no_broadcasts, h
 
 
 def test_a_salted_lookup_spreads_hot_and_null_keys_over_all_tasks(spark, skewed, no_broadcasts):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         tasks = lookup_join(*skewed, ["key"], "left").groupBy(F.spark_partition_id())
         sizes = values(tasks.agg(F.count("*").alias("rows"), F.count("value")), "rows")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(sizes) == 8 and sizes[-1] < 1.5 * 30_000 / 8
 
 

@@ -6,15 +6,14 @@ import pytest
 
 from scorelake.cli import batch_commands
 from scorelake.plans import crawl, extraction, facts, ledger, models, seasons, serving
-from tests.support import plan_of
+from tests.support import plan_of, setting
 
 
 @pytest.fixture
 def large_input(spark, no_broadcasts):
     """Plan as if the sample tables filled many splits."""
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "16")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "16"):
+        yield
 
 
 @pytest.mark.parametrize(
