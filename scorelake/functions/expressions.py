@@ -37,6 +37,11 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def computed_once(fields: str) -> str:
+    """A select item that adds a struct's fields as columns, which the optimizer will not copy into later filters."""
+    return f"inline(array({fields}))"
+
+
 def first_match(keys: str, values: str, key: str) -> str:
     """The item of ``values`` at the first place where ``keys`` holds ``key``, or null."""
     return f"get({values}, int(array_position({keys}, {key})) - 1)"
@@ -57,4 +62,6 @@ def last_matches(keys: str, values: str, wanted: str) -> str:
 def last_per_key(items: str, field: str) -> str:
     """The structs of ``items`` that are the last with their value of ``field``, which must not be null."""
     keys = f"{items}.{field}"
-    return f"filter({items}, (item, i) -> array_position(reverse({keys}), item.{field}) = size({keys}) - i)"
+    is_last = f"array_position(reverse({keys}), item.{field}) = size({keys}) - i"
+    kept = f"filter({items}, (item, i) -> item.{field} IS NOT NULL AND (no_repeats OR {is_last}))"
+    return let("no_repeats", f"size(array_distinct({keys})) = size({keys})", kept)

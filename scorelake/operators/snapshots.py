@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorelake.functions.expressions import array, first_match, let, literal, quoted, struct
+from scorelake.functions.expressions import array, computed_once, first_match, literal, quoted, struct
 from scorelake.functions.text import to_number
 from scorelake.operators.columns import collect_columns, distinct_labels
 from scorelake.operators.html_tables import read_grids
@@ -53,10 +53,6 @@ def resolve_key(*column_names: str) -> str:
     return f"CASE {' '.join(choices)} END"
 
 
-def _key_texts(grid: str) -> str:
-    return f"transform({grid}.rows, texts -> {first_match(f'{grid}.names', 'texts', 'key_name')})"
-
-
 def _without_key(items: str) -> str:
     """An array in the advanced table's column order, without the key's item."""
     place = "int(array_position(advanced.names, key_name))"
@@ -68,62 +64,54 @@ def _suffixed(names: str, other_names: str, suffix: str) -> str:
     return f"transform({names}, name -> if({shared}, concat(name, {literal(suffix)}), name))"
 
 
-def _rows_of_club(grid: str, texts: str) -> str:
-    """The numbered rows of a grid whose key text is ``club``."""
-    places = f"array_compact(transform(keys.{grid}, (key, i) -> if(key <=> club, i, NULL)))"
-    return f"transform({places}, i -> {struct(row_no='i + 1', texts=texts)})"
+def _keyed_rows(grid: str, texts: str) -> str:
+    """A grid's rows, each with its number, its key's text and the given ``texts``."""
+    row = struct(row_no="i + 1", team_name=first_match(f"{grid}.names", "texts", "key_name"), texts=texts)
+    return f"if(key_name IS NULL, NULL, transform({grid}.rows, (texts, i) -> {row}))"
 
 
 def pair_season_tables(pages: DataFrame, compat: bool = False) -> DataFrame:
-    """Per page: its ``key_name``, the joined ``column_names``, and in ``clubs`` each club's rows of both tables.
+    """Parse each page once into its ``key_name``, the joined ``column_names`` and the rows of both tables.
 
     ``problem`` is ``missing_table`` or ``no_common_key`` for a page that cannot be joined.
     """
     per_game_names = _suffixed("per_game.names", "advanced.names", SUFFIXES[0])
     advanced_names = _suffixed(_without_key("advanced.names"), "per_game.names", SUFFIXES[1])
-    club = struct(
-        team_name="club",
-        per_game=_rows_of_club("per_game", "per_game.rows[i]"),
-        advanced=_rows_of_club("advanced", _without_key("advanced.rows[i]")),
-    )
-    keys = struct(per_game=_key_texts("per_game"), advanced=_key_texts("advanced"))
-    clubs = let("keys", keys, f"transform(array_intersect(keys.per_game, keys.advanced), club -> {club})")
     tables = struct(per_game=f"grids['{PER_GAME_TABLE}']", advanced=f"grids['{ADVANCED_TABLE}']")
     problem = """CASE WHEN per_game IS NULL OR advanced IS NULL THEN 'missing_table'
         WHEN key_name IS NULL THEN 'no_common_key' END"""
-    return (
+    return materialize(
         read_grids(pages, (PER_GAME_TABLE, ADVANCED_TABLE), compat)
-        .selectExpr("* EXCEPT (grids)", f"inline(array({tables}))")
+        .selectExpr("* EXCEPT (grids)", computed_once(tables))
         .selectExpr("*", f"{resolve_key('per_game.names', 'advanced.names')} AS key_name")
         .selectExpr(
             "* EXCEPT (per_game, advanced)",
             f"{problem} AS problem",
             f"concat({per_game_names}, {advanced_names}) AS column_names",
-            f"if(key_name IS NULL, NULL, {clubs}) AS clubs",
+            f"{_keyed_rows('per_game', 'texts')} AS per_game_rows",
+            f"{_keyed_rows('advanced', _without_key('texts'))} AS advanced_rows",
         )
     )
 
 
-def unusable_pages(paired: DataFrame) -> DataFrame:
+def unusable_pages(paired: DataFrame, page: str) -> DataFrame:
     """The pages of ``pair_season_tables`` that give no rows because of a ``problem``."""
-    return paired.where("problem IS NOT NULL").drop("key_name", "column_names", "clubs")
-
-
-def merge_with_suffixes(paired: DataFrame) -> DataFrame:
-    """The inner join of each page's two tables: null keys match each other and repeated keys multiply."""
-    rows = (
-        paired.selectExpr("* EXCEPT (problem, clubs)", "inline_outer(clubs)")
-        .selectExpr("* EXCEPT (per_game)", "explode(per_game) AS first")
-        .selectExpr("* EXCEPT (advanced)", "explode(advanced) AS second")
-    )
-    return rows.selectExpr(
-        "* EXCEPT (key_name, column_names, team_name, first, second)",
-        "first.row_no AS per_game_row",
-        "second.row_no AS advanced_row",
+    return paired.where("problem IS NOT NULL").select(page, "problem")
+
+
+def merge_with_suffixes(paired: DataFrame, page: str) -> DataFrame:
+    """The inner join of each ``page``'s two tables: null keys match each other and repeated keys multiply."""
+    per_game = paired.selectExpr(page, "key_name", "column_names", "explode(per_game_rows) AS per_game")
+    advanced = paired.selectExpr(f"{page} AS same_page", "explode(advanced_rows) AS advanced")
+    same_club = F.expr(f"{page} = same_page AND per_game.team_name <=> advanced.team_name")
+    return per_game.join(advanced, same_club).selectExpr(
+        page,
+        "per_game.row_no AS per_game_row",
+        "advanced.row_no AS advanced_row",
         "key_name",
-        "team_name",
+        "per_game.team_name",
         "column_names",
-        "concat(first.texts, second.texts) AS cell_texts",
+        "concat(per_game.texts, advanced.texts) AS cell_texts",
     )
 
 
