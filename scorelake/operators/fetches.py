@@ -36,19 +36,18 @@ def accepted_pages(fetches: DataFrame, limit: int = ATTEMPT_LIMIT) -> DataFrame:
     return one_per_key(fetches.where(_is_accepted(limit)), ["url"], FETCH_ORDER, keep="first")
 
 
-def resolve_attempts(fetches: DataFrame, limit: int = ATTEMPT_LIMIT, with_html: bool = False) -> DataFrame:
+def resolve_attempts(fetches: DataFrame, limit: int = ATTEMPT_LIMIT) -> DataFrame:
     """One row per URL with its outcome, the fetch that ``accepted_pages`` picks and its number of requests.
 
     The outcome is ``ok`` with such a fetch, ``failed`` once the attempts are used up, and otherwise ``open``.
     """
-    carried = ["fetch_id", "attempt", *(["html"] if with_html else [])]
     urls = fetches.groupBy("url").agg(
-        F.expr(f"min(struct(fetched_at, {', '.join(carried)})) FILTER (WHERE {_is_accepted(limit)}) AS page"),
+        F.expr(f"min(struct(fetched_at, fetch_id, attempt)) FILTER (WHERE {_is_accepted(limit)}) AS page"),
         F.expr("max(attempt) AS attempts"),
         F.expr("count(*) AS requests"),
     )
     outcome = f"CASE WHEN page IS NOT NULL THEN 'ok' WHEN attempts >= {limit} THEN 'failed' ELSE 'open' END"
-    return urls.selectExpr("url", f"{outcome} AS outcome", *(f"page.{name}" for name in carried), "requests")
+    return urls.selectExpr("url", f"{outcome} AS outcome", "page.fetch_id", "page.attempt", "requests")
 
 
 def _is_accepted(limit: int) -> str:

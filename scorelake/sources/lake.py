@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from scorelake.functions.expressions import quoted
 from scorelake.runtime import new_work_dir
 from scorelake.schema import INPUT_SCHEMAS
 from scorelake.sources.filesystem import Folder
@@ -15,7 +16,13 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     Plain files are read with their own schema. Under a declared one, an absent column would silently be null.
     """
     stored = Table(spark, f"{folder}/{name}")
-    return stored.read() if stored.exists() else spark.read.parquet(f"{folder}/{name}.parquet")
+    if stored.exists():
+        return stored.read()
+    rows = spark.read.parquet(f"{folder}/{name}.parquet")
+    # Spark moves the columns that files are partitioned by to the end.
+    usual = StructType.fromDDL(INPUT_SCHEMAS[name]).names
+    ordered = sorted(rows.columns, key=lambda column: usual.index(column) if column in usual else len(usual))
+    return rows if ordered == rows.columns else rows.selectExpr(*map(quoted, ordered))
 
 
 class Lake:

@@ -11,6 +11,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -29,6 +30,11 @@ def _file_name(version_number: int) -> str:
     return f"{version_number:06d}.json"
 
 
+def _is_outside(folder: str) -> bool:
+    """A table lists its own folders by name, so that it can be moved, and any others by full path."""
+    return "/" in folder
+
+
 class Table:
     """A table of Parquet files. Subclasses store other formats."""
 
@@ -54,8 +60,12 @@ class Table:
         if version.schema is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         schema = StructType.fromJson(version.schema)
-        folders = [self._locate(folder) for part, folder in version.folder_by_part.items() if part != without_part]
-        return self._read_files(folders, schema) if folders else self.spark.createDataFrame([], schema).limit(0)
+        folders = [folder for part, folder in version.folder_by_part.items() if part != without_part]
+        # Files that the table started from may be partitioned in their own way, so each such place is read apart.
+        scans = [[folder] for folder in folders if _is_outside(folder)]
+        scans.append([self._locate(folder) for folder in folders if not _is_outside(folder)])
+        parts = [self._read_files(scan, schema).to(schema) for scan in scans if scan]
+        return reduce(DataFrame.union, parts) if parts else self.spark.createDataFrame([], schema).limit(0)
 
     def create(self, schema: StructType, existing: Sequence[str] = ()) -> None:
         """Start the table, unless it exists: empty, or from ``existing`` files that stay where they are.
@@ -90,8 +100,7 @@ class Table:
         return self._read_files([self._locate(folder)], schema)
 
     def _locate(self, folder: str) -> str:
-        """The table's own folders are listed by name, so that it can be moved, and any others by full path."""
-        return folder if "/" in folder else f"{self.path}/{folder}"
+        return folder if _is_outside(folder) else f"{self.path}/{folder}"
 
     def _has_version(self, number: int) -> bool:
         return self._versions.holds(_file_name(number))

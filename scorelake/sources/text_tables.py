@@ -59,9 +59,15 @@ class CsvTable(Table):
 class GameCsvTable(Table):
     """The fact columns as CSV under their 49 headers.
 
-    Null, empty and non-finite values are written as ``N/A`` and read back as null.
+    Null, empty and non-finite values are written as ``N/A`` and read back as null. Other columns are left out.
     """
 
+    def append(self, rows: DataFrame, part: str | None = None) -> DataFrame:
+        return super().append(rows.selectExpr(*FACT_COLUMNS), part)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        return super().replace(rows.selectExpr(*FACT_COLUMNS))
+
     def _write_files(self, rows: DataFrame, folder: str) -> None:
         rows.selectExpr(*_headed_columns()).write.options(**_GAME_CSV_OPTIONS).csv(folder)
 
