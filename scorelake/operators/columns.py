@@ -13,6 +13,14 @@ def require_columns(rows: DataFrame, names: Sequence[str]) -> None:
         raise ValueError(f"Absent columns: {', '.join(absent)}")
 
 
+def first_column(rows: DataFrame, *candidates: str) -> str:
+    """The first of the names under which a column may come that ``rows`` has."""
+    for name in candidates:
+        if name in rows.columns:
+            return name
+    raise ValueError(f"None of these columns is there: {', '.join(candidates)}")
+
+
 def collect_columns(described: DataFrame) -> list[Row]:
     """The rows that each describe one column of a schema to be. As for a pivot, too many of them are an error."""
     most = int(described.sparkSession.conf.get(_COLUMN_LIMIT_SETTING))

@@ -9,6 +9,7 @@ from scorelake.functions.expressions import literal, quoted
 from scorelake.functions.labels import club_name
 from scorelake.functions.text import finite, to_number
 from scorelake.ml.models import Bundle
+from scorelake.operators.columns import first_column
 from scorelake.operators.rows import lookup_join, one_per_key
 from scorelake.operators.snapshots import SNAPSHOT_KEY
 from scorelake.schema import AVERAGES, CLUB_HEADERS, FEATURES, GAME_KEY, HEADERS, SIDES
@@ -16,13 +17,6 @@ from scorelake.schema import AVERAGES, CLUB_HEADERS, FEATURES, GAME_KEY, HEADERS
 _TEAM_NAME = "if(side = 0, visitor, home) AS team_name"
 
 
-def _first_column(snapshot: DataFrame, *candidates: str) -> str:
-    for name in candidates:
-        if name in snapshot.columns:
-            return name
-    raise ValueError(f"The snapshot has none of the columns {', '.join(candidates)}")
-
-
 def serving_features(snapshot: DataFrame) -> DataFrame:
     """One row per cleaned club name with the 27 features, and whether they are ``complete``.
 
@@ -31,10 +25,10 @@ def serving_features(snapshot: DataFrame) -> DataFrame:
     """
     types = dict(snapshot.dtypes)
     order = [name for name in ("row_id", *SNAPSHOT_KEY) if name in types]
-    key = quoted(_first_column(snapshot, "team_name", *CLUB_HEADERS))
+    key = quoted(first_column(snapshot, "team_name", *CLUB_HEADERS))
 
     def average(name: str) -> str:
-        source = _first_column(snapshot, name, HEADERS[name])
+        source = first_column(snapshot, name, HEADERS[name])
         number = to_number if types[source] == "string" else finite
         return f"double({number(quoted(source))}) AS {name}"
 
