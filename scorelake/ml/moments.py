@@ -83,8 +83,8 @@ class Moments:
         return np.where(np.outer(varies, varies), self.products / self.count, 0.0)
 
 
-def moments_by(rows: DataFrame, features: Sequence[str], group: str) -> dict[Group, Moments]:
-    """The moments of each value of the text expression ``group``, in one pass that shuffles no rows.
+def moments_by(rows: DataFrame, features: Sequence[str], by: str | None) -> dict[Group, Moments]:
+    """The moments of each value of the text column ``by``, if there is one, in one pass that shuffles no rows.
 
     Each group's few kilobytes are collected, so group by something that does not grow with the data, like the season.
     """
@@ -99,10 +99,11 @@ def moments_by(rows: DataFrame, features: Sequence[str], group: str) -> dict[Gro
     def merge(one: np.ndarray, other: np.ndarray) -> np.ndarray:
         return (Moments.unpack(features, one) + Moments.unpack(features, other)).pack()
 
-    pooled = pool_summaries(rows.selectExpr(f"string({group}) AS _group", *features, LABEL), summarize, merge)
+    numbers = rows.selectExpr(by or "string(NULL)", *features, LABEL)
+    pooled = pool_summaries(numbers, summarize, merge, many_groups=by is not None)
     return {name: Moments.unpack(features, vector) for name, vector in pooled.items()}
 
 
 def moments_of(rows: DataFrame, features: Sequence[str]) -> Moments | None:
     """The moments of all ``rows``, or None if there are none."""
-    return moments_by(rows, features, "NULL").get(None)
+    return moments_by(rows, features, None).get(None)

@@ -22,10 +22,13 @@ _SUMMARIES_PER_LEVEL = (1024, 16)
 _SCHEMA = "group string, task int, summary binary"
 
 
-def pool_summaries(rows: DataFrame, summarize: Summarize, merge: Merge) -> dict[Group, np.ndarray]:
+def pool_summaries(rows: DataFrame, summarize: Summarize, merge: Merge, many_groups: bool = False) -> dict[
+    Group, np.ndarray
+]:
     """Summarise each batch of ``rows`` as one vector per group, and merge each group's vectors into one.
 
     Vectors are merged in the order of their tasks, so the same partitions give the same result to the last bit.
+    With ``many_groups`` the executors do all the merging, and only one vector per group leaves them.
     """
 
     def summarize_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,10 +39,10 @@ def pool_summaries(rows: DataFrame, summarize: Summarize, merge: Merge) -> dict[
         return _encode(_merge_by_group(_decode(summaries), merge), min(summaries["task"].to_pylist()))
 
     summaries = rows.mapInArrow(summarize_task, _SCHEMA)
-    if estimated_bytes(rows) > DIRECT_POOLING_BYTES:
-        for width in _SUMMARIES_PER_LEVEL:
-            slots = summaries.withColumn("slot", F.col("task") % width)
-            summaries = slots.groupBy("group", "slot").applyInArrow(merge_tasks, _SCHEMA)
+    levels = _SUMMARIES_PER_LEVEL if estimated_bytes(rows) > DIRECT_POOLING_BYTES else ()
+    for width in (*levels, 1) if many_groups else levels:
+        slots = summaries.withColumn("slot", F.col("task") % width)
+        summaries = slots.groupBy("group", "slot").applyInArrow(merge_tasks, _SCHEMA)
     return _merge_by_group(_decode(summaries.toArrow()), merge)
 
 

@@ -52,9 +52,11 @@ SCALED, CENTRED = MOMENTS.scaler().transform(MATRIX[:, :-1]), MATRIX[:, -1] - MA
 @pytest.mark.parametrize("direct_bytes", [pooling.DIRECT_POOLING_BYTES, 0], ids=["direct", "in_levels"])
 def test_pooled_moments_equal_those_of_all_rows(spark, monkeypatch, direct_bytes):
     monkeypatch.setattr(pooling, "DIRECT_POOLING_BYTES", direct_bytes)
-    groups = moments_by(as_frame(spark, MATRIX).repartition(40), NAMES, "if(a > 0, 'high', NULL)")
+    rows = as_frame(spark, MATRIX).repartition(40).selectExpr("*", "if(a > 0, 'high', NULL) AS level")
+    groups = moments_by(rows, NAMES, "level")
     assert groups["high"].count == (MATRIX[:, 0] > 0).sum()
-    np.testing.assert_allclose((groups["high"] + groups[None]).pack(), MOMENTS.pack(), rtol=1e-7, atol=1e-7)
+    for pooled in (groups["high"] + groups[None], moments_of(rows, NAMES)):
+        np.testing.assert_allclose(pooled.pack(), MOMENTS.pack(), rtol=1e-7, atol=1e-7)
 
 
 def test_the_scaler_uses_the_population_deviation_and_leaves_constants_at_zero():
