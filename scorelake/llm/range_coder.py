@@ -17,7 +17,8 @@ from scorelake.llm.arrays import offsets_of
 MAX_VOCABULARY = 1 << 20
 
 _MARK = b"TKR1"
-_HEADER = struct.Struct("<4sIII")
+_HEADER = "<4sIII"
+_HEADER_BYTES = struct.calcsize(_HEADER)
 _LANE_IDS = 512
 # The three mixing weights are whole numbers that sum to 2 ** 7.
 _WEIGHT_BITS = 7
@@ -139,7 +140,7 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     for row in range(len(words) - 1, 0, -1):
         words[row - 1] += words[row] >> 32
     code = words.T[np.arange(len(words)) < used[:, None]].astype("<u4")
-    header = _HEADER.pack(_MARK, len(ids), vocabulary, zlib.crc32(padded[: len(ids)]))
+    header = struct.pack(_HEADER, _MARK, len(ids), vocabulary, zlib.crc32(padded[: len(ids)]))
     body = header + used.astype("<u2").tobytes() + code.tobytes()
     return zlib.crc32(body).to_bytes(4, "little") + body
 
@@ -149,10 +150,10 @@ def decode_block(block: bytes) -> np.ndarray:
     body = memoryview(block)[4:]
     if body[:4] != _MARK or zlib.crc32(body).to_bytes(4, "little") != block[:4]:
         raise CorruptBlock("The bytes of a token block do not match their checksum")
-    _, count, vocabulary, checksum = _HEADER.unpack_from(body)
+    _, count, vocabulary, checksum = struct.unpack_from(_HEADER, body)
     lanes, steps = _shape(count)
-    cursor = offsets_of(np.frombuffer(body, "<u2", lanes, _HEADER.size))[:-1] + 2
-    code = np.frombuffer(body, "<u4", offset=_HEADER.size + 2 * lanes).astype(np.uint64)
+    cursor = offsets_of(np.frombuffer(body, "<u2", lanes, _HEADER_BYTES))[:-1] + 2
+    code = np.frombuffer(body, "<u4", offset=_HEADER_BYTES + 2 * lanes).astype(np.uint64)
     value, width = code[cursor - 2] << 32 | code[cursor - 1], np.full(lanes, _FULL_RANGE)
     model, columns = _Model(vocabulary, lanes), np.empty((steps, lanes), "<u4")
     for step in range(steps):
