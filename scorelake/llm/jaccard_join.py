@@ -194,7 +194,7 @@ def _place(members: DataFrame, large: DataFrame, level: int, percent: int) -> Da
     """The members of large regions with their Voronoi ``cells``, found slice by slice around the same pivots."""
 
     def place(rows: pa.Table, pivots: pa.Table) -> pa.Table:
-        both = pa.concat_tables([pivots.sort_by("slot").select(_MEMBER), rows.select(_MEMBER)], "default")
+        both = pa.concat_tables([pivots.sort_by("slot"), rows], promote_options="default")
         labels, sets = both["label"].to_numpy(), Texts.of(both["shingles"])
         region = Region(sets.data.view(np.int64), sets.offsets // 8, labels, percent)
         distances = region.measure(np.arange(len(both)), np.arange(len(pivots)))
