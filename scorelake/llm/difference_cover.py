@@ -32,7 +32,7 @@ def sorted_buckets(
     four = numbers_at(data, ">u4", 2 * PERIOD)
     reach = (depth - PERIOD + 1) // PERIOD * PERIOD
     sample = _sample_ranks(four, len(data), reach) if reach > 0 else None
-    leads = four[suffixes].astype(np.uint32)
+    leads = four[suffixes].astype(np.uint32) >> 8 * max(4 - depth, 0)
     buckets = np.searchsorted(np.sort(leads)[bucket_suffixes::bucket_suffixes], leads)
     for bucket in np.flatnonzero(np.bincount(buckets)):
         positions = suffixes[buckets == bucket]
