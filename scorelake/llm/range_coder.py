@@ -23,7 +23,9 @@ _LANE_IDS = 512
 # The three mixing weights are whole numbers that sum to 2 ** 7.
 _WEIGHT_BITS = 7
 _ORDER2_BITS = 18
-_REFRESH_STEPS = 64
+# How often the order-0 table and the weights are renewed. The second is prime, so that periodic ids cannot dodge it.
+_RECOUNT_STEPS = 64
+_REFIT_STEPS = 11
 _WORD = np.uint64(1 << 32)
 _FULL_RANGE = np.uint64((1 << 64) - 1)
 
@@ -46,7 +48,8 @@ class _Model:
         self._order1, self._order2 = np.zeros(vocabulary, np.int32), np.zeros(1 << _ORDER2_BITS, np.int32)
         self._last, self._pair = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
         self._step, self._uncounted = 0, []
-        self._refresh()
+        self._recount()
+        self._reweigh()
         self._predict()
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,13 +76,15 @@ class _Model:
             table[context] = held + (hit & (confidence < 3)) - ~hit + (~hit & (confidence == 0)) * (fresh - held + 1)
         self._step += 1
         self._uncounted.append(ids)
-        if self._step % _REFRESH_STEPS == 0 or self._step.bit_count() == 1:
+        if self._step % _RECOUNT_STEPS == 0 or self._step.bit_count() == 1:
             self._counts += np.bincount(np.concatenate(self._uncounted), minlength=len(self._counts))
             self._uncounted.clear()
+            self._recount()
+        if self._step % _REFIT_STEPS == 0 or self._step < _REFIT_STEPS:
             parts = np.array(self._parts, np.int64)
             earned = [np.bincount(self._state, share, 32) for share in (parts << 8) // parts.sum(axis=0)]
-            self._credit = (self._credit + 1) // 2 + np.array(earned, np.int64)
-            self._refresh()
+            self._credit += np.array(earned, np.int64) - self._credit // 2
+            self._reweigh()
         self._last, self._pair = ids, (self._last * 40503 + ids * 2654435761 >> 5) & (1 << _ORDER2_BITS) - 1
         self._predict()
 
@@ -89,13 +94,15 @@ class _Model:
         self._state = ((first & 3) << 3 | (second & 3) << 1 | (one == two)).astype(np.int64)
         self._mix = [weights.take(self._state) for weights in self._weights]
 
-    def _refresh(self) -> None:
+    def _recount(self) -> None:
         total, vocabulary = 1 << self._scale, len(self._counts)
         smoothed = 64 * self._counts + 1
         frequency = 1 + smoothed * (total - vocabulary) // smoothed.sum()
         frequency[frequency.argmax()] += total - frequency.sum()
         self._frequency, self._cumulative = frequency.astype(np.int32), offsets_of(frequency).astype(np.int32)
         self._inverse = np.repeat(np.arange(vocabulary, dtype=np.min_scalar_type(vocabulary)), frequency)
+
+    def _reweigh(self) -> None:
         guesses = self._credit[1:] * ((1 << _WEIGHT_BITS) - 3) // self._credit.sum(axis=0) + 1
         self._weights = np.array([(1 << _WEIGHT_BITS) - guesses.sum(axis=0), *guesses << self._scale], np.int32)
 
