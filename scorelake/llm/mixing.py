@@ -50,11 +50,12 @@ class Mixture(NamedTuple):
 def damped_mixture(docs: DataFrame, exponent: float = 0.5, period: int = 4096) -> Mixture:
     """A mixture that needs no repeats: a source above the mean size counts as ``mean * (size / mean) ** exponent``.
 
-    Weights sum to about ``period``. Sources too small for one slot of it share the weight of ``None``, so at most
-    ``period`` rows reach the driver however many sources there are.
+    The mean is the geometric one over documents, which a long tail of tiny sources hardly moves. Weights sum to about
+    ``period``. Sources too small for one slot of it share the weight of ``None``, so at most ``period`` rows are
+    collected however many sources there are.
     """
     sizes = stage(docs.groupBy(F.col("source").cast("string").alias("source")).count())
-    mean = sizes.agg(F.avg("count")).first()[0]
+    mean = sizes.selectExpr("round(exp(sum(count * ln(count)) / sum(count)), 2)").first()[0]
     if mean is None:
         return Mixture({})
     targets = sizes.withColumn("target", F.least("count", F.ceil(mean * F.pow(F.col("count") / mean, exponent))))

@@ -41,7 +41,7 @@ class QualityModel:
 
 
 def fit_quality_model(trusted: DataFrame, raw: DataFrame, buckets: int = 1 << 17, prior: float = 3.0) -> QualityModel:
-    """Count the n-grams of all texts of both tables. Only the ``buckets`` sums of each reach the driver.
+    """Count the n-grams of all texts of both tables. Only the ``buckets`` sums of each are collected.
 
     Each bucket gets ``prior`` trusted n-grams and the matching number of raw ones, so rare n-grams weigh little.
     Without trusted or raw words all weights are 0, which leaves the verdict to the counting rules.
