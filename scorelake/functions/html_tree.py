@@ -1,16 +1,20 @@
 """Reads one page of HTML, however sloppy, into an ``ElementTree``. Runs inside tasks.
 
-As in a browser, names ignore case, omitted end tags are implied, entities are decoded, and comments, scripts
-and styles hold no elements. Unlike a browser, it does not reopen or move elements that are nested wrongly.
+As in a browser, names ignore case, omitted end tags are implied, entities are decoded, an inline end tag closes no
+block, and comments, scripts, styles, frames and templates hold no elements. Unlike a browser, it does not reopen or
+move elements that are nested wrongly. Time grows with the page's length, however deep it is.
 """
 
 import re
+from collections import defaultdict
+from collections.abc import Collection, Iterator
 from html import unescape
 from html.entities import html5
 from xml.etree.ElementTree import Element, SubElement
 
 COMMENT = "#comment"
 
+_RAW_TEXT = ("script", "style", "title", "textarea", "iframe", "xmp", "noembed", "noframes")
 _ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)[^>=]*+)*+"""
 # The content of a table's head or body, if it is nothing but rows, cells and text.
 _PLAIN_ROWS = r"(?:(?<=<thead>|<tbody>)[^<]*+(?:</?t[rdh][\s>][^<]*+)*+(?=</t(?:head|body)>))?"
@@ -20,7 +24,7 @@ def _token_pattern(passed_over: str = "") -> re.Pattern:
     """Raw-text elements, start tags (with their text and end tag if those follow), end tags, comments, the rest."""
     return re.compile(
         rf"""<(?:
-            (script|style|title|textarea)(?=[\s/>]){_ATTRIBUTES}>((?:[^<]++|<(?!/\1[\s/>]))*+)[^>]*+>?
+            ({"|".join(_RAW_TEXT)})(?=[\s/>]){_ATTRIBUTES}(?<!/)>((?:[^<]++|<(?!/\1[\s/>]))*+)[^>]*+>?
           | ([a-z][^\s/>]*+)({_ATTRIBUTES})>{passed_over}(?:([^<]*+)</\3>)?
           | /([a-z][^\s/>]*+)[^>]*+>
           | !--((?=-?>)|(?:[^-]++|-(?!-!?>))*+)(?:-{{0,2}}!?>|\Z)
@@ -33,11 +37,11 @@ def _token_pattern(passed_over: str = "") -> re.Pattern:
 _ALL_TOKENS, _TOKENS_OUTSIDE_PLAIN_ROWS = _token_pattern(), _token_pattern(_PLAIN_ROWS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&(?:#[xX]?[0-9a-fA-F]+;?|([0-9a-zA-Z]++(?:;|(?!=))))")
-_HUGE_CODE_POINT = re.compile(r"&#[0-9]{100,};?")
+_LONG_CODE_POINT = re.compile(r"&#([0-9]{100,})")
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SECTIONS = frozenset(("thead", "tbody", "tfoot"))
-_CELL_SCOPE = frozenset(("td", "th", "caption", "table"))
+_CELL_SCOPE = frozenset(("td", "th", "caption", "table", "template"))
 # For each part of a table: the parents it may have, and the parent that is implied when none of them is open.
 _TABLE_PARTS = {
     **dict.fromkeys(("td", "th"), (frozenset(("tr",)), "tr")),
@@ -48,13 +52,17 @@ _TABLE_PARTS = {
 _ENDS = {
     **dict.fromkeys("article div dl footer form h1 h2 h3 h4 h5 h6 header nav ol p pre section ul".split(), ("p",)),
     **dict.fromkeys(("dd", "dt"), ("dd", "dt")),
-    "a": ("a",),
     "li": ("li",),
     "table": ("p", "table"),
 }
 _LIST_SCOPE = _CELL_SCOPE | {"dl", "ol", "ul"}
-# Browsers attach elements below this depth as siblings. That also keeps the search for open elements short.
-_MAX_DEPTH = 512
+# The elements that an inline end tag cannot close, and the inline elements that end even around an open block.
+_BLOCKS = frozenset(
+    (*_ENDS, *_TABLE_PARTS, *"address aside blockquote button center details fieldset figure main menu select".split())
+)
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+# Inside these, "/>" ends an element.
+_FOREIGN = ("svg", "math")
 
 
 class _ParsedAttributes(dict):
@@ -71,7 +79,9 @@ class _ParsedAttributes(dict):
 
 def _decode(text: str) -> str:
     """``text`` with its entities decoded. Python refuses to read a number of thousands of digits."""
-    return unescape(_HUGE_CODE_POINT.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
+    if "&" not in text:
+        return text
+    return unescape(_LONG_CODE_POINT.sub(lambda number: f"&#0{number[1].lstrip('0')[:10]}", text))
 
 
 def _decode_entity(match: re.Match) -> str:
@@ -82,80 +92,114 @@ def _decode_entity(match: re.Match) -> str:
 _PARSED_ATTRIBUTES = _ParsedAttributes()
 
 
+class _OpenElements:
+    """The stack of open elements. It keeps the depths of each tag, so that finding one never walks the stack."""
+
+    def __init__(self, page: Element):
+        self.top = page
+        # Each entry: the element, or None once it has ended; the depths of its tag; the innermost block's depth.
+        self._stack: list[tuple[Element | None, list[int], int]] = [(page, [], 0)]
+        self._depths: dict[str, list[int]] = defaultdict(list)
+
+    def push(self, element: Element) -> None:
+        tag, depth = element.tag, len(self._stack)
+        depths = self._depths[tag]
+        depths.append(depth)
+        self._stack.append((element, depths, depth if tag in _BLOCKS else self._stack[-1][2]))
+        self.top = element
+
+    def innermost(self, tags: Collection[str], scope: Collection[str] = ()) -> int:
+        """The depth of the innermost open element among ``tags``, looking no further out than ``scope``; else 0."""
+        depth = max([depths[-1] for depths in map(self._depths.get, tags) if depths], default=0)
+        return 0 if depth and scope and depth < self.innermost(scope) else depth
+
+    def close_from(self, depth: int) -> None:
+        """Close the element at ``depth`` and all inside it. Depth 0 stands for no element."""
+        stack = self._stack
+        while depth and (len(stack) > depth or stack[-1][0] is None):
+            stack.pop()[1].pop()
+        self.top = stack[-1][0]
+
+    def end(self, tag: str) -> None:
+        if tag == self.top.tag:
+            self.close_from(len(self._stack) - 1)
+        elif tag == "template":
+            self.close_from(self.innermost((tag,)))
+        elif tag in _TABLE_PARTS or tag == "table":
+            self.close_from(self.innermost((tag,), ("table",)))
+        elif tag not in ("body", "html") and (depth := self.innermost((tag,), _CELL_SCOPE)):
+            if tag in _BLOCKS or depth > self._stack[-1][2]:
+                self.close_from(depth)
+            elif tag in _FORMATTING:
+                _, depths, block = self._stack[depth]
+                self._stack[depth] = None, [depths.pop()], block
+
+    def make_room(self, tag: str) -> bool:
+        """Close and open what a start tag implies. False if it is to be ignored, as a cell outside a table is."""
+        if tag not in _TABLE_PARTS:
+            if tag in _ENDS:
+                self.close_from(self.innermost(_ENDS[tag], _LIST_SCOPE))
+            elif tag == "a":
+                self.end(tag)
+            return True
+        parents, implied = _TABLE_PARTS[tag]
+        if self.top.tag in parents:
+            return True
+        if depth := self.innermost(parents, ("table", "template")):
+            self.close_from(depth + 1)
+            return True
+        if implied and self.make_room(implied):
+            self.push(SubElement(self.top, implied))
+            return True
+        return False
+
+
 def parse(html: str | None, skip_plain_rows: bool = False) -> Element:
     """The page's tree. Comments are ``COMMENT`` elements that keep their exact text in the attribute ``text``.
 
     ``skip_plain_rows`` leaves table heads and bodies empty if they hold only rows, cells and text. That is most
     of a page, and of no use to a reader of footers.
     """
-    tokens = _TOKENS_OUTSIDE_PLAIN_ROWS if skip_plain_rows else _ALL_TOKENS
-    pieces = iter(tokens.split(html or ""))
+    pattern = _TOKENS_OUTSIDE_PLAIN_ROWS if skip_plain_rows else _ALL_TOKENS
+    pieces = iter(pattern.split(html or ""))
     page = Element("#page")
     page.text = _decode(next(pieces))
-    stack = [page]
-    for raw_tag, raw_text, start, attributes, leaf_text, end, comment, text in zip(*[pieces] * (tokens.groups + 1)):
+    stack, broken_texts, tokens = _OpenElements(page), {}, zip(*[pieces] * (pattern.groups + 1))
+    for raw_tag, raw_text, start, attributes, leaf_text, end, comment, text in tokens:
         if start:
             tag = start.lower()
-            if (tag == "td" and stack[-1].tag == "tr") or _make_room(stack, tag):
-                element = SubElement(stack[-1], tag, _PARSED_ATTRIBUTES[attributes])
+            if (tag == "td" and stack.top.tag == "tr") or stack.make_room(tag):
+                element = SubElement(stack.top, tag, _PARSED_ATTRIBUTES[attributes])
+                if tag == "template":
+                    element = Element(tag)
                 if leaf_text is not None:
                     element.text = _decode(leaf_text)
-                elif tag not in _VOID:
-                    stack[_MAX_DEPTH:] = (element,)
+                elif tag in _VOID or (attributes.endswith("/") and (tag in _FOREIGN or stack.innermost(_FOREIGN))):
+                    pass
+                elif tag in _RAW_TEXT:
+                    text = _text_after(tag, tokens)
+                else:
+                    stack.push(element)
             elif leaf_text:
                 text = leaf_text + text
         elif end:
-            tag = end.lower()
-            if tag == stack[-1].tag:
-                stack.pop()
-            elif tag not in ("body", "html"):
-                _close(stack, (tag,), ("table",) if tag in _TABLE_PARTS or tag == "table" else _CELL_SCOPE)
+            stack.end(end.lower())
         elif comment is not None:
-            SubElement(stack[-1], COMMENT, text=comment)
+            SubElement(stack.top, COMMENT, text=comment)
         elif raw_tag:
             tag = raw_tag.lower()
-            SubElement(stack[-1], tag).text = raw_text if tag in ("script", "style") else _decode(raw_text)
+            SubElement(stack.top, tag).text = _decode(raw_text) if tag in ("title", "textarea") else raw_text
         if text:
-            _append_text(stack[-1], _decode(text))
+            holder, place = (stack.top[-1], "tail") if len(stack.top) else (stack.top, "text")
+            if earlier := getattr(holder, place):
+                broken_texts.setdefault((holder, place), [earlier]).append(_decode(text))
+            else:
+                setattr(holder, place, _decode(text))
+    for (holder, place), parts in broken_texts.items():
+        setattr(holder, place, "".join(parts))
     return page
 
 
-def _append_text(parent: Element, text: str) -> None:
-    if len(parent):
-        parent[-1].tail = (parent[-1].tail or "") + text
-    else:
-        parent.text = (parent.text or "") + text
-
-
-def _depth_of(stack: list[Element], tags, scope) -> int:
-    """The depth of the innermost open element among ``tags``, looking no further out than ``scope``; else 0."""
-    for depth in range(len(stack) - 1, 0, -1):
-        tag = stack[depth].tag
-        if tag in tags:
-            return depth
-        if tag in scope:
-            break
-    return 0
-
-
-def _close(stack: list[Element], tags, scope) -> None:
-    if depth := _depth_of(stack, tags, scope):
-        del stack[depth:]
-
-
-def _make_room(stack: list[Element], tag: str) -> bool:
-    """Close and open what a start tag implies. False if it is to be ignored, as a cell outside a table is."""
-    if tag not in _TABLE_PARTS:
-        if tag in _ENDS:
-            _close(stack, _ENDS[tag], _LIST_SCOPE)
-        return True
-    parents, implied = _TABLE_PARTS[tag]
-    if stack[-1].tag in parents:
-        return True
-    if depth := _depth_of(stack, parents, ("table",)):
-        del stack[depth + 1 :]
-        return True
-    if implied and _make_room(stack, implied):
-        stack.append(SubElement(stack[-1], implied))
-        return True
-    return False
+def _text_after(raw_tag: str, tokens: Iterator[tuple]) -> str:
+    """Pass over a raw-text element whose start tag ends in a slash, which means nothing outside SVG and MathML."""
+    return next((text for raw, _, _, _, _, end, _, text in tokens if (raw or end or "").lower() == raw_tag), "")
