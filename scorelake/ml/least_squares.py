@@ -8,7 +8,9 @@ from scorelake.ml.moments import Moments
 # A direction with less than this share of the greatest variance is taken for exact collinearity.
 _COLLINEAR = 1e-12
 _LASSO_STEPS = 200_000
+# Lasso stops once its gradient has shrunk by the first factor, and fails if it never shrinks by the second.
 _LASSO_TOLERANCE = 1e-12
+_LASSO_ACCEPTED = 1e-7
 
 
 def fit_linear(moments: Moments) -> LinearModel:
@@ -24,24 +26,27 @@ def fit_ridge(moments: Moments, alpha: float = 1.0) -> LinearModel:
     return LinearModel(np.linalg.solve(gram + penalty, target), moments.label_mean)
 
 
-def fit_lasso(moments: Moments, alpha: float = 0.01) -> LinearModel:
+def fit_lasso(moments: Moments, alpha: float = 0.01, max_steps: int = _LASSO_STEPS) -> LinearModel:
     """Minimise half the mean squared error plus ``alpha`` times the sum of absolute weights.
 
     Uses accelerated proximal gradient steps with restarts (O'Donoghue and Candès, 2015), which cope with
-    collinear features far better than coordinate descent does.
+    collinear features far better than coordinate descent does. A fit that has not converged after ``max_steps``
+    raises ``ArithmeticError``.
     """
     gram, target = moments.normal_equations()
     step = 1 / max(np.linalg.eigvalsh(gram)[-1], 1.0)
-    tolerance = _LASSO_TOLERANCE * step * np.abs(target).max()
+    first_move = step * np.abs(target).max()
     weights = ahead = np.zeros_like(target)
     streak = 0
-    for _ in range(_LASSO_STEPS):
+    for _ in range(max_steps):
         moved = ahead - step * (gram @ ahead - target)
         shrunk = moved - np.clip(moved, -step * alpha, step * alpha)
-        if np.abs(shrunk - ahead).max() <= tolerance:
+        if (move := np.abs(shrunk - ahead).max()) <= _LASSO_TOLERANCE * first_move:
             break
         streak = 0 if (ahead - shrunk) @ (shrunk - weights) > 0 else streak + 1
         weights, ahead = shrunk, shrunk + (shrunk - weights) * (streak / (streak + 3))
+    if move > _LASSO_ACCEPTED * first_move:
+        raise ArithmeticError(f"Lasso has not converged after {max_steps} steps")
     return LinearModel(shrunk, moments.label_mean)
 
 

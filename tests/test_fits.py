@@ -138,3 +138,8 @@ def test_metrics_including_constant_labels(spark):
     rows = (dict(model=model, pts=pts, predicted=value) for model, pairs in cases.items() for pts, value in pairs)
     metrics = regression_metrics(small_frame(spark, rows, "model string, pts double, predicted double"), "model")
     assert values(metrics, "model", "mae", "mse", "r2") == [("exact", 0, 0, 1), ("off", 1, 2, 0), ("varied", 2, 5, -4)]
+
+
+def test_a_lasso_that_has_not_converged_is_an_error():
+    with pytest.raises(ArithmeticError, match="not converged"):
+        fit_lasso(MOMENTS, max_steps=3)
