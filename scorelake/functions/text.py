@@ -47,3 +47,13 @@ def is_finite(value: str) -> str:
 def finite(value: str) -> str:
     """A number, with null for NaN and infinity."""
     return f"CASE WHEN {is_finite(value)} THEN {value} END"
+
+
+def plain_decimal(value: str) -> str:
+    """A double as text that ``to_number`` reads back exactly: all its digits, and no exponent."""
+    text = f"string({value})"
+    digits = f"translate(substring_index({text}, 'E', 1), '-.', '')"
+    power = f"int(substring_index({text}, 'E', -1))"
+    small = f"concat('0.', repeat('0', -{power} - 1), trim(TRAILING '0' FROM {digits}))"
+    large = f"overlay(rpad({digits}, greatest(length({digits}), {power} + 2), '0') PLACING '.' FROM {power} + 2 FOR 0)"
+    return f"if(contains({text}, 'E'), concat(if({value} < 0, '-', ''), if({power} < 0, {small}, {large})), {text})"

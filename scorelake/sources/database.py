@@ -1,10 +1,12 @@
 """Tables in a relational database, reached over JDBC."""
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from scorelake.functions.expressions import quoted
 from scorelake.functions.text import finite
@@ -14,6 +16,12 @@ from scorelake.sources.filesystem import Folder
 # Rows per exchange with the database.
 CHUNK_ROWS = 1000
 _STAGING_TRIES = 3
+# How the databases that lack ALTER TABLE ... RENAME TO rename a table, by the name in their JDBC address.
+_RENAME = {
+    **dict.fromkeys(("db2", "derby", "teradata"), "RENAME TABLE {old} TO {bare}"),
+    **dict.fromkeys(("mariadb", "mysql"), "RENAME TABLE {old} TO {new}"),
+    "sqlserver": "EXEC sp_rename '{old}', '{bare}'",
+}
 
 
 def embedded_database_url(spark: SparkSession, folder: str) -> str:
@@ -45,13 +53,48 @@ class DatabaseTable:
         self._properties = {"batchsize": str(CHUNK_ROWS), "fetchsize": str(CHUNK_ROWS), **(properties or {})}
         self._dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(url)
 
+    def exists(self) -> bool:
+        jdbc, jvm = "org.apache.spark.sql.execution.datasources.jdbc", self.spark._jvm
+        settings = jvm.PythonUtils.toScalaMap({**self._properties, "url": self.url, "dbtable": self.name})
+        options = getattr(jvm, f"{jdbc}.JdbcOptionsInWrite")(settings)
+        with self._connection() as connection:
+            return getattr(jvm, f"{jdbc}.JdbcUtils").tableExists(connection, options)
+
     def append(self, rows: DataFrame) -> None:
         """Insert ``rows``, all or none, creating the table if it is absent. NaN and infinity become null."""
-        self._load(rows, "append")
+        if not self.exists():
+            self.replace(rows)
+            return
+        with self._staged(rows) as staging:
+            self._execute(self._copy(staging, rows.columns), f"DROP TABLE {staging}")
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the table's rows and columns. The old ones stay until all new rows have reached the database."""
-        self._load(rows, "overwrite")
+        """Replace the table's rows and columns by renaming a full staging table. The old table is dropped last."""
+        old = self._working_table() if self.exists() else None
+        with self._staged(rows) as staging:
+            try:
+                self._execute(*([self._rename(self.name, old.name)] if old else []), self._rename(staging, self.name))
+            except Exception:
+                # Some databases commit each rename at once.
+                if old and old.exists():
+                    self._execute(self._rename(old.name, self.name))
+                raise
+        if old:
+            self._execute(f"DROP TABLE {old.name}")
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace all rows in one transaction, keeping the table's own types, indexes and grants."""
+        with self._staged(rows) as staging:
+            self._execute(f"DELETE FROM {self.name}", self._copy(staging, rows.columns), f"DROP TABLE {staging}")
+
+    def read_ranges(self, column: str) -> DataFrame:
+        """The whole table, shared among the connections by ranges of an indexed integer or date column."""
+        name = self._dialect.quoteIdentifier(column)
+        low, high = self._first_row(f"SELECT MIN({name}) AS low, MAX({name}) AS high FROM {self.name}")
+        if low is None:
+            return self.read()
+        ranges = {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+        return self.spark.read.options(**ranges).jdbc(self.url, self.name, properties=self._properties)
 
     def read(self, split_by: Sequence[str] = ()) -> DataFrame:
         """The whole table, shared among the connections by the remainders of the integer columns ``split_by``.
@@ -67,27 +110,36 @@ class DatabaseTable:
     def _remainder(self, value: str) -> str:
         return f"{{fn MOD({value}, {self.connections})}}"
 
-    def _load(self, rows: DataFrame, mode: str) -> None:
-        """Tasks fill a staging table in chunks, and one statement then copies that into the table."""
+    def _working_table(self) -> "DatabaseTable":
+        return DatabaseTable(self.spark, self.url, f"{self.name}_{uuid.uuid4().hex[:8]}", self._properties)
+
+    def _rename(self, old: str, new: str) -> str:
+        statement = _RENAME.get(self.url.split(":")[1], "ALTER TABLE {old} RENAME TO {bare}")
+        return statement.format(old=old, new=new, bare=new.rpartition(".")[2])
+
+    def _copy(self, staging: str, columns: Sequence[str]) -> str:
+        names = ", ".join(map(self._dialect.quoteIdentifier, columns))
+        return f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging}"
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
+        """A new table that tasks have filled in chunks. The caller renames or drops it; a failure drops it here."""
         columns = (f"{finite(quoted(n))} AS {quoted(n)}" if kind == "double" else quoted(n) for n, kind in rows.dtypes)
-        rows = rows.selectExpr(*columns)
-        staging = f"{self.name}_{uuid.uuid4().hex[:8]}"
+        rows, staging = rows.selectExpr(*columns), self._working_table().name
         self._write(rows.limit(0), staging, "error")
         try:
             self._stage(rows, staging)
-            self._write(rows.limit(0), self.name, mode)
-            names = ", ".join(map(self._dialect.quoteIdentifier, rows.columns))
-            self._execute(f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging}")
-        finally:
+            yield staging
+        except BaseException:
             self._execute(f"DROP TABLE {staging}")
+            raise
 
     def _stage(self, rows: DataFrame, staging: str) -> None:
         """A task whose executor is lost just after its commit runs again and doubles its rows. A count shows that."""
         expected = rows.count()
         for _ in range(_STAGING_TRIES):
             self._write(rows, staging, "append")
-            counted = f"(SELECT COUNT(*) AS staged FROM {staging}) counted"
-            if self.spark.read.jdbc(self.url, counted, properties=self._properties).first()[0] == expected:
+            if self._first_row(f"SELECT COUNT(*) AS staged FROM {staging}")[0] == expected:
                 return
             self._execute(f"DELETE FROM {staging}")
         raise RuntimeError(f"The staging table did not hold exactly {expected} rows in {_STAGING_TRIES} tries")
@@ -95,12 +147,27 @@ class DatabaseTable:
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         rows.write.option("numPartitions", self.connections).jdbc(self.url, table, mode, self._properties)
 
-    def _execute(self, statement: str) -> None:
+    def _first_row(self, query: str) -> Row:
+        return self.spark.read.jdbc(self.url, f"({query}) asked", properties=self._properties).first()
+
+    def _execute(self, *statements: str) -> None:
+        """Run the statements in one transaction."""
+        with self._connection() as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    @contextmanager
+    def _connection(self) -> Iterator[JavaObject]:
         properties = getattr(self.spark._jvm, "java.util.Properties")()
         for key, value in self._properties.items():
             properties.setProperty(key, value)
         connection = getattr(self.spark._jvm, "java.sql.DriverManager").getConnection(self.url, properties)
         try:
-            connection.createStatement().execute(statement)
+            yield connection
         finally:
             connection.close()

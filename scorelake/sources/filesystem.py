@@ -31,6 +31,20 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._path_class(self._path, name))
 
+    def names(self) -> set[str]:
+        return {entry.getPath().getName() for entry in self._files.listStatus(self._path)}
+
+    def hidden_sibling(self, suffix: str) -> str:
+        """A path beside this folder that readers of its parent pass over; inside it, if it is a root."""
+        full = self._files.makeQualified(self._path)
+        return self._path_class(full.getParent() or full, f"_{full.getName()}{suffix}").toString()
+
+    def move(self, name: str, target: "Folder") -> None:
+        """Move an entry into another folder of the same file system, which must not hold that name."""
+        source, moved = (self._path_class(folder._path, name) for folder in (self, target))
+        if self._files.exists(moved) or not self._files.rename(source, moved):
+            raise OSError(f"Cannot move {name} from {self.full_path()} to {target.full_path()}")
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path_class(self._path, name))
         try:

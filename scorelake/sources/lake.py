@@ -1,20 +1,28 @@
 """Where a job finds its inputs and keeps its outputs."""
 
+from collections.abc import Mapping
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from scorelake.functions.expressions import quoted
 from scorelake.runtime import new_work_dir
 from scorelake.schema import INPUT_SCHEMAS
+from scorelake.sources.database import DatabaseTable, embedded_database_url
 from scorelake.sources.filesystem import Folder
 from scorelake.sources.tables import Table
 
+_INPUT_NOTES = "_inputs"
+
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` as jobs have stored it in ``folder``, or else plain Parquet at ``<name>.parquet``.
 
+    An output folder that lacks the table passes the question on to the input folders of its jobs, latest first.
     Plain files are read with their own schema. Under a declared one, an absent column would silently be null.
     """
+    folder = _holder(spark, folder, name)
     stored = Table(spark, f"{folder}/{name}")
     if stored.exists():
         return stored.read()
@@ -25,18 +33,35 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return rows if ordered == rows.columns else rows.selectExpr(*map(quoted, ordered))
 
 
+def _noted_inputs(spark: SparkSession, folder: str) -> list[str]:
+    notes = Folder(spark, f"{folder}/{_INPUT_NOTES}")
+    return [notes.read_text(name) for name in sorted(filter(str.isdigit, notes.names()))] if notes.exists() else []
+
+
+def _holder(spark: SparkSession, folder: str, name: str) -> str:
+    """The first of ``folder`` and the inputs behind it that holds the table, or else ``folder``."""
+    candidates = [folder]
+    for candidate in candidates:
+        if Folder(spark, candidate).holds(f"{name}.parquet") or Table(spark, f"{candidate}/{name}").exists():
+            return candidate
+        candidates += [each for each in reversed(_noted_inputs(spark, candidate)) if each not in candidates]
+    return folder
+
+
 class Lake:
     """The tables of one job: it reads from ``input_dir`` and writes only below ``output_dir``.
 
     A table stored in ``output_dir`` takes the place of the input of the same name, so jobs that share an output
-    folder build on each other's work. Without ``output_dir`` the job gets a new folder under
-    ``spark.checkpoint.dir``.
+    folder build on each other's work. That folder notes ``input_dir``, so it serves as the input of any query.
+    Without ``output_dir`` the job gets a new folder under ``spark.checkpoint.dir``.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
         self.spark = spark
         self.input_dir = input_dir
         self.output_dir = output_dir or new_work_dir(spark)
+        if output_dir:
+            self._note_input()
 
     def path(self, name: str) -> str:
         return f"{self.output_dir}/{name}"
@@ -62,8 +87,21 @@ class Lake:
             table.create(StructType.fromDDL(", ".join((schema.toDDL(), *added))), paths)
         return table
 
+    def database(self, name: str, url: str | None, properties: Mapping[str, str] | None) -> DatabaseTable:
+        """A table at the JDBC address ``url``. Without one, a local session uses a database in the output folder."""
+        url = url or embedded_database_url(self.spark, self.path("database"))
+        return DatabaseTable(self.spark, url, name, properties)
+
+    def _note_input(self) -> None:
+        noted, own = _noted_inputs(self.spark, self.output_dir), Folder(self.spark, self.input_dir).full_path()
+        if noted[-1:] != [own]:
+            # Jobs that start together on the same folders write the same note.
+            with suppress(FileExistsError):
+                Folder(self.spark, self.path(_INPUT_NOTES)).create_text(f"{len(noted):06d}", own)
+
     def _input_paths(self, name: str) -> list[str]:
-        stored, plain = Table(self.spark, f"{self.input_dir}/{name}"), f"{self.input_dir}/{name}.parquet"
+        folder = _holder(self.spark, self.input_dir, name)
+        stored, plain = Table(self.spark, f"{folder}/{name}"), f"{folder}/{name}.parquet"
         if stored.exists():
             return stored.folders()
         return [plain] if Folder(self.spark, plain).exists() else []

@@ -1,23 +1,30 @@
 """Stored tables whose writes appear whole or not at all.
 
 Spark's overwrite mode empties its target first, and its append mode doubles the rows of a repeated write. So
-each write goes to a folder of its own, and then a small numbered file under ``_versions`` lists the folders that
-now make up the table. Readers follow the newest list. Nothing is ever deleted, so a DataFrame that was read
-before a write keeps its rows. A table takes one writer at a time.
+each write goes to a new folder in ``_<table>.history`` beside the table, and a small numbered file under
+``_versions`` then lists the folders that make up the table. After that, superseded folders move to the history
+and new ones into the table. Its folder thus holds only committed, current files, and never two versions at once.
+Nothing is ever deleted. A table takes one writer at a time.
 """
 
 import json
+import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from datetime import date
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from scorelake.sources.filesystem import Folder
 
+# A folder with the first ending stays in the history for good, and the table shows a copy with the second added.
+_SHARED, _COPY = "-shared", "-copy"
+_SHOWN_FOLDER = re.compile(rf"[0-9]{{6,}}-[0-9a-f]{{12}}({_SHARED}{_COPY})?")
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -43,6 +50,14 @@ class Table:
         self.path = path
         self._versions = Folder(spark, f"{path}/_versions")
 
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
+
+    @cached_property
+    def _history(self) -> str:
+        return self._folder.hidden_sibling(".history")
+
     def exists(self) -> bool:
         return self._has_version(1)
 
@@ -51,21 +66,27 @@ class Table:
         return list(self._current().folder_by_part)
 
     def folders(self) -> list[str]:
-        """The folders that hold the table's current files, for readers outside this library."""
-        return [self._locate(folder) for folder in self._current().folder_by_part.values()]
+        """The folders that hold the table's current files."""
+        return self._locate(self._current().folder_by_part.values())
 
     def read(self, without_part: str | None = None) -> DataFrame:
         """The current rows. A batch that is run again reads the table without its own earlier part."""
         version = self._current()
+        return self._read(version, version.folder_by_part.keys() - {without_part})
+
+    def read_parts(self, parts: Collection[str]) -> DataFrame:
+        return self._read(self._current(), parts)
+
+    def _read(self, version: _Version, parts: Collection[str]) -> DataFrame:
         if version.schema is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         schema = StructType.fromJson(version.schema)
-        folders = [folder for part, folder in version.folder_by_part.items() if part != without_part]
+        folders = [folder for part, folder in version.folder_by_part.items() if part in parts]
         # Files that the table started from may be partitioned in their own way, so each such place is read apart.
         scans = [[folder] for folder in folders if _is_outside(folder)]
-        scans.append([self._locate(folder) for folder in folders if not _is_outside(folder)])
-        parts = [self._read_files(scan, schema).to(schema) for scan in scans if scan]
-        return reduce(DataFrame.union, parts) if parts else self.spark.createDataFrame([], schema).limit(0)
+        scans.append(self._locate(folder for folder in folders if not _is_outside(folder)))
+        frames = [self._read_files(scan, schema).to(schema) for scan in scans if scan]
+        return reduce(DataFrame.union, frames) if frames else self.spark.createDataFrame([], schema).limit(0)
 
     def create(self, schema: StructType, existing: Sequence[str] = ()) -> None:
         """Start the table, unless it exists: empty, or from ``existing`` files that stay where they are.
@@ -92,15 +113,49 @@ class Table:
         """Replace all rows and the schema, and return the new rows as stored. They may derive from the old ones."""
         return self._write(rows, self._current().number, {}, None)
 
-    def _write(self, rows: DataFrame, after: int, kept: dict[str, str], part: str | None) -> DataFrame:
-        folder = f"{after + 1:06d}-{uuid.uuid4().hex[:12]}"
-        schema = rows.schema.toNullable()
-        self._write_files(rows, self._locate(folder))
-        self._commit(_Version(after + 1, schema.jsonValue(), {**kept, part or folder: folder}))
-        return self._read_files([self._locate(folder)], schema)
+    def publish(self, rows: DataFrame) -> DataFrame:
+        """``replace`` for a table that other jobs may be reading, at the price of a second copy.
+
+        A DataFrame read from these rows keeps them whatever is written later. After other writes it lasts only until
+        its rows are superseded.
+        """
+        return self._write(rows, self._current().number, {}, None, shared=True)
 
-    def _locate(self, folder: str) -> str:
-        return folder if _is_outside(folder) else f"{self.path}/{folder}"
+    def replace_parts(self, parts: Collection[str], rows: DataFrame, part: str) -> None:
+        """Let ``rows``, as one ``part``, take the place of some parts, and leave the files of the others alone."""
+        before = self._current()
+        kept = {name: folder for name, folder in before.folder_by_part.items() if name not in parts}
+        self._write(rows, before.number, kept, part)
+
+    def _write(
+        self, rows: DataFrame, after: int, kept: dict[str, str], part: str | None, shared: bool = False
+    ) -> DataFrame:
+        folder = f"{after + 1:06d}-{uuid.uuid4().hex[:12]}{_SHARED if shared else ''}"
+        schema, staged = rows.schema.toNullable(), f"{self._history}/{folder}"
+        self._write_files(rows, staged)
+        if shared:
+            self._write_files(self._read_files([staged], schema), staged + _COPY)
+        version = _Version(after + 1, schema.jsonValue(), {**kept, part or folder: folder})
+        self._commit(version)
+        self._show(version)
+        return self._read_files([staged if shared else f"{self.path}/{folder}"], schema)
+
+    def _show(self, version: _Version) -> None:
+        """Make the table's folder hold this version. That also completes a write that stopped after its commit."""
+        own = (folder for folder in version.folder_by_part.values() if not _is_outside(folder))
+        wanted = {folder + _COPY if folder.endswith(_SHARED) else folder for folder in own}
+        shown, history = set(filter(_SHOWN_FOLDER.fullmatch, self._folder.names())), Folder(self.spark, self._history)
+        for name in shown - wanted:
+            self._folder.move(name, history)
+        for name in wanted - shown:
+            history.move(name, self._folder)
+
+    def _locate(self, folders: Iterable[str]) -> list[str]:
+        shown = self._folder.names()
+        return [
+            folder if _is_outside(folder) else f"{self.path if folder in shown else self._history}/{folder}"
+            for folder in folders
+        ]
 
     def _has_version(self, number: int) -> bool:
         return self._versions.holds(_file_name(number))
@@ -121,3 +176,18 @@ class Table:
 
     def _read_files(self, folders: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
+
+
+class DailyTable(Table):
+    """Parquet with a subfolder for each ``game_date``, so that some days are read without opening the others."""
+
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        wanted, nothing = {f"day={day.isoformat()}" for day in days}, self.read_parts(())
+        found = [f"{part}/{day}" for part in self.folders() for day in wanted & Folder(self.spark, part).names()]
+        return self._read_files(found, nothing.schema) if found else nothing
+
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        rows.selectExpr("*", "game_date AS day").hint("rebalance", "day").write.partitionBy("day").parquet(folder)
+
+    def _read_files(self, folders: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scorelake.functions.expressions import literal, quoted
-from scorelake.functions.text import finite
+from scorelake.functions.expressions import let, literal, quoted
+from scorelake.functions.text import finite, plain_decimal
 from scorelake.schema import FACT_COLUMNS, FACT_FIELDS, MISSING_TEXT, Field
 from scorelake.sources.tables import Table
 
@@ -50,7 +50,8 @@ class CsvTable(Table):
     """CSV files headed by the DataFrame's own column names. Empty text reads back as null."""
 
     def _write_files(self, rows: DataFrame, folder: str) -> None:
-        rows.write.options(**_CSV_OPTIONS).csv(folder)
+        columns = (f"{_decimal(quoted(n))} AS {quoted(n)}" if kind == "double" else quoted(n) for n, kind in rows.dtypes)
+        rows.selectExpr(*columns).write.options(**_CSV_OPTIONS).csv(folder)
 
     def _read_files(self, folders: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).options(**_CSV_OPTIONS).csv(folders)
@@ -93,4 +94,8 @@ def _headed_columns() -> list[str]:
 def _writable(field: Field) -> str:
     if field.type == "string":
         return f"CASE WHEN {field.name} NOT IN ('', {literal(MISSING_TEXT)}) THEN {field.name} END"
-    return finite(field.name) if field.type == "double" else field.name
+    return _decimal(finite(field.name)) if field.type == "double" else field.name
+
+
+def _decimal(value: str) -> str:
+    return let("number", value, plain_decimal("number"))
