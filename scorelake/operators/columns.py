@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 _COLUMN_LIMIT_SETTING = "spark.sql.pivotMaxValues"
 
@@ -21,13 +22,14 @@ def first_column(rows: DataFrame, *candidates: str) -> str:
     raise ValueError(f"None of these columns is there: {', '.join(candidates)}")
 
 
-def collect_columns(described: DataFrame) -> list[Row]:
-    """The rows that each describe one column of a schema to be. As for a pivot, too many of them are an error."""
+def collect_columns(described: DataFrame, weight: str, name: str) -> tuple[list[Row], bool]:
+    """The rows that each describe one column of a schema to be, and whether there are more than a schema can hold.
+
+    As many as a pivot may have are taken, those of the greatest ``weight`` first. Callers keep the rest in a map.
+    """
     most = int(described.sparkSession.conf.get(_COLUMN_LIMIT_SETTING))
-    columns = described.take(most + 1)
-    if len(columns) > most:
-        raise ValueError(f"The data names more than {most} different columns; see {_COLUMN_LIMIT_SETTING}")
-    return columns
+    columns = described.orderBy(F.desc(weight), name).take(most + 1)
+    return columns[:most], len(columns) > most
 
 
 def distinct_labels(names: Iterable[str], reserved: Iterable[str]) -> list[str]:

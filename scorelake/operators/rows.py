@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelake.functions.expressions import quoted
@@ -37,10 +37,17 @@ def one_per_key(
 
 
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose keys occur in ``wanted``. Few keys are broadcast and filter the scan, before any grouping."""
+    """The ``rows`` whose keys occur in ``wanted``. Call it before grouping them: Spark will not move it there."""
     return rows.join(wanted.select(*keys).distinct(), list(keys), "semi")
 
 
+def number_through(rows: DataFrame, piece: str, number: str) -> DataFrame:
+    """Make a ``number`` that counts up within each ``piece`` count from 1 through all pieces. Only their sizes meet."""
+    sizes = rows.groupBy(piece).agg(F.count("*").alias("_rows"), F.max(number).alias("_last"))
+    shifts = sizes.select(piece, (F.sum("_rows").over(Window.orderBy(piece)) - F.col("_last")).alias("_shift"))
+    return rows.join(shifts, piece).withColumn(number, F.col(number) + F.col("_shift")).drop("_shift")
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: Literal["inner", "left", "semi", "anti"] = "inner"
 ) -> DataFrame:
