@@ -31,13 +31,18 @@ def newest_pages(fetches: DataFrame) -> DataFrame:
     return one_per_key(successful(fetches), ["url"], FETCH_ORDER)
 
 
-def accepted_pages(fetches: DataFrame, limit: int = ATTEMPT_LIMIT) -> DataFrame:
-    """Each URL's earliest success within ``limit`` attempts, for pages that are final."""
-    return one_per_key(fetches.where(_is_accepted(limit)), ["url"], FETCH_ORDER, keep="first")
+def accepted(fetches: DataFrame, limit: int = ATTEMPT_LIMIT) -> DataFrame:
+    """Every success within ``limit`` attempts: ``url``, ``fetched_at``, ``fetch_id`` and ``html``."""
+    return fetches.where(_is_accepted(limit)).select("url", *FETCH_ORDER, "html")
+
+
+def earliest(parsed: DataFrame) -> DataFrame:
+    """Each URL's earliest row, for pages that are final. Parse them first, so that no body is shuffled."""
+    return one_per_key(parsed.drop("html"), ["url"], FETCH_ORDER, keep="first")
 
 
 def resolve_attempts(fetches: DataFrame, limit: int = ATTEMPT_LIMIT) -> DataFrame:
-    """One row per URL with its outcome, the fetch that ``accepted_pages`` picks and its number of requests.
+    """One row per URL with its outcome, its earliest ``accepted`` fetch and its number of requests.
 
     The outcome is ``ok`` with such a fetch, ``failed`` once the attempts are used up, and otherwise ``open``.
     """
@@ -75,16 +80,14 @@ def fetch_states(fetches: DataFrame) -> DataFrame:
     return urls.selectExpr("url", f"{state} AS state", "requests")
 
 
-def requests_per_minute(fetches: DataFrame, limit: int = REQUESTS_PER_MINUTE) -> DataFrame:
-    """Requests per site and clock minute, flagged when they exceed ``limit``. Takes a batch or a stream."""
+def requests_per_minute(fetches: DataFrame) -> DataFrame:
+    """All, throttled and failed requests per site and clock minute."""
     minutes = fetches.groupBy(F.expr(f"{site_of('url')} AS site"), F.window("fetched_at", "1 minute")).agg(
         F.expr("count(*) AS requests"),
         F.expr(f"count_if({IS_THROTTLED}) AS throttled"),
         F.expr(f"count_if({RESPONSE_OUTCOME} = 'failed') AS failed"),
     )
-    return minutes.selectExpr(
-        "site", "window.start AS minute_start", "requests", "throttled", "failed", f"requests > {limit} AS over_limit"
-    )
+    return minutes.selectExpr("site", "window.start AS minute_start", "requests", "throttled", "failed")
 
 
 def most_retried_urls(fetches: DataFrame, share: float = 0.02) -> DataFrame:

@@ -34,7 +34,7 @@ def _all_box_scores(spark: SparkSession, input_dir: str, *kept: str) -> DataFram
 
 
 def _game_pages(spark: SparkSession, input_dir: str) -> DataFrame:
-    return fetches.accepted_pages(read_input(spark, input_dir, "box_fetches")).select("url", "html")
+    return fetches.accepted(read_input(spark, input_dir, "box_fetches"))
 
 
 def game_headers(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -71,12 +71,12 @@ def box_page_errors(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def extract_team_games(spark: SparkSession, input_dir: str, compat: bool = False) -> DataFrame:
     """One typed fact row per game and team, from each URL's accepted page."""
-    return box_scores.extract_team_games(_game_pages(spark, input_dir), compat)
+    return box_scores.fact_rows(fetches.earliest(box_scores.check_pages(_game_pages(spark, input_dir), compat)))
 
 
 def extract_compat_values(spark: SparkSession, input_dir: str) -> DataFrame:
     """Dates and totals as read now and as the old loader read them, to show what a migration changes."""
-    return box_scores.compare_readings(box_scores.read_box_scores(_game_pages(spark, input_dir)))
+    return box_scores.compare_readings(fetches.earliest(box_scores.read_box_scores(_game_pages(spark, input_dir))))
 
 
 def extract_schedule(spark: SparkSession, input_dir: str) -> DataFrame:

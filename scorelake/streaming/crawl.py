@@ -7,37 +7,32 @@ from pyspark.sql.types import StructType
 
 from scorelake.functions.urls import site_of
 from scorelake.operators import fetches, ledger
-from scorelake.operators.rows import matching
-from scorelake.runtime import materialize
+from scorelake.runtime import materialize_measured
 from scorelake.sources.lake import Lake
-from scorelake.streaming.runner import KeyedTable, start
+from scorelake.streaming.runner import CountTable, KeyedTable, start
 
 
-def _minutes(lake: Lake) -> KeyedTable:
-    return KeyedTable(lake.table("request_rate"), ["site", "minute_start"], ["requests"])
+def _minutes(lake: Lake) -> CountTable:
+    return CountTable(lake.table("request_rate"), ["site", "minute_start"])
 
 
-def start_request_rate(
-    fetch_log: DataFrame, lake: Lake, every: str | None = None, limit: int = fetches.REQUESTS_PER_MINUTE
-) -> StreamingQuery:
-    """Count requests per site and minute into ``request_rate``, and flag the minutes above ``limit``.
+def start_request_rate(fetch_log: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Count requests per site and minute into ``request_rate``.
 
-    Spark keeps three counters per site and minute, and hands on only those that a batch changed. They only ever
-    grow, so the greatest count stored is the current one.
+    Each batch stores its own counts and readers add them up, so the stream keeps no state and no row is too late.
     """
-    counts = fetches.requests_per_minute(fetch_log, limit)
-    table = _minutes(lake)
-    table.create(counts.schema)
+    requests, table = fetch_log.drop("html"), _minutes(lake)
+    table.create(fetches.requests_per_minute(requests).schema)
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        table.merge(changed.hint("rebalance"), batch_id)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.merge(fetches.requests_per_minute(batch), batch_id)
 
-    return start(counts, store, lake, "request_rate", every, output_mode="update")
+    return start(requests, store, lake, "request_rate", every)
 
 
-def request_rate(lake: Lake) -> DataFrame:
-    """The counts that ``start_request_rate`` has stored so far."""
-    return _minutes(lake).read()
+def request_rate(lake: Lake, limit: int = fetches.REQUESTS_PER_MINUTE) -> DataFrame:
+    """The counts that ``start_request_rate`` has stored so far, with the minutes above ``limit`` flagged."""
+    return _minutes(lake).read().withColumn("over_limit", F.col("requests") > limit)
 
 
 # A URL only ever moves to a later stage, so an accepted success overrides a failure.
@@ -64,24 +59,24 @@ def start_backfill_progress(box_fetches: DataFrame, lake: Lake, every: str | Non
     progress, stages = lake.table("backfill_progress"), KeyedTable(lake.table("url_stages"), ["url"], ["stage"])
     stages.create(StructType.fromDDL("url string, stage int"))
     first_stage = f"if(scraped_status = {ledger.PENDING}, {_WAITING}, {_DONE_BEFORE}) AS first_stage"
-    listed = materialize(ledger.ledger_state(lake.read("game_urls")).selectExpr("game_url AS url", first_stage))
+    state = ledger.ledger_state(lake.read("game_urls"))
+    listed = materialize_measured(state.selectExpr("game_url AS url", first_stage))
 
     def with_stage(urls: DataFrame, stored: DataFrame) -> DataFrame:
         return urls.join(stored, "url", "left").withColumn("stage", F.greatest("first_stage", "stage"))
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         settled = fetches.resolve_attempts(batch).where("outcome <> 'open'")
-        # Read before the merge. It includes an earlier try of this batch, as the count made at the start did.
-        counted = stages.read()
-        reached = stages.merge(
-            settled.selectExpr("url", f"if(outcome = 'ok', {_FETCHED}, {_FAILED}) AS stage"), batch_id
-        )
+        stage = f"if(outcome = 'ok', {_FETCHED}, {_FAILED}) AS stage"
+        reached = materialize_measured(settled.selectExpr("url", stage))
         urls = listed.join(reached.withColumnRenamed("stage", "reached"), "url")
-        moved = with_stage(urls, matching(counted, reached, ["url"])).where("reached > stage")
+        # The lookup includes an earlier try of this batch, as the count made at the start did.
+        moved = with_stage(urls, stages.lookup(reached)).where("reached > stage")
         moves = moved.selectExpr("url", "stack(2, stage, -1L, reached, 1L) AS (stage, weight)")
-        progress.replace(_per_site(progress.read().union(_as_counts(moves, "weight"))))
+        progress.publish(_per_site(progress.read().union(_as_counts(moves, "weight"))))
+        stages.merge(reached, batch_id)
 
-    progress.replace(_per_site(_as_counts(with_stage(listed, stages.read()), "1L")))
+    progress.publish(_per_site(_as_counts(with_stage(listed, stages.read()), "1L")))
     return start(box_fetches.drop("html"), advance, lake, "backfill_progress", every)
 
 

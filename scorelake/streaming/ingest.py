@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scorelake.operators import box_scores, fetches, game_files
-from scorelake.runtime import concurrently, materialize
+from scorelake.operators.rows import matching
+from scorelake.runtime import concurrently, materialize, materialize_measured
 from scorelake.schema import FACT_COLUMNS, FACT_KEY
 from scorelake.sources.lake import Lake
 from scorelake.streaming.runner import KeyedTable, batch_part, start
 
-_PAGE_COLUMNS = ("url", *fetches.FETCH_ORDER, "html")
-
 
 def _games(lake: Lake) -> KeyedTable:
     """One row per URL that holds all its fact rows, so that another fetch replaces them together."""
@@ -23,21 +22,30 @@ def _games(lake: Lake) -> KeyedTable:
 def start_page_ingest(box_fetches: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Extract arriving box-score pages into ``ingested_games``, and put broken ones in ``ingest_quarantine``.
 
-    A URL's earliest accepted fetch counts, in whatever order fetches arrive. Later ones are not even parsed.
+    A URL's earliest accepted fetch counts, in whatever order fetches arrive. Pages are parsed where they
+    are read, and only the bodies of broken ones go any further.
     """
     games, quarantine = _games(lake), lake.table("ingest_quarantine")
-    games.create(box_scores.check_pages(box_fetches.select(*_PAGE_COLUMNS)).drop("html").schema)
+    games.create(box_scores.check_pages(fetches.accepted(box_fetches)).drop("html").schema)
     version = f"struct({', '.join(fetches.FETCH_ORDER)})"
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        pages = fetches.accepted_pages(batch).select(*_PAGE_COLUMNS)
-        known = games.lookup(batch, before_batch=batch_id).selectExpr("url AS known_url", f"{version} AS known_version")
-        earlier = pages.join(known, F.expr(f"url = known_url AND known_version <= {version}"), "anti")
-        checked = materialize(box_scores.check_pages(earlier))
+        pages = fetches.accepted(batch)
+        checked, known = concurrently(
+            lake.spark,
+            lambda: materialize_measured(box_scores.check_pages(pages)),
+            lambda: games.lookup(pages, before_batch=batch_id, order_only=True),
+        )
+        known = known.selectExpr("url AS known_url", f"{version} AS known_version")
+
+        def counting(rows: DataFrame) -> DataFrame:
+            return fetches.earliest(rows).join(known, F.expr(f"url = known_url AND known_version <= {version}"), "anti")
+
+        broken, counted = box_scores.broken_pages(checked), counting(checked.select("url", *fetches.FETCH_ORDER))
         concurrently(
             lake.spark,
-            partial(games.merge, checked.drop("html"), batch_id),
-            partial(quarantine.append, box_scores.broken_pages(checked), batch_part(batch_id)),
+            partial(games.merge, counting(checked), batch_id),
+            partial(quarantine.append, matching(broken, counted, ["fetch_id"]), batch_part(batch_id)),
         )
 
     return start(box_fetches, ingest, lake, "page_ingest", every)

@@ -13,7 +13,8 @@ from scorelake.runtime import concurrently, materialize
 from scorelake.schema import GAME_KEY, INPUT_SCHEMAS
 from scorelake.sources.lake import Lake
 from scorelake.sources.model_store import load_models
-from scorelake.streaming.runner import KeyedTable, batch_part, start
+from scorelake.sources.tables import DailyTable
+from scorelake.streaming.runner import BatchTable, KeyedTable, batch_part, start
 
 _DAY = ("site", "game_date")
 _PREDICTION_SCHEMA = (
@@ -22,6 +23,10 @@ _PREDICTION_SCHEMA = (
 _OUTBOX_SCHEMA = "site string, game_date date, games int, recipients string, subject string, body string"
 
 
+def _predictions(lake: Lake) -> DailyTable:
+    return DailyTable(lake.spark, lake.path("live_predictions"))
+
+
 def _outbox(lake: Lake) -> KeyedTable:
     """Games are only ever added to a day, so its message with the most games is the current one."""
     return KeyedTable(lake.table("live_outbox"), _DAY, ["games"])
@@ -36,14 +41,14 @@ def start_slate_scoring(
     site and day that a batch adds games to.
     """
     listed = KeyedTable(lake.table("listed_games"), GAME_KEY, [])
-    predictions, skipped, outbox = lake.table("live_predictions"), lake.table("live_skipped_games"), _outbox(lake)
+    predictions, skipped, outbox = _predictions(lake), lake.table("live_skipped_games"), _outbox(lake)
     listed.create(slate.select(*GAME_KEY).schema)
     predictions.create(StructType.fromDDL(_PREDICTION_SCHEMA))
     outbox.create(StructType.fromDDL(_OUTBOX_SCHEMA))
 
     def publish(scores: DataFrame, batch_id: int) -> None:
-        added = predictions.append(scores, batch_part(batch_id))
-        days = matching(predictions.read(), added, _DAY)
+        added = BatchTable(predictions).merge(scores, batch_id)
+        days = matching(predictions.read_days(added.selectExpr("collect_set(game_date)").first()[0]), added, _DAY)
         outbox.merge(reports.daily_digest(reports.game_reports(days), recipients), batch_id)
 
     def score(batch: DataFrame, batch_id: int) -> None:
@@ -65,7 +70,7 @@ def start_slate_scoring(
 
 def live_predictions(lake: Lake) -> DataFrame:
     """The predictions that ``start_slate_scoring`` has stored so far."""
-    return lake.table("live_predictions").read()
+    return _predictions(lake).read()
 
 
 def live_outbox(lake: Lake) -> DataFrame:

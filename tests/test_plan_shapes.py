@@ -26,9 +26,12 @@ def test_pages_are_parsed_once_and_never_shuffled(spark, tiny_dir, large_input,
     assert re.search(r"PushedFilters: \[[^\]]*status,200", plan)
 
 
-def test_picking_and_extracting_games_takes_one_shuffle(spark, tiny_dir, large_input):
-    plan = plan_of(extraction.extract_team_games(spark, tiny_dir))
+@pytest.mark.parametrize("query", [extraction.extract_team_games, extraction.extract_compat_values])
+def test_picking_and_extracting_games_takes_one_shuffle_without_bodies(spark, tiny_dir, large_input, query):
+    rows = query(spark, tiny_dir)
+    plan = plan_of(rows)
     assert (plan.count("ArrowEvalPython"), plan.count("Exchange")) == (1, 1)
+    assert plan.rindex("Sort ") < plan.index("ArrowEvalPython") and "html" not in plan[: plan.rindex("Sort ")]
 
 
 def test_the_table_functions_need_no_join(spark, tiny_dir, large_input):
