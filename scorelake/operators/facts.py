@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from scorelake.functions.expressions import array, literal, text_array
 from scorelake.functions.text import finite, is_finite
+from scorelake.functions.urls import site_of
 from scorelake.operators.rows import lookup_join, matching, one_per_key
+from scorelake.runtime import materialize_measured
 from scorelake.schema import FACT_COLUMNS, FACT_KEY, FEATURES, LABEL, QUARTERS, STATS
 
 # When a row breaks each rule of box-score arithmetic. A null operand breaks none.
@@ -43,12 +45,33 @@ def records_as_facts(records: DataFrame) -> DataFrame:
     )
 
 
+def name_clubs(team_games: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Fill in ``side`` and ``team_name`` of incoming rows, so that they count in their clubs' averages.
+
+    A correction keeps those of the stored row. Otherwise the club is the one of the game's two that current rows of
+    the same site and team code name. If they name both or neither, the row stays nameless.
+    """
+    site, code = f"coalesce({site_of('game_url')}, '') AS site", ["site", "team"]
+    rows = incoming.drop("side", "team_name").selectExpr("*", site)
+    same_code = matching(team_games.selectExpr("*", site), rows, code)
+    known = materialize_measured(current_games(same_code).select(*FACT_KEY, "site", "side", "team_name"))
+    rows = lookup_join(rows, known.drop("site"), FACT_KEY, "left")
+    names = known.where("site <> '' AND team_name IS NOT NULL").select(*code, "team_name").distinct()
+    for club in ("away_team", "home_team"):
+        lookup = names.selectExpr(*code, f"team_name AS {club}", f"team_name AS known_{club}")
+        rows = lookup_join(rows, lookup, [*code, club], "left")
+    found = "if(known_away_team <> known_home_team, NULL, coalesce(known_away_team, known_home_team))"
+    named = rows.withColumn("team_name", F.expr(f"coalesce(team_name, {found})"))
+    side = "coalesce(side, CASE team_name WHEN away_team THEN 0 WHEN home_team THEN 1 END)"
+    return named.withColumn("side", F.expr(side)).select(*incoming.columns)
+
+
 def changed_facts(team_games: DataFrame, incoming: DataFrame) -> DataFrame:
     """Of one incoming row per game and team, those that are new or later than every stored version.
 
     ``action`` says which: ``inserted`` or ``updated``. Only the stored keys and load times are read.
     """
-    stored = matching(team_games.groupBy(*FACT_KEY).agg(F.max("loaded_at").alias("stored_at")), incoming, FACT_KEY)
+    stored = matching(team_games, incoming, FACT_KEY).groupBy(*FACT_KEY).agg(F.max("loaded_at").alias("stored_at"))
     later = incoming.join(stored, list(FACT_KEY), "left").where("stored_at IS NULL OR loaded_at > stored_at")
     return later.selectExpr(*incoming.columns, "if(stored_at IS NULL, 'inserted', 'updated') AS action")
 

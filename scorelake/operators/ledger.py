@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from scorelake.functions.expressions import literal
 from scorelake.functions.text import strip_text
 from scorelake.functions.urls import is_web_url, site_of
-from scorelake.operators.rows import lookup_join
+from scorelake.operators.rows import lookup_join, matching
 from scorelake.runtime import spread
 
 # The values of ``scraped_status``, and how many URLs a crawler takes at a time.
 PENDING, DONE, FAILED = 0, 1, 2
 BATCH_SIZE = 10
+FETCH_FAILED = "fetch_failed"
 
 MARK_COLUMNS = {"error": "string", "team_rows": "int", "run_id": "string"}
 _REJECTIONS = ("known", "repeated", "invalid")
@@ -38,17 +39,28 @@ def mark_done(outcomes: DataFrame, run_id: str) -> DataFrame:
     return outcomes.selectExpr("game_url", status, "error", "team_rows", f"{literal(run_id)} AS run_id")
 
 
-def ledger_state(ledger: DataFrame, run_id: str = "") -> DataFrame:
-    """One row per URL with its status, its error, and the number of team rows that run ``run_id`` wrote for it.
+def reopen(ledger: DataFrame, fetched: DataFrame, run_id: str) -> DataFrame:
+    """The marks that make each ``game_url`` of ``fetched`` pending again if it failed for want of a page."""
+    failed = matching(ledger_state(ledger).where(F.col("error") == FETCH_FAILED), fetched, ["game_url"])
+    return new_entries(failed).withColumn("run_id", F.lit(run_id))
 
-    A mark decides. Without one a URL is pending if any entry says so, and otherwise has its greatest status.
+
+def ledger_state(ledger: DataFrame, run_id: str | None = "") -> DataFrame:
+    """One row per URL with its status, its error, and the team rows that run ``run_id``, or any if None, wrote for it.
+
+    A mark decides: that of a scraped page before a reopening, and that before a failed fetch. Without one a URL is
+    pending if any entry says so, and otherwise has its greatest status.
     """
     listed = f"if(bool_or(scraped_status = {PENDING}), {PENDING}, max(scraped_status))"
+    rank = f"""CASE WHEN error = '{FETCH_FAILED}' THEN 0 WHEN scraped_status = {PENDING} THEN 1
+        WHEN scraped_status = {FAILED} THEN 2 ELSE 3 END"""
+    mark = f"(max(struct({rank}, scraped_status, error)) FILTER (WHERE run_id IS NOT NULL))"
+    counted = "run_id IS NOT NULL" if run_id is None else f"run_id = {literal(run_id)}"
     urls = ledger_entries(ledger).groupBy("game_url")
     return urls.agg(
-        F.expr(f"coalesce(min(scraped_status) FILTER (WHERE run_id IS NOT NULL), {listed}) AS scraped_status"),
-        F.expr("max(error) AS error"),
-        F.expr(f"max(if(run_id = {literal(run_id)}, team_rows, 0)) AS team_rows"),
+        F.expr(f"coalesce({mark}.scraped_status, {listed}) AS scraped_status"),
+        F.expr(f"{mark}.error AS error"),
+        F.expr(f"coalesce(max(team_rows) FILTER (WHERE {counted}), 0) AS team_rows"),
     )
 
 

@@ -12,6 +12,7 @@ from scorelake.ml.models import Bundle
 from scorelake.operators.columns import first_column
 from scorelake.operators.rows import lookup_join, one_per_key
 from scorelake.operators.snapshots import SNAPSHOT_KEY
+from scorelake.runtime import materialize_measured
 from scorelake.schema import AVERAGES, CLUB_HEADERS, FEATURES, GAME_KEY, HEADERS, SIDES
 
 _TEAM_NAME = "if(side = 0, visitor, home) AS team_name"
@@ -74,7 +75,7 @@ def pair_clubs(slate: DataFrame, clubs: DataFrame) -> DataFrame:
 
 def score_matchups(slate: DataFrame, clubs: DataFrame, bundle: Bundle) -> DataFrame:
     """One row per game, side and model. ``clubs`` has one row per ``team_name`` with all the bundle's features."""
-    scored_clubs = bundle.with_predictions(clubs, keep=["team_name"])
+    scored_clubs = materialize_measured(bundle.with_predictions(clubs, keep=["team_name"]))
     scores = bundle.by_model(pair_clubs(slate, scored_clubs))
     run_id = f"{literal(bundle.run_id)} AS run_id"
     return scores.selectExpr(*GAME_KEY, "side", "model", "team_name", run_id, "predicted AS predicted_score")

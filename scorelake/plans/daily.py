@@ -8,15 +8,20 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scorelake.ml.models import Bundle
 from scorelake.operators import matchups, reports, schedules
 from scorelake.plans.defaults import GAME_DAY
+from scorelake.plans.models import publish_models
+from scorelake.plans.scrape import backfill_site_to_facts
 from scorelake.plans.seasons import refresh_team_averages
-from scorelake.plans.training import retrain_models
+from scorelake.plans.training import retrain_models, train_model_suite
 from scorelake.runtime import concurrently, materialize
+from scorelake.schema import INPUT_SCHEMAS
 from scorelake.sources.lake import Lake
-from scorelake.sources.model_store import load_models
+from scorelake.sources.model_store import load_models, load_published
 
 _SCORE_COLUMNS = ("site", "game_seq", "side", "model", "team_name", "predicted_score")
 
@@ -27,16 +32,43 @@ def daily_predictions(
     output_dir: str | None = None,
     as_of: date = GAME_DAY,
     recipients: Sequence[str] = reports.RECIPIENTS,
+    serving_dir: str | None = None,
 ) -> DataFrame:
     """Score the games of ``as_of`` with the stored averages and models, and put one message per site in ``outbox``.
 
-    Also writes ``predictions``, ``skipped_games`` and ``sites_without_schedule``. Nothing is sent.
+    The models are those published at ``serving_dir``, or else the store's newest run. Also writes ``predictions``,
+    ``skipped_games`` and ``sites_without_schedule``. Nothing is sent.
     """
     lake = Lake(spark, input_dir, output_dir)
-    predictions = _predict_day(lake, as_of, partial(lake.read, "team_average"), partial(_newest_models, lake))
+    models = partial(load_published, spark, serving_dir) if serving_dir else partial(_newest_models, lake)
+    predictions = _predict_day(lake, as_of, partial(lake.read, "team_average"), models)
     return _post_digests(lake, as_of, predictions, recipients)
 
 
+def crawl_to_predictions(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: date = GAME_DAY,
+    recipients: Sequence[str] = reports.RECIPIENTS,
+) -> DataFrame:
+    """Run everything from stored pages to the predictions of ``as_of``: backfill, train, publish, refresh and score.
+
+    Each job reads what the earlier ones stored, and the model store starts empty. ``train_rows`` tells how many
+    rows the published run learned from. A rerun doubles no fact, prediction or message.
+    """
+    lake = Lake(spark, input_dir, output_dir)
+    folders = (input_dir, lake.output_dir)
+    backfill_site_to_facts(spark, *folders)
+    lake.table("model_store").create(StructType.fromDDL(INPUT_SCHEMAS["model_store"]))
+    train_rows = train_model_suite(spark, *folders).selectExpr("max(train_rows)").first()[0]
+    publish_models(spark, *folders)
+    refresh = partial(refresh_team_averages, spark, *folders, as_of)
+    predictions = _predict_day(lake, as_of, refresh, partial(load_published, spark, lake.path("serving")))
+    _post_digests(lake, as_of, predictions, recipients)
+    return predictions.select(*_SCORE_COLUMNS, F.lit(train_rows).cast("long").alias("train_rows"))
+
+
 def refresh_and_predict(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = GAME_DAY
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """Listing, publishing and evaluating the stored models."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scorelake.ml import metrics, validation
@@ -7,12 +9,14 @@ from scorelake.ml.suite import DATASET, NAME_BY_SLUG
 from scorelake.operators import reports
 from scorelake.plans.facts import pregame_averages
 from scorelake.plans.training import training_matrix
-from scorelake.runtime import materialize
+from scorelake.runtime import materialize, small_frame
 from scorelake.schema import FACT_KEY, LABEL
 from scorelake.sources.lake import Lake, read_input
 from scorelake.sources.model_store import flag_usable, load_models, servable_models, serving_objects
 from scorelake.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 
 def list_models(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every stored artefact, and whether it can be used."""
@@ -34,20 +38,23 @@ def publish_models(
     """Make the newest usable run, or the run ``run_id``, the only one at the serving location, and list it there.
 
     The location is ``serving_dir``, or else ``serving`` in the output folder. Readers see the earlier run or this
-    one, never a mix. Nothing is written if no run is usable or this one is already there.
+    one, never a mix. It stays as it is if this run is already there or none is usable; a named run that cannot be
+    served is reported in ``unservable_runs``.
     """
     lake = Lake(spark, input_dir, output_dir)
     serving = Table(spark, serving_dir or lake.path("serving"))
     objects = materialize(serving_objects(lake.read("model_store"), run_id))
-    if objects.isEmpty():
-        return objects
-    if serving.exists() and _same_rows(serving.read(), objects):
-        return serving.read()
-    return serving.replace(objects)
+    if not objects.isEmpty():
+        unchanged = serving.exists() and _same_rows(serving.read(), objects)
+        objects = serving.read() if unchanged else serving.publish(objects)
+    elif run_id is not None:
+        log.warning("Run %s has no usable scaler and model, so %s is left as it is", run_id, serving.path)
+        lake.table("unservable_runs").append(small_frame(spark, [{"run_id": run_id}], "run_id string"), part=run_id)
+    return objects.drop("model", "path")
 
 
 def _same_rows(one: DataFrame, other: DataFrame) -> bool:
-    return one.exceptAll(other).union(other.exceptAll(one)).isEmpty()
+    return one.columns == other.columns and one.exceptAll(other).union(other.exceptAll(one)).isEmpty()
 
 
 def predict_stored_models(spark: SparkSession, input_dir: str, run_id: str | None = None) -> DataFrame:

@@ -1,19 +1,22 @@
 """Scores and reports for a slate of coming games."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorelake.functions.dates import date_literal, season_label
 from scorelake.ml.suite import NAME_BY_SLUG, STANDARD_MODELS, train_suite
 from scorelake.operators import averages, features, matchups, reports
-from scorelake.plans.defaults import FACTS_CUTOFF
+from scorelake.plans.defaults import FACTS_CUTOFF, FALLBACK_RUN, GAME_DAY
 from scorelake.plans.facts import read_current_games
-from scorelake.runtime import materialize
+from scorelake.plans.models import publish_models
+from scorelake.plans.seasons import refresh_team_averages
+from scorelake.runtime import concurrently, materialize, materialize_measured
 from scorelake.schema import FEATURES, GAME_KEY, LABEL, STATS
 from scorelake.sources.lake import Lake, read_input
-from scorelake.sources.model_store import load_models
+from scorelake.sources.model_store import load_models, load_published
 
 # Shots taken, how well they were made, and free throws: together they nearly determine the points.
 SCORING_FEATURES = ("fga", "efg_pct", "ft")
@@ -48,6 +51,78 @@ def score_matchups(spark: SparkSession, input_dir: str, run_id: str | None = Non
     return matchups.score_matchups(read_input(spark, input_dir, "slate_games"), clubs, bundle)
 
 
+def score_slate(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    serving_dir: str | None = None,
+    url: str | None = None,
+    properties: Mapping[str, str] | None = None,
+    stage: int = 1,
+) -> DataFrame:
+    """Score the coming games into ``slate_predictions``, and report the others in ``slate_skipped_games``.
+
+    The models are those published at ``serving_dir``, or else the store's newest run. The averages are the table
+    ``team_average`` of the database at ``url``, or else the stored ones. A rerun replaces the rows of its ``stage``.
+    """
+    lake = Lake(spark, input_dir, output_dir)
+    snapshot = lake.database("team_average", url, properties).read() if url else lake.read("team_average")
+    bundle, clubs = concurrently(
+        spark,
+        lambda: load_published(spark, serving_dir) if serving_dir else load_models(lake.read("model_store")),
+        lambda: materialize_measured(matchups.serving_features(snapshot)),
+    )
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        return lake.table(name).append(rows.select(F.lit(stage).alias("stage"), "*"), part=f"stage-{stage}")
+
+    slate = lake.read("slate_games")
+    predictions, _ = concurrently(
+        spark,
+        lambda: store("slate_predictions", matchups.score_matchups(slate, matchups.complete_clubs(clubs), bundle)),
+        lambda: store("slate_skipped_games", matchups.skipped_games(slate, clubs)),
+    )
+    return predictions
+
+
+def publish_and_roll_back(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    serving_dir: str | None = None,
+    run_id: str = FALLBACK_RUN,
+) -> DataFrame:
+    """Publish the newest run and score the coming games as stage 1, then roll back to ``run_id`` for stage 2."""
+    lake = Lake(spark, input_dir, output_dir)
+    folders = (input_dir, lake.output_dir, serving_dir or lake.path("serving"))
+    publish_models(spark, *folders)
+    before = score_slate(spark, *folders, stage=1)
+    publish_models(spark, *folders, run_id)
+    return before.union(score_slate(spark, *folders, stage=2))
+
+
+def score_from_database(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: date = GAME_DAY,
+    url: str | None = None,
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Score the coming games with a database's averages as stage 1, refresh them there, and score stage 2.
+
+    If the database at ``url`` has no ``team_average``, that table starts as a copy of the stored one.
+    """
+    lake = Lake(spark, input_dir, output_dir)
+    database = lake.database("team_average", url, properties)
+    if not database.exists():
+        database.replace(lake.read("team_average"))
+    place = {"output_dir": lake.output_dir, "url": database.url, "properties": properties}
+    before = score_slate(spark, input_dir, **place, stage=1)
+    refresh_team_averages(spark, input_dir, **place, as_of=as_of)
+    return before.union(score_slate(spark, input_dir, **place, stage=2))
+
+
 def predictions_wide(spark: SparkSession, input_dir: str) -> DataFrame:
     """One record per game, with a score column for each side and standard model."""
     return reports.predictions_wide(score_matchups(spark, input_dir), list(NAME_BY_SLUG))

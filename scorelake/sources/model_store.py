@@ -117,4 +117,11 @@ def serving_objects(store: DataFrame, run_id: str | None = None) -> DataFrame:
     """Every artefact of the run that ``servable_models`` picks, under an ``object_key`` without subfolders."""
     run = store.join(servable_models(store, run_id).select("run_id"), "run_id", "semi")
     keyed = run.withColumn("object_key", F.expr(f"concat('{PATH_PREFIX}', {path_basename('path')})"))
-    return one_per_key(keyed, ["object_key"], ["path"]).select("object_key", "run_id", "kind", *_PARAMETERS)
+    objects = one_per_key(keyed, ["object_key"], ["path"])
+    return objects.select("object_key", "run_id", "kind", *_PARAMETERS, "model", "path")
+
+
+def load_published(spark: SparkSession, serving_dir: str) -> Bundle:
+    """The run that lies at a serving location, ready to predict. The bundle is empty if nothing is published there."""
+    serving = Table(spark, serving_dir)
+    return load_models(serving.read()) if serving.exists() else Bundle.empty(FEATURES)
