@@ -4,6 +4,8 @@ The lattice falls apart wherever no piece spans two neighbouring bytes. Each dif
 once, and then all its occurrences are sampled together, each with random numbers of its own.
 """
 
+from itertools import pairwise
+from math import exp, log1p
 from typing import NamedTuple
 
 import numpy as np
@@ -16,20 +18,32 @@ from scorelake.llm.arrays import GOLDEN, Texts, mix, offsets_of, owners, ranges,
 _BLANK = "\N{LOWER ONE EIGHTH BLOCK}"
 _PIECE_BITS = 24
 _DRAW_BITS = 30
+# Too few segments are longer than this to share array steps, so beyond it each is followed arc by arc.
+_LONG_SEGMENT = 48
 # The offset in the Zipf-Mandelbrot law that turns a merge rank into a probability.
 _RANK_OFFSET = 10
 
 
 class _Lattice(NamedTuple):
-    """Arcs by the node they end at. Nodes are numbered by depth, then by segment; ``last`` is each segment's end."""
+    """Arcs by the node they end at. The node after ``depth`` bytes of a segment is ``levels[depth] + place``."""
 
-    last: np.ndarray
+    levels: np.ndarray
+    place: np.ndarray
     first_arc: np.ndarray
     piece: np.ndarray
     source: np.ndarray
-    # A draw takes the first arc of its node whose limit is above it.
     limit: np.ndarray
 
+    def draw(self, node: np.ndarray, stream: np.ndarray, position: np.ndarray) -> np.ndarray:
+        """For each node, its first arc whose limit is above the stream's random number for that position."""
+        number = (mix(stream + position.view(np.uint64) * GOLDEN) >> 64 - _DRAW_BITS).view(np.int64)
+        arc = self.first_arc[node]
+        further = np.flatnonzero(self.limit[arc] <= number)
+        while len(further):
+            arc[further] += 1
+            further = further[self.limit[arc[further]] <= number[further]]
+        return arc
+
 
 class PieceModel:
     """The pieces of a SentencePiece model with byte fallback, as bytes, with their log probabilities.
@@ -88,19 +102,21 @@ class PieceModel:
         segments = Texts(data, bounds).to_arrow().dictionary_encode()
         lattice = self._filter(Texts.of(segments.dictionary), alpha)
 
-        chosen = np.full(len(data) + 1, -1, np.int32)
-        node, end = lattice.last[segments.indices.to_numpy()], bounds[1:]
-        stream = np.repeat(mix(seeds) - offsets[:-1].view(np.uint64) * GOLDEN, np.diff(np.searchsorted(bounds, offsets)))
+        chosen, lengths = np.full(len(data) + 1, -1, np.int32), np.diff(bounds)
+        place, by_text = lattice.place[segments.indices.to_numpy()], np.diff(np.searchsorted(bounds, offsets))
+        streams = np.repeat(mix(seeds) - offsets[:-1].view(np.uint64) * GOLDEN, by_text)
+        for long in np.flatnonzero(lengths > _LONG_SEGMENT):
+            depths = np.arange(lengths[long] + 1)
+            arc = lattice.draw(lattice.levels[depths] + place[long], streams[long], bounds[long] + depths)
+            path = _walk_back(self._lengths[lattice.piece[arc]].tolist())
+            chosen[bounds[long] + path] = lattice.piece[arc[path]]
+        short = np.flatnonzero(lengths <= _LONG_SEGMENT)
+        node, end, stream = lattice.levels[lengths[short]] + place[short], bounds[short + 1], streams[short]
         while len(node):
-            draw = (mix(stream + end.view(np.uint64) * GOLDEN) >> 64 - _DRAW_BITS).view(np.int64)
-            arc = lattice.first_arc[node]
-            further = np.flatnonzero(lattice.limit[arc] <= draw)
-            while len(further):
-                arc[further] += 1
-                further = further[lattice.limit[arc[further]] <= draw[further]]
+            arc = lattice.draw(node, stream, end)
             chosen[end] = piece = lattice.piece[arc]
             node = lattice.source[arc]
-            going = np.flatnonzero(node >= len(lattice.last))
+            going = np.flatnonzero(node >= len(lattice.place))
             node, end, stream = node[going], end[going] - self._lengths[piece[going]], stream[going]
         ends = np.flatnonzero(chosen >= 0)
         return chosen[ends], np.searchsorted(ends, offsets, "right")
@@ -146,25 +162,51 @@ class PieceModel:
         arcs = self._arcs(segments, levels[np.arange(len(segment)) - segments.offsets[segment] + 1] + place[segment])
         by_level, weights = np.searchsorted(arcs, levels << _PIECE_BITS), alpha * self.log_probability
         forward, first_arc = np.zeros(levels[-1]), np.zeros(levels[-1], np.int64)
-        lattice = _Lattice(levels[lengths] + place, first_arc, *(np.empty(len(arcs), np.int32) for _ in range(3)))
-        for depth in np.flatnonzero(np.diff(by_level)):
-            here = slice(by_level[depth], by_level[depth + 1])
-            end, piece = arcs[here] >> _PIECE_BITS, arcs[here] & (1 << _PIECE_BITS) - 1
-            source = end - levels[depth] + levels[depth - self._lengths[piece]]
+        lattice = _Lattice(levels, place, first_arc, *(np.empty(len(arcs), np.int32) for _ in range(3)))
+        for depth, (first, last) in enumerate(pairwise([*by_level[: _LONG_SEGMENT + 2], len(arcs)])):
+            if first == last:
+                continue
+            end, piece = arcs[first:last] >> _PIECE_BITS, arcs[first:last] & (1 << _PIECE_BITS) - 1
+            level = depth if depth <= _LONG_SEGMENT else np.searchsorted(levels, end, "right") - 1
+            source = end - levels[level] + levels[level - self._lengths[piece]]
+            if depth > _LONG_SEGMENT:
+                forward = _forward_by_arc(forward, end, source, weights[piece])
             runs = run_offsets(end)
-            starts, node, run = runs[:-1], end[runs[:-1]], owners(runs)
-            score = forward[source] + weights[piece]
-            best = np.maximum.reduceat(score, starts)
-            mass = np.exp(score - best[run])
-            total = np.bincount(run, mass)
-            forward[node], first_arc[node] = best + np.log(total), here.start + starts
-            limit = offsets_of((mass / total[run] * (1 << _DRAW_BITS)).astype(np.int64))
-            limit = limit[1:] - limit[starts][run]
-            limit[runs[1:] - 1] = 1 << _DRAW_BITS
-            lattice.piece[here], lattice.source[here], lattice.limit[here] = piece, source, limit
+            node = end[runs[:-1]]
+            forward[node], lattice.limit[first:last] = _normalise(forward[source] + weights[piece], runs)
+            first_arc[node], lattice.piece[first:last], lattice.source[first:last] = first + runs[:-1], piece, source
         return lattice
 
 
+def _normalise(scores: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log of each run's total mass, and each score's cumulative share of that as a whole number."""
+    starts, run = runs[:-1], owners(runs)
+    best = np.maximum.reduceat(scores, starts)
+    mass = np.exp(scores - best[run])
+    total = np.bincount(run, mass)
+    limit = offsets_of((mass / total[run] * (1 << _DRAW_BITS)).astype(np.int64))
+    limit = limit[1:] - limit[starts][run]
+    limit[runs[1:] - 1] = 1 << _DRAW_BITS
+    return best + np.log(total), limit
+
+
+def _forward_by_arc(forward: np.ndarray, ends: np.ndarray, sources: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    forward[ends] = -np.inf
+    known = memoryview(forward)
+    for end, source, weight in zip(memoryview(ends), memoryview(sources), memoryview(weights)):
+        one, other = known[end], known[source] + weight
+        known[end] = max(one, other) + log1p(exp(-abs(one - other)))
+    return forward
+
+
+def _walk_back(steps: list[int]) -> np.ndarray:
+    path, at = [], len(steps) - 1
+    while at:
+        path.append(at)
+        at -= steps[at]
+    return np.array(path)
+
+
 def _log_probabilities(scores: np.ndarray) -> np.ndarray:
     if (scores != np.rint(scores)).any():
         return scores

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from scorelake.llm import piece_lattice
 from scorelake.llm.arrays import Texts
 from scorelake.llm.queries import piece_model, read_documents, sampled_segmentations
 from scorelake.llm.sampled_pieces import decode_pieces, sample_pieces
@@ -32,8 +33,9 @@ def segmentations(text, pieces):
             yield from ((pieces[text[:end]], *rest) for rest in segmentations(text[end:], pieces))
 
 
-@pytest.mark.parametrize("alpha", [0, 0.15, 1])
-def test_segmentations_are_drawn_with_their_exact_probabilities(model, alpha):
+@pytest.mark.parametrize(("alpha", "long_segment"), [(0, 48), (0.15, 48), (1, 48), (0.15, 2)])
+def test_segmentations_are_drawn_with_their_exact_probabilities(model, monkeypatch, alpha, long_segment):
+    monkeypatch.setattr(piece_lattice, "_LONG_SEGMENT", long_segment)
     draws = 30_000
     ids, offsets = model.sample(Texts.of(pa.array(["thé cats"] * draws)), np.arange(draws, dtype=np.uint64), alpha)
     seen = Counter(tuple(ids[first:last].tolist()) for first, last in zip(offsets, offsets[1:]))
@@ -53,7 +55,7 @@ def test_any_bytes_round_trip(model, texts):
 
 
 def test_odd_rows_decode_losslessly(spark, model, library):
-    texts = [None, "", " ", "  two  blanks \n", "a▁b <s> <0x41> \0 😀 ﬁ", "a" * 3000, prose(1, 50_000)]
+    texts = [None, "", " ", "  two  blanks \n", "a▁b <s> <0x41> \0 😀 ﬁ", "a" * 200_000, prose(1, 50_000)]
     rows = [*enumerate(texts), (None, "no id"), (9, prose(2, 40)), (9, prose(2, 40))]
     encoded = sample_pieces(frame(spark, rows), model)
     expected, found = in_order((doc_id, text or "") for doc_id, text in rows), encoded.collect()
