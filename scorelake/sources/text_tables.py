@@ -50,7 +50,8 @@ class CsvTable(Table):
     """CSV files headed by the DataFrame's own column names. Empty text reads back as null."""
 
     def _write_files(self, rows: DataFrame, folder: str) -> None:
-        columns = (f"{_decimal(quoted(n))} AS {quoted(n)}" if kind == "double" else quoted(n) for n, kind in rows.dtypes)
+        kinds = {quoted(name): kind for name, kind in rows.dtypes}
+        columns = (f"{_decimal(name)} AS {name}" if kind == "double" else name for name, kind in kinds.items())
         rows.selectExpr(*columns).write.options(**_CSV_OPTIONS).csv(folder)
 
     def _read_files(self, folders: list[str], schema: StructType) -> DataFrame:

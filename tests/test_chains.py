@@ -120,7 +120,8 @@ def test_a_ledger_in_a_database_is_filled_scraped_and_marked_once(spark, tmp_pat
 
 def test_a_rollback_changes_the_scores_of_every_job(spark, tiny_dir, tmp_path, out):
     older = [row for row in read_table(tiny_dir, "model_store") if row["run_id"] == FALLBACK_RUN]
-    expected = stated_scores(tmp_path / "1", tiny_dir, 1) + stated_scores(tmp_path / "2", tiny_dir, 2, model_store=older)
+    expected = stated_scores(tmp_path / "1", tiny_dir, 1)
+    expected += stated_scores(tmp_path / "2", tiny_dir, 2, model_store=older)
     assert len(set(values(expected, "stage", "run_id"))) == 2
     assert_same_rows(serving.publish_and_roll_back(spark, tiny_dir, out), expected)
     assert set(values(spark.read.parquet(f"{out}/serving", recursiveFileLookup=True), "run_id")) == {FALLBACK_RUN}
