@@ -1,4 +1,4 @@
-"""Keyed permutations of whole numbers below any bound: a Feistel network with cycle walking (Black and Rogaway 2002)."""
+"""Keyed permutations of the numbers below a bound: a Feistel network with cycle walking (Black and Rogaway 2002)."""
 
 import hashlib
 import hmac

@@ -212,9 +212,9 @@ def _place(members: DataFrame, large: DataFrame, level: int, percent: int) -> Da
         .agg(F.min_by(F.struct(*_MEMBER), "draw").alias("chosen"))
         .selectExpr("region AS of_region", "explode(sequence(0, slices - 1)) AS of_slice", "slot", "chosen.*")
     )
-    sliced = rows.selectExpr("region", "pmod(xxhash64(draw), slices) AS slice", *_MEMBER)
+    sliced = rows.selectExpr("region", "pmod(xxhash64(draw), slices) AS slice", *_MEMBER).groupBy("region", "slice")
     schema = "region long, doc_id long, is_inner boolean, load double, shingles binary, label long, cells array<long>"
-    return sliced.groupBy("region", "slice").cogroup(pivots.groupBy("of_region", "of_slice")).applyInArrow(place, schema)
+    return sliced.cogroup(pivots.groupBy("of_region", "of_slice")).applyInArrow(place, schema)
 
 
 def _tiles(members: DataFrame, scratch: Scratch) -> DataFrame:

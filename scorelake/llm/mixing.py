@@ -80,11 +80,12 @@ def schedule_sources(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFr
     streams, weights = _streams(mixture)
     period = sum(weights)
     listed = [{"source": name, "own": streams.get(name), "listed": True} for name in mixture.weights]
+    names = small_frame(spark, listed, "source string, own int, listed boolean")
     draw = F.xxhash64("doc_id", F.lit(seed))
     # Stripes are ranges of the draw, so a hot source is ranked by many tasks and ranks do not depend on their number.
     stripe = F.shiftright(draw, 64 - shuffle_partitions(spark).bit_length())
     rows = set_aside(docs, source=F.col("source").cast("string"), doc_id=F.col("doc_id"), draw=draw, stripe=stripe)
-    rows = rows.join(F.broadcast(small_frame(spark, listed, "source string, own int, listed boolean")), "source", "left")
+    rows = rows.join(F.broadcast(names), "source", "left")
     stream = F.when(F.col("listed"), F.col("own")).otherwise(F.lit(streams.get(None)))
     rows = rows.withColumn("stream", F.coalesce(stream, F.lit(-1)))
 

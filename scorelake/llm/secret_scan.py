@@ -38,7 +38,12 @@ KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "github_pat_", "glpat-",
 SECRET_WORDS = "auth|bearer|credential|key|pass|pwd|secret|token"
 PUBLIC_WORDS = r"checksum|commit|digest|etag|hash|md5|order|revision|sha[-\d]|trace|uuid|version|\bid\b|_id"
 # Parts of paths: tests and examples, documentation, generated files, and settings.
-PATH_KINDS = ("test|spec|fixture|mock|example|sample", r"doc|readme|\.md", r"lock|\.sum|\.min\.", "env|conf|setting|deploy")
+PATH_KINDS = (
+    "test|spec|fixture|mock|example|sample",
+    r"doc|readme|\.md",
+    r"lock|\.sum|\.min\.",
+    "env|conf|setting|deploy",
+)
 
 # A value after an equals sign or colon, or a long token with a digit or a capital after its first character.
 _CANDIDATE = re.compile(
@@ -57,9 +62,9 @@ class SecretFilter:
 
 
 def find_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
-    """One row per candidate: ``doc_id``, ``start`` and ``end`` in code points, ``value``, ``before``, ``after``, ``path``.
+    """One row per candidate: ``doc_id``, ``start``, ``end``, ``value``, ``before``, ``after`` and ``path``.
 
-    ``before`` and ``after`` are the text next to it on its line. Labelled, these rows train a filter.
+    Places count code points, and the neighbouring text is that on its line. Labelled, these rows train a filter.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,8 +108,8 @@ def train_secret_filter(
 def judge_findings(findings: DataFrame, model: SecretFilter, threshold: float = 0.5) -> DataFrame:
     """Every finding with the forest's ``probability`` and ``is_secret``: at least ``threshold``, ties included."""
     rows = _with_features(set_aside(findings, **{name: F.col(name) for name in _FINDING}), model.dictionary)
-    probability = vector_to_array("probability")[1]
-    return hand_back(model.forest.transform(rows), findings, probability=probability, is_secret=probability >= threshold)
+    scored, probability = model.forest.transform(rows), vector_to_array("probability")[1]
+    return hand_back(scored, findings, probability=probability, is_secret=probability >= threshold)
 
 
 def scan_secrets(

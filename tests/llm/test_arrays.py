@@ -6,6 +6,8 @@ from hypothesis import strategies as st
 from scorelake.llm.arrays import Texts, covered
 from scorelake.llm.words import split_words
 
+FRAGMENTS = [b"a", b"aaaaaaaa", b"bbbbbbbb", b"\0", b" ", b"\x0b", b"\x1c"]
+
 
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 10))))
@@ -16,7 +18,7 @@ def test_covered_positions_are_the_union_of_the_ranges(spans):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from([b"a", b"aaaaaaaa", b"bbbbbbbb", b"\0", b" ", b"\x0b", b"\x1c"])).map(b"".join)))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map(b"".join)))
 def test_words_have_equal_fingerprints_exactly_when_they_are_equal(texts):
     found = split_words(Texts.of(pa.array([b"cut off", *texts], pa.binary())[1:]))
     expected = [word for text in texts for word in text.split()]

@@ -25,7 +25,8 @@ def brute_force(rows, settings=LineDedup()):
             holders[templates[tokens]].add(tuple(row))
     for doc_id, text in rows:
         lines = [] if text is None else text.split("\n")
-        gone = [at for at, line in enumerate(lines) if len(holders[templates.get(shape(line))]) >= settings.min_documents]
+        spread = [len(holders[templates.get(shape(line))]) for line in lines]
+        gone = [at for at, documents in enumerate(spread) if documents >= settings.min_documents]
         left = "\n".join(line for at, line in enumerate(lines) if at not in gone)
         yield doc_id, None if text is None else left, len(lines), gone
 
@@ -33,7 +34,8 @@ def brute_force(rows, settings=LineDedup()):
 def test_variable_fields_are_generalised_and_odd_rows_survive(spark):
     names = words(1, 300)
     rows = [
-        (at, f"Posted by {names[at]} in the general forum\n{prose(at, 12)}\n\n Page {at}  of 300\r") for at in range(300)
+        (at, f"Posted by {names[at]} in the general forum\n{prose(at, 12)}\n\n Page {at}  of 300\r")
+        for at in range(300)
     ]
     rows += [(300, "Posted by nobody who reads this page"), (301, None), (302, ""), (303, "only here\n" * 9)]
     rows += [(304, "in one repeated row")] * 6 + [(None, "Page 1 of 2"), (305, f"{prose(999, 50_000)}\nPage 7 of 9")]

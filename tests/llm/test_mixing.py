@@ -21,10 +21,10 @@ def earliest_deadline_first(weights, slots):
 
 
 def greatest_lag(order, weights):
-    served, lags = Counter(), []
+    served, lags, period = Counter(), [], sum(weights.values())
     for slots, name in enumerate(order, 1):
         served[name] += 1
-        lags += [abs(served[each] - Fraction(slots * weight, sum(weights.values()))) for each, weight in weights.items()]
+        lags += [abs(served[each] - Fraction(slots * weight, period)) for each, weight in weights.items()]
     return max(lags)
 
 

@@ -33,8 +33,9 @@ def model(spark):
 
 def test_counts_of_odd_rows(spark, model):
     twice = prose(1, 9)
-    texts = [None, "", " \n \n", "a\xa0b\x1cc 😀 <#>\x0bd", "x\n\nx\n x\nx\r\n \n \nx", "a " * 9, prose(2, 19), prose(2, 20)]
-    texts += [f"{twice} {prose(3, count)} {twice}" for count in (41, 42)] + [prose(4, 100_000) + prose(4, 20_000), twice]
+    texts = [None, "", " \n \n", "a\xa0b\x1cc 😀 <#>\x0bd", "x\n\nx\n x\nx\r\n \n \nx", "a " * 9]
+    texts += [prose(2, 19), prose(2, 20), *(f"{twice} {prose(3, count)} {twice}" for count in (41, 42))]
+    texts += [prose(4, 100_000) + prose(4, 20_000), twice]
     rows = [*enumerate(texts), (None, twice), (20, prose(5, 30)), (20, prose(5, 30))]
     judged = judge_quality(frame(spark, rows), model)
     assert collected(judged, *BASE) == in_order(brute_force(*row) for row in rows)

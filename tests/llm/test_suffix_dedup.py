@@ -33,7 +33,8 @@ def test_odd_rows_at_the_default_length(spark):
     exact, short, halves = (prose(seed, 80).encode("ascii", "ignore").decode() for seed in (1, 2, 3))
     long = prose(4, 30_000)
     texts = [f"<{exact[:200]}>", f"[{exact[:200]}]", f"<{short[:199]}>", f"[{short[:199]}]", "a" * 200, "b" * 201]
-    texts += [halves[:150], halves[150:300], halves[:300], None, "", "xyz" * 30_000, long, edited(long[5000:9000], 1, 9)]
+    texts += [halves[:150], halves[150:300], halves[:300], None, "", "xyz" * 30_000]
+    texts += [long, edited(long[5000:9000], 1, 9)]
     texts += [f"{prose(5, 60)} | {prose(5, 60)}", f"é{prose(6, 60)}é", f"ɩ{prose(6, 60)}è"]
     rows = [*enumerate(texts), (40, prose(7, 50)), (40, prose(7, 50)), (None, prose(8, 50))]
     spans = check(spark, rows, SuffixDedup())

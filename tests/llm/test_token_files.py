@@ -66,8 +66,8 @@ def test_the_word_cache_gives_the_ids_of_whole_texts(name):
 
 
 def test_odd_rows_round_trip_through_many_shards_and_blocks(spark, out):
-    rows = [(None, "no id"), (-5, None), (0, ""), (1, "twice"), (1, "twice"), (1, "under one id"), (2, prose(0, 40_000))]
-    rows += [(at, prose(at, 80)) for at in range(3, 120)]
+    rows = [(None, "no id"), (-5, None), (0, ""), (1, "twice"), (1, "twice"), (1, "under one id")]
+    rows += [(2, prose(0, 40_000)), *((at, prose(at, 80)) for at in range(3, 120))]
     path = tokenizer_file("byte_bpe_50k.json")
     write_token_files(frame(spark, rows[::-1]), out, path, block_ids=3000, shard_bytes=120_000)
     found = read_token_files(spark, out).orderBy("start").collect()
