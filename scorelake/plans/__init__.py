@@ -1,5 +1,6 @@
 """Named queries and jobs. Each takes ``(spark, input_dir)`` and returns a DataFrame.
 
-A query only reads. A job also takes an ``output_dir``, writes its tables there and returns what it stored. The
-folder ``sql`` states the relational queries a second time, in DuckDB's SQL, for the tests to compare against.
+A query only reads. A job also takes an ``output_dir``, writes its tables there and returns what it stored. That
+folder can in turn be the ``input_dir`` of any query. The folder ``sql`` states the relational queries a second time,
+in DuckDB's SQL, for the tests to compare against.
 """
