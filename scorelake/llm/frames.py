@@ -12,7 +12,11 @@ from scorelake.llm.arrays import offsets_of, portions, run_offsets
 from scorelake.operators.rows import MAX_SLICES, MIN_SLICE_ROWS, SALTED_KEYS
 from scorelake.runtime import new_work_dir
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a result is staged: release its shuffle files when it is written, and hand Python small batches.
+_STAGING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def text_bytes() -> Column:
@@ -41,18 +45,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back, so that a lost executor costs no earlier step.
-
-    The shuffle files behind them are released at once instead of at the next garbage collection.
-    """
+    """Write ``rows`` to the shared folder and read them back, so that a lost executor costs no earlier step."""
     spark = rows.sparkSession
     folder = folder or new_work_dir(spark)
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    before = {name: spark.conf.get(name) for name in _STAGING_SETTINGS}
     try:
+        for name, value in _STAGING_SETTINGS.items():
+            spark.conf.set(name, value)
         rows.write.parquet(folder)
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

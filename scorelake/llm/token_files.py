@@ -24,7 +24,7 @@ BLOCK_IDS = 3 << 20
 SHARD_BYTES = 64 << 20
 
 _BLOCK = "shard int, first long, n_ids long, doc_ids array<long>, lengths array<long>, code binary"
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 
 def write_token_files(
@@ -106,6 +106,7 @@ def _filled_blocks(
     def joined(parts: list) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         doc_ids, lengths, ids = zip(*parts)
         parts.clear()
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(doc_ids), np.concatenate(lengths, dtype=np.int64), np.concatenate(ids)
 
     pending = []

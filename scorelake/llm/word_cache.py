@@ -5,9 +5,11 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from scorelake.llm.arrays import Texts, listed, offsets_of
+from scorelake.llm.words import hash_spans
 
 # Words that a task remembers before it starts afresh.
 CACHED_WORDS = 1 << 20
@@ -47,16 +49,28 @@ class TextEncoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(bounds, texts.offsets)]
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        """Words and their ids are kept in order of arrival, and found through their sorted fingerprints."""
+        self._words, self._ids = pa.array([b""]), pa.array([[]], pa.list_(pa.int32()))
+        self._hashes, self._places = np.array([np.iinfo(np.uint64).max], np.uint64), np.zeros(1, np.int32)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         if len(self._words) > CACHED_WORDS:
             self._forget()
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode_new(self._words[known:])])
-        return self._ids.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        data, offsets = Texts.of(coded.dictionary)
+        hashes = hash_spans(data, offsets[:-1], offsets[1:])
+        order, slots = np.argsort(hashes), np.empty(len(hashes), np.int64)
+        slots[order] = np.searchsorted(self._hashes, hashes[order])
+        places = self._places[slots]
+        new = pc.not_equal(self._words.take(places), coded.dictionary).to_numpy(zero_copy_only=False)
+        added = order[new[order]]
+        places[added] = len(self._words) + np.arange(len(added))
+        self._hashes = np.insert(self._hashes, slots[added], hashes[added])
+        self._places = np.insert(self._places, slots[added], places[added])
+        unknown = coded.dictionary.take(added)
+        self._words = pa.concat_arrays([self._words, unknown])
+        self._ids = pa.concat_arrays([self._ids, self._encode_new(unknown)])
+        return self._ids.take(places).take(coded.indices)
 
     def _encode_new(self, words: pa.Array) -> pa.ListArray:
         """Words that begin at a cut are encoded as running text, and their ids are told apart by their bytes."""
