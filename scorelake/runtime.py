@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHORT_LIVED = "scorelake.shortLivedResults"
 # Size estimates start from compressed files, whose rows are about this many times larger.
 _COMPRESSION = 4
 # Less compressed text than this is parsed sooner than another task starts.
@@ -43,17 +45,33 @@ def new_work_dir(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that neither reuse nor a lost executor repeats the work."""
+    if rows.sparkSession.sparkContext.getLocalProperty(_SHORT_LIVED):
+        return materialize_measured(rows)
     checkpoint_dir(rows.sparkSession)
     return rows.checkpoint()
 
 
 def materialize_measured(rows: DataFrame) -> DataFrame:
     """``materialize`` as Parquet, so that joins are planned by the rows' real size and not by that of their source."""
-    folder = new_work_dir(rows.sparkSession)
+    short_lived = rows.sparkSession.sparkContext.getLocalProperty(_SHORT_LIVED)
+    folder = f"{short_lived}/{uuid.uuid4().hex}" if short_lived else new_work_dir(rows.sparkSession)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def short_lived_results(spark: SparkSession) -> Iterator[None]:
+    """What the block materialises, also ``concurrently``, goes to one new work folder that is removed at its end."""
+    folder = new_work_dir(spark)
+    spark.sparkContext.setLocalProperty(_SHORT_LIVED, folder)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty(_SHORT_LIVED, None)
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of ``rows``. Runs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -32,7 +32,7 @@ class Folder:
         return self._files.exists(self._path_class(self._path, name))
 
     def names(self) -> set[str]:
-        return {entry.getPath().getName() for entry in self._files.listStatus(self._path)}
+        return {entry.getPath().getName() for entry in self._files.listStatus(self._path)} if self.exists() else set()
 
     def hidden_sibling(self, suffix: str) -> str:
         """A path beside this folder that readers of its parent pass over; inside it, if it is a root."""

@@ -35,7 +35,7 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def _noted_inputs(spark: SparkSession, folder: str) -> list[str]:
     notes = Folder(spark, f"{folder}/{_INPUT_NOTES}")
-    return [notes.read_text(name) for name in sorted(filter(str.isdigit, notes.names()))] if notes.exists() else []
+    return [notes.read_text(name) for name in sorted(filter(str.isdigit, notes.names()))]
 
 
 def _holder(spark: SparkSession, folder: str, name: str) -> str:

@@ -11,7 +11,7 @@ from scorelake.operators.rows import matching
 from scorelake.runtime import concurrently, materialize, materialize_measured
 from scorelake.schema import FACT_COLUMNS, FACT_KEY
 from scorelake.sources.lake import Lake
-from scorelake.streaming.runner import KeyedTable, batch_part, start
+from scorelake.streaming.runner import BatchTable, KeyedTable, start
 
 
 def _games(lake: Lake) -> KeyedTable:
@@ -25,7 +25,7 @@ def start_page_ingest(box_fetches: DataFrame, lake: Lake, every: str | None = No
     A URL's earliest accepted fetch counts, in whatever order fetches arrive. Pages are parsed where they
     are read, and only the bodies of broken ones go any further.
     """
-    games, quarantine = _games(lake), lake.table("ingest_quarantine")
+    games, quarantine = _games(lake), BatchTable(lake.table("ingest_quarantine"))
     games.create(box_scores.check_pages(fetches.accepted(box_fetches)).drop("html").schema)
     version = f"struct({', '.join(fetches.FETCH_ORDER)})"
 
@@ -45,7 +45,7 @@ def start_page_ingest(box_fetches: DataFrame, lake: Lake, every: str | None = No
         concurrently(
             lake.spark,
             partial(games.merge, counting(checked), batch_id),
-            partial(quarantine.append, matching(broken, counted, ["fetch_id"]), batch_part(batch_id)),
+            partial(quarantine.merge, matching(broken, counted, ["fetch_id"]), batch_id),
         )
 
     return start(box_fetches, ingest, lake, "page_ingest", every)
@@ -65,7 +65,7 @@ def start_file_load(files: DataFrame, lake: Lake, every: str | None = None) -> S
 
     The record of the most recently modified file counts, in whatever order files arrive.
     """
-    table, quarantine = _records(lake), lake.table("load_quarantine")
+    table, quarantine = _records(lake), BatchTable(lake.table("load_quarantine"))
     parsed = game_files.read_records(files)
     table.create(game_files.good_records(parsed).schema)
 
@@ -74,7 +74,7 @@ def start_file_load(files: DataFrame, lake: Lake, every: str | None = None) -> S
         concurrently(
             lake.spark,
             partial(table.merge, game_files.good_records(records), batch_id),
-            partial(quarantine.append, game_files.bad_records(records), batch_part(batch_id)),
+            partial(quarantine.merge, game_files.bad_records(records), batch_id),
         )
 
     return start(parsed, load, lake, "file_load", every)

@@ -14,7 +14,7 @@ from scorelake.schema import GAME_KEY, INPUT_SCHEMAS
 from scorelake.sources.lake import Lake
 from scorelake.sources.model_store import load_models
 from scorelake.sources.tables import DailyTable
-from scorelake.streaming.runner import BatchTable, KeyedTable, batch_part, start
+from scorelake.streaming.runner import BatchTable, KeyedTable, start
 
 _DAY = ("site", "game_date")
 _PREDICTION_SCHEMA = (
@@ -41,7 +41,7 @@ def start_slate_scoring(
     site and day that a batch adds games to.
     """
     listed = KeyedTable(lake.table("listed_games"), GAME_KEY, [])
-    predictions, skipped, outbox = _predictions(lake), lake.table("live_skipped_games"), _outbox(lake)
+    predictions, skipped, outbox = _predictions(lake), BatchTable(lake.table("live_skipped_games")), _outbox(lake)
     listed.create(slate.select(*GAME_KEY).schema)
     predictions.create(StructType.fromDDL(_PREDICTION_SCHEMA))
     outbox.create(StructType.fromDDL(_OUTBOX_SCHEMA))
@@ -62,7 +62,7 @@ def start_slate_scoring(
         concurrently(
             lake.spark,
             partial(publish, matchups.score_matchups(games, matchups.complete_clubs(clubs), bundle), batch_id),
-            partial(skipped.append, matchups.skipped_games(games, clubs), batch_part(batch_id)),
+            partial(skipped.merge, matchups.skipped_games(games, clubs), batch_id),
         )
 
     return start(slate, score, lake, "slate_scoring", every)
