@@ -53,10 +53,9 @@ def name_clubs(team_games: DataFrame, incoming: DataFrame) -> DataFrame:
     """
     site, code = f"coalesce({site_of('game_url')}, '') AS site", ["site", "team"]
     rows = incoming.drop("side", "team_name").selectExpr("*", site)
-    same_code = matching(team_games.selectExpr("*", site), rows, code)
-    known = materialize_measured(current_games(same_code).select(*FACT_KEY, "site", "side", "team_name"))
-    rows = lookup_join(rows, known.drop("site"), FACT_KEY, "left")
-    names = known.where("site <> '' AND team_name IS NOT NULL").select(*code, "team_name").distinct()
+    known = _current_names(matching(team_games.selectExpr("*", site), rows, code))
+    rows = lookup_join(rows, known, FACT_KEY, "left")
+    names = known.selectExpr(site, "team", "team_name").where("site <> '' AND team_name IS NOT NULL").distinct()
     for club in ("away_team", "home_team"):
         lookup = names.selectExpr(*code, f"team_name AS {club}", f"team_name AS known_{club}")
         rows = lookup_join(rows, lookup, [*code, club], "left")
@@ -66,6 +65,21 @@ def name_clubs(team_games: DataFrame, incoming: DataFrame) -> DataFrame:
     return named.withColumn("side", F.expr(side)).select(*incoming.columns)
 
 
+def _current_names(team_games: DataFrame) -> DataFrame:
+    """``side`` and ``team_name`` of ``current_games``. Stats are read only where rows loaded together disagree."""
+    naming = team_games.selectExpr(*FACT_KEY, "loaded_at", "struct(side, team_name) AS club").groupBy(*FACT_KEY)
+    extremes = naming.agg(
+        F.expr("max(struct(loaded_at, club)).club AS greatest"),
+        F.expr("min(struct(TIMESTAMP_NTZ '1970-01-01' - loaded_at, club)).club AS least"),
+    )
+    latest = materialize_measured(extremes.selectExpr(*FACT_KEY, "greatest.*", "greatest <=> least AS agreed"))
+    agreed, disputed = latest.where("agreed").drop("agreed"), latest.where("NOT agreed")
+    if disputed.isEmpty():
+        return agreed
+    settled = current_games(matching(team_games, disputed, FACT_KEY)).select(*agreed.columns)
+    return agreed.union(materialize_measured(settled))
+
+
 def changed_facts(team_games: DataFrame, incoming: DataFrame) -> DataFrame:
     """Of one incoming row per game and team, those that are new or later than every stored version.
 

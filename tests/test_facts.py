@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorelake.operators import features, fetches
+from scorelake.operators.facts import name_clubs
 from scorelake.operators.rows import lookup_join, one_per_key
 from scorelake.plans import facts, training
 from scorelake.runtime import small_frame
@@ -108,3 +109,10 @@ def test_often_failing_urls_are_found_in_a_long_tail(spark):
     found = values(fetches.most_retried_urls(log), "url", "failures", "all_failures")
     assert found == [("at the end", 980, 10_000), ("spread out", 200, 10_000)]
     assert fetches.most_retried_urls(log.selectExpr("url", "200 AS status")).isEmpty()
+
+
+def test_a_correction_takes_the_name_of_the_current_one_of_rows_loaded_together(spark):
+    stored = [fact("u1", "OWL", pts=1, team_name="Zebras"), fact("u1", "OWL", pts=2, team_name="Owls", side=1)]
+    incoming = frame(spark, "team_games", [fact("u1", "OWL", loaded=1, team_name=None)])
+    named = name_clubs(frame(spark, "team_games", stored), incoming)
+    assert values(named, "team_name", "side") == [("Owls", 1)]
