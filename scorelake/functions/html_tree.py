@@ -56,9 +56,11 @@ _ENDS = {
     "table": ("p", "table"),
 }
 _LIST_SCOPE = _CELL_SCOPE | {"dl", "ol", "ul"}
+# How far out an end tag looks for its element, where that is not the cell.
+_END_SCOPES = {**dict.fromkeys((*_TABLE_PARTS, "table"), ("table",)), "template": ()}
 # The elements that an inline end tag cannot close, and the inline elements that end even around an open block.
 _BLOCKS = frozenset(
-    (*_ENDS, *_TABLE_PARTS, *"address aside blockquote button center details fieldset figure main menu select".split())
+    (*_ENDS, *_END_SCOPES, *"address aside blockquote button center details fieldset figure main menu select".split())
 )
 _FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 # Inside these, "/>" ends an element.
@@ -110,24 +112,23 @@ class _OpenElements:
 
     def innermost(self, tags: Collection[str], scope: Collection[str] = ()) -> int:
         """The depth of the innermost open element among ``tags``, looking no further out than ``scope``; else 0."""
-        depth = max([depths[-1] for depths in map(self._depths.get, tags) if depths], default=0)
+        depth = 0
+        for tag in tags:
+            if (depths := self._depths[tag]) and depths[-1] > depth:
+                depth = depths[-1]
         return 0 if depth and scope and depth < self.innermost(scope) else depth
 
     def close_from(self, depth: int) -> None:
-        """Close the element at ``depth`` and all inside it. Depth 0 stands for no element."""
+        """Close the element at ``depth`` and all inside it."""
         stack = self._stack
-        while depth and (len(stack) > depth or stack[-1][0] is None):
+        while len(stack) > depth or stack[-1][0] is None:
             stack.pop()[1].pop()
         self.top = stack[-1][0]
 
     def end(self, tag: str) -> None:
         if tag == self.top.tag:
             self.close_from(len(self._stack) - 1)
-        elif tag == "template":
-            self.close_from(self.innermost((tag,)))
-        elif tag in _TABLE_PARTS or tag == "table":
-            self.close_from(self.innermost((tag,), ("table",)))
-        elif tag not in ("body", "html") and (depth := self.innermost((tag,), _CELL_SCOPE)):
+        elif tag not in ("body", "html") and (depth := self.innermost((tag,), _END_SCOPES.get(tag, _CELL_SCOPE))):
             if tag in _BLOCKS or depth > self._stack[-1][2]:
                 self.close_from(depth)
             elif tag in _FORMATTING:
@@ -137,9 +138,9 @@ class _OpenElements:
     def make_room(self, tag: str) -> bool:
         """Close and open what a start tag implies. False if it is to be ignored, as a cell outside a table is."""
         if tag not in _TABLE_PARTS:
-            if tag in _ENDS:
-                self.close_from(self.innermost(_ENDS[tag], _LIST_SCOPE))
-            elif tag == "a":
+            if tag in _ENDS and (depth := self.innermost(_ENDS[tag], _LIST_SCOPE)):
+                self.close_from(depth)
+            elif tag == "a" and self._depths[tag]:
                 self.end(tag)
             return True
         parents, implied = _TABLE_PARTS[tag]
@@ -174,7 +175,7 @@ def parse(html: str | None, skip_plain_rows: bool = False) -> Element:
                     element = Element(tag)
                 if leaf_text is not None:
                     element.text = _decode(leaf_text)
-                elif tag in _VOID or (attributes.endswith("/") and (tag in _FOREIGN or stack.innermost(_FOREIGN))):
+                elif tag in _VOID or (attributes[-1:] == "/" and (tag in _FOREIGN or stack.innermost(_FOREIGN))):
                     pass
                 elif tag in _RAW_TEXT:
                     text = _text_after(tag, tokens)
