@@ -43,6 +43,17 @@ def new_work_dir(spark: SparkSession) -> str:
     return f"{checkpoint_dir(spark)}/scorelake-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_work_dir(spark: SparkSession) -> Iterator[str]:
+    """A ``new_work_dir`` that is removed, with all that the block wrote there, when the block ends."""
+    folder = new_work_dir(spark)
+    try:
+        yield folder
+    finally:
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that neither reuse nor a lost executor repeats the work."""
     if rows.sparkSession.sparkContext.getLocalProperty(_SHORT_LIVED):
@@ -62,14 +73,12 @@ def materialize_measured(rows: DataFrame) -> DataFrame:
 @contextmanager
 def short_lived_results(spark: SparkSession) -> Iterator[None]:
     """What the block materialises, also ``concurrently``, goes to one new work folder that is removed at its end."""
-    folder = new_work_dir(spark)
-    spark.sparkContext.setLocalProperty(_SHORT_LIVED, folder)
-    try:
-        yield
-    finally:
-        spark.sparkContext.setLocalProperty(_SHORT_LIVED, None)
-        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    with temporary_work_dir(spark) as folder:
+        spark.sparkContext.setLocalProperty(_SHORT_LIVED, folder)
+        try:
+            yield
+        finally:
+            spark.sparkContext.setLocalProperty(_SHORT_LIVED, None)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
