@@ -6,7 +6,7 @@ pseudonyms in every document and run, with no table of them and no shuffle, and
 """
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import cache
 from itertools import count
@@ -25,6 +25,8 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 MONTHS = "January February March April May June July August September October November December".split()
 # The characters of an address are permuted within these classes; any other character stays.
 _ALPHABETS = (digits, ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
+# The parts of an IPv4 address by their number of digits.
+_OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 
 
 def pseudonymize(docs: DataFrame, key: bytes, restore: bool = False) -> DataFrame:
@@ -71,6 +73,18 @@ def _permuted(number: str, cipher: Feistel, tweak: str, is_valid: Callable[[str]
     return f"{cipher.permute(int(number), 10**width, tweak, lambda value: is_valid(f'{value:0{width}}')):0{width}}"
 
 
+def _permuted_within(items: Sequence, choices: Sequence[Sequence], cipher: Feistel, tweak: str) -> list:
+    """Permute all items together, as one number in mixed radix, so that each stays among its own ``choices``."""
+    number = 0
+    for item, own in zip(items, choices):
+        number = number * len(own) + own.index(item)
+    number, others = cipher.permute(number, prod(map(len, choices)), f"{tweak} {[own[0] for own in choices]}"), []
+    for own in reversed(choices):
+        number, index = divmod(number, len(own))
+        others.append(own[index])
+    return others[::-1]
+
+
 def _luhn_digit(number: str) -> str:
     doubled = (int(digit) * (2 - place % 2) for place, digit in enumerate(reversed(number)))
     return str(-sum(value // 10 + value % 10 for value in doubled) % 10)
@@ -119,7 +133,8 @@ def _ip_address(value: str, cipher: Feistel) -> str | None:
     parts = value.split(".")
     if any(int(part) > 255 or part != str(int(part)) for part in parts):
         return None
-    return ".".join(map(str, cipher.permute(int.from_bytes(map(int, parts)), 1 << 32, "ipv4").to_bytes(4)))
+    octets = _permuted_within(list(map(int, parts)), [_OCTETS[len(part)] for part in parts], cipher, "ipv4")
+    return ".".join(map(str, octets))
 
 
 def _date(order: str) -> Callable[[str, Feistel], str | None]:
@@ -144,19 +159,12 @@ def _date(order: str) -> Callable[[str, Feistel], str | None]:
 
 
 def _email(value: str, cipher: Feistel) -> str:
-    """All but the top-level domain is one number in mixed radix. Case is kept by place and does not matter."""
+    """The top-level domain stays. Case is kept by place and does not matter."""
     name, _, top_level = value.rpartition(".")
     lower = [each.lower() if each <= "þ" else each for each in name]
     classes = [next((alphabet for alphabet in _ALPHABETS if each in alphabet), each) for each in lower]
-    number = 0
-    for each, alphabet in zip(lower, classes):
-        number = number * len(alphabet) + alphabet.index(each)
-    number = cipher.permute(number, prod(map(len, classes)), f"email {''.join(each[0] for each in classes)}")
-    letters = []
-    for each, folded, alphabet in zip(reversed(name), reversed(lower), reversed(classes)):
-        number, index = divmod(number, len(alphabet))
-        letters.append(alphabet[index] if each == folded else alphabet[index].upper())
-    return f"{''.join(reversed(letters))}.{top_level}"
+    letters = zip(_permuted_within(lower, classes, cipher, "email"), lower, name)
+    return f"{''.join(new if old == given else new.upper() for new, old, given in letters)}.{top_level}"
 
 
 class _Format(NamedTuple):

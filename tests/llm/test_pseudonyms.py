@@ -69,7 +69,7 @@ def test_pseudonyms_are_valid_and_keep_their_layout(pseudonyms):
 
     for value, kind in VALID.items():
         other = pseudonyms[value][0]
-        assert kind == "ip_address" or "February" in value or layout(other) == layout(value)
+        assert "February" in value or layout(other) == layout(value)
         assert kind != "card" or passes_luhn(other)
     iban = pseudonyms["GB82WEST12345698765432"][0]
     assert int("".join(str(int(each, 36)) for each in iban[4:] + iban[:4])) % 97 == 1
