@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.llm.exact_dedup import mark_exact_copies
+from scorelake.llm.frames import listed_documents
 from scorelake.llm.jaccard_join import jaccard_components
 from scorelake.llm.line_dedup import drop_template_lines
 from scorelake.llm.mixing import damped_mixture, schedule_sources
@@ -44,7 +45,7 @@ def labelled_quality_model(spark: SparkSession, docs: DataFrame, input_dir: str)
     """The quality model whose trusted texts are the ``docs`` that ``labels.parquet`` calls good and not toxic."""
     good = spark.read.parquet(f"{input_dir}/labels.parquet").where("quality = 1 AND toxic IS DISTINCT FROM 1")
     texts = docs.select("doc_id", "text")
-    return fit_quality_model(texts.join(good.select("doc_id"), "doc_id", "semi"), texts)
+    return fit_quality_model(listed_documents(texts, good), texts)
 
 
 def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
