@@ -40,7 +40,8 @@ def write_token_files(
     A shard takes about ``shard_bytes`` of text, and a block ends after about ``block_ids`` ids. A null or empty text
     is the end id alone; a text of any length stays whole in one block; bytes that are not UTF-8 become U+FFFD. Null
     ids come first, and rows with equal ids are all written, ordered by text. Other columns are ignored, and an empty
-    table gives files without blocks. Only this process needs to reach ``tokenizer_file``.
+    table gives files without blocks. As in the library, the string of a special token in a text gives that token.
+    Only this process needs to reach ``tokenizer_file``.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
