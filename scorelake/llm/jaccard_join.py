@@ -25,8 +25,9 @@ from scorelake.llm.frames import Scratch, map_groups, salted_join, stage
 from scorelake.llm.voronoi import PIVOTS, Region, voronoi_cells
 from scorelake.llm.words import hash_spans, split_words
 
-# A region's member. Equal labels mean "known to be connected"; the load is its share of what one task may hold.
-_MEMBER = ("doc_id", "label", "is_inner", "load", "shingles")
+# A region's member. Equal labels mean "known to be connected". ``reach`` is the size of its largest possible partner
+# there, and an inner member reaches its own size. The load is its share of what one task may hold.
+_MEMBER = ("doc_id", "label", "reach", "is_inner", "load", "shingles")
 _LOW = (1 << 32) - 1
 
 
@@ -101,7 +102,7 @@ def _shingle_sets(docs: DataFrame, settings: JaccardJoin, scratch: Scratch) -> D
         shingles = _shingles(texts, settings.shingle_words)
         return shingles.keys, np.bincount(shingles.key)
 
-    schema = "doc_id long, n_shingles long, cells array<long>, n_inner long, shingles binary"
+    schema = "doc_id long, n_shingles long, cells array<long>, n_unique long, shingles binary"
     with Scratch(docs.sparkSession) as counting:
         blocks = counting.stage(pack_blocks(docs, settings.block_bytes))
         frequencies = counting.stage(count_keys(blocks, held))
@@ -109,7 +110,6 @@ def _shingle_sets(docs: DataFrame, settings: JaccardJoin, scratch: Scratch) -> D
 
 
 def _first_windows(settings: JaccardJoin, block: Block, frequencies: pa.Table) -> pa.Table:
-    """The smaller set of a link is nearer still to the intersection: it is in the inner part of that cell's window."""
     keys, text, key = _shingles(block.texts, settings.shingle_words)
     frequency, texts, percent = frequency_classes(frequencies)[key], len(block.doc_ids), settings.percent
     sizes, unique = np.bincount(text, minlength=texts), np.bincount(text[frequency == 0], minlength=texts)
@@ -125,33 +125,40 @@ def _first_windows(settings: JaccardJoin, block: Block, frequencies: pa.Table) -
             "doc_id": block.doc_ids,
             "n_shingles": sizes,
             "cells": listed(shingles[(place >= 0) & (place < n_cells[owner])], offsets_of(n_cells)),
-            "n_inner": sizes * (100 - percent) // (100 + percent) + 1 - unique,
+            "n_unique": unique,
             "shingles": packed(shingles, offsets),
         }
     )
 
 
 def _first_regions(sets: DataFrame, settings: JaccardJoin, scratch: Scratch) -> DataFrame:
-    """The members of the one-shingle cells that can hold a link. Copies meet in many cells but in few regions."""
-    visits = sets.selectExpr("doc_id", "n_shingles", "n_inner", "posexplode(cells) AS (place, cell)").selectExpr(
-        "cell", "doc_id", "n_shingles", "place < n_inner AS is_inner"
+    """The members of the one-shingle cells that can hold a link. Copies meet in many cells but in few regions.
+
+    The farther a set is from a cell, the smaller are the partners that it can reach there. The smaller set of a link
+    reaches at least its own size.
+    """
+    percent = settings.percent
+    visits = sets.selectExpr("doc_id", "n_shingles", "n_unique", "posexplode(cells) AS (place, cell)").withColumn(
+        "reach", F.expr(f"(n_shingles - n_unique - place) * {100 + percent} DIV {percent} - n_shingles")
     )
     cells = visits.groupBy("cell").agg(
         F.expr("count(*) AS n_rows"),
-        F.expr("min(doc_id) AS region"),
-        F.expr("min(n_shingles) FILTER (WHERE is_inner) AS smallest"),
-        F.expr("max(n_shingles) FILTER (WHERE is_inner) AS largest"),
+        F.expr("min(doc_id) FILTER (WHERE n_shingles <= reach) AS region"),
+        F.expr("min(n_shingles) FILTER (WHERE n_shingles <= reach) AS smallest"),
+        F.expr("max(reach) AS largest"),
     )
-    cells = scratch.stage(cells.where("n_rows > 1 AND smallest IS NOT NULL"))
+    cells = scratch.stage(cells.where("n_rows > 1 AND region IS NOT NULL"))
     places = (
         salted_join(visits, cells, ["cell"], ["doc_id"])
-        .where(f"n_shingles >= smallest AND {settings.percent} * n_shingles <= 100 * largest")
+        .where("least(n_shingles, reach) >= smallest AND n_shingles <= largest")
         .groupBy("doc_id", "region")
-        .agg(F.expr("bool_or(is_inner) AS is_inner"))
+        .agg(F.max("reach").alias("reach"))
     )
-    load = f"greatest(n_shingles / {settings.task_shingles}, 1 / {settings.task_documents})"
-    members = sets.where("size(cells) > 0").selectExpr("doc_id", "doc_id AS label", f"{load} AS load", "shingles")
-    return scratch.stage(places.join(members, "doc_id").select("region", *_MEMBER))
+    load = f"least(greatest(n_shingles / {settings.task_shingles}, 1 / {settings.task_documents}), 0.5D)"
+    members = places.join(sets.where("size(cells) > 0"), "doc_id").withColumns(
+        {"label": F.col("doc_id"), "is_inner": F.expr("n_shingles <= reach"), "load": F.expr(load)}
+    )
+    return scratch.stage(members.select("region", *_MEMBER))
 
 
 def _join_regions(members: DataFrame, settings: JaccardJoin, scratch: Scratch) -> DataFrame:
@@ -169,7 +176,8 @@ def _join_regions(members: DataFrame, settings: JaccardJoin, scratch: Scratch) -
         work = _open_regions(copies, "region", "cell").groupBy("region").agg(F.expr("sum(total * total) AS work"))
         outcomes = scratch.stage(large.join(work, "region").withColumn("helps", F.expr("work < 0.75 * total * total")))
         if not outcomes.where("NOT helps").isEmpty():
-            leaves.append(_tiles(placed.join(outcomes.where("NOT helps"), "region", "semi"), scratch))
+            unsplit = placed.where("size(cells) > 0").join(outcomes.where("NOT helps"), "region", "semi")
+            leaves.append(_tiles(_within_reach(unsplit, scratch), scratch))
         if outcomes.where("helps").isEmpty():
             break
         split = copies.join(outcomes.where("helps"), "region", "semi")
@@ -191,7 +199,11 @@ def _open_regions(members: DataFrame, *keys: str) -> DataFrame:
 
 
 def _place(members: DataFrame, large: DataFrame, level: int, percent: int) -> DataFrame:
-    """The members of large regions with their Voronoi ``cells``, found slice by slice around the same pivots."""
+    """The members of large regions with their Voronoi ``cells``, found slice by slice around the same pivots.
+
+    The first pivot is the member that reaches farthest, which in a group of near copies links with the most. Copies
+    of a pivot have no other links than it has, and go to no cell.
+    """
 
     def place(rows: pa.Table, pivots: pa.Table) -> pa.Table:
         both = pa.concat_tables([pivots.sort_by("slot"), rows], promote_options="default")
@@ -199,8 +211,8 @@ def _place(members: DataFrame, large: DataFrame, level: int, percent: int) -> Da
         region = Region(sets.data.view(np.int64), sets.offsets // 8, labels, percent)
         distances = region.measure(np.arange(len(both)), np.arange(len(pivots)))
         region.join(both["is_inner"].to_numpy())
-        cells = voronoi_cells(distances[len(pivots) :], percent)
-        placed = rows.select(["region", "doc_id", "is_inner", "load", "shingles"])
+        cells = (voronoi_cells(distances, percent) & distances.all(axis=1, keepdims=True))[len(pivots) :]
+        placed = rows.drop_columns(["slice", "label"])
         placed = placed.append_column("label", pa.array(labels[region.leaders[len(pivots) :]]))
         return placed.append_column("cells", listed(np.nonzero(cells)[1], offsets_of(cells.sum(axis=1))))
 
@@ -208,15 +220,27 @@ def _place(members: DataFrame, large: DataFrame, level: int, percent: int) -> Da
     rows = salted_join(members, slices, ["region"], ["doc_id"]).withColumn("draw", F.xxhash64("doc_id", F.lit(level)))
     pivots = (
         rows.where("is_inner")
-        .groupBy("region", "slices", F.pmod("draw", F.lit(PIVOTS)).alias("slot"))
-        .agg(F.min_by(F.struct(*_MEMBER), "draw").alias("chosen"))
+        .selectExpr("*", f"explode(array(0, 1 + pmod(draw, {PIVOTS - 1}))) AS slot")
+        .groupBy("region", "slices", "slot")
+        .agg(F.max_by(F.struct(*_MEMBER), F.expr("(if(slot = 0, reach / length(shingles), 0), draw)")).alias("chosen"))
         .selectExpr("region AS of_region", "explode(sequence(0, slices - 1)) AS of_slice", "slot", "chosen.*")
     )
     sliced = rows.selectExpr("region", "pmod(xxhash64(draw), slices) AS slice", *_MEMBER).groupBy("region", "slice")
-    schema = "region long, doc_id long, is_inner boolean, load double, shingles binary, label long, cells array<long>"
+    schema = f"{members.select('region', *_MEMBER).drop('label').schema.toDDL()}, label long, cells array<long>"
     return sliced.cogroup(pivots.groupBy("of_region", "of_slice")).applyInArrow(place, schema)
 
 
+def _within_reach(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Leave out those members of a region's largest component that are too large for any of its other members."""
+    by_label = members.groupBy("region", "label").agg(F.expr("count(*) AS n_rows"), F.expr("max(reach) AS reach"))
+    largest = by_label.groupBy("region").agg(F.expr("sum(n_rows) AS n_rows"), F.expr("max_by(label, n_rows) AS main"))
+    largest = scratch.stage(largest)
+    others = salted_join(by_label.drop("n_rows"), largest, ["region"], ["label"])
+    farthest = others.where("label != main").groupBy("region").agg(F.max("reach").alias("farthest"))
+    rows = salted_join(members, scratch.stage(largest.join(farthest, "region")), ["region"], ["doc_id"])
+    return scratch.stage(rows.where("label != main OR length(shingles) <= 8 * farthest").select("region", *_MEMBER))
+
+
 def _tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
     """Cut regions that pivots cannot split into task-sized tiles, in which each probing member meets every other.
 

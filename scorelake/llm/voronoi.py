@@ -49,8 +49,7 @@ class Region:
             if not len(pivots):
                 continue
             distances = self.measure(members, members[pivots])
-            rest = np.ones(len(members), bool)
-            rest[pivots] = False
+            rest = distances.all(axis=1)
             members = members[rest]
             if len(self._pivots(members, inner)):
                 cells = [members[cell] for cell in voronoi_cells(distances[rest], self._percent).T]

@@ -62,6 +62,13 @@ def test_large_regions_are_split_and_tiled_without_losing_a_link(spark):
     assert result(spark, rows, task_documents=12, block_bytes=20_000) == brute_force(rows)
 
 
+@pytest.mark.parametrize("percent", [50, 80])
+def test_sets_of_all_sizes_over_a_small_vocabulary(spark, percent):
+    draw, vocabulary = random.Random(percent), words(4, 40)
+    rows = [(at, " ".join(draw.sample(vocabulary[at % 25 :][:15], draw.randint(1, 12)))) for at in range(160)]
+    assert result(spark, rows, shingle_words=1, percent=percent, task_documents=16) == brute_force(rows, 1, percent)
+
+
 def test_an_empty_table(spark):
     assert result(spark, []) == []
 
