@@ -23,9 +23,12 @@ _LANE_IDS = 512
 # The three mixing weights are whole numbers that sum to 2 ** 7.
 _WEIGHT_BITS = 7
 _ORDER2_BITS = 18
-# How often the order-0 table and the weights are renewed. The second is prime, so that periodic ids cannot dodge it.
-_RECOUNT_STEPS = 64
-_REFIT_STEPS = 11
+# The model learns from every step until it has seen this many ids. After that it is sure enough to learn from fewer.
+_EAGER_IDS = 1 << 17
+# Steps between renewals of the guesses, the weights and the order-0 table. Primes keep periodic ids from dodging them.
+_VOTE_STEPS = 7
+_REFIT_STEPS = 23
+_RECOUNT_STEPS = 128
 _WORD = np.uint64(1 << 32)
 _FULL_RANGE = np.uint64((1 << 64) - 1)
 
@@ -69,12 +72,9 @@ class _Model:
 
     def learn(self, ids: np.ndarray) -> None:
         """Take in the ids whose ``interval`` was just asked for, and predict the next ones."""
-        fresh = ids.astype(np.int32) << 2
-        for table, context, held in zip((self._order1, self._order2), (self._last, self._pair), self._held):
-            confidence = held & 3
-            hit = held - confidence == fresh
-            table[context] = held + (hit & (confidence < 3)) - ~hit + (~hit & (confidence == 0)) * (fresh - held + 1)
         self._step += 1
+        if self._step % _VOTE_STEPS == 0 or self._step * len(ids) <= _EAGER_IDS:
+            self._vote(ids)
         self._uncounted.append(ids)
         if self._step % _RECOUNT_STEPS == 0 or self._step.bit_count() == 1:
             self._counts += np.bincount(np.concatenate(self._uncounted), minlength=len(self._counts))
@@ -88,11 +88,18 @@ class _Model:
         self._last, self._pair = ids, (self._last * 40503 + ids * 2654435761 >> 5) & (1 << _ORDER2_BITS) - 1
         self._predict()
 
+    def _vote(self, ids: np.ndarray) -> None:
+        fresh = ids.astype(np.int32) << 2
+        for table, context, held in zip((self._order1, self._order2), (self._last, self._pair), self._held):
+            doubted = np.where(held & 3, held - 1, fresh)
+            table[context] = np.where(held ^ fresh < 4, np.minimum(held + 1, fresh + 3), doubted)
+
     def _predict(self) -> None:
         self._held = first, second = self._order1.take(self._last), self._order2.take(self._pair)
         self._guesses = one, two = first >> 2, second >> 2
         self._state = ((first & 3) << 3 | (second & 3) << 1 | (one == two)).astype(np.int64)
-        self._mix = [weights.take(self._state) for weights in self._weights]
+        masses = [weights.take(self._state) for weights in self._weights]
+        self._mix = (1 << _WEIGHT_BITS) - (masses[0] + masses[1] >> self._scale), *masses
 
     def _recount(self) -> None:
         total, vocabulary = 1 << self._scale, len(self._counts)
@@ -104,7 +111,7 @@ class _Model:
 
     def _reweigh(self) -> None:
         guesses = self._credit[1:] * ((1 << _WEIGHT_BITS) - 3) // self._credit.sum(axis=0) + 1
-        self._weights = np.array([(1 << _WEIGHT_BITS) - guesses.sum(axis=0), *guesses << self._scale], np.int32)
+        self._weights = (guesses << self._scale).astype(np.int32)
 
 
 def _shape(count: int) -> tuple[int, int]:
@@ -125,9 +132,9 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     words, used = np.zeros((steps + 2, lanes), np.uint64), np.zeros(lanes, np.int64)
 
     def shift_out(some: np.ndarray) -> None:
-        words[used[some], some] = low[some] >> 32 | carry[some] * _WORD
-        used[some] += 1
-        low[some] <<= 32
+        row, settled = used[some], low[some]
+        words.ravel()[row * lanes + some] = settled >> 32 | carry[some] * _WORD
+        used[some], low[some] = row + 1, settled << 32
         width[some] <<= 32
         carry[some] = False
 

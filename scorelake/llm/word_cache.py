@@ -1,35 +1,42 @@
 """Token ids from the ``tokenizers`` library, asking it only once for each word where that gives the same ids."""
 
 import json
+import re
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from scorelake.llm.arrays import Texts, listed, offsets_of
+from scorelake.llm.arrays import Texts, offsets_of, packed
 from scorelake.llm.words import hash_spans
 
 # Words that a task remembers before it starts afresh.
 CACHED_WORDS = 1 << 20
-_WORDS_PER_CALL = 1000
+_WORDS_PER_CALL = 100
+# A word that the splitting pattern leaves whole.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ÿ]+$"
 # Bytes that cannot begin white space: all but ASCII blanks and controls and four UTF-8 lead bytes.
 _BEGINS_WORD = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 class TextEncoder:
     """``Tokenizer.encode(text, add_special_tokens=False)`` for many texts, without padding or truncation.
 
-    A plain byte-level BPE never joins anything across the blank that begins a word, so its texts are cut there.
-    Any other tokenizer gets whole texts.
+    A plain byte-level BPE never joins anything across the blank that begins a word, between a letter and a stop, or
+    after a lone line feed, so its texts are cut there. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._by_word = _splits_at_blanks(json.loads(definition))
+        self._by_word = _splits_into_words(json.loads(definition))
+        self._unsplit = Tokenizer(self._tokenizer.model)
+        self._unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         vocabulary = self._tokenizer.get_vocab()
         self.vocabulary_size = max(vocabulary.values()) + 1
         self._token_bytes = np.zeros(self.vocabulary_size, np.int64)
@@ -38,22 +45,17 @@ class TextEncoder:
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the offsets of each text's ids among them."""
-        if not self._by_word:
-            ids = self._encode_each(texts.to_arrow())
-            return ids.values.to_numpy(), ids.offsets.to_numpy()
-        cuts = np.zeros(len(texts.data) + 1, bool)
-        blanks = np.flatnonzero(texts.data[:-1] == 0x20)
-        cuts[blanks], cuts[texts.offsets] = _BEGINS_WORD[texts.data[blanks + 1]], True
-        bounds = np.flatnonzero(cuts)
-        ids = self._look_up(Texts(texts.data, bounds).to_arrow())
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(bounds, texts.offsets)]
+        bounds = _word_bounds(texts) if self._by_word else texts.offsets
+        parts = Texts(texts.data, bounds).to_arrow()
+        ids = Texts.of(self._look_up(parts) if self._by_word else _encode_each(self._tokenizer, parts))
+        return ids.data.view(np.int32), ids.offsets[np.searchsorted(bounds, texts.offsets)] // 4
 
     def _forget(self) -> None:
         """Words and their ids are kept in order of arrival, and found through their sorted fingerprints."""
-        self._words, self._ids = pa.array([b""]), pa.array([[]], pa.list_(pa.int32()))
+        self._words, self._ids = pa.array([b""]), pa.array([b""])
         self._hashes, self._places = np.array([np.iinfo(np.uint64).max], np.uint64), np.zeros(1, np.int32)
 
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
+    def _look_up(self, words: pa.Array) -> pa.Array:
         if len(self._words) > CACHED_WORDS:
             self._forget()
         coded = words.dictionary_encode()
@@ -72,26 +74,47 @@ class TextEncoder:
         self._ids = pa.concat_arrays([self._ids, self._encode_new(unknown)])
         return self._ids.take(places).take(coded.indices)
 
-    def _encode_new(self, words: pa.Array) -> pa.ListArray:
-        """Words that begin at a cut are encoded as running text, and their ids are told apart by their bytes."""
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        """Words that begin with their blank are encoded as running text, and plain ones need not be split either."""
         data, offsets = Texts.of(words)
         starts = offsets[:-1]
-        regular = (np.diff(offsets) > 1) & (data[starts] == 0x20) & _BEGINS_WORD[data.take(starts + 1, mode="clip")]
-        running = Texts.of(words.filter(regular))
-        calls = np.append(running.offsets[:-1:_WORDS_PER_CALL], running.offsets[-1])
-        ids = self._encode_each(Texts(running.data, calls).to_arrow()).values.to_numpy()
-        by_word = listed(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), running.offsets))
-        both = pa.concat_arrays([by_word, self._encode_each(words.filter(~regular))])
-        return both.take(np.where(regular, np.cumsum(regular), len(by_word) + np.cumsum(~regular)) - 1)
-
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        encode = self._tokenizer.encode_batch_fast
-        ids = [encode([text.decode()], add_special_tokens=False)[0].ids for text in texts.to_pylist()]
-        offsets = offsets_of(np.fromiter(map(len, ids), np.int64, len(ids)))
-        return listed(np.fromiter(chain.from_iterable(ids), np.int32, offsets[-1]), offsets)
-
-
-def _splits_at_blanks(definition: dict) -> bool:
+        running = (np.diff(offsets) > 1) & (data[starts] == 0x20) & _BEGINS_WORD[data.take(starts + 1, mode="clip")]
+        plain = pc.match_substring_regex(words.cast(pa.string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        kinds = [np.flatnonzero(each) for each in (plain, running & ~plain, ~running)]
+        ids = [
+            self._encode_running(self._unsplit, words.take(kinds[0])),
+            self._encode_running(self._tokenizer, words.take(kinds[1])),
+            _encode_each(self._tokenizer, words.take(kinds[2])),
+        ]
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate(kinds)))
+
+    def _encode_running(self, tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+        """Each word's ids, told apart by the bytes that they spell."""
+        data, offsets = Texts.of(words)
+        calls = Texts(data, np.append(offsets[:-1:_WORDS_PER_CALL], offsets[-1])).to_arrow()
+        ids = Texts.of(_encode_each(tokenizer, calls)).data.view(np.int32)
+        return packed(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    """Each text's ids, as the bytes of 32-bit numbers."""
+    ids = [tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids for text in texts.to_pylist()]
+    offsets = offsets_of(np.fromiter(map(len, ids), np.int64, len(ids)))
+    return packed(np.fromiter(chain.from_iterable(ids), np.int32, offsets[-1]), offsets)
+
+
+def _word_bounds(texts: Texts) -> np.ndarray:
+    data, cuts = texts.data, np.zeros(len(texts.data) + 1, bool)
+    blanks, feeds = np.flatnonzero(data[:-1] == ord(" ")), np.flatnonzero(data[1:-1] == ord("\n")) + 1
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    cuts[blanks] = _BEGINS_WORD[data[blanks + 1]]
+    cuts[stops] = _IS_LETTER[data[stops - 1]]
+    cuts[feeds + 1] |= _BEGINS_WORD[data[feeds + 1]] & (data[feeds - 1] > 0x20) & (data[feeds - 1] < 0x80)
+    cuts[texts.offsets] = True
+    return np.flatnonzero(cuts)
+
+
+def _splits_into_words(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         definition["normalizer"] is None
@@ -100,9 +123,11 @@ def _splits_at_blanks(definition: dict) -> bool:
         and not splitter["add_prefix_space"]
         and model.get("type") == "BPE"
         and sum(len(token) == 1 for token in model["vocab"]) == 256
+        # No token reaches across the blank (Ġ) that begins a word, unless a no-break space (Âł) precedes it.
+        and not any("Ġ" in token.replace("ÂłĠ", "_").lstrip("Ġ") for token in model["vocab"])
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and all(
-            token["content"].isascii() and " " not in token["content"] and not (token["lstrip"] or token["rstrip"])
+            re.fullmatch(r"[<>|\[\]/\w]+", token["content"], re.ASCII) and not (token["lstrip"] or token["rstrip"])
             for token in definition["added_tokens"]
         )
     )

@@ -55,8 +55,8 @@ def test_the_word_cache_gives_the_ids_of_whole_texts(name):
     definition = Path(tokenizer_file(name)).read_text(encoding="utf-8")
     encoder, tokenizer = TextEncoder(definition), Tokenizer.from_str(definition)
 
-    @settings(deadline=None, max_examples=150)
-    @given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, " the", "<|endoftext|>"])).map("".join)))
+    @settings(deadline=None, max_examples=400)
+    @given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, " the", ".", ",", "a.\n", "<|endoftext|>"])).map("".join)))
     def check(texts):
         ids, offsets = encoder.encode(Texts.of(pa.array(texts, pa.string())))
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
