@@ -6,12 +6,13 @@ no step brings more than one row per task or per salt of a group together.
 """
 
 from collections.abc import Callable
+from math import isqrt
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorelake.llm.frames import hand_back, set_aside, shuffle_partitions, stage
+from scorelake.llm.frames import hand_back, salted_join, set_aside, shuffle_partitions, stage
 from scorelake.operators.rows import one_per_key
 
 
@@ -27,7 +28,7 @@ def mark_exact_copies(
     Texts are equal when identical after lower-casing A-Z; null is the empty text, and any length is compared whole.
     The largest id of a group stays. A null id counts in its group and is ``kept`` only if the group has no other.
     Repeated rows count one by one and share their verdict. Input columns named like a result are replaced, and an
-    empty table gives an empty result. ``salts`` defaults to the number of shuffle partitions.
+    empty table gives an empty result. ``salts`` defaults to the root of the number of shuffle partitions.
     """
     results = {name: F.col(name) for name in ("keep_id", "group_size", "kept", "digest")}
     return hand_back(_marked(docs, salts, digest), docs, **results)
@@ -35,8 +36,8 @@ def mark_exact_copies(
 
 def drop_exact_copies(docs: DataFrame, salts: int | None = None) -> DataFrame:
     """One unchanged row for each group of ``mark_exact_copies``: the kept one, or the greatest of several kept."""
-    kept = _marked(docs, salts, sha256).where("kept").drop("content", "disputed")
-    return hand_back(one_per_key(kept, ["digest", "salt", "variant"], []), docs)
+    kept = _marked(docs, salts, sha256).where("kept").drop("content", "disputed", "variants")
+    return hand_back(one_per_key(kept, ["digest", "_salt", "variant"], []), docs)
 
 
 def _marked(docs: DataFrame, salts: int | None, digest: Callable[[Column], Column]) -> DataFrame:
@@ -44,29 +45,30 @@ def _marked(docs: DataFrame, salts: int | None, digest: Callable[[Column], Colum
     # On ASCII text, lower() gives the same as translate() many times faster.
     ascii_only = F.octet_length(text) == F.length(text)
     content = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
-    salt = F.pmod(F.xxhash64("doc_id"), F.lit(salts or shuffle_partitions(docs.sparkSession)))
-    rows = set_aside(docs, doc_id=F.col("doc_id"), content=content, salt=salt)
-    rows = rows.withColumn("digest", digest(F.col("content")))
-    groups = stage(_combine(rows))
-    marked = rows.join(groups, [rows[key].eqNullSafe(groups[f"of_{key}"]) for key in ("digest", "salt")])
-    if not groups.where("disputed IS NOT NULL").isEmpty():
-        marked = marked.where("disputed IS NULL OR disputed = content")
-    return marked.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    rows = set_aside(docs, doc_id=F.col("doc_id"), content=content).withColumn("digest", digest(F.col("content")))
+    groups = stage(_combine(rows, salts or isqrt(shuffle_partitions(docs.sparkSession)) + 1))
+    # Texts travel with their rows only if some digest has to be settled by them.
+    undisputed = groups.where("size(variants) > 1").isEmpty()
+    own = "variants[0]" if undisputed else "filter(variants, own -> own.disputed IS NULL OR own.disputed = content)[0]"
+    marked = salted_join(rows, groups, ["digest"], ["doc_id"]).withColumn("own", F.expr(own))
+    return marked.select("*", "own.*").drop("own").withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
 
 
-def _combine(rows: DataFrame) -> DataFrame:
-    """The verdict for each salt of each text. The text itself stays only where different texts dispute a digest."""
-    # Spark runs this aggregation in two steps: within each task before the shuffle, then for each salted group.
-    winners = rows.groupBy("digest", "salt", "content").agg(F.max("doc_id").alias("winner"), F.count("*").alias("size"))
-    by_content = Window.partitionBy("digest").orderBy("content")
-    same_text = by_content.rangeBetween(Window.currentRow, Window.currentRow)
-    same_digest = by_content.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    disputed = F.first("content").over(same_digest) != F.last("content").over(same_digest)
-    return winners.select(
-        F.col("digest").alias("of_digest"),
-        F.col("salt").alias("of_salt"),
-        F.max("winner").over(same_text).alias("keep_id"),
-        F.sum("size").over(same_text).alias("group_size"),
-        F.dense_rank().over(by_content).alias("variant"),
-        F.when(disputed, F.col("content")).alias("disputed"),
+def _combine(rows: DataFrame, salts: int) -> DataFrame:
+    """Per digest, the verdict on each of its different texts. The texts stay only where several dispute a digest."""
+    # All rows of a task share a salt. So Spark first reduces a text to one row per task, then to one per salt.
+    salted = rows.withColumn("salt", F.spark_partition_id() % salts).groupBy("digest", "content", "salt")
+    winners = salted.agg(F.max("doc_id").alias("winner"), F.count("*").alias("size"))
+    texts = winners.repartition("digest").groupBy("digest", "content")
+    verdicts = texts.agg(F.max("winner").alias("keep_id"), F.sum("size").alias("group_size"))
+    same_digest = Window.partitionBy("digest")
+    numbered = verdicts.withColumns(
+        {
+            "variant": F.row_number().over(same_digest.orderBy("content")),
+            "disputed": F.when(F.count("*").over(same_digest) > 1, F.col("content")),
+        }
+    )
+    return numbered.groupBy("digest").agg(
+        F.expr("sum(group_size) AS n_rows"),
+        F.expr("collect_list(struct(variant, keep_id, group_size, disputed)) AS variants"),
     )

@@ -82,7 +82,8 @@ class Scratch:
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
     """Inner join to a staged ``lookup`` with one row per key, whose ``n_rows`` says how many ``rows`` have that key.
 
-    The rows of the ``SALTED_KEYS`` most frequent keys are dealt over many tasks. Only those keys are broadcast.
+    The rows of the ``SALTED_KEYS`` most frequent keys are dealt over many tasks. Only those keys are broadcast. The
+    result keeps the ``_salt``, so that grouping by it and the keys needs no further shuffle.
     """
     keys = list(keys)
     top = lookup.where(F.col("n_rows") >= 2 * MIN_SLICE_ROWS).orderBy(F.desc("n_rows"), *keys).limit(SALTED_KEYS)
@@ -90,7 +91,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by
     slices = F.coalesce("_slices", F.lit(1))
     salted = rows.join(frequent, keys, "left").withColumn("_salt", F.pmod(F.hash(*salt_by), slices))
     repeated = lookup.join(frequent, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted.drop("_slices").join(repeated.drop("_slices", "n_rows"), [*keys, "_salt"]).drop("_salt")
+    return salted.drop("_slices").join(repeated.drop("_slices", "n_rows"), [*keys, "_salt"])
 
 
 def listed_documents(docs: DataFrame, listed: DataFrame) -> DataFrame:
