@@ -1,6 +1,8 @@
 """DataFrame plumbing that the operators share: staged results, salted joins and Arrow passes of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scorelake.llm.arrays import offsets_of, portions, run_offsets
 from scorelake.operators.rows import MAX_SLICES, MIN_SLICE_ROWS, SALTED_KEYS
-from scorelake.runtime import new_work_dir
+from scorelake.runtime import new_work_dir, temporary_work_dir
 
 # While a result is staged: release its shuffle files when it is written, and hand Python small batches.
 _STAGING_SETTINGS = {
@@ -61,22 +63,15 @@ def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-class Scratch:
+class Scratch(ExitStack):
     """Staged results that are needed only inside a ``with`` block, in a new folder that goes when the block ends."""
 
     def __init__(self, spark: SparkSession):
-        self._spark, self._folder, self._count = spark, new_work_dir(spark), 0
-
-    def __enter__(self) -> "Scratch":
-        return self
-
-    def __exit__(self, *failure: object) -> None:
-        folder = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
-        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        super().__init__()
+        self._folder, self._numbers = self.enter_context(temporary_work_dir(spark)), count()
 
     def stage(self, rows: DataFrame) -> DataFrame:
-        self._count += 1
-        return stage(rows, f"{self._folder}/{self._count}")
+        return stage(rows, f"{self._folder}/{next(self._numbers)}")
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: Sequence[str]) -> DataFrame:

@@ -35,6 +35,25 @@ SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_siz
        doc_id = max(doc_id) OVER same AS kept, sha256(content) AS text_sha256
 FROM folded WINDOW same AS (PARTITION BY content)
 """
+NEAR_COPY_COMPONENTS_SQL = r"""
+WITH RECURSIVE split AS (
+  SELECT doc_id, regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+  FROM documents
+), shingles AS (
+  SELECT DISTINCT doc_id, unnest([words[i + 1 : i + 5] FOR i IN range(greatest(len(words) - 4, 1))]) AS shingle
+  FROM split WHERE len(words) > 0
+), sized AS (
+  SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS (
+  SELECT one.doc_id AS source, other.doc_id AS target FROM sized AS one JOIN sized AS other USING (shingle)
+  GROUP BY source, target, one.size, other.size HAVING 100 * count(*) >= 75 * (one.size + other.size - count(*))
+), reached (doc_id, other) AS (
+  SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, target FROM reached JOIN links ON other = source
+)
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = reached.doc_id) AS n_shingles, min(other) AS component_id
+FROM reached GROUP BY doc_id
+"""
 
 
 def read_documents(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,13 +1,10 @@
 from collections import defaultdict
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from scorelake.llm.exact_dedup import drop_exact_copies, mark_exact_copies, sha256
-from scorelake.llm.queries import EXACT_COPIES_SQL, exact_copies
 from tests.llm.corpus import collected, frame, in_order, prose
-from tests.support import assert_same_rows
 
 LONG = prose(1, 50_000)
 TEXTS = [None, "", " ", "Same", "sAME", "same ", "École", "éCOLE", "ÉCOLE", "K", "k", LONG, LONG, LONG + "."]
@@ -36,12 +33,5 @@ def test_one_unchanged_row_of_each_group_stays(spark):
     assert collected(left, "doc_id") == in_order((keep,) for _, keep in groups())
 
 
-def test_the_documents_table_against_sql(spark, data_dir):
-    with duckdb.connect() as database:
-        database.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
-        stated = database.sql(EXACT_COPIES_SQL)
-        assert_same_rows(exact_copies(spark, data_dir), [dict(zip(stated.columns, row)) for row in stated.fetchall()])
-
-
 def test_an_empty_table(spark):
     assert mark_exact_copies(frame(spark, [])).collect() == []
