@@ -26,6 +26,8 @@ from scorelake.operators.rows import lookup_join
 
 # A piece: where it starts in its owner, its anchor, a digest of its text, the text, and how many copies it stands for.
 _PIECE = "start long, anchor long, digest binary, text binary, copies long"
+# Text that a task sorts at a time, in whole buckets.
+_SORTED_BYTES = 1 << 20
 # Suffixes that are anchored at once, so that their hashes stay in the processor's cache.
 _STRIDE = 1 << 15
 # In periodic text one anchor goes on and on; such a run is cut about this often.
@@ -39,7 +41,7 @@ class SuffixDedup:
     """Strings of ``min_bytes`` count as repeats. The other two bound a task's memory and never change the result."""
 
     min_bytes: int = 200
-    bucket_bytes: int = 1 << 20
+    bucket_bytes: int = 1 << 18
     block_bytes: int = BLOCK_BYTES
 
     def __post_init__(self):
@@ -150,7 +152,7 @@ def _repeated_spans(pieces: DataFrame, anchor_bytes: int, settings: SuffixDedup,
 
     def sort(rows: DataFrame) -> DataFrame:
         work = partial(_sort_suffixes, length)
-        return map_groups(rows, "anchor", "text", settings.bucket_bytes, work, "owner binary, first long, last long")
+        return map_groups(rows, "anchor", "text", _SORTED_BYTES, work, "owner binary, first long, last long")
 
     if anchor_bytes == length or crowded.isEmpty():
         found = sort(distinct)
