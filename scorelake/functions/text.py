@@ -10,6 +10,8 @@ WHITE_SPACE = (
 
 _NUMBER = r"(?U)^\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\s*+\z"
 _WHOLE_NUMBER = r"(?U)^\s*+[+-]?(?:[0-9]++\.?0*+|\.0++)\s*+\z"
+# No double has more digits after the point.
+_MOST_DECIMALS = 330
 
 
 def strip_text(text: str) -> str:
@@ -50,10 +52,5 @@ def finite(value: str) -> str:
 
 
 def plain_decimal(value: str) -> str:
-    """A double as text that ``to_number`` reads back exactly: all its digits, and no exponent."""
-    text = f"string({value})"
-    digits = f"translate(substring_index({text}, 'E', 1), '-.', '')"
-    power = f"int(substring_index({text}, 'E', -1))"
-    small = f"concat('0.', repeat('0', -{power} - 1), trim(TRAILING '0' FROM {digits}))"
-    large = f"overlay(rpad({digits}, greatest(length({digits}), {power} + 2), '0') PLACING '.' FROM {power} + 2 FOR 0)"
-    return f"if(contains({text}, 'E'), concat(if({value} < 0, '-', ''), if({power} < 0, {small}, {large})), {text})"
+    """A finite double as text that ``to_number`` reads back exactly, with no exponent; null for any other."""
+    return f"format_number({finite(value)}, concat('0.0', repeat('#', {_MOST_DECIMALS})))"

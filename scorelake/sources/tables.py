@@ -14,11 +14,12 @@ from bisect import bisect_left
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from scorelake.runtime import concurrently
 from scorelake.sources.filesystem import Folder
 
 # A folder with the first ending stays in the history for good, and the table shows a copy with the second added.
@@ -114,7 +115,7 @@ class Table:
         return self._write(rows, self._current().number, {}, None)
 
     def publish(self, rows: DataFrame) -> DataFrame:
-        """``replace`` for a table that other jobs may be reading, at the price of a second copy.
+        """``replace`` for a table that other jobs may be reading, at the price of computing and writing it twice.
 
         A DataFrame read from these rows keeps them whatever is written later. After other writes it lasts only until
         its rows are superseded.
@@ -132,9 +133,10 @@ class Table:
     ) -> DataFrame:
         folder = f"{after + 1:06d}-{uuid.uuid4().hex[:12]}{_SHARED if shared else ''}"
         schema, staged = rows.schema.toNullable(), f"{self._history}/{folder}"
-        self._write_files(rows, staged)
         if shared:
-            self._write_files(self._read_files([staged], schema), staged + _COPY)
+            concurrently(self.spark, *(partial(self._write_files, rows, each) for each in (staged, staged + _COPY)))
+        else:
+            self._write_files(rows, staged)
         version = _Version(after + 1, schema.jsonValue(), {**kept, part or folder: folder})
         self._commit(version)
         self._show(version)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scorelake.functions.expressions import let, literal, quoted
-from scorelake.functions.text import finite, plain_decimal
+from scorelake.functions.expressions import literal, quoted
+from scorelake.functions.text import plain_decimal
 from scorelake.schema import FACT_COLUMNS, FACT_FIELDS, MISSING_TEXT, Field
 from scorelake.sources.tables import Table
 
@@ -51,7 +51,7 @@ class CsvTable(Table):
 
     def _write_files(self, rows: DataFrame, folder: str) -> None:
         kinds = {quoted(name): kind for name, kind in rows.dtypes}
-        columns = (f"{_decimal(name)} AS {name}" if kind == "double" else name for name, kind in kinds.items())
+        columns = (f"{plain_decimal(name)} AS {name}" if kind == "double" else name for name, kind in kinds.items())
         rows.selectExpr(*columns).write.options(**_CSV_OPTIONS).csv(folder)
 
     def _read_files(self, folders: list[str], schema: StructType) -> DataFrame:
@@ -95,8 +95,4 @@ def _headed_columns() -> list[str]:
 def _writable(field: Field) -> str:
     if field.type == "string":
         return f"CASE WHEN {field.name} NOT IN ('', {literal(MISSING_TEXT)}) THEN {field.name} END"
-    return _decimal(finite(field.name)) if field.type == "double" else field.name
-
-
-def _decimal(value: str) -> str:
-    return let("number", value, plain_decimal("number"))
+    return plain_decimal(field.name) if field.type == "double" else field.name
