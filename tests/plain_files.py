@@ -149,3 +149,18 @@ def backfill_site_to_facts(folder):
         if 0 in ledger.get(row["game_url"], ()):
             facts[key(row)] = row | {"origin": "scraped"}
     return [columns(row, "side", "team_name", "origin") for row in facts.values()]
+
+
+def scraped_and_merged_facts(folder):
+    """The facts after the waiting files and then the scraped games are merged in, with their clubs' names."""
+    stored, ledger, names = current_games(folder), statuses(folder), defaultdict(set)
+    for row in stored.values():
+        names[plain_pages.site(row["game_url"]), row["team"]].add(row["team_name"])
+    loaded = {key(row): row for row in upsert_game_facts(folder) if row["action"] != "kept"}
+    loaded |= {key(row): row for row in plain_pages.extract_team_games(folder) if 0 in ledger.get(row["game_url"], ())}
+    for found, row in loaded.items():
+        site = plain_pages.site(row["game_url"])
+        clubs = names[site, row["team"]] & {row["home_team"], row["away_team"]} - {None} if site else set()
+        name = stored.get(found, {}).get("team_name")
+        loaded[found] = row | {"team_name": clubs.pop() if name is None and len(clubs) == 1 else name}
+    return list((stored | loaded).values())

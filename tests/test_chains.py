@@ -6,7 +6,7 @@ import pytest
 
 from scorelake.ml.suite import NAME_BY_SLUG
 from scorelake.plans import daily, facts, loading, scrape, serving
-from scorelake.plans.defaults import FALLBACK_RUN
+from scorelake.plans.defaults import FACTS_CUTOFF, FALLBACK_RUN
 from scorelake.plans.sql import query_sql
 from scorelake.schema import AVERAGES
 from scorelake.sources.lake import Lake
@@ -64,6 +64,12 @@ http://other/new,2025-01-02,2024-2025,Owls,Emus,OWL,80"""
     assert values(facts.team_season_averages(spark, out), "season", "team_name", "games", "fga") == expected
 
 
+def test_the_sample_averages_after_a_scrape_and_a_load(spark, tiny_dir, tmp_path):
+    merged = write_inputs(tmp_path, team_games=plain_files.scraped_and_merged_facts(tiny_dir))
+    expected = run_sql(merged, query_sql("team_season_averages"))
+    assert_same_rows(scrape.scrape_to_team_averages(spark, tiny_dir, as_of=FACTS_CUTOFF), expected)
+
+
 def test_a_repeated_export_loads_back_once_with_all_its_digits(spark, tmp_path, out):
     numbers = [-1.25e-300, 0.0, 0.0005, 0.456, 1e7, 12345678.9, 1.5e22]
     folder = write_inputs(tmp_path, team_games=[fact(f"u{i}", "OWL", pace=each) for i, each in enumerate(numbers)])
