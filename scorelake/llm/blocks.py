@@ -2,6 +2,7 @@
 
 A corpus has about as many shingles or anchors as words, too many to shuffle as rows. So each block combines its own
 keys and sends one packet to each key range, and gets back one byte per key: how frequent it is in the whole corpus.
+The counts meet in a tree, so that packets stay full and no task hears from every block.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,10 +15,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorelake.llm.arrays import Texts, offsets_of, packed, run_offsets
-from scorelake.llm.frames import ids_and_texts, slices_of
+from scorelake.llm.arrays import Texts, mix, offsets_of, packed, run_offsets
+from scorelake.llm.frames import Scratch, byte_offsets, ids_and_texts, slices_of
 
 BLOCK_BYTES = 4 << 20
+# How many senders meet in one receiver. One level then counts 32 GiB of text, and two levels 256 TiB.
+FAN_IN = 1 << 13
+
+_PACKET = "sender long, receiver long, keys binary, held binary"
+_ANSWER = "sender long, receiver long, classes binary"
 
 
 class Block(NamedTuple):
@@ -51,41 +57,100 @@ def _unpack(rows: pa.Table | pa.RecordBatch, at: int) -> Block:
     return Block(rows["block"][at].as_py(), rows["doc_ids"][at].values, Texts(data, offsets))
 
 
-def count_keys(blocks: DataFrame, keys_of: Callable[[Texts], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """How frequent each block's keys are in the whole corpus, as rows for ``map_blocks`` and ``frequency_classes``.
+def count_keys(
+    blocks: DataFrame,
+    keys_of: Callable[[Texts], tuple[np.ndarray, np.ndarray]],
+    scratch: Scratch,
+    fan_in: int = FAN_IN,
+) -> DataFrame:
+    """How frequent each block's keys are in the whole corpus, staged for ``map_blocks`` and ``frequency_classes``.
 
-    ``keys_of`` gives a block's distinct, evenly spread keys in ascending order and how often it holds each. There
-    are as many key ranges as blocks, so a range is as large as a block, and a hot key is in it once per block.
+    ``keys_of`` gives a block's distinct, evenly spread keys in ascending order and how often it holds each. Whatever
+    the size of the corpus, a receiver gets about as many keys as a block has, and a hot key about ``fan_in`` times.
     """
-    n_ranges = blocks.count()
+    if fan_in < 2:
+        raise ValueError("A receiver must combine at least two senders")
+    level = _Level(max(blocks.count(), 1), fan_in)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (_unpack(batch, at) for batch in batches for at in range(len(batch))):
-            keys, held = keys_of(block.texts)
-            key_ranges = ((keys >> 32) * np.uint64(n_ranges) >> 32).view(np.int64)
-            packets = run_offsets(key_ranges)
-            yield pa.record_batch(
-                {
-                    "block": np.full(len(packets) - 1, block.number),
-                    "key_range": key_ranges[packets[:-1]],
-                    "keys": packed(keys, packets),
-                    "held": packed(np.minimum(held, 255).astype(np.uint8), packets),
-                }
-            )
+            draw = int(mix(np.array([block.number], np.uint64))[0])
+            yield from level.packets(block.number, draw, *keys_of(block.texts)).to_batches()
 
-    def answer(packets: pa.Table) -> pa.Table:
-        held = Texts.of(packets["held"])
-        _, key = np.unique(Texts.of(packets["keys"]).data.view(np.uint64), return_inverse=True)
-        classes = np.ceil(4 * np.log2(np.bincount(key, held.data))).astype(np.uint8)
-        return packets.select(["block", "key_range"]).append_column("classes", packed(classes[key], held.offsets))
-
-    sent = blocks.mapInArrow(send, "block long, key_range long, keys binary, held binary")
-    return sent.groupBy("key_range").applyInArrow(answer, "block long, key_range long, classes binary")
+    with Scratch(blocks.sparkSession) as levels:
+        answers = _answers(blocks.mapInArrow(send, _PACKET), level, levels)
+        return scratch.stage(answers.withColumnRenamed("sender", "block"))
 
 
 def frequency_classes(answers: pa.Table) -> np.ndarray:
     """For a block's distinct keys in ascending order: 0 if the corpus holds the key once, else more the more often."""
-    return Texts.of(answers.sort_by("key_range")["classes"]).data
+    return Texts.of(answers.sort_by("receiver")["classes"]).data
+
+
+class _Level(NamedTuple):
+    """One step of the count. Each of ``ranges_below`` key ranges has ``senders``, which are dealt into bands.
+
+    A receiver serves one band and one narrower key range, and is a sender of the level above.
+    """
+
+    senders: int
+    fan_in: int
+    ranges_below: int = 1
+    count_type: type = np.uint8
+
+    @property
+    def bands(self) -> int:
+        return -(-self.senders // self.fan_in)
+
+    @property
+    def ranges(self) -> int:
+        return self.ranges_below * -(-self.senders // self.bands)
+
+    @property
+    def above(self) -> "_Level":
+        return _Level(self.bands, self.fan_in, self.ranges, np.uint32)
+
+    def packets(self, sender: int, draw: int, keys: np.ndarray, held: np.ndarray) -> pa.Table:
+        """A sender's keys and counts, cut up for the receivers of the band that ``draw`` picks."""
+        key_ranges = ((keys >> 32) * np.uint64(self.ranges) >> 32).view(np.int64)
+        bounds = run_offsets(key_ranges)
+        return pa.table(
+            {
+                "sender": np.full(len(bounds) - 1, sender),
+                "receiver": draw % self.bands * self.ranges + key_ranges[bounds[:-1]],
+                "keys": packed(keys, bounds),
+                "held": packed(np.minimum(held, np.iinfo(self.count_type).max).astype(self.count_type), bounds),
+            }
+        )
+
+
+def _answers(packets: DataFrame, level: _Level, scratch: Scratch) -> DataFrame:
+    """Each packet's frequency classes. Receivers that hear only one of several bands ask the level above."""
+
+    def tally(received: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        keys, key = np.unique(Texts.of(received["keys"]).data.view(np.uint64), return_inverse=True)
+        return keys, key, np.bincount(key, Texts.of(received["held"]).data.view(level.count_type))
+
+    def reply(received: pa.Table, classes: np.ndarray) -> pa.Table:
+        column = packed(classes, byte_offsets(received["keys"]) // 8)
+        return received.select(["sender", "receiver"]).append_column("classes", column)
+
+    def classify(received: pa.Table) -> pa.Table:
+        _, key, held = tally(received)
+        return reply(received, np.ceil(4 * np.log2(held)).astype(np.uint8)[key])
+
+    def pass_up(received: pa.Table) -> pa.Table:
+        receiver, (keys, _, held) = received["receiver"][0].as_py(), tally(received)
+        return level.above.packets(receiver, receiver // level.ranges, keys, held)
+
+    def pass_down(received: pa.Table, answers: pa.Table) -> pa.Table:
+        return reply(received, frequency_classes(answers)[tally(received)[1]])
+
+    if level.bands == 1:
+        return packets.groupBy("receiver").applyInArrow(classify, _ANSWER)
+    receivers = scratch.stage(packets).groupBy("receiver")
+    answered = scratch.stage(_answers(receivers.applyInArrow(pass_up, _PACKET), level.above, scratch))
+    return receivers.cogroup(answered.groupBy("sender")).applyInArrow(pass_down, _ANSWER)
 
 
 def map_blocks(

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.llm.arrays import Texts, changes, listed, offsets_of, owners, packed, run_offsets
-from scorelake.llm.blocks import BLOCK_BYTES, Block, count_keys, frequency_classes, map_blocks, pack_blocks
+from scorelake.llm.blocks import BLOCK_BYTES, FAN_IN, Block, count_keys, frequency_classes, map_blocks, pack_blocks
 from scorelake.llm.components import connected_components
 from scorelake.llm.frames import Scratch, map_groups, salted_join, stage
 from scorelake.llm.voronoi import PIVOTS, Region, voronoi_cells
@@ -35,8 +35,8 @@ _LOW = (1 << 32) - 1
 class JaccardJoin:
     """Documents link when at least ``percent`` of the distinct ``shingle_words``-word shingles of either are in both.
 
-    A task joins at most about ``task_documents`` documents or ``task_shingles`` shingles at a time. These two and
-    ``block_bytes`` change only the plan, never the result.
+    A task joins at most about ``task_documents`` documents or ``task_shingles`` shingles at a time. These two,
+    ``block_bytes`` and ``fan_in`` change only the plan, never the result.
     """
 
     shingle_words: int = 5
@@ -44,6 +44,7 @@ class JaccardJoin:
     task_documents: int = 256
     task_shingles: int = 1 << 20
     block_bytes: int = BLOCK_BYTES
+    fan_in: int = FAN_IN
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.percent <= 100:
@@ -105,7 +106,7 @@ def _shingle_sets(docs: DataFrame, settings: JaccardJoin, scratch: Scratch) -> D
     schema = "doc_id long, n_shingles long, cells array<long>, n_unique long, shingles binary"
     with Scratch(docs.sparkSession) as counting:
         blocks = counting.stage(pack_blocks(docs, settings.block_bytes))
-        frequencies = counting.stage(count_keys(blocks, held))
+        frequencies = count_keys(blocks, held, counting, settings.fan_in)
         return scratch.stage(map_blocks(blocks, frequencies, partial(_first_windows, settings), schema))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from scorelake.llm import arrays
 from scorelake.llm.arrays import GOLDEN, Texts
-from scorelake.llm.blocks import BLOCK_BYTES, Block, count_keys, frequency_classes, map_blocks, pack_blocks
+from scorelake.llm.blocks import BLOCK_BYTES, FAN_IN, Block, count_keys, frequency_classes, map_blocks, pack_blocks
 from scorelake.llm.difference_cover import sorted_buckets
 from scorelake.llm.frames import Scratch, map_groups, salted_join, slices_of, stage
 from scorelake.operators.rows import lookup_join
@@ -38,11 +38,12 @@ _NO_SUFFIX = np.uint64((1 << 64) - 1)
 
 @dataclass(frozen=True)
 class SuffixDedup:
-    """Strings of ``min_bytes`` count as repeats. The other two bound a task's memory and never change the result."""
+    """Strings of ``min_bytes`` count as repeats. The others bound a task's memory and never change the result."""
 
     min_bytes: int = 200
     bucket_bytes: int = 1 << 18
     block_bytes: int = BLOCK_BYTES
+    fan_in: int = FAN_IN
 
     def __post_init__(self):
         if not 1 <= self.min_bytes <= 1 << 20:
@@ -75,7 +76,7 @@ def remove_repeated_spans(docs: DataFrame, settings: SuffixDedup = SuffixDedup()
 
     blocks = stage(pack_blocks(docs, settings.block_bytes))
     with Scratch(docs.sparkSession) as scratch:
-        frequencies = scratch.stage(count_keys(blocks, held))
+        frequencies = count_keys(blocks, held, scratch, settings.fan_in)
         pieces = scratch.stage(map_blocks(blocks, frequencies, shared_pieces, f"owner long, {_PIECE}"))
         spans = stage(_repeated_spans(pieces, anchor_bytes, settings, scratch).withColumnRenamed("owner", "block"))
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"

@@ -69,6 +69,11 @@ def test_sets_of_all_sizes_over_a_small_vocabulary(spark, percent):
     assert result(spark, rows, shingle_words=1, percent=percent, task_documents=16) == brute_force(rows, 1, percent)
 
 
+def test_shingles_counted_over_several_levels(spark):
+    rows = [(at, edited(prose(at % 12, 90), at, at % 5)) for at in range(40)]
+    assert result(spark, rows, block_bytes=1000, fan_in=6) == brute_force(rows)
+
+
 def test_an_empty_table(spark):
     assert result(spark, []) == []
 
