@@ -7,8 +7,9 @@ pseudonyms in every document and run, with no table of them and no shuffle, and
 
 import re
 from collections.abc import Callable, Iterable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import cache
+from hashlib import sha256
 from itertools import count
 from math import prod
 from string import ascii_lowercase, digits
@@ -58,6 +59,17 @@ def pseudonymize(docs: DataFrame, key: bytes, restore: bool = False) -> DataFram
     return hand_back(rows, docs, text=changed, kinds=kinds, n_pseudonyms=F.size(kinds))
 
 
+def content_key(docs: DataFrame) -> bytes:
+    """A key that follows from all the texts of ``docs``, in whatever order and partitions. Null texts add nothing.
+
+    Whoever sees only the pseudonyms must guess every replaced value at once to find it. So it protects a corpus with
+    many values unknown to the reader, but not one with a few; there, and to link several corpora, use a random key.
+    """
+    digests = docs.select(F.sha2(F.col("text").cast("string"), 256).alias("digest"))
+    parts = (f"sum(cast(conv(substr(digest, {at}, 16), 16, 10) AS decimal(38)))" for at in range(1, 64, 16))
+    return sha256(" ".join(map(str, digests.selectExpr(*parts).first())).encode()).digest()
+
+
 def _digits(value: str) -> str:
     return "".join(filter(str.isdigit, value))
 
@@ -137,8 +149,19 @@ def _ip_address(value: str, cipher: Feistel) -> str | None:
     return ".".join(map(str, octets))
 
 
+def _permuted_day(day: date, cipher: Feistel) -> date:
+    def is_alike(number: int) -> bool:
+        return ((FIRST_DAY + timedelta(number)).day <= len(MONTHS)) == (day.day <= len(MONTHS))
+
+    days = (LAST_DAY - FIRST_DAY).days + 1
+    return FIRST_DAY + timedelta(cipher.permute((day - FIRST_DAY).days, days, "date", is_alike))
+
+
 def _date(order: str) -> Callable[[str, Feistel], str | None]:
-    """The rule for dates whose year, month and day stand in the ``order`` of these initials."""
+    """The rule for dates whose year, month and day stand in the ``order`` of these initials.
+
+    A day that could be taken for a month becomes another such day, so a pseudonym can be read in the same ways.
+    """
 
     def rule(value: str, cipher: Feistel) -> str | None:
         fields = dict(zip(order, re.findall(r"\w+", value)))
@@ -149,8 +172,7 @@ def _date(order: str) -> Callable[[str, Feistel], str | None]:
             return None
         if not FIRST_DAY <= day <= LAST_DAY:
             return None
-        number = cipher.permute((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, "date")
-        day = date.fromordinal(FIRST_DAY.toordinal() + number)
+        day = _permuted_day(day, cipher)
         written = (str(day.year), MONTHS[day.month - 1], str(day.day)) if named else day.isoformat().split("-")
         places = count()
         return re.sub(r"\w+", lambda _: written["ymd".index(order[next(places)])], value)
@@ -158,6 +180,11 @@ def _date(order: str) -> Callable[[str, Feistel], str | None]:
     return rule
 
 
+def _slashed_date(value: str, cipher: Feistel) -> str | None:
+    """The month comes first unless the first number is too large for one."""
+    return _date("mdy" if int(value[:2]) <= len(MONTHS) else "dmy")(value, cipher)
+
+
 def _email(value: str, cipher: Feistel) -> str:
     """The top-level domain stays. Case is kept by place and does not matter."""
     name, _, top_level = value.rpartition(".")
@@ -178,9 +205,9 @@ _NUMBER_START, _NUMBER_END = r"(?<![0-9A-Za-z])(?<![0-9][.-])", r"(?![0-9A-Za-z]
 # Patterns that Java and Python read alike. The first that matches decides the kind.
 _NUMBER_FORMATS = (
     _Format("iban", r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)", _iban),
-    _Format("date", r"[0-9]{4}-[0-9]{2}-[0-9]{2}", _date("ymd")),
-    _Format("date", r"[0-9]{2}/[0-9]{2}/[0-9]{4}", _date("mdy")),
-    _Format("date", r"[0-9]{2}\.[0-9]{2}\.[0-9]{4}", _date("dmy")),
+    _Format("date", r"[0-9]{4}(?:-[0-9]{2}-|/[0-9]{2}/)[0-9]{2}", _date("ymd")),
+    _Format("date", r"[0-9]{2}/[0-9]{2}/[0-9]{4}", _slashed_date),
+    _Format("date", r"[0-9]{2}(?:\.[0-9]{2}\.|-[0-9]{2}-)[0-9]{4}", _date("dmy")),
     _Format("date", rf"(?:{'|'.join(MONTHS)}) [1-9][0-9]?, [0-9]{{4}}", _date("mdy")),
     _Format("date", rf"[1-9][0-9]? (?:{'|'.join(MONTHS)}) [0-9]{{4}}", _date("dmy")),
     _Format("ip_address", r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", _ip_address),

@@ -5,7 +5,6 @@ The constants state some results in DuckDB's SQL, for tests.
 """
 
 import os
-import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from scorelake.llm.jaccard_join import jaccard_components
 from scorelake.llm.line_dedup import drop_template_lines
 from scorelake.llm.mixing import damped_mixture, schedule_sources
 from scorelake.llm.piece_lattice import PieceModel
-from scorelake.llm.pseudonyms import pseudonymize
+from scorelake.llm.pseudonyms import content_key, pseudonymize
 from scorelake.llm.quality import QualityModel, fit_quality_model, judge_quality
 from scorelake.llm.sampled_pieces import sample_pieces
 from scorelake.llm.suffix_dedup import remove_repeated_spans
@@ -105,11 +104,10 @@ def stored_token_ids(
 def pseudonymous_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document with pseudonyms for its personal data, under the key in ``PSEUDONYM_KEY_SETTING``.
 
-    A session without that setting is given a random key, so its pseudonyms agree with no other session's.
+    Without that setting the key is the documents' ``content_key``, so a rerun on them gives the same pseudonyms.
     """
-    if spark.conf.get(PSEUDONYM_KEY_SETTING, None) is None:
-        spark.conf.set(PSEUDONYM_KEY_SETTING, secrets.token_hex())
-    changed = pseudonymize(read_documents(spark, input_dir), spark.conf.get(PSEUDONYM_KEY_SETTING).encode())
+    docs, secret = read_documents(spark, input_dir), spark.conf.get(PSEUDONYM_KEY_SETTING, None)
+    changed = pseudonymize(docs, content_key(docs) if secret is None else secret.encode())
     return changed.select("doc_id", "text", "n_pseudonyms", F.array_join("kinds", ",").alias("kinds"))
 
 

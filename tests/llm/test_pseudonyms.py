@@ -5,9 +5,10 @@ from datetime import datetime
 import pytest
 
 from scorelake.llm.feistel import Feistel
-from scorelake.llm.pseudonyms import pseudonymize
+from scorelake.llm.pseudonyms import content_key, pseudonymize
 from scorelake.llm.queries import PSEUDONYM_KEY_SETTING, pseudonymous_texts, read_documents
 from tests.llm.corpus import collected, frame, in_order, physical_plan, prose
+from tests.support import setting
 
 # The key and all personal data in this file are made up for the tests.
 KEY = b"a made-up key for these tests"
@@ -29,6 +30,10 @@ VALID = {
     "29 February 1984": "date",
     "renée.doe7@mail.example.com": "email",
     "RENÉE.DOE7@MAIL.EXAMPLE.COM": "email",
+    "29/02/1984": "date",
+    "29-02-1984": "date",
+    "1984/02/29": "date",
+    "03/04/2001": "date",
 }
 INVALID = ["4111111111111112", "GB83WEST12345698765432", "666-45-6789", "300.1.2.3", "1.2.3.4.5", "1983-02-29", "v4.0"]
 
@@ -85,6 +90,12 @@ def test_equal_values_stay_linked_across_layouts(pseudonyms):
     assert other[15].upper() == other[16]
 
 
+def test_slashed_dates_can_be_read_as_before(pseudonyms):
+    layouts = {"1984-02-29": "%Y-%m-%d", "29/02/1984": "%d/%m/%Y", "29-02-1984": "%d-%m-%Y", "1984/02/29": "%Y/%m/%d"}
+    assert len({datetime.strptime(pseudonyms[value][0], layout) for value, layout in layouts.items()}) == 1
+    assert all(datetime.strptime(pseudonyms["03/04/2001"][0], layout) for layout in ("%m/%d/%Y", "%d/%m/%Y"))
+
+
 def test_odd_rows_are_restored_with_the_key(spark):
     long = f"{prose(1, 50_000)} 192.0.2.17 {'7' * 20_000} {'a' * 20_000}@"
     rows = [(1, None), (2, ""), (None, "; ".join([*VALID, *INVALID])), (3, long), (4, "192.0.2.17"), (4, "192.0.2.17")]
@@ -99,8 +110,17 @@ def test_the_documents_table(spark, tiny_dir):
     original = collected(read_documents(spark, tiny_dir), "doc_id", "text")
     addresses = {found for _, text in original for found in re.findall(r"\S+@\S+", text)}
     assert addresses and not any(found in row.text for row in changed.collect() for found in addresses)
-    key = spark.conf.get(PSEUDONYM_KEY_SETTING).encode()
+    key = content_key(read_documents(spark, tiny_dir))
     assert collected(pseudonymize(changed, key, restore=True), "doc_id", "text") == original
+    with setting(spark, PSEUDONYM_KEY_SETTING, KEY.decode()):
+        keyed = pseudonymous_texts(spark, tiny_dir)
+    assert collected(pseudonymize(keyed, KEY, restore=True), "doc_id", "text") == original
+
+
+def test_the_content_key_follows_every_text_but_not_their_order(spark):
+    rows = [(1, "one"), (2, "two"), (2, "two"), (3, None), (4, "")]
+    assert content_key(frame(spark, rows)) == content_key(frame(spark, rows[::-1], partitions=1))
+    assert len({content_key(frame(spark, each)) for each in (rows, rows[1:], rows[:1] + rows[3:], [])}) == 4
 
 
 def test_an_empty_table(spark):
