@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.functions.urls import site_of
-from scorelake.operators.rows import one_per_key
+from scorelake.operators.rows import one_per_key, probably_matching
+from scorelake.runtime import fits_broadcast
 
 # How often a crawler tries a URL in one pass, and how many requests a site tolerates.
 ATTEMPT_LIMIT = 3
@@ -26,9 +27,18 @@ def throttled(fetches: DataFrame) -> DataFrame:
     return fetches.where(IS_THROTTLED).drop("html")
 
 
-def newest_pages(fetches: DataFrame) -> DataFrame:
-    """Each URL's latest successful fetch, for pages that change over time."""
-    return one_per_key(successful(fetches), ["url"], FETCH_ORDER)
+def recent_pages(fetches: DataFrame) -> DataFrame:
+    """Successful fetches that include each URL's ``newest``: ``url``, ``fetched_at``, ``fetch_id`` and ``html``.
+
+    In a large log, a first pass without the bodies finds the newest ones, so that few older copies are parsed.
+    """
+    pages = successful(fetches).select("url", *FETCH_ORDER, "html")
+    return pages if fits_broadcast(fetches) else probably_matching(pages, newest(pages), "fetch_id")
+
+
+def newest(parsed: DataFrame) -> DataFrame:
+    """Each URL's latest row, for pages that change over time. Parse them first, so that no body is shuffled."""
+    return one_per_key(parsed.drop("html"), ["url"], FETCH_ORDER)
 
 
 def accepted(fetches: DataFrame, limit: int = ATTEMPT_LIMIT) -> DataFrame:

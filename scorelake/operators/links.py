@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorelake.functions.expressions import literal, text_array
+from scorelake.functions.expressions import literal, struct, text_array
 from scorelake.functions.html_readers import anchor_reader
 from scorelake.functions.text import strip_text
 from scorelake.functions.urls import absolute_url, league_year, month_url
+from scorelake.operators.fetches import newest, recent_pages
 from scorelake.operators.pages import parse_pages
 
 # Seasons are crawled from the one that ended in this year, each over these months.
@@ -25,9 +26,19 @@ def page_links(pages: DataFrame, condition: str = "true", parent_attributes: Seq
 
     Adds ``link_no`` (from 1, in page order), ``first_text``, the stripped ``href`` and the absolute ``target_url``.
     """
-    chosen = f"posexplode(filter(page, anchor -> {condition})) AS (place, anchor)"
-    anchors = parse_pages(pages, anchor_reader(parent_attributes), chosen)
-    return anchors.selectExpr(
+    return _links(_anchors(pages, condition, parent_attributes))
+
+
+def _anchors(pages: DataFrame, condition: str, parent_attributes: Sequence[str]) -> DataFrame:
+    link = struct(first_text="anchor.first_text", href="anchor.href")
+    chosen = f"transform(filter(page, anchor -> {condition}), anchor -> {link}) AS anchors"
+    return parse_pages(pages, anchor_reader(parent_attributes), chosen)
+
+
+def _links(anchors: DataFrame) -> DataFrame:
+    # A plain posexplode would make Spark filter by the array first, and so compute it twice.
+    each = anchors.selectExpr("* EXCEPT (anchors)", "posexplode_outer(anchors) AS (place, anchor)")
+    return each.where("place IS NOT NULL").selectExpr(
         "* EXCEPT (place, anchor)",
         "place + 1 AS link_no",
         "anchor.first_text",
@@ -43,9 +54,18 @@ def links_by_text(pages: DataFrame, text: str = BOX_SCORE_LINK_TEXT) -> DataFram
 
 def season_links(pages: DataFrame) -> DataFrame:
     """The links in the season column of a league index."""
+    return _links(_season_anchors(pages))
+
+
+def newest_season_links(index_fetches: DataFrame) -> DataFrame:
+    """The ``season_links`` of each league index's newest good copy."""
+    return _links(newest(_season_anchors(recent_pages(index_fetches))))
+
+
+def _season_anchors(pages: DataFrame) -> DataFrame:
     in_season_cell = """anchor.parent_tag = 'th' AND anchor.parent['scope'] = 'row'
         AND anchor.parent['data-stat'] = 'season' AND contains(anchor.parent['class'], 'left')"""
-    return page_links(pages, in_season_cell, ("scope", "data-stat", "class"))
+    return _anchors(pages, in_season_cell, ("scope", "data-stat", "class"))
 
 
 def flag_seasons(links: DataFrame, min_year: int = FIRST_SEASON_YEAR) -> DataFrame:

@@ -13,6 +13,8 @@ from scorelake.runtime import fits_broadcast
 SALTED_KEYS = 1000
 MAX_SLICES = 1000
 MIN_SLICE_ROWS = 100
+# 64-bit words in a Bloom filter of ids: it lets through under one in ten other ids up to ten million wanted ones.
+_FILTER_WORDS = 1 << 20
 
 
 def one_per_key(
@@ -41,6 +43,18 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     return rows.join(wanted.select(*keys).distinct(), list(keys), "semi")
 
 
+def probably_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose integer ``key`` occurs in ``wanted`` and some others, without shuffling any of them.
+
+    Only a Bloom filter of at most ``_FILTER_WORDS`` rows is broadcast, however many keys are wanted.
+    """
+    word = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(_FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash(bigint({key}), {salt}))" for salt in range(3)))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == words["_word"]) & (words["_bits"].bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, "semi")
+
+
 def number_through(rows: DataFrame, piece: str, number: str) -> DataFrame:
     """Make a ``number`` that counts up within each ``piece`` count from 1 through all pieces. Only their sizes meet."""
     sizes = rows.groupBy(piece).agg(F.count("*").alias("_rows"), F.max(number).alias("_last"))

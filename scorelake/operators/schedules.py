@@ -10,7 +10,7 @@ from scorelake.functions.expressions import first_match, let, struct
 from scorelake.functions.html_readers import row_reader
 from scorelake.functions.text import strip_text
 from scorelake.functions.urls import schedule_path, site_of
-from scorelake.operators.fetches import IS_OK, newest_pages
+from scorelake.operators.fetches import IS_OK, newest, recent_pages
 from scorelake.operators.pages import parse_pages
 
 # The tag and data-stat of the three cells that make a table row a game.
@@ -60,9 +60,10 @@ def _lists_day(day: date) -> str:
 
 
 def games_on(schedule_fetches: DataFrame, day: date) -> DataFrame:
-    """Each site's games of ``day``, from the newest good copy of that month's schedule. No other page is parsed."""
-    pages = newest_pages(schedule_fetches.where(_lists_day(day))).select("url", "html")
-    games = extract_schedule(pages).where(f"game_date = {date_literal(day)}")
+    """Each site's games of ``day``, from the newest good copy of that month's schedule. No other month is parsed."""
+    on_day = f"filter({schedule_games('page')}, game -> game.game_date = {date_literal(day)}) AS games"
+    parsed = parse_pages(recent_pages(schedule_fetches.where(_lists_day(day))), SCHEDULE_READER, on_day)
+    games = newest(parsed).selectExpr("url", "inline(games)")
     return games.selectExpr(
         f"{site_of('url')} AS site", "game_seq", "url AS schedule_url", "game_date", "visitor", "home"
     )

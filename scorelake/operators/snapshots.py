@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from scorelake.functions.expressions import array, computed_once, first_match, literal, quoted, struct, text_array
 from scorelake.functions.text import to_number
 from scorelake.operators.columns import collect_columns, distinct_labels
+from scorelake.operators.fetches import newest, recent_pages
 from scorelake.operators.html_tables import read_grids
 from scorelake.operators.rows import lookup_join
 from scorelake.runtime import materialize
@@ -75,12 +76,21 @@ def pair_season_tables(pages: DataFrame, compat: bool = False) -> DataFrame:
 
     ``problem`` is ``missing_table`` or ``no_common_key`` for a page that cannot be joined.
     """
+    return materialize(_paired(pages, compat))
+
+
+def pair_newest_tables(season_fetches: DataFrame, compat: bool = False) -> DataFrame:
+    """``pair_season_tables`` for the newest good copy of each URL in a fetch log."""
+    return materialize(newest(_paired(recent_pages(season_fetches), compat)))
+
+
+def _paired(pages: DataFrame, compat: bool) -> DataFrame:
     per_game_names = _suffixed("per_game.names", "advanced.names", SUFFIXES[0])
     advanced_names = _suffixed(_without_key("advanced.names"), "per_game.names", SUFFIXES[1])
     tables = struct(per_game=f"grids['{PER_GAME_TABLE}']", advanced=f"grids['{ADVANCED_TABLE}']")
     problem = """CASE WHEN per_game IS NULL OR advanced IS NULL THEN 'missing_table'
         WHEN key_name IS NULL THEN 'no_common_key' END"""
-    return materialize(
+    return (
         read_grids(pages, (PER_GAME_TABLE, ADVANCED_TABLE), compat)
         .selectExpr("* EXCEPT (grids)", computed_once(tables))
         .selectExpr("*", f"{resolve_key('per_game.names', 'advanced.names')} AS key_name")

@@ -16,8 +16,8 @@ log = logging.getLogger(__name__)
 
 
 def _kept_seasons(index_fetches: DataFrame, min_year: int = links.FIRST_SEASON_YEAR) -> DataFrame:
-    pages = fetches.newest_pages(index_fetches).select("url", "html")
-    return links.filter_seasons(links.season_links(pages), min_year).select("url", "link_no", "href", "year")
+    seasons = links.newest_season_links(index_fetches)
+    return links.filter_seasons(seasons, min_year).select("url", "link_no", "href", "year")
 
 
 def box_score_links(schedule_fetches: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 from datetime import date
 
 from scorelake.operators import schedules
+from scorelake.operators.fetches import newest, recent_pages
 from scorelake.plans import crawl
 from scorelake.sources.lake import Lake
 from scorelake.sources.text_tables import UrlList
@@ -48,6 +49,13 @@ def test_box_score_list_is_appended_to_and_throttling_is_reported(spark, tmp_pat
     assert values(lake.table("throttled_pages").read(), "fetch_id") == [2]
 
 
+def test_a_large_log_spares_the_parser_its_older_copies(spark, no_broadcasts):
+    copies = [fetch(at, SITE, minute=-at) for at in range(500)] + [fetch(500, SITE, status=503)]
+    odd = [fetch(None, "https://b.example", minute=9), fetch(501, None)]
+    recent = recent_pages(frame(spark, "index_pages", copies + odd + odd))
+    assert recent.count() == 5 and values(newest(recent), "fetch_id") == [None, 0, 501]
+
+
 def test_games_are_numbered_within_their_date(spark):
     games = [
         ("Wed, Mar 5, 2025", "A", "B"),

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from scorelake.cli import batch_commands
+from scorelake.operators import links, snapshots
 from scorelake.plans import crawl, extraction, facts, ledger, models, seasons, serving
+from scorelake.sources.lake import read_input
 from tests.support import plan_of, setting
 
 
@@ -34,6 +36,23 @@ def test_picking_and_extracting_games_takes_one_shuffle_without_bodies(spark, ti
     assert plan.rindex("Sort ") < plan.index("ArrowEvalPython") and "html" not in plan[: plan.rindex("Sort ")]
 
 
+def test_newest_pages_are_picked_after_parsing(spark, tiny_dir, large_input, monkeypatch):
+    monkeypatch.setattr(snapshots, "materialize", lambda rows: rows)
+    for rows in (
+        links.newest_season_links(read_input(spark, tiny_dir, "index_pages")),
+        snapshots.pair_newest_tables(read_input(spark, tiny_dir, "season_pages")),
+        extraction.todays_games(spark, tiny_dir),
+    ):
+        after_parsing, before_parsing = plan_of(rows).split("ArrowEvalPython")
+        bodies, first_pass = before_parsing.split("BroadcastExchange")
+        assert "html#" not in after_parsing + first_pass and not re.search("Exchange|Sort", bodies)
+
+
+def test_links_are_read_in_one_pass(spark, tiny_dir, large_input):
+    plan = plan_of(crawl.box_score_links(read_input(spark, tiny_dir, "schedule_pages")))
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
 def test_the_table_functions_need_no_join(spark, tiny_dir, large_input):
     plan = plan_of(extraction.sql_page_extractors(spark, tiny_dir))
     assert plan.count("ArrowEvalPython") == 3 and "Join" not in plan
