@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.llm.arrays import offsets_of, portions, run_offsets
-from scorelake.operators.rows import MAX_SLICES, MIN_SLICE_ROWS, SALTED_KEYS
+from scorelake.operators.rows import MAX_SLICES, MIN_SLICE_ROWS, SALTED_KEYS, probably_matching
 from scorelake.runtime import new_work_dir, temporary_work_dir
 
 # While a result is staged: release its shuffle files when it is written, and hand Python small batches.
@@ -19,8 +19,6 @@ _STAGING_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
-# 64-bit words in a Bloom filter of ids: it lets through under one in ten other ids up to ten million listed ones.
-_FILTER_WORDS = 1 << 20
 
 
 def text_bytes() -> Column:
@@ -92,13 +90,9 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by
 def listed_documents(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The ``docs`` whose ``doc_id`` is ``listed``, by the same plan however long the list is.
 
-    A Bloom filter of at most ``_FILTER_WORDS`` rows stops nearly all other texts at the scan, before the exact join.
+    A Bloom filter of bounded size stops nearly all other texts at the scan, before the exact join.
     """
-    word = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(_FILTER_WORDS))
-    bits = F.expr(" | ".join(f"shiftleft(1L, hash(bigint(doc_id), {salt}))" for salt in range(3)))
-    words = listed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == words["_word"]) & (words["_bits"].bitwiseAND(bits) == bits)
-    return docs.join(F.broadcast(words), passes, "semi").join(listed.select("doc_id").hint("merge"), "doc_id", "semi")
+    return probably_matching(docs, listed, "doc_id").join(listed.select("doc_id").hint("merge"), "doc_id", "semi")
 
 
 def byte_offsets(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
