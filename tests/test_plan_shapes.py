@@ -8,7 +8,7 @@ from scorelake.cli import batch_commands
 from scorelake.operators import links, snapshots
 from scorelake.plans import crawl, extraction, facts, ledger, models, seasons, serving
 from scorelake.sources.lake import read_input
-from tests.support import plan_of, setting
+from tests.support import assert_same_rows, plan_of, records, setting
 
 
 @pytest.fixture
@@ -48,6 +48,14 @@ def test_newest_pages_are_picked_after_parsing(spark, tiny_dir, large_input, mon
         assert "html#" not in after_parsing + first_pass and not re.search("Exchange|Sort", bodies)
 
 
+@pytest.mark.parametrize("query", [crawl.discover_schedule_urls, extraction.todays_games, seasons.build_team_snapshot])
+def test_large_and_small_logs_give_the_same_newest_pages(spark, data_dir, request, query):
+    expected = records(query(spark, data_dir))
+    request.getfixturevalue("no_broadcasts")
+    assert expected
+    assert_same_rows(query(spark, data_dir), expected)
+
+
 def test_links_are_read_in_one_pass(spark, tiny_dir, large_input):
     plan = plan_of(crawl.box_score_links(read_input(spark, tiny_dir, "schedule_pages")))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
