@@ -3,20 +3,22 @@
 Block ``j`` of a source with share ``w`` is released at slot ``floor(j / w)`` and due before ``ceil((j + 1) / w)``.
 Each slot goes to the released block with the earliest deadline, which keeps every source less than one block away
 from its share after any number of slots. With whole weights that order repeats after their sum, so one period is
-worked out and every document finds its slot by arithmetic on its rank.
+worked out and every document finds its slot by arithmetic on its rank. With quotas the period is the whole mixture,
+and many tasks work it out together.
 """
 
 from collections.abc import Mapping
 from math import gcd
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorelake.llm.frames import hand_back, set_aside, shuffle_partitions, stage
+from scorelake.llm.deadlines import earliest_deadline_slots
+from scorelake.llm.frames import Scratch, hand_back, set_aside, shuffle_partitions, stage
 from scorelake.runtime import small_frame
 
-# The greatest sum of weights. It bounds the rows that are broadcast.
+# The greatest sum of a Mixture's weights. It bounds the rows that are broadcast.
 MAX_PERIOD = 1 << 16
 
 _EARLIEST_DEADLINE_FIRST = """
@@ -47,26 +49,30 @@ class Mixture(NamedTuple):
     block_size: int = 1
 
 
-def damped_mixture(docs: DataFrame, exponent: float = 0.5, period: int = 4096) -> Mixture:
-    """A mixture that needs no repeats: a source above the mean size counts as ``mean * (size / mean) ** exponent``.
+class Quotas(NamedTuple):
+    """A table of each ``source`` and its ``target``, the documents that it gives, and the ``total`` of the targets.
 
-    The mean is the geometric one over documents, which a long tail of tiny sources hardly moves. Weights sum to about
-    ``period``. Sources too small for one slot of it share the weight of ``None``, so at most ``period`` rows are
-    collected however many sources there are.
+    Every source is a stream of its own, null too, with its target as its weight and one document in a block.
+    """
+
+    targets: DataFrame
+    total: int
+
+
+def damped_mixture(docs: DataFrame, exponent: float = 0.5) -> Quotas:
+    """A mixture that needs no repeats: a source above the mean size gives ``mean * (size / mean) ** exponent`` rows.
+
+    That number is rounded up, and all other sources stay whole. The mean is the geometric one over documents, which
+    a long tail of tiny sources hardly moves. Only two numbers are collected however many sources there are.
     """
     sizes = stage(docs.groupBy(F.col("source").cast("string").alias("source")).count())
-    mean = sizes.selectExpr("round(exp(sum(count * ln(count)) / sum(count)), 2)").first()[0]
-    if mean is None:
-        return Mixture({})
-    targets = sizes.withColumn("target", F.least("count", F.ceil(mean * F.pow(F.col("count") / mean, exponent))))
-    total = targets.agg(F.sum("target")).first()[0]
-    period = min(period, total)
-    pooled = targets.groupBy(F.when(F.col("target") * period >= total, F.col("source"))).agg(F.sum("target"))
-    weights = {source: max(target * period // total, 1) for source, target in pooled.collect()}
-    return Mixture(weights, total * sum(weights.values()) // period)
-
-
-def schedule_sources(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
+    mean = sizes.selectExpr("round(exp(sum(count * ln(count)) / sum(count)), 2)").first()[0] or 1.0
+    target = F.least("count", F.ceil(mean * F.pow(F.col("count") / mean, exponent)))
+    targets = sizes.select("source", target.alias("target"))
+    return Quotas(targets, targets.agg(F.sum("target")).first()[0] or 0)
+
+
+def schedule_sources(docs: DataFrame, mixture: Mixture | Quotas, seed: int = 0) -> DataFrame:
     """Every row of ``docs`` with its place in the mixture.
 
     The results are its source's ``target_share``, its ``block`` in that source, the block's ``release``,
@@ -76,15 +82,14 @@ def schedule_sources(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFr
     weight has null places and is not selected; one that runs out before ``n_slots`` leaves its slots empty. Texts
     are not read. Input columns named like a result are replaced, and an empty table gives an empty result.
     """
+    if isinstance(mixture, Quotas):
+        return _schedule_quotas(docs, mixture, seed)
     spark, size = docs.sparkSession, mixture.block_size
     streams, weights = _streams(mixture)
     period = sum(weights)
     listed = [{"source": name, "own": streams.get(name), "listed": True} for name in mixture.weights]
     names = small_frame(spark, listed, "source string, own int, listed boolean")
-    draw = F.xxhash64("doc_id", F.lit(seed))
-    # Stripes are ranges of the draw, so a hot source is ranked by many tasks and ranks do not depend on their number.
-    stripe = F.shiftright(draw, 64 - shuffle_partitions(spark).bit_length())
-    rows = set_aside(docs, source=F.col("source").cast("string"), doc_id=F.col("doc_id"), draw=draw, stripe=stripe)
+    rows = set_aside(docs, source=F.col("source").cast("string"), **_drawn(docs, seed))
     rows = rows.join(F.broadcast(names), "source", "left")
     stream = F.when(F.col("listed"), F.col("own")).otherwise(F.lit(streams.get(None)))
     rows = rows.withColumn("stream", F.coalesce(stream, F.lit(-1)))
@@ -114,12 +119,60 @@ def schedule_sources(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFr
     )
 
 
-def mix_sources(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, mixture: Mixture | Quotas, seed: int = 0) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``schedule_sources`` selects, in the order of the mixture."""
     placed = schedule_sources(set_aside(docs, doc_id=F.col("doc_id"), source=F.col("source")), mixture, seed)
     return hand_back(placed.where("selected").orderBy("position"), docs)
 
 
+def _drawn(docs: DataFrame, seed: int) -> dict[str, Column]:
+    draw = F.xxhash64("doc_id", F.lit(seed))
+    # Stripes are ranges of the draw, so a hot source is ranked by many tasks and ranks do not depend on their number.
+    stripe = F.shiftright(draw, 64 - shuffle_partitions(docs.sparkSession).bit_length())
+    return {"doc_id": F.col("doc_id"), "draw": draw, "stripe": stripe}
+
+
+def _schedule_quotas(docs: DataFrame, quotas: Quotas, seed: int) -> DataFrame:
+    """``schedule_sources`` for quotas: a row is selected if its rank in its source is below that source's target."""
+    total = quotas.total
+    # A join key that sorts like the source, with null last.
+    stream = F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1"))
+    rows = set_aside(docs, stream=stream, **_drawn(docs, seed))
+    targets = quotas.targets.where("target > 0").select(stream.alias("stream"), "target")
+    # Decimals, because these products outgrow a long from three billion documents on.
+    times = {
+        "release": F.expr(f"cast(block AS decimal(19)) * {total} DIV target"),
+        "deadline": F.expr(f"(cast(block + 1 AS decimal(19)) * {total} + target - 1) DIV target"),
+    }
+    with Scratch(docs.sparkSession) as scratch:
+        before = F.sum("count").over(Window.partitionBy("stream").orderBy("stripe")) - F.col("count")
+        stripes = rows.groupBy("stream", "stripe").count().withColumn("before", before).join(targets, "stream", "left")
+        within = F.row_number().over(Window.partitionBy("stream", "stripe").orderBy("draw"))
+        blocks = rows.join(stripes, ["stream", "stripe"]).withColumn("within", within)
+        blocks = blocks.selectExpr("stream", "stripe", "within", "target", "before + within - 1 AS block")
+        blocks = scratch.stage(blocks)
+        jobs = blocks.where("block < target").withColumns(times).selectExpr("stream", "block AS turn", *times)
+        turns = earliest_deadline_slots(jobs, total, scratch).selectExpr("stream", "turn", "slot AS phase")
+        places = blocks.withColumn("turn", F.expr("block % target")).join(turns, ["stream", "turn"], "left")
+        place = f"struct(target, block, (block DIV target) * {total} + phase AS slot) AS place"
+        places = stage(places.selectExpr("stream", "stripe", "within", place))
+    # Rows meet their places in the shuffle that ranks them. A join would move the texts a second time.
+    both = rows.unionByName(places, allowMissingColumns=True).withColumn("is_row", F.isnull("place"))
+    rank = F.row_number().over(Window.partitionBy("stream", "stripe").orderBy(F.desc("is_row"), "draw", "doc_id"))
+    own = F.lag("place").over(Window.partitionBy("stream", "stripe").orderBy("within", "is_row"))
+    placed = both.withColumn("within", F.coalesce("within", rank)).withColumn("place", own).where("is_row")
+    return hand_back(
+        placed.select("*", "place.*"),
+        docs,
+        target_share=F.try_divide("target", F.lit(total)),
+        block=F.when(F.isnotnull("slot"), F.col("block")),
+        **times,
+        slot=F.col("slot"),
+        position=F.col("slot"),
+        selected=F.coalesce(F.col("block") < F.col("target"), F.lit(False)),
+    )
+
+
 def _streams(mixture: Mixture) -> tuple[dict[str | None, int], list[int]]:
     """A number for each source with weight, and the weights by that number in lowest terms."""
     if mixture.block_size < 1 or any(not isinstance(each, int) or each < 0 for each in mixture.weights.values()):

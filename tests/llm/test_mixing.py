@@ -1,5 +1,6 @@
 from collections import Counter
 from fractions import Fraction
+from math import ceil, exp, log, sqrt
 
 import pytest
 
@@ -60,14 +61,37 @@ def test_odd_rows_each_get_a_place(spark):
     assert {row.content for row in placed} == {"extra"}
 
 
-def test_damping_thins_the_hot_source_and_pools_tiny_ones(spark):
-    docs = documents(spark, {"hot": 900, "a": 140, "b": 140, None: 11} | {f"tiny{at}": 1 for at in range(9)})
-    mixture = damped_mixture(docs, period=100)
-    assert set(mixture.weights) == {"hot", "a", "b", None}
-    mixed = mix_sources(docs, mixture)
-    order = [row.source if row.source in mixture.weights else None for row in mixed.collect()]
-    assert mixed.columns == docs.columns and greatest_lag(order, mixture.weights) < 1
-    assert 685 <= order.count("hot") <= 695 and order.count("a") >= 135
+def test_damping_thins_only_the_hot_source(spark):
+    sizes = {"hot": 900, "a": 140, "b": 140, None: 11} | {f"tiny{at}": 1 for at in range(9)}
+    docs, targets = documents(spark, sizes), sizes | {"hot": 693}
+    mixed = mix_sources(docs, damped_mixture(docs))
+    order = [row.source for row in mixed.collect()]
+    assert mixed.columns == docs.columns and greatest_lag(order, targets) < 1
+    assert Counter(order) == targets
+
+
+def test_many_equal_sources_stay_whole(spark):
+    sizes = {f"site{at:04}": 5 for at in range(1400)}
+    docs = documents(spark, sizes)
+    assert [row.source for row in mix_sources(docs, damped_mixture(docs)).collect()] == list(sizes) * 5
+
+
+def test_a_long_damped_mixture_is_served_earliest_deadline_first(spark):
+    sizes = {"hot": 15_000, "warm": 4001, "mild": 1777} | {f"site{at}": 1 + at * at % 211 for at in range(40)}
+    docs = documents(spark, sizes)
+    rows = sorted(schedule_sources(docs, damped_mixture(docs)).collect(), key=lambda row: row.slot)
+    mean = exp(sum(size * log(size) for size in sizes.values()) / len(rows))
+    targets = sizes | {"hot": ceil(sqrt(mean * sizes["hot"]))}
+    expected = list(enumerate(earliest_deadline_first(targets, sum(targets.values()))))
+    assert [(row.position, row.source) for row in rows if row.selected] == expected
+    assert len({row.slot for row in rows}) == sum(sizes.values())
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+
+
+def test_damping_gives_repeated_and_null_ids_a_place_each(spark):
+    docs = frame(spark, [(None, "x", "a"), (None, None, None), (6, "x", "a"), (6, "x", "a"), (7, "", "")])
+    rows = sorted(schedule_sources(docs, damped_mixture(docs)).collect(), key=lambda row: row.slot)
+    assert [(row.slot, row.source) for row in rows if row.selected] == list(enumerate(["a", "a", "", "a", None]))
 
 
 def test_an_empty_table(spark):
