@@ -1,14 +1,16 @@
 """Removal of boilerplate lines by their templates, in built-in functions only.
 
 Lines are parsed like log messages in a tree of fixed depth (He et al. 2017): first by their number of tokens, then by
-their leading tokens. Tokens with a digit are variable from the start. Within a leaf, a token is constant if enough of
-the leaf's different lines have it in the same place, and the other places are variable fields. That rule does not
-depend on the order of the lines, unlike growing the tree line by line, so every leaf is an aggregation.
+their leading tokens. Tokens with a digit are variable from the start. A token's support is the number of its leaf's
+different lines that have it in the same place, and it is shared if that is two or more. A line stands for several
+templates, whose constants are: its best supported tokens; all its shared tokens; and all of those but any one. No
+share of the leaf is asked for, so a leaf can hold any number of templates, and lines that differ in one place meet
+whatever else it holds. Unlike growing the tree line by line, this does not depend on the order of the lines.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelake.llm.frames import Scratch, hand_back, salted_join, set_aside, stage
@@ -18,13 +20,12 @@ from scorelake.llm.frames import Scratch, hand_back, salted_join, set_aside, sta
 class LineDedup:
     """A template is boilerplate once ``min_documents`` documents hold it.
 
-    The tree branches on ``leading_tokens`` tokens. A token is constant if at least two and ``field_percent`` of its
-    leaf's different lines have it. A line with under ``constant_percent`` constant tokens is its own template.
+    The tree branches on ``leading_tokens`` tokens. At least ``constant_percent`` of a template's tokens are constant,
+    and a line with fewer shared tokens than that is its own template.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
-    field_percent: int = 20
     constant_percent: int = 70
 
 
@@ -42,12 +43,7 @@ def drop_template_lines(docs: DataFrame, settings: LineDedup = LineDedup()) -> D
         lines = _parsed_lines(rows, settings.leading_tokens)
         leaves = lines.groupBy("leaf").agg(F.expr("count(*) AS n_rows")).where(f"n_rows >= {settings.min_documents}")
         lines = scratch.stage(_join(lines, scratch.stage(leaves), "leaf").withColumn("shape_id", F.xxhash64("shape")))
-        typed = scratch.stage(_join(lines.drop("shape"), _templates(lines, settings, scratch), "leaf", "shape_id"))
-        spread = typed.groupBy("leaf", "template").agg(
-            F.expr("count(*) AS n_rows"), F.expr("count(DISTINCT document) AS documents")
-        )
-        recurring = scratch.stage(spread.where(f"documents >= {settings.min_documents}"))
-        dropped = _join(typed, recurring, "leaf", "template").groupBy("document")
+        dropped = _join(lines.drop("shape"), _boilerplate(lines, settings, scratch), "shape_id").groupBy("document")
         dropped = stage(dropped.agg(F.expr("sort_array(collect_set(line_no)) AS dropped")))
     cut = rows.join(dropped, "document", "left").withColumn("lines", F.split("text", "\n"))
     left = F.expr(r"array_join(transform(array_except(sequence(0, size(lines) - 1), dropped), at -> lines[at]), '\n')")
@@ -79,20 +75,41 @@ def _shape(line: Column) -> Column:
     return F.when(untidy, masked).otherwise(line)
 
 
+def _boilerplate(lines: DataFrame, settings: LineDedup, scratch: Scratch) -> DataFrame:
+    """(shape_id, n_rows) for the different lines that stand for a recurring template."""
+    templates, enough = _templates(lines, settings, scratch), settings.min_documents
+    # A line's further documents cannot change whether any of its templates has enough.
+    number = F.row_number().over(Window.partitionBy("shape_id").orderBy("document"))
+    holders = lines.select("shape_id", "document").distinct().withColumn("number", number).where(f"number <= {enough}")
+    held = templates.select("shape_id", "template").join(holders, "shape_id").groupBy("template")
+    spread = held.agg(F.expr("count_if(number = 1) AS n_rows"), F.expr("count(DISTINCT document) AS documents"))
+    recurring = scratch.stage(spread.where(f"documents >= {enough}"))
+    found = salted_join(templates, recurring, ["template"], ["shape_id"])
+    return scratch.stage(found.select("shape_id", "n_rows").distinct())
+
+
 def _templates(lines: DataFrame, settings: LineDedup, scratch: Scratch) -> DataFrame:
-    """The template of each different line of each leaf, named by a hash of its constant tokens and their places."""
+    """The templates of each different line, named by the XOR of the hashes of their constant tokens in their places."""
     shapes = lines.groupBy("leaf", "shape_id", "shape").agg(F.expr("count(*) AS n_rows"))
-    fields = "transform(split(shape, ' '), (token, place) -> xxhash64(place, token)) AS fields"
-    shapes = scratch.stage(shapes.selectExpr("leaf", "shape_id", "n_rows", fields))
-    sizes = shapes.groupBy("leaf").agg(F.expr("count(*) AS n_rows"))
-    support = shapes.selectExpr("leaf", "explode(fields) AS field").groupBy("leaf", "field").count().where("count > 1")
-    # The share bounds a leaf's constants at 100 / field_percent for each place, however many lines it has.
-    constant = support.join(sizes, "leaf").where(f"100 * count >= {settings.field_percent} * n_rows")
-    leaves = sizes.join(constant.groupBy("leaf").agg(F.expr("collect_list(field) AS constants")), "leaf", "left")
-    counted = shapes.withColumnRenamed("n_rows", "n_lines")
-    matched = salted_join(counted, scratch.stage(leaves), ["leaf"], ["shape_id"]).withColumn(
-        "fixed", F.array_intersect("fields", "constants")
+    fields = "transform(split(shape, ' '), (token, place) -> xxhash64(leaf, place, token)) AS fields"
+    shapes = shapes.selectExpr("shape_id", "n_rows", fields)
+    needed = f"int(greatest(({settings.constant_percent}L * size(fields) + 99) DIV 100, 1)) AS needed"
+    shapes = scratch.stage(shapes.selectExpr("*", needed))
+    tokens = shapes.selectExpr("shape_id", "posexplode(fields) AS (place, field)")
+    support = scratch.stage(tokens.groupBy("field").agg(F.expr("count(*) AS n_rows")).where("n_rows > 1"))
+    supported = salted_join(tokens, support.selectExpr("*", "n_rows AS support"), ["field"], ["shape_id"])
+    ranked = supported.groupBy("shape_id").agg(
+        F.expr("sort_array(collect_list(struct(-support, place, field))).field AS shared")
+    )
+    named = shapes.drop("fields").join(ranked, "shape_id", "left").withColumns(
+        {"whole": _xor(F.col("shared")), "best": _xor(F.slice("shared", 1, F.col("needed")))}
     )
-    general = f"100 * array_size(fixed) >= {settings.constant_percent} * size(fields)"
-    template = f"if({general}, xxhash64(fixed), shape_id) AS template"
-    return scratch.stage(matched.selectExpr("leaf", "shape_id", "n_lines AS n_rows", template))
+    templates = """CASE
+      WHEN array_size(shared) > needed THEN concat(array(best, whole), transform(shared, field -> whole ^ field))
+      WHEN array_size(shared) = needed THEN array(whole)
+      ELSE array(shape_id) END"""
+    return scratch.stage(named.selectExpr("shape_id", "n_rows", f"explode({templates}) AS template"))
+
+
+def _xor(fields: Column) -> Column:
+    return F.aggregate(fields, F.lit(0).cast("long"), lambda name, field: name.bitwiseXOR(field))

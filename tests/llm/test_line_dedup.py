@@ -13,19 +13,20 @@ def brute_force(rows, settings=LineDedup()):
     leaves, templates, holders = defaultdict(set), {}, defaultdict(set)
     for tokens in {shape(line) for _, text in rows for line in (text or "").split("\n")} - {()}:
         leaves[len(tokens), tokens[: settings.leading_tokens]].add(tokens)
-    for shapes in leaves.values():
+    for leaf, shapes in leaves.items():
         support = Counter(field for tokens in shapes for field in enumerate(tokens))
-        least = max(2, settings.field_percent * len(shapes) / 100)
         for tokens in shapes:
-            fixed = tuple(token if support[place, token] >= least else None for place, token in enumerate(tokens))
-            general = 100 * (len(fixed) - fixed.count(None)) >= settings.constant_percent * len(tokens)
-            templates[tokens] = fixed if general else tokens
+            shared = sorted((field for field in enumerate(tokens) if support[field] > 1), key=lambda f: -support[f])
+            needed, whole = -(-settings.constant_percent * len(tokens) // 100), frozenset(shared)
+            choices = [frozenset(shared[:needed]), whole, *(whole - {field} for field in shared)]
+            templates[tokens] = [(leaf, fixed) for fixed in choices if len(fixed) >= needed] or [tokens]
     for row in rows:
         for tokens in filter(None, map(shape, (row[1] or "").split("\n"))):
-            holders[templates[tokens]].add(tuple(row))
+            for template in templates[tokens]:
+                holders[template].add(tuple(row))
     for doc_id, text in rows:
         lines = [] if text is None else text.split("\n")
-        spread = [len(holders[templates.get(shape(line))]) for line in lines]
+        spread = [max((len(holders[each]) for each in templates.get(shape(line), [])), default=0) for line in lines]
         gone = [at for at, documents in enumerate(spread) if documents >= settings.min_documents]
         left = "\n".join(line for at, line in enumerate(lines) if at not in gone)
         yield doc_id, None if text is None else left, len(lines), gone
@@ -48,6 +49,23 @@ def test_variable_fields_are_generalised_and_odd_rows_survive(spark):
     assert cleaned.columns == [*frame(spark, []).columns, "n_lines", "dropped_lines"]
 
 
+def test_a_crowded_leaf_loses_no_template(spark):
+    # Made-up forum and log lines.
+    names = sorted(set(words(1, 300)))
+    recurring = [f"Posted by {name} in the general forum" for name in names]
+    recurring += [f"Posted by {name} on{kind} at{kind} to{kind} for{kind}" for kind in names[:40] for name in names[:5]]
+    recurring += [
+        f"Session of {names[at]} was{kind} by{kind} in{kind} {names[-at]}" for kind in "abcdefgh" for at in range(30)
+    ]
+    recurring += ["Posted by Ann under this old thread", "Posted by Bob under this old thread"] * 3
+    others = [f"Posted by {prose(seed, 5)}" for seed in range(2000)]
+    others += [f"Posted by {name} from only four documents" for name in names[:4]]
+    rows = list(enumerate(recurring + others))
+    found = collected(drop_template_lines(frame(spark, rows)), "doc_id", "text", "n_lines", "dropped_lines")
+    assert [text for _, text, _, _ in sorted(found)] == [""] * len(recurring) + others
+    assert found == in_order(brute_force(rows))
+
+
 def test_the_documents_table(spark, tiny_dir):
     expected = brute_force(read_documents(spark, tiny_dir).select("doc_id", "text").collect())
     found = collected(without_template_lines(spark, tiny_dir), "*")
