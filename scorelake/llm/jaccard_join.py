@@ -203,7 +203,8 @@ def _place(members: DataFrame, large: DataFrame, level: int, percent: int) -> Da
     """The members of large regions with their Voronoi ``cells``, found slice by slice around the same pivots.
 
     The first pivot is the member that reaches farthest, which in a group of near copies links with the most. Copies
-    of a pivot have no other links than it has, and go to no cell.
+    of a pivot have no other links than it has, and go to no cell. As pivots are not compared again, each slice adds
+    a row with just ``doc_id`` and ``label`` for every pivot that it connects to an earlier one.
     """
 
     def place(rows: pa.Table, pivots: pa.Table) -> pa.Table:
@@ -213,9 +214,12 @@ def _place(members: DataFrame, large: DataFrame, level: int, percent: int) -> Da
         distances = region.measure(np.arange(len(both)), np.arange(len(pivots)))
         region.join(both["is_inner"].to_numpy())
         cells = (voronoi_cells(distances, percent) & distances.all(axis=1, keepdims=True))[len(pivots) :]
-        placed = rows.drop_columns(["slice", "label"])
-        placed = placed.append_column("label", pa.array(labels[region.leaders[len(pivots) :]]))
-        return placed.append_column("cells", listed(np.nonzero(cells)[1], offsets_of(cells.sum(axis=1))))
+        joined = labels[region.leaders]
+        placed = rows.drop_columns(["slice", "label"]).append_column("label", pa.array(joined[len(pivots) :]))
+        placed = placed.append_column("cells", listed(np.nonzero(cells)[1], offsets_of(cells.sum(axis=1))))
+        bridged = np.flatnonzero((joined != labels)[: len(pivots)])
+        links = pa.table({"doc_id": both["doc_id"].take(bridged), "label": joined[bridged]})
+        return pa.concat_tables([placed, links], promote_options="default")
 
     slices = large.selectExpr("region", "n_rows", "ceil(total) AS slices")
     rows = salted_join(members, slices, ["region"], ["doc_id"]).withColumn("draw", F.xxhash64("doc_id", F.lit(level)))

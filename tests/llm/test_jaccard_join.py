@@ -62,6 +62,16 @@ def test_large_regions_are_split_and_tiled_without_losing_a_link(spark):
     assert result(spark, rows, task_documents=12, block_bytes=20_000) == brute_force(rows)
 
 
+def test_a_pivot_keeps_its_only_link_when_another_slice_finds_it(spark):
+    # Both ends link only with the whole text. That has the smallest id, so the three meet in one region alone.
+    texts = []
+    for group in range(100):
+        whole = [f"g{group}w{at}" for at in range(20)]
+        texts += [" ".join(own) for own in (whole, whole[:16], whole[4:])]
+    rows = list(enumerate(texts))
+    assert result(spark, rows, shingle_words=1, task_documents=2) == brute_force(rows, 1)
+
+
 @pytest.mark.parametrize("percent", [50, 80])
 def test_sets_of_all_sizes_over_a_small_vocabulary(spark, percent):
     draw, vocabulary = random.Random(percent), words(4, 40)
