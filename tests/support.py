@@ -102,11 +102,15 @@ def _row_order(row):
 
 @contextmanager
 def setting(spark, key, value):
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def without_broadcasts(spark):
