@@ -68,14 +68,25 @@ def count_keys(
     ``keys_of`` gives a block's distinct, evenly spread keys in ascending order and how often it holds each. Whatever
     the size of the corpus, a receiver gets about as many keys as a block has, and a hot key about ``fan_in`` times.
     """
+    return count_row_keys(blocks, lambda row: keys_of(_unpack(row, 0).texts), scratch, fan_in)
+
+
+def count_row_keys(
+    blocks: DataFrame,
+    keys_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
+    scratch: Scratch,
+    fan_in: int = FAN_IN,
+) -> DataFrame:
+    """``count_keys`` for blocks of any layout: ``keys_of`` gets each row, which has its own number in ``block``."""
     if fan_in < 2:
         raise ValueError("A receiver must combine at least two senders")
     level = _Level(max(blocks.count(), 1), fan_in)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (_unpack(batch, at) for batch in batches for at in range(len(batch))):
-            draw = int(mix(np.array([block.number], np.uint64))[0])
-            yield from level.packets(block.number, draw, *keys_of(block.texts)).to_batches()
+        for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            number = row["block"][0].as_py()
+            draw = int(mix(np.array([number], np.uint64))[0])
+            yield from level.packets(number, draw, *keys_of(row)).to_batches()
 
     with Scratch(blocks.sparkSession) as levels:
         answers = _answers(blocks.mapInArrow(send, _PACKET), level, levels)
@@ -87,6 +98,11 @@ def frequency_classes(answers: pa.Table) -> np.ndarray:
     return Texts.of(answers.sort_by("receiver")["classes"]).data
 
 
+def least_class(count: int) -> int:
+    """The frequency class that a key reaches for sure if the corpus holds it ``count`` times."""
+    return int(np.ceil(4 * np.log2(np.clip(count, 1.0, np.iinfo(np.uint8).max))))
+
+
 class _Level(NamedTuple):
     """One step of the count. Each of ``ranges_below`` key ranges has ``senders``, which are dealt into bands.
 
