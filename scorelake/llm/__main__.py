@@ -18,6 +18,9 @@ JOBS = (
     queries.source_schedule,
     queries.sampled_segmentations,
     queries.stored_token_ids,
+    queries.whitened_embeddings,
+    queries.best_collocations,
+    queries.learned_quality,
 )
 
 

@@ -6,20 +6,23 @@ The constants state some results in DuckDB's SQL, for tests.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelake.llm.collocations import mine_collocations, top_collocations
 from scorelake.llm.exact_dedup import mark_exact_copies
-from scorelake.llm.frames import listed_documents
+from scorelake.llm.frames import listed_documents, stage
 from scorelake.llm.jaccard_join import jaccard_components
 from scorelake.llm.line_dedup import drop_template_lines
 from scorelake.llm.mixing import damped_mixture, schedule_sources
 from scorelake.llm.piece_lattice import PieceModel
 from scorelake.llm.pseudonyms import content_key, pseudonymize
 from scorelake.llm.quality import QualityModel, fit_quality_model, judge_quality
+from scorelake.llm.quality_classifier import measure_documents, score_quality, train_quality_classifier
 from scorelake.llm.sampled_pieces import sample_pieces
 from scorelake.llm.suffix_dedup import remove_repeated_spans
 from scorelake.llm.token_files import read_token_files, write_token_files
+from scorelake.llm.whitening import fit_whitening, identity_error, whiten
 from scorelake.runtime import new_work_dir
 
 # Spark hides settings with "secret" in their name from its logs.
@@ -53,6 +56,35 @@ WITH RECURSIVE split AS (
 SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = reached.doc_id) AS n_shingles, min(other) AS component_id
 FROM reached GROUP BY doc_id
 """
+BEST_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+  SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+  )), '[^\x20\x09]+') AS words
+  FROM documents
+), seen AS (
+  SELECT lang, unnest([words[i + 1 : i + size] FOR i IN range(len(words) - size + 1)]) AS words
+  FROM pieces, range(1, 5) AS sizes (size)
+), counts AS (
+  SELECT lang, words, count(*) AS a FROM seen GROUP BY ALL HAVING a >= 30
+), longer AS (
+  SELECT lang, words[first : last] AS words, max(a) AS a FROM counts, range(1, 4) AS f (first), range(2, 5) AS l (last)
+  WHERE last <= len(counts.words) AND last - first + 1 BETWEEN 2 AND len(counts.words) - 1 GROUP BY ALL
+), cuts AS (
+  SELECT lang, words, counts.a, unnest(range(1, len(words))) AS k FROM counts LEFT JOIN longer USING (lang, words)
+  WHERE 100 * coalesce(longer.a, 0) < 80 * counts.a
+), weakest AS (
+  SELECT cuts.lang, array_to_string(cuts.words, ' ') AS phrase, cuts.a, head.a AS l, rest.a AS r,
+         (2000000::HUGEINT * cuts.a // (l + r))::BIGINT AS score
+  FROM cuts JOIN counts AS head ON (head.lang, head.words) = (cuts.lang, cuts.words[: k])
+            JOIN counts AS rest ON (rest.lang, rest.words) = (cuts.lang, cuts.words[k + 1 :])
+  QUALIFY row_number() OVER (PARTITION BY cuts.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM weakest JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
 
 
 def read_documents(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -136,5 +168,80 @@ def sampled_segmentations(spark: SparkSession, input_dir: str, tokenizer_dir: st
     return sample_pieces(read_documents(spark, input_dir), piece_model(tokenizer_dir))
 
 
+def whitened_embeddings(spark: SparkSession, input_dir: str, components: int = 8) -> DataFrame:
+    """The leading whitened coordinates of ``embeddings.parquet``, one row for each usable vector and ``component``.
+
+    Entries are first put on a grid of 1/1024 with a large offset, so that every engine starts from the same whole
+    numbers and careless centring would show. ``deviation`` is the squared distance from the mean, times ``n`` squared.
+    It outgrows a long at some millions of vectors and is then null; ``wide_deviation`` holds 38 digits.
+    """
+    on_grid = f"transform(embedding, c -> if(abs(c) < {1 << 52}, floor(1024 * double(c)) + 100000, NULL))"
+    vectors = spark.read.parquet(f"{input_dir}/embeddings.parquet").selectExpr("vec_id", f"{on_grid} AS embedding")
+    model = fit_whitening(vectors, components)
+    whitened = stage(whiten(vectors, model)).where("whitened IS NOT NULL")
+    rows = whitened.withColumn("wide_deviation", _scaled_deviation(whitened, model.count))
+    return rows.select("vec_id", "wide_deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        F.expr(f"bigint(if(wide_deviation < {1 << 63}, wide_deviation, NULL)) AS deviation"),
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(identity_error(whitened, len(model.variances))).alias("identity_error"),
+        "wide_deviation",
+    )
+
+
+def best_collocations(spark: SparkSession, input_dir: str, limit: int = 2000) -> DataFrame:
+    """Each language's ``limit`` most cohesive phrases of two to four words that occur thirty times or more.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the parts of its weakest cut, and ``n`` all words of the language.
+    """
+    return top_collocations(mine_collocations(read_documents(spark, input_dir)), limit).selectExpr(
+        "lang",
+        "bigint(rank) AS rank",
+        "phrase",
+        "occurrences AS a",
+        "first_occurrences AS l",
+        "rest_occurrences AS r",
+        "total_words AS n",
+        "score",
+    )
+
+
+def learned_quality(spark: SparkSession, input_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Each document's probability of good quality, learned from ``labels.parquet``, and whether it is predicted good.
+
+    The labels of a fifth of the ids, those ``held_out``, are not learned from, so they can measure the scores.
+    """
+    held_out = F.expr("crc32(string(doc_id)) % 5 = 0")
+    measured = stage(measure_documents(read_documents(spark, input_dir)).select("doc_id", "statistics"))
+    labels = spark.read.parquet(f"{input_dir}/labels.parquet").where(~held_out).select("doc_id", "quality")
+    scored = score_quality(measured, train_quality_classifier(measured.join(labels, "doc_id")))
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def _scaled_deviation(vectors: DataFrame, n: int) -> Column:
+    """The sum of ``(n * x - S) ** 2`` over a vector's whole entries x, where S is their sum over all ``n`` vectors.
+
+    With S = n * base + rest and y = x - base, longs hold the sums over y, and only their last step needs decimals.
+    """
+    entries = vectors.select(F.posexplode("embedding")).groupBy("pos").agg(F.sum(F.col("col").cast("decimal(19)")))
+    parts = [divmod(int(total), n) for _, total in sorted(entries.collect())]
+    bases, rests = (F.lit([part[side] for part in parts]).cast("array<long>") for side in range(2))
+    offsets = F.zip_with("embedding", bases, lambda entry, base: F.try_subtract(entry, base))
+
+    def wide(number: int) -> Column:
+        return F.lit(str(number)).cast("decimal(38)")
+
+    def term(factor: int, others: Column) -> Column:
+        products = F.zip_with(offsets, others, lambda one, other: F.try_multiply(one, other))
+        total = F.aggregate(products, F.lit(0).cast("long"), lambda so_far, product: F.try_add(so_far, product))
+        return F.try_multiply(wide(factor), total)
+
+    return term(n * n, offsets) - term(2 * n, rests) + wide(sum(rest * rest for _, rest in parts))
+
+
 def _tokenizer_file(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
