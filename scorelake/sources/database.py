@@ -1,173 +1,151 @@
-"""Tables in a relational database, reached over JDBC."""
+"""Tables in a relational database: reading them, or only some of their rows, over many connections, and filling them."""
 
-import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from urllib.parse import unquote, urlsplit
+from collections.abc import Sequence
+from itertools import batched, pairwise
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from scorelake.functions.expressions import quoted
-from scorelake.functions.text import finite
-from scorelake.runtime import is_local
-from scorelake.sources.filesystem import Folder
+from scorelake.functions.expressions import quoted, text_array
+from scorelake.sources.jdbc import PREFIX_UNITS, Database, working_name
 
-# Rows per exchange with the database.
-CHUNK_ROWS = 1000
-_STAGING_TRIES = 3
-# How the databases that lack ALTER TABLE ... RENAME TO rename a table, by the name in their JDBC address.
-_RENAME = {
-    **dict.fromkeys(("db2", "derby", "teradata"), "RENAME TABLE {old} TO {bare}"),
-    **dict.fromkeys(("mariadb", "mysql"), "RENAME TABLE {old} TO {new}"),
-    "sqlserver": "EXEC sp_rename '{old}', '{bare}'",
-}
+# A text of so many code points is its own prefix.
+SHORT_TEXT = PREFIX_UNITS // 2
+# A lookup names so many keys in one query, and makes so many queries if an index answers them.
+KEYS_PER_QUERY = 500
+INDEXED_QUERIES = 200
 
-
-def embedded_database_url(spark: SparkSession, folder: str) -> str:
-    """The address of a Derby database that lives in ``folder`` and runs inside this process, with no server."""
-    if not is_local(spark):
-        raise ValueError("Executors cannot reach an embedded database; give the JDBC address of a shared one")
-    return f"jdbc:derby:{unquote(urlsplit(Folder(spark, folder).uri()).path)};create=true"
+# The JDBC types LONGVARCHAR, LONGNVARCHAR, CLOB and NCLOB, which not every database compares or sorts.
+_LARGE_TEXT_TYPES = (-1, -16, 2005, 2011)
 
 
 class DatabaseTable:
-    """One table of the database at ``url``. Database errors fail the job.
-
-    ``properties`` holds the credentials and any further JDBC options. ``connections`` limits how many tasks
-    talk to the database at once.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        url: str,
-        name: str,
-        properties: Mapping[str, str] | None = None,
-        connections: int = 8,
-    ):
-        self.spark = spark
-        self.url = url
+    """One table or view. Its columns may be named in any case."""
+
+    def __init__(self, database: Database, name: str):
+        self.database = database
         self.name = name
-        self.connections = connections
-        self._properties = {"batchsize": str(CHUNK_ROWS), "fetchsize": str(CHUNK_ROWS), **(properties or {})}
-        self._dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(url)
 
     def exists(self) -> bool:
-        jdbc, jvm = "org.apache.spark.sql.execution.datasources.jdbc", self.spark._jvm
-        settings = jvm.PythonUtils.toScalaMap({**self._properties, "url": self.url, "dbtable": self.name})
-        options = getattr(jvm, f"{jdbc}.JdbcOptionsInWrite")(settings)
-        with self._connection() as connection:
-            return getattr(jvm, f"{jdbc}.JdbcUtils").tableExists(connection, options)
+        return self.database.holds(self.name)
+
+    def spelled(self, *columns: str) -> list[str]:
+        """The columns as statements must name them."""
+        own = {name.lower(): name for name in self.read().columns}
+        return [self.database.quote(own.get(name.lower(), name)) for name in columns]
+
+    def is_large_text(self, column: str) -> bool:
+        with self.database.connection() as connection:
+            query = f"SELECT {self.spelled(column)[0]} FROM {self.name} WHERE 1 = 0"
+            return connection.createStatement().executeQuery(query).getMetaData().getColumnType(1) in _LARGE_TEXT_TYPES
+
+    def is_indexed(self, column: str) -> bool:
+        """Whether an index finds the rows with a given value in ``column``."""
+        with self.database.connection() as connection:
+            about, name = connection.getMetaData(), self.name
+            if about.storesUpperCaseIdentifiers() or about.storesLowerCaseIdentifiers():
+                name = name.upper() if about.storesUpperCaseIdentifiers() else name.lower()
+            schema, _, table = name.rpartition(".")
+            indexes, leading = about.getIndexInfo(None, schema or None, table, False, True), set()
+            while indexes.next():
+                if indexes.getInt("ORDINAL_POSITION") == 1:
+                    leading.add((indexes.getString("COLUMN_NAME") or "").lower())
+        return column.lower() in leading and not self.is_large_text(column)
 
     def append(self, rows: DataFrame) -> None:
-        """Insert ``rows``, all or none, creating the table if it is absent. NaN and infinity become null."""
+        """Insert ``rows``, all or none, creating the table if it is absent. NaN and infinity become null.
+
+        One statement copies them from a staging table. ``database_loads`` adds large loads without that.
+        """
         if not self.exists():
             self.replace(rows)
             return
-        with self._staged(rows) as staging:
-            self._execute(self._copy(staging, rows.columns), f"DROP TABLE {staging}")
+        with self.database.staged(rows, self.name) as staging:
+            self.database.execute(self.insert_from(staging, rows.columns), f"DROP TABLE {staging}")
+
+    def insert_from(self, source: str, columns: Sequence[str]) -> str:
+        """The statement that copies ``columns`` from a table that Spark has created."""
+        given = ", ".join(map(self.database.quote, columns))
+        return f"INSERT INTO {self.name} ({', '.join(self.spelled(*columns))}) SELECT {given} FROM {source}"
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the table's rows and columns by renaming a full staging table. The old table is dropped last."""
-        old = self._working_table() if self.exists() else None
-        with self._staged(rows) as staging:
+        database, old = self.database, working_name(self.name) if self.exists() else None
+        with database.staged(rows, self.name) as staging:
             try:
-                self._execute(*([self._rename(self.name, old.name)] if old else []), self._rename(staging, self.name))
+                database.execute(*([self.rename(self.name, old)] if old else []), self.rename(staging, self.name))
             except Exception:
                 # Some databases commit each rename at once.
-                if old and old.exists():
-                    self._execute(self._rename(old.name, self.name))
+                if old and database.holds(old):
+                    database.execute(self.rename(old, self.name))
                 raise
         if old:
-            self._execute(f"DROP TABLE {old.name}")
+            database.execute(f"DROP TABLE {old}")
+
+    def rename(self, old: str, new: str) -> str:
+        return self.database.dialect.rename.format(old=old, new=new, bare=new.rpartition(".")[2])
+
+    def read(self, split_by: Sequence[str] = ()) -> DataFrame:
+        """The whole table, shared among the connections by the remainders of the integer columns ``split_by``.
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace all rows in one transaction, keeping the table's own types, indexes and grants."""
-        with self._staged(rows) as staging:
-            self._execute(f"DELETE FROM {self.name}", self._copy(staging, rows.columns), f"DROP TABLE {staging}")
+        Remainders of several columns stay even where ranges of one column, such as a date, would not.
+        """
+        if not split_by:
+            return self.database.read(self.name)
+        count = self.database.connections
+        total = " + ".join(f"{{fn MOD(COALESCE({name}, 0), {count})}}" for name in self.spelled(*split_by))
+        return self.database.read(self.name, [f"ABS({{fn MOD({total}, {count})}}) = {each}" for each in range(count)])
 
     def read_ranges(self, column: str) -> DataFrame:
         """The whole table, shared among the connections by ranges of an indexed integer or date column."""
-        name = self._dialect.quoteIdentifier(column)
-        low, high = self._first_row(f"SELECT MIN({name}) AS low, MAX({name}) AS high FROM {self.name}")
+        (name,), database = self.spelled(column), self.database
+        low, high = database.read(f"(SELECT MIN({name}) AS low, MAX({name}) AS high FROM {self.name}) extent").first()
         if low is None:
             return self.read()
-        ranges = {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
-        return self.spark.read.options(**ranges).jdbc(self.url, self.name, properties=self._properties)
+        bounds = {"lowerBound": low, "upperBound": high, "numPartitions": database.connections}
+        return database.read(self.name, partitionColumn=column, **bounds)
 
-    def read(self, split_by: Sequence[str] = ()) -> DataFrame:
-        """The whole table, shared among the connections by the remainders of the integer columns ``split_by``.
+    def read_text_ranges(self, column: str, **equal: int) -> DataFrame:
+        """The rows with the ``equal`` values, shared evenly among the connections by ranges of a text ``column``.
 
-        Remainders of several columns stay even where ranges of one column, such as a date, would not.
+        The database applies the filter, and picks and compares the bounds, so its collation does not matter.
         """
-        if not split_by:
-            return self.spark.read.jdbc(self.url, self.name, properties=self._properties)
-        total = " + ".join(self._remainder(f"COALESCE({self._dialect.quoteIdentifier(name)}, 0)") for name in split_by)
-        shares = [f"ABS({self._remainder(total)}) = {share}" for share in range(self.connections)]
-        return self.spark.read.jdbc(self.url, self.name, predicates=shares, properties=self._properties)
-
-    def _remainder(self, value: str) -> str:
-        return f"{{fn MOD({value}, {self.connections})}}"
-
-    def _working_table(self) -> "DatabaseTable":
-        return DatabaseTable(self.spark, self.url, f"{self.name}_{uuid.uuid4().hex[:8]}", self._properties)
-
-    def _rename(self, old: str, new: str) -> str:
-        statement = _RENAME.get(self.url.split(":")[1], "ALTER TABLE {old} RENAME TO {bare}")
-        return statement.format(old=old, new=new, bare=new.rpartition(".")[2])
-
-    def _copy(self, staging: str, columns: Sequence[str]) -> str:
-        names = ", ".join(map(self._dialect.quoteIdentifier, columns))
-        return f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging}"
-
-    @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[str]:
-        """A new table that tasks have filled in chunks. The caller renames or drops it; a failure drops it here."""
-        columns = (f"{finite(quoted(n))} AS {quoted(n)}" if kind == "double" else quoted(n) for n, kind in rows.dtypes)
-        rows, staging = rows.selectExpr(*columns), self._working_table().name
-        self._write(rows.limit(0), staging, "error")
-        try:
-            self._stage(rows, staging)
-            yield staging
-        except BaseException:
-            self._execute(f"DROP TABLE {staging}")
-            raise
-
-    def _stage(self, rows: DataFrame, staging: str) -> None:
-        """A task whose executor is lost just after its commit runs again and doubles its rows. A count shows that."""
-        expected = rows.count()
-        for _ in range(_STAGING_TRIES):
-            self._write(rows, staging, "append")
-            if self._first_row(f"SELECT COUNT(*) AS staged FROM {staging}")[0] == expected:
-                return
-            self._execute(f"DELETE FROM {staging}")
-        raise RuntimeError(f"The staging table did not hold exactly {expected} rows in {_STAGING_TRIES} tries")
-
-    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        rows.write.option("numPartitions", self.connections).jdbc(self.url, table, mode, self._properties)
-
-    def _first_row(self, query: str) -> Row:
-        return self.spark.read.jdbc(self.url, f"({query}) asked", properties=self._properties).first()
-
-    def _execute(self, *statements: str) -> None:
-        """Run the statements in one transaction."""
-        with self._connection() as connection:
-            connection.setAutoCommit(False)
-            try:
-                for statement in statements:
-                    connection.createStatement().execute(statement)
-                connection.commit()
-            finally:
-                connection.rollback()
-
-    @contextmanager
-    def _connection(self) -> Iterator[JavaObject]:
-        properties = getattr(self.spark._jvm, "java.util.Properties")()
-        for key, value in self._properties.items():
-            properties.setProperty(key, value)
-        connection = getattr(self.spark._jvm, "java.sql.DriverManager").getConnection(self.url, properties)
-        try:
-            yield connection
-        finally:
-            connection.close()
+        database, key, bounds = self.database, self._comparable(column), []
+        tests = [f"{name} = {value:d}" for name, value in zip(self.spelled(*equal), equal.values())]
+        source = f"FROM {self.name} WHERE {' AND '.join([*tests, f'{key} IS NOT NULL'])}"
+        skipped = max(int(database.value(f"SELECT COUNT(*) {source}")) - 1, 0) // database.connections
+        while len(bounds) < database.connections - 1:
+            later = f"{source} AND {key} > {bounds[-1]}" if bounds else source
+            bound = database.value(f"SELECT {key} {later} ORDER BY 1 {database.dialect.row_after.format(skipped)}")
+            if bound is None:
+                break
+            bounds.append(database.literal(bound))
+        shares = [f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(bounds)]
+        shares += [f"{key} <= {bounds[0]} OR {key} IS NULL", f"{key} > {bounds[-1]}"] if bounds else []
+        rows = database.read(self.name, shares or None)
+        return rows.where(" AND ".join(f"{quoted(name)} = {value:d}" for name, value in equal.items()) or "true")
+
+    def read_matching(self, column: str, wanted: DataFrame, also_like: Sequence[str] = ()) -> DataFrame:
+        """At least the rows whose text ``column`` is a value of ``wanted`` or matches a LIKE pattern, none twice.
+
+        Join the result to decide what matches: the database may compare more loosely. Keys are named to it in chunks
+        of ``KEYS_PER_QUERY``. Where more are wanted than are worth naming, the table is read by ranges instead.
+        """
+        database, key, (name,) = self.database, self._comparable(column), self.spelled(column)
+        most = KEYS_PER_QUERY * (INDEXED_QUERIES if self.is_indexed(column) else database.connections)
+        short = wanted.toDF("key").dropna().selectExpr(f"if(length(key) <= {SHORT_TEXT}, key, NULL)")
+        keys = {text for (text,) in short.distinct().take(most + 1)}
+        if len(keys) > most:
+            return self.read_text_ranges(column)
+        unnamed = [f"{name} LIKE {database.literal(pattern)}" for pattern in also_like]
+        unnamed += [f"{{fn LENGTH({name})}} > {SHORT_TEXT}"] if None in keys else []
+        others, chunks = " OR ".join(unnamed) or "1 = 0", list(batched(sorted(keys - {None}), KEYS_PER_QUERY))
+        shares = [f"{key} IN ({', '.join(map(database.literal, chunk))}) AND NOT ({others})" for chunk in chunks]
+        # A loose comparison can give a row to several chunks. It stays only with the one in whose range it lies.
+        first, last = (f"get({text_array(chunk[end] for chunk in chunks)}, spark_partition_id())" for end in (0, -1))
+        is_own = f"coalesce({quoted(column)} >= {first} AND {quoted(column)} <= {last}, true)"
+        return database.read(self.name, [*shares, others]).where(is_own).coalesce(database.connections)
+
+    def _comparable(self, column: str) -> str:
+        (name,) = self.spelled(column)
+        return self.database.dialect.prefix.format(name) if self.is_large_text(column) else name
