@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from scorelake.functions.expressions import aliased, array, literal, text_array
+from scorelake.ml.estimators import FittedEstimator
 
 
 @dataclass(frozen=True, eq=False)
@@ -75,7 +76,7 @@ class Network:
         return np.maximum(scaled @ input_weights + biases, 0) @ output_weights + self.intercept
 
 
-Model = LinearModel | Network
+Model = LinearModel | Network | FittedEstimator
 
 
 def as_matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
@@ -102,12 +103,21 @@ class Bundle:
 
     def with_predictions(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns ``keep`` of each unscaled row, and all models' values for it in the array ``predictions``."""
-        predicted = rows.select(*keep, self._predictions().alias("predictions"))
-        return predicted if self.models else predicted.limit(0)
-
-    def _predictions(self) -> Column:
+        arrays = [model for model in self.models.values() if not isinstance(model, FittedEstimator)]
+        if len(arrays) == len(self.models):
+            predicted = rows.select(*keep, self._predictions(arrays).alias("predictions"))
+            return predicted if self.models else predicted.limit(0)
+        scaled = F.expr(array(self.scaler.expressions().values()))
+        predicted, values = rows.select(*keep, scaled.alias("_scaled"), self._predictions(arrays).alias("_arrays")), []
+        for place, model in enumerate(self.models.values()):
+            if isinstance(model, FittedEstimator):
+                predicted = model.add_prediction(predicted, F.col("_scaled"), f"_own{place}")
+            values.append(f"_arrays[{arrays.index(model)}]" if model in arrays else f"_own{place}")
+        return predicted.select(*keep, F.expr(array(values)).alias("predictions"))
+
+    def _predictions(self, models: Sequence[LinearModel | Network]) -> Column:
         """Linear models are plain SQL. A network would be thousands of terms, so its bundle runs as matrix products."""
-        scaler, models = self.scaler, list(self.models.values())
+        scaler = self.scaler
         if all(model.kind == "linear" for model in models):
             scaled = scaler.expressions().values()
             return F.expr(f"CAST({array(model.expression(scaled) for model in models)} AS array<double>)")

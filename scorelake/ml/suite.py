@@ -6,8 +6,12 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from scorelake.functions.text import is_finite
+from scorelake.ml.estimators import ArrayRegressor, FittedEstimator, Pasting
 from scorelake.ml.least_squares import fit_lasso, fit_linear, fit_ridge
 from scorelake.ml.metrics import regression_metrics
 from scorelake.ml.mlp import fit_mlp
@@ -22,6 +26,7 @@ from scorelake.schema import FEATURES, LABEL
 log = logging.getLogger(__name__)
 
 Fit = Callable[[TrainingSet], Model]
+Regressor = Fit | Estimator | ArrayRegressor
 
 # The models of a full run, in the order and under the names that reports show, and the name of their data set.
 STANDARD_MODELS: Mapping[str, Fit] = {
@@ -59,7 +64,7 @@ class TrainedSuite(NamedTuple):
     def failure(self, slug: str) -> str | None:
         """Why the bundle lacks a model, if it does."""
         if slug in self.errors:
-            return repr(self.errors[slug])
+            return f"{type(self.errors[slug]).__name__}: {self.errors[slug]}"
         return None if self.train_rows else "There are no training rows"
 
     def complete_bundle(self) -> Bundle:
@@ -70,12 +75,13 @@ class TrainedSuite(NamedTuple):
 
 
 def train_suite(
-    matrix: DataFrame, models: Mapping[str, Fit] = STANDARD_MODELS, features: Sequence[str] = FEATURES
+    matrix: DataFrame, models: Mapping[str, Regressor] = STANDARD_MODELS, features: Sequence[str] = FEATURES
 ) -> TrainedSuite:
     """Fit a scaler and all ``models``, side by side, to the rows of ``matrix`` that are not test rows.
 
-    A model whose fit fails is left out of the bundle and listed in ``errors`` under its slug. Without training
-    rows the bundle is empty.
+    A model is given as a function of the training set, as a ``pyspark.ml`` estimator, or as an object with ``fit`` and
+    ``predict`` for NumPy arrays. One that cannot be fitted or stored, or that predicts anything but finite numbers, is
+    left out of the bundle and listed in ``errors`` under its slug. Without training rows the bundle is empty.
     """
     names = {model_slug(name): name for name in models}
     if len(names) < len(models):
@@ -92,19 +98,33 @@ def train_suite(
     return TrainedSuite(names, Bundle(training.scaler, fitted), errors, moments.count)
 
 
-def _attempt(name: str, fit: Fit, training: TrainingSet) -> Model | Exception:
+def _attempt(name: str, regressor: Regressor, training: TrainingSet) -> Model | Exception:
     try:
-        model = fit(training)
-        inputs = len(training.scaler.features)
-        expected = inputs if model.layers is None else (inputs + 2) * model.layers[1]
-        if len(model.weights) != expected or not np.isfinite([*model.weights, model.intercept]).all():
-            raise ValueError(f"The fit did not give {expected} finite weights and a finite intercept")
-        return model
+        if isinstance(regressor, Estimator | ArrayRegressor):
+            return _fit_estimator(regressor if isinstance(regressor, Estimator) else Pasting(regressor), training)
+        return _fit_weights(regressor, training)
     except Exception as error:
         log.warning("Leaving out %s, whose fit failed: %r", name, error)
         return error
 
 
+def _fit_weights(fit: Fit, training: TrainingSet) -> Model:
+    model, inputs = fit(training), len(training.scaler.features)
+    expected = inputs if model.layers is None else (inputs + 2) * model.layers[1]
+    if len(model.weights) != expected or not np.isfinite([*model.weights, model.intercept]).all():
+        raise ValueError(f"The fit did not give {expected} finite weights and a finite intercept")
+    return model
+
+
+def _fit_estimator(estimator: Estimator, training: TrainingSet) -> FittedEstimator:
+    rows, features = training.scaled_rows(), training.scaler.features
+    model = FittedEstimator.fit(estimator, rows, features, LABEL)
+    predicted = model.add_prediction(rows.select(*features), F.array(*features), "predicted")
+    if predicted.where(is_finite("predicted")).count() != training.moments.count:
+        raise ValueError("The model does not give every training row one finite prediction")
+    return model
+
+
 def describe_run(suite: TrainedSuite, served: Bundle, holdout: DataFrame) -> DataFrame:
     """One row per listed model: whether it was trained, whether ``served`` holds it, and its holdout metrics."""
     metrics = regression_metrics(served.predict(holdout, keep=[LABEL]), "model")

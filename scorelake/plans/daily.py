@@ -9,7 +9,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from scorelake.ml.models import Bundle
 from scorelake.operators import matchups, reports, schedules
@@ -19,7 +18,6 @@ from scorelake.plans.scrape import backfill_site_to_facts
 from scorelake.plans.seasons import refresh_team_averages
 from scorelake.plans.training import retrain_models, train_model_suite
 from scorelake.runtime import concurrently, materialize
-from scorelake.schema import INPUT_SCHEMAS
 from scorelake.sources.lake import Lake
 from scorelake.sources.model_store import load_models, load_published
 
@@ -60,7 +58,7 @@ def crawl_to_predictions(
     lake = Lake(spark, input_dir, output_dir)
     folders = (input_dir, lake.output_dir)
     backfill_site_to_facts(spark, *folders)
-    lake.table("model_store").create(StructType.fromDDL(INPUT_SCHEMAS["model_store"]))
+    lake.model_store(empty=True)
     train_rows = train_model_suite(spark, *folders).selectExpr("max(train_rows)").first()[0]
     publish_models(spark, *folders)
     refresh = partial(refresh_team_averages, spark, *folders, as_of)

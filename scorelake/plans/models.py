@@ -25,7 +25,7 @@ def list_models(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def load_model_bundle(spark: SparkSession, input_dir: str, run_id: str | None = None) -> DataFrame:
     """The models, each with its scaler, of the newest run that can be served, or of the run ``run_id``."""
-    return servable_models(read_input(spark, input_dir, "model_store"), run_id)
+    return servable_models(read_input(spark, input_dir, "model_store"), run_id).drop("archive")
 
 
 def publish_models(
@@ -50,7 +50,7 @@ def publish_models(
     elif run_id is not None:
         log.warning("Run %s has no usable scaler and model, so %s is left as it is", run_id, serving.path)
         lake.table("unservable_runs").append(small_frame(spark, [{"run_id": run_id}], "run_id string"), part=run_id)
-    return objects.drop("model", "path")
+    return objects.drop("model", "path", "archive")
 
 
 def _same_rows(one: DataFrame, other: DataFrame) -> bool:

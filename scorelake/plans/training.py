@@ -6,19 +6,20 @@ in the same layout but to ``experiments``, so that it never displaces the run be
 
 from collections.abc import Mapping
 
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from scorelake.ml import validation
 from scorelake.ml.metrics import METRICS
 from scorelake.ml.models import Bundle
 from scorelake.ml.moments import moments_of
-from scorelake.ml.suite import DATASET, STANDARD_MODELS, Fit, describe_run, train_suite
+from scorelake.ml.suite import DATASET, STANDARD_MODELS, Regressor, describe_run, train_suite
 from scorelake.operators import facts, features, reports
 from scorelake.plans.facts import read_current_games
 from scorelake.runtime import concurrently, materialize, small_frame
 from scorelake.schema import FACT_KEY, FEATURES, LABEL, WIDE_FEATURES
 from scorelake.sources.lake import Lake
-from scorelake.sources.model_store import artefacts, load_models, save_models
+from scorelake.sources.model_store import ModelStore, artefacts, load_models
 from scorelake.sources.text_tables import TextReport
 
 
@@ -43,7 +44,7 @@ def fit_scaler(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     rows = []
     if moments:
         scaler = moments.scaler()
-        save_models(lake.table("experiments"), Bundle(scaler, {}))
+        ModelStore(spark, lake.path("experiments")).save(Bundle(scaler, {}))
         rows = [
             {"feature": feature, "position": position, "n_rows": moments.count, "mean": mean, "scale": scale}
             for position, (feature, mean, scale) in enumerate(zip(FEATURES, scaler.mean, scaler.scale), 1)
@@ -63,7 +64,7 @@ def _experiment(lake: Lake, name: str) -> DataFrame:
     matrix = materialize(_matrix(lake))
     bundle = train_suite(matrix, {name: STANDARD_MODELS[name]}).complete_bundle()
     if bundle.models:
-        save_models(lake.table("experiments"), bundle)
+        ModelStore(lake.spark, lake.path("experiments")).save(bundle)
     return bundle.predict(matrix, keep=[*FACT_KEY, "is_test", LABEL]).drop("model")
 
 
@@ -98,7 +99,10 @@ def fit_mlp(spark: SparkSession, input_dir: str, output_dir: str | None = None)
 
 
 def retrain_models(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, models: Mapping[str, Fit] = STANDARD_MODELS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    models: Mapping[str, Regressor] = STANDARD_MODELS,
 ) -> DataFrame:
     """Train ``models`` as a new run of ``model_store``, and tell for each whether it was trained and is served.
 
@@ -107,22 +111,42 @@ def retrain_models(
     and its text replaces ``training_report``.
     """
     lake = Lake(spark, input_dir, output_dir)
-    matrix, store = materialize(_matrix(lake)), lake.adopt("model_store")
-    suite = train_suite(matrix, models)
+    return _train_run(lake, materialize(_matrix(lake)), models)[0]
+
+
+def train_with_own_estimator(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, own: Mapping[str, Regressor] | None = None
+) -> DataFrame:
+    """Train your ``own`` regressors, by default a tree of depth five, beside the six, and predict every row.
+
+    The run is saved and measured as by ``retrain_models``, so it can be published and scores games like any other.
+    The predictions are those of the run as it loads from the store.
+    """
+    lake = Lake(spark, input_dir, output_dir)
+    own = {"Decision Tree": DecisionTreeRegressor(maxDepth=5, maxBins=256, seed=42)} if own is None else own
+    matrix = materialize(_matrix(lake))
+    _, loaded = _train_run(lake, matrix, {**STANDARD_MODELS, **own})
+    predicted = loaded.predict(matrix, keep=[*FACT_KEY, "is_test", LABEL])
+    return predicted.select(*FACT_KEY, "model", "is_test", LABEL, "predicted")
+
+
+def _train_run(lake: Lake, matrix: DataFrame, models: Mapping[str, Regressor]) -> tuple[DataFrame, Bundle]:
+    """Train, save, load and measure a run. Returns its rows of ``training_metrics`` and the loaded bundle."""
+    suite, store = concurrently(lake.spark, lambda: train_suite(matrix, models), lake.model_store)
     served = suite.bundle
     if served.models:
-        save_models(store, served)
-        served = load_models(store.read())
+        run_id = store.save(served)
+        served = load_models(store.read(), run_id)
 
     outcomes = describe_run(suite, served, matrix.where("is_test"))
     measured = outcomes.where("test_rows > 0").selectExpr("slug AS model", *METRICS)
     report = reports.metrics_report(measured, suite.names, DATASET)
     stored, _ = concurrently(
-        spark,
+        lake.spark,
         lambda: lake.table("training_metrics").append(outcomes),
         lambda: lake.table("training_report", TextReport).replace(report),
     )
-    return stored
+    return stored, served
 
 
 def train_model_suite(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

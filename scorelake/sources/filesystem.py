@@ -45,20 +45,34 @@ class Folder:
         if self._files.exists(moved) or not self._files.rename(source, moved):
             raise OSError(f"Cannot move {name} from {self.full_path()} to {target.full_path()}")
 
-    def read_text(self, name: str) -> str:
+    def files(self) -> list[str]:
+        """The paths of all files below this folder, relative to it."""
+        found, entries, start = [], self._files.listFiles(self._path, True), len(self.full_path()) + 1
+        while entries.hasNext():
+            found.append(entries.next().getPath().toString()[start:])
+        return sorted(found)
+
+    def read_bytes(self, name: str) -> bytes:
         stream = self._files.open(self._path_class(self._path, name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all."""
-        draft, target = (self._path_class(self._path, each) for each in (f".{uuid.uuid4().hex}", name))
+        target = self._path_class(self._path, name)
+        draft = self._path_class(target.getParent(), f".{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"Another job has just written {self.full_path()}/{name}")
+
+    def create_text(self, name: str, text: str) -> None:
+        self.create_bytes(name, text.encode())

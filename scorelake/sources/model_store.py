@@ -1,7 +1,7 @@
-"""The model store: a table with one row for every scaler and model of every training run.
+"""The model store: one row for every scaler and model of every training run.
 
-Parameters are plain numeric arrays, so loading a model runs no stored code. Later runs have greater ids, and a
-model is only ever served behind the scaler of its own run.
+The standard models' parameters are plain numeric arrays, and a caller's own estimator is an ``archive`` of its files.
+Later runs have greater ids, and a model is only ever served behind the scaler of its own run.
 """
 
 from collections.abc import Iterable, Iterator
@@ -11,21 +11,70 @@ from datetime import UTC, datetime
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scorelake.functions.expressions import last_per_key, text_array
 from scorelake.functions.text import is_finite
 from scorelake.functions.urls import path_basename
+from scorelake.ml.estimators import FittedEstimator
 from scorelake.ml.models import Bundle, LinearModel, Model, Network, Scaler
 from scorelake.operators.rows import one_per_key
 from scorelake.runtime import small_frame
 from scorelake.schema import FEATURES, INPUT_SCHEMAS
+from scorelake.sources.filesystem import Folder
 from scorelake.sources.tables import Table
 
 # The name reserved for a run's scaler, and the prefix of every artefact's path.
 SCALER_NAME = "feature_scaler"
 PATH_PREFIX = "saved_models/"
+# The search for the newest run that can be served opens so many runs at a time.
+RUNS_PER_LOOK = 8
 
+_SCHEMA = f"{INPUT_SCHEMAS['model_store']}, archive binary"
 _PARAMETERS = ("features", "mean", "scale", "layers", "weights", "intercept")
+_MODEL = ("layers", "weights", "intercept", "archive")
+
+
+class ModelStore:
+    """Parquet partitioned by ``run_id``, so that a filter on the run opens no other run's files. It is only added to."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def exists(self) -> bool:
+        return Folder(self.spark, self.path).holds("_SUCCESS")
+
+    def read(self) -> DataFrame:
+        # Spark reads an empty partition value as null.
+        rows = self.spark.read.schema(_SCHEMA).parquet(self.path).fillna({"run_id": ""})
+        return rows.select(*StructType.fromDDL(_SCHEMA).names)
+
+    def create(self, earlier: DataFrame | None = None) -> None:
+        """Start the store, unless it exists: empty, or with the ``earlier`` runs that a stopped start has not copied."""
+        if not self.exists():
+            Folder(self.spark, self.path).create()
+            copied = self.read()
+            self._add(copied.limit(0) if earlier is None else _with_archives(earlier).join(copied, "run_id", "anti"))
+
+    def save(self, bundle: Bundle) -> str:
+        """Add a run, whole or not at all, and return its id, which sorts after all earlier ones."""
+        if SCALER_NAME in bundle.models:
+            raise ValueError(f"No model may be called {SCALER_NAME}")
+        run_id = f"run_{datetime.now(UTC):%Y%m%d_%H%M%S_%f}"
+        newest = self.read().selectExpr("max(run_id)").first()[0] if self.exists() else None
+        if newest is not None and run_id <= newest:
+            run_id = f"{newest}_1"
+        self._add(artefacts(self.spark, [replace(bundle, run_id=run_id)]))
+        return run_id
+
+    def _add(self, runs: DataFrame) -> None:
+        """Each run is one file, so it appears at once."""
+        runs.to(StructType.fromDDL(_SCHEMA)).repartition("run_id").write.parquet(self.path, "append", "run_id")
+
+
+def _with_archives(store: DataFrame) -> DataFrame:
+    return store if "archive" in store.columns else store.selectExpr("*", "binary(NULL) AS archive")
 
 
 def _finite_values(values: str, size: str | int) -> str:
@@ -41,8 +90,9 @@ def flag_usable(store: DataFrame) -> DataFrame:
             AND {_finite_values("mean", width)} AND {_finite_values("scale", width)}
         WHEN 'linear' THEN {model} AND {_finite_values("weights", width)}
         WHEN 'mlp' THEN {model} AND layers = array({width}, get(layers, 1), 1) AND get(layers, 1) > 0
-            AND {_finite_values("weights", f"{width + 2}L * get(layers, 1)")} END"""
-    return store.selectExpr("*", f"coalesce({usable}, false) AS usable")
+            AND {_finite_values("weights", f"{width + 2}L * get(layers, 1)")}
+        WHEN '{FittedEstimator.kind}' THEN model <> '{SCALER_NAME}' AND archive IS NOT NULL END"""
+    return _with_archives(store).selectExpr("*", f"coalesce({usable}, false) AS usable")
 
 
 def servable_models(store: DataFrame, run_id: str | None = None) -> DataFrame:
@@ -50,27 +100,46 @@ def servable_models(store: DataFrame, run_id: str | None = None) -> DataFrame:
 
     Of artefacts that share a name within the run, the one with the greatest path counts.
     """
-    usable = flag_usable(store if run_id is None else store.where(F.col("run_id") == run_id)).where("usable")
-    model = "struct(path, model, kind, layers, weights, intercept)"
-    runs = usable.groupBy("run_id").agg(
-        F.expr("max(struct(path, mean, scale)) FILTER (WHERE kind = 'scaler') AS scaler"),
-        F.expr(f"sort_array(collect_list({model}) FILTER (WHERE kind <> 'scaler')) AS models"),
-    )
-    newest = runs.where("scaler IS NOT NULL AND size(models) > 0").orderBy(F.desc("run_id")).limit(1)
-    models = newest.selectExpr("run_id", "scaler", f"inline({last_per_key('models', 'model')})")
-    return models.selectExpr("model", "run_id", "kind", "scaler.mean", "scaler.scale", "layers", "weights", "intercept")
+    for models, is_last in _looks(store, run_id):
+        if is_last or not models.isEmpty():
+            return models
 
 
 def load_models(store: DataFrame, run_id: str | None = None) -> Bundle:
     """The run that ``servable_models`` picks, ready to predict. The bundle is empty if no run qualifies."""
-    rows = sorted(servable_models(store, run_id).collect(), key=lambda row: row.model)
-    if not rows:
-        return Bundle.empty(FEATURES)
-    scaler = Scaler(FEATURES, np.array(rows[0].mean), np.array(rows[0].scale))
-    return Bundle(scaler, {row.model: _model_of(row) for row in rows}, rows[0].run_id)
+    for models, _ in _looks(store, run_id):
+        if rows := sorted(models.collect(), key=lambda row: row.model):
+            scaler = Scaler(FEATURES, np.array(rows[0].mean), np.array(rows[0].scale))
+            return Bundle(scaler, {row.model: _model_of(store.sparkSession, row) for row in rows}, rows[0].run_id)
+    return Bundle.empty(FEATURES)
+
+
+def _looks(store: DataFrame, run_id: str | None) -> Iterator[tuple[DataFrame, bool]]:
+    """The pick among the named run, or among a few runs at a time from the newest on, and whether no more follow."""
+    if run_id is not None:
+        yield _newest_servable(store.where(F.col("run_id") == run_id)), True
+        return
+    while len(ids := store.select("run_id").distinct().orderBy(F.desc("run_id")).take(RUNS_PER_LOOK)) == RUNS_PER_LOOK:
+        yield _newest_servable(store.where(F.col("run_id") >= ids[-1].run_id)), False
+        store = store.where(F.col("run_id") < ids[-1].run_id)
+    yield _newest_servable(store), True
+
+
+def _newest_servable(runs: DataFrame) -> DataFrame:
+    model = f"struct(path, model, kind, {', '.join(_MODEL)})"
+    usable = flag_usable(runs).where("usable").groupBy("run_id")
+    grouped = usable.agg(
+        F.expr("max(struct(path, mean, scale)) FILTER (WHERE kind = 'scaler') AS scaler"),
+        F.expr(f"sort_array(collect_list({model}) FILTER (WHERE kind <> 'scaler')) AS models"),
+    )
+    newest = grouped.where("scaler IS NOT NULL AND size(models) > 0").orderBy(F.desc("run_id")).limit(1)
+    models = newest.selectExpr("run_id", "scaler", f"inline({last_per_key('models', 'model')})")
+    return models.selectExpr("model", "run_id", "kind", "scaler.mean", "scaler.scale", *_MODEL)
 
 
-def _model_of(row: Row) -> Model:
+def _model_of(spark: SparkSession, row: Row) -> Model:
+    if row.kind == FittedEstimator.kind:
+        return FittedEstimator.unpack(spark, bytes(row.archive))
     weights = np.array(row.weights)
     if row.kind == "mlp":
         return Network(tuple(row.layers), weights, row.intercept)
@@ -91,34 +160,22 @@ def artefacts(spark: SparkSession, bundles: Iterable[Bundle]) -> DataFrame:
         for bundle in bundles
         for parameters in _parameters_of(bundle)
     )
-    return small_frame(spark, rows, INPUT_SCHEMAS["model_store"])
+    return small_frame(spark, rows, _SCHEMA)
 
 
 def _parameters_of(bundle: Bundle) -> Iterator[dict]:
     yield {"model": SCALER_NAME, "kind": "scaler", "mean": bundle.scaler.mean, "scale": bundle.scaler.scale}
     for slug, model in bundle.models.items():
-        parameters = {"layers": model.layers, "weights": model.weights, "intercept": model.intercept}
-        yield {"model": slug, "kind": model.kind, **parameters}
-
-
-def save_models(store: Table, bundle: Bundle) -> str:
-    """Add a run to the store, whole or not at all, and return its id, which sorts after all earlier ones."""
-    if SCALER_NAME in bundle.models:
-        raise ValueError(f"No model may be called {SCALER_NAME}")
-    run_id = f"run_{datetime.now(UTC):%Y%m%d_%H%M%S_%f}"
-    newest = store.read().selectExpr("max(run_id)").first()[0] if store.exists() else None
-    if newest is not None and run_id <= newest:
-        run_id = f"{newest}_1"
-    store.append(artefacts(store.spark, [replace(bundle, run_id=run_id)]))
-    return run_id
+        yield {"model": slug, "kind": model.kind, **{name: getattr(model, name, None) for name in _MODEL}}
 
 
 def serving_objects(store: DataFrame, run_id: str | None = None) -> DataFrame:
     """Every artefact of the run that ``servable_models`` picks, under an ``object_key`` without subfolders."""
-    run = store.join(servable_models(store, run_id).select("run_id"), "run_id", "semi")
+    picks = (models.select("run_id").first() for models, _ in _looks(store, run_id))
+    run = _with_archives(store).where(F.col("run_id") == next((pick.run_id for pick in picks if pick), None))
     keyed = run.withColumn("object_key", F.expr(f"concat('{PATH_PREFIX}', {path_basename('path')})"))
     objects = one_per_key(keyed, ["object_key"], ["path"])
-    return objects.select("object_key", "run_id", "kind", *_PARAMETERS, "model", "path")
+    return objects.select("object_key", "run_id", "kind", *_PARAMETERS, "model", "path", "archive")
 
 
 def load_published(spark: SparkSession, serving_dir: str) -> Bundle:

@@ -10,7 +10,7 @@ from scorelake.plans import models, training
 from scorelake.plans.sql import expand, query_sql
 from scorelake.schema import FEATURES, WIDE_FEATURES
 from scorelake.sources.lake import Lake
-from scorelake.sources.model_store import load_models
+from scorelake.sources.model_store import ModelStore, load_models
 from scorelake.sources.text_tables import TextReport
 from tests.support import assert_same_rows, read_table, records, run_sql, values, write_inputs
 
@@ -51,7 +51,7 @@ def test_closed_form_fits(spark, data_dir, matrix, job, alpha):
 @pytest.mark.parametrize("job", [training.fit_lasso, training.fit_sgd, training.fit_svr, training.fit_mlp])
 def test_other_fits_do_as_well_on_the_holdout_and_are_what_was_saved(spark, data_dir, matrix, out, job):
     returned = job(spark, data_dir, out)
-    bundle = load_models(Lake(spark, data_dir, out).table("experiments").read())
+    bundle = load_models(ModelStore(spark, f"{out}/experiments").read())
     (model,) = bundle.models.values()
     predicted = model.predict(bundle.scaler.transform(matrix[list(FEATURES)].to_numpy()))
     assert_same_rows(returned, with_predictions(matrix, predicted))
@@ -107,7 +107,7 @@ def test_failed_models_are_left_out_and_no_older_copy_is_served(spark, tiny_dir,
     bundle = load_models(store)
     assert list(bundle.models) == ["plain_mean", "ridge_regression"]
     assert bundle.models["plain_mean"].intercept == pytest.approx(bundle.models["ridge_regression"].intercept)
-    assert_same_rows(store.where(f"run_id <> '{bundle.run_id}'"), read_table(tiny_dir, "model_store"))
+    assert_same_rows(store.where(f"run_id <> '{bundle.run_id}'").drop("archive"), read_table(tiny_dir, "model_store"))
 
 
 def test_feature_sets_are_compared_on_the_same_rows(spark, data_dir):
