@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelake.functions.expressions import quoted
-from scorelake.runtime import fits_broadcast
+from scorelake.runtime import fits_broadcast, materialize
 
 # A salted join cuts its most frequent keys into slices. Any other key holds under a thousandth of the rows.
 SALTED_KEYS = 1000
@@ -55,11 +55,22 @@ def probably_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame
     return rows.join(F.broadcast(words), passes, "semi")
 
 
-def number_through(rows: DataFrame, piece: str, number: str) -> DataFrame:
-    """Make a ``number`` that counts up within each ``piece`` count from 1 through all pieces. Only their sizes meet."""
-    sizes = rows.groupBy(piece).agg(F.count("*").alias("_rows"), F.max(number).alias("_last"))
-    shifts = sizes.select(piece, (F.sum("_rows").over(Window.orderBy(piece)) - F.col("_last")).alias("_shift"))
-    return rows.join(shifts, piece).withColumn(number, F.col(number) + F.col("_shift")).drop("_shift")
+def number_through(rows: DataFrame, piece: str, number: str, within: Sequence[str] = ()) -> DataFrame:
+    """Make a ``number`` that counts up in each ``piece`` count from 1 through all pieces ``within`` the same keys.
+
+    Only the pieces' sizes meet.
+    """
+    sizes = rows.groupBy(*within, piece).agg(F.count("*").alias("_rows"), F.max(number).alias("_last"))
+    so_far = F.sum("_rows").over(Window.partitionBy(*within).orderBy(piece))
+    shifts = sizes.select(*within, piece, (so_far - F.col("_last")).alias("_shift"))
+    return rows.join(shifts, [*within, piece]).withColumn(number, F.col(number) + F.col("_shift")).drop("_shift")
+
+
+def number_distinct(rows: DataFrame, key: str, number: str) -> DataFrame:
+    """Each different ``key`` with its ``number`` from 1 in ascending order, sorted by many tasks."""
+    ordered = rows.select(key).distinct().orderBy(key)
+    placed = ordered.withColumns({"_task": F.spark_partition_id(), number: F.monotonically_increasing_id()})
+    return number_through(materialize(placed), "_task", number).drop("_task")
 
 
 def lookup_join(

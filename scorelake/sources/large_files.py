@@ -1,7 +1,8 @@
-"""Single text files of any size, read by as many tasks as they have splits.
+"""Text files of any size, alone or in folders, read by as many tasks as they have splits.
 
-Lines keep their order by the start of their split and their place in it. Only one small summary of each split or
-piece is brought together, to number the lines and to find out where CSV records begin.
+A file within one split is read whole and is not shuffled. The lines of a larger one keep their order by the start of
+their split and their place in it. Only one small summary of each split or piece meets the others of its file, to
+number the lines and to find out where CSV records begin.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,41 +10,67 @@ from pyspark.sql import functions as F
 
 from scorelake.functions.csv_text import ends_in_quotes
 from scorelake.functions.text import strip_text
+from scorelake.operators.game_files import with_headers
 from scorelake.operators.rows import number_through
 from scorelake.runtime import materialize
+from scorelake.sources.files import current_folders, in_utc
 
 LINES_PER_PIECE = 5000
+# Files up to this size, or to that of a split if less, are read as one value.
+WHOLE_FILE_BYTES = 16 << 20
 
+_FILE = (
+    "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
+    f"{in_utc('_metadata.file_modification_time')} AS modified_at",
+)
 
-def _lines(spark: SparkSession, path: str, line_end: str | None) -> DataFrame:
-    lines = spark.read.text(path, lineSep=line_end)
-    if len(lines.inputFiles()) > 1:
-        raise ValueError(f"{path} must be a single file")
-    return lines.selectExpr("_metadata.file_block_start AS split", "make_valid_utf8(value) AS line")
 
+def _read(spark: SparkSession, path: str, **options: object) -> DataFrame:
+    return spark.read.text(current_folders(spark, path), recursiveFileLookup=True, **options)
 
-def read_long_list(spark: SparkSession, path: str) -> DataFrame:
-    """One row per non-blank line of a URL list: ``path``, ``line_no`` from 1 and the stripped ``game_url``.
 
-    A leading byte-order mark is ignored.
+def _placed(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr(*_FILE, "_metadata.file_block_start AS split", "make_valid_utf8(value) AS line")
+
+
+def read_url_lists(spark: SparkSession, path: str) -> DataFrame:
+    """One row per non-blank line of the URL lists at or below ``path``: ``path``, ``line_no`` from 1 and ``game_url``.
+
+    Lines are stripped, and a file's leading byte-order mark is ignored.
+    """
+    urls = _placed(_read(spark, path)).selectExpr("path", "split", f"{strip_text('line')} AS game_url")
+    placed = materialize(urls.where("game_url <> ''").withColumn("line_no", F.monotonically_increasing_id()))
+    return number_through(placed, "split", "line_no", within=["path"]).select("path", "line_no", "game_url")
+
+
+def read_csv_files(spark: SparkSession, path: str, lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
+    """The CSV files at or below ``path`` as rows of ``path``, ``content``, ``modified_at`` and ``records_before``.
+
+    A large file gives many rows, each with the file's own header and some of its records. Of a stored table, the
+    files are those of its current version.
     """
-    urls = _lines(spark, path, None).selectExpr("split", f"{strip_text('line')} AS game_url").where("game_url <> ''")
-    placed = materialize(urls.withColumn("line_no", F.monotonically_increasing_id()))
-    return number_through(placed, "split", "line_no").select(F.lit(path).alias("path"), "line_no", "game_url")
+    largest = min(WHOLE_FILE_BYTES, spark._jconf.filesMaxPartitionBytes())
+    small = _read(spark, path, wholetext=True).where(f"_metadata.file_size <= {largest}")
+    files = small.selectExpr(_FILE[0], "make_valid_utf8(value) AS content", _FILE[1], "0L AS records_before")
+    large = _read(spark, path, lineSep="\n").where(f"_metadata.file_size > {largest}")
+    return files if large.isEmpty() else files.unionByName(with_headers(_pieces(_placed(large), lines_per_piece)))
 
 
-def read_csv_pieces(spark: SparkSession, path: str, lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
-    """A CSV file as (piece, content) rows that each hold whole records, although quoted fields may span lines."""
+def _pieces(lines: DataFrame, lines_per_piece: int) -> DataFrame:
+    """(path, modified_at, piece, content) rows that each hold whole records, although quoted fields may span lines."""
     piece = f"struct(split, monotonically_increasing_id() DIV {lines_per_piece} AS part) AS piece"
-    placed = _lines(spark, path, "\n").selectExpr(piece, "monotonically_increasing_id() AS place", "line")
+    placed = lines.selectExpr("path", "modified_at", piece, "monotonically_increasing_id() AS place", "line")
     in_order = "sort_array(collect_list(struct(place, line))).line AS lines"
-    pieces = materialize(placed.groupBy("piece").agg(F.expr(in_order)))
-    fragments = pieces.join(_record_starts(pieces), "piece").selectExpr(
+    pieces = materialize(placed.groupBy("path", "modified_at", "piece").agg(F.expr(in_order)))
+    fragments = pieces.join(_record_starts(pieces), ["path", "piece"]).selectExpr(
+        "path",
+        "modified_at",
         "piece AS origin",
         "stack(2, owner, slice(lines, 1, head), piece, slice(lines, head + 1, size(lines))) AS (piece, lines)",
     )
     content = r"concat(array_join(flatten(sort_array(collect_list(struct(origin, lines))).lines), '\n'), '\n')"
-    return materialize(fragments.where("size(lines) > 0").groupBy("piece").agg(F.expr(f"{content} AS content")))
+    whole = fragments.where("size(lines) > 0").groupBy("path", "modified_at", "piece")
+    return materialize(whole.agg(F.expr(f"{content} AS content")))
 
 
 def _record_starts(pieces: DataFrame) -> DataFrame:
@@ -51,8 +78,10 @@ def _record_starts(pieces: DataFrame) -> DataFrame:
 
     A piece is read both ways, as if it began outside and inside quotes. It then ends in a fixed state, in the state
     it began in, or in the other one. So the true state is the last fixed one, changed once for each flip since.
+    Every file begins outside quotes, however the one before it ends.
     """
     summaries = pieces.selectExpr(
+        "path",
         "piece",
         "size(lines) AS n_lines",
         *(
@@ -61,7 +90,7 @@ def _record_starts(pieces: DataFrame) -> DataFrame:
         ),
         f"int(array_position(transform(lines, line -> {ends_in_quotes('line', 'true')}), false)) AS closed_at",
     )
-    so_far = Window.orderBy("piece")
+    so_far = Window.partitionBy("path").orderBy("piece")
     flips = F.count_if(F.col("from_outside") > F.col("from_inside")).over(so_far)
     fixed = F.last(F.expr("if(from_outside = from_inside, from_inside + flips, NULL)"), ignorenulls=True).over(so_far)
     starts_record = F.expr("if(NOT inside OR closed_at > 0, piece, NULL)")
@@ -70,5 +99,5 @@ def _record_starts(pieces: DataFrame) -> DataFrame:
         .withColumn("ends_inside", (F.coalesce(fixed, F.lit(0)) + F.col("flips")) % 2 == 1)
         .withColumn("inside", F.lag("ends_inside", default=False).over(so_far))
         .withColumn("owner", F.last(starts_record, True).over(so_far.rowsBetween(Window.unboundedPreceding, -1)))
-        .selectExpr("piece", "owner", "if(inside, if(closed_at > 0, closed_at, n_lines), 0) AS head")
+        .selectExpr("path", "piece", "owner", "if(inside, if(closed_at > 0, closed_at, n_lines), 0) AS head")
     )

@@ -1,15 +1,17 @@
-"""One file read by many tasks must give what one task reads. All contents are made up, some broken on purpose."""
+"""Files read by many tasks must give what one task reads. All contents are made up, some broken on purpose."""
 
+import os
 import random
+from datetime import UTC, timedelta
 
 import pytest
 
 from scorelake.operators import game_files
 from scorelake.plans import ledger, loading
 from scorelake.sources.lake import Lake
-from scorelake.sources.large_files import read_csv_pieces
+from scorelake.sources.large_files import read_csv_files
 from tests import plain_files
-from tests.support import assert_same_rows, setting, values, write_inputs
+from tests.support import START, assert_same_rows, fact, records, setting, values, write_inputs
 
 FIELDS = ["Owls", '"a,b"', '"two\nlines"', '"x""\r\n\n""y,"', '5" tall', '""', "N/A", "青鷺", '"' + "long,\n" * 60 + '"']
 
@@ -20,17 +22,44 @@ def small_splits(spark):
         yield
 
 
-def test_records_and_numbers_do_not_depend_on_the_pieces(spark, tmp_path, small_splits):
-    draw, header = random.Random(0), "Game URL,Home Team,Team"
-    lines = [",".join([f"u{number}", *draw.choices(FIELDS, k=draw.choice([2, 2, 2, 1]))]) for number in range(150)]
+def awkward_file(header, seed, count):
+    draw = random.Random(seed)
+    lines = [",".join([f"u{number}", *draw.choices(FIELDS, k=draw.choice([2, 2, 2, 1]))]) for number in range(count)]
     lines[40:40] = ["", header]
-    content = "\N{BOM}\n" + "".join(line + draw.choice(["\n", "\r\n"]) for line in [header, *lines]) + "last,Owls,OWL"
-    path = tmp_path / "merged.csv"
+    return "\N{BOM}\n" + "".join(line + draw.choice(["\n", "\r\n"]) for line in [header, *lines]) + "last,Owls,OWL"
+
+
+def test_records_and_numbers_do_not_depend_on_the_pieces(spark, tmp_path, small_splits):
+    content, path = awkward_file("Game URL,Home Team,Team", 0, 150), tmp_path / "merged.csv"
     path.write_bytes(content.encode())
-    pieces = read_csv_pieces(spark, str(path), lines_per_piece=7)
-    records, _ = game_files.read_divided_file(pieces, str(path))
+    pieces = read_csv_files(spark, str(path), lines_per_piece=7)
+    good = game_files.good_records(game_files.read_records(pieces))
     assert pieces.count() > 30
-    assert_same_rows(game_files.good_records(records).drop("path"), plain_files.good_records(content))
+    assert_same_rows(good.drop("path", "modified_at"), plain_files.good_records(content))
+
+
+@pytest.mark.parametrize(
+    "job", [loading.merge_game_files, loading.upsert_game_facts, loading.validate_game_files, loading.infer_csv_types]
+)
+def test_a_folder_of_large_and_small_files_gives_the_rows_of_whole_files(spark, tmp_path, small_splits, job):
+    contents = {
+        "a+b %20.csv": awkward_file("Game URL,Home Team,Team", 1, 90) + '\nu7,OWL,"never closed\n' + "u8,x,y\n" * 150,
+        "b.csv": "\n" * 800 + awkward_file('Game URL,Team,"Away\nTeam"', 2, 60).removeprefix("\N{BOM}"),
+        "late mark.csv": "\n" * 800 + "\N{BOM}PTS,Team,Game URL\n" + "\N{BOM}1,Owls,u1\n" * 90,
+        "blank.csv": "\r\n" * 900,
+        "more/small.csv": "Team,Game URL\nOwls,u1\n",
+    }
+    files, folder = [], tmp_path / "files"
+    for day, (name, content) in enumerate(contents.items()):
+        path, modified_at = folder / name, START + timedelta(day)
+        path.parent.mkdir(exist_ok=True)
+        path.write_bytes(content.encode())
+        os.utime(path, (0, modified_at.replace(tzinfo=UTC).timestamp()))
+        files.append(dict(path=f"file:{path}", content=content, modified_at=modified_at))
+    inputs = write_inputs(tmp_path, game_csv_files=files, team_games=[fact("u1", "Owls", loaded=2)])
+    divided = records(job(spark, inputs, files_dir=str(folder)))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1m"):
+        assert_same_rows(divided, job(spark, inputs))
 
 
 @pytest.mark.parametrize(("content", "good", "bad"), [("", [], []), ("Game URL,Team\nu1,A\nshort\nu1,A", [1, 3], [2])])
@@ -43,10 +72,12 @@ def test_a_merged_file_is_appended_and_its_bad_records_are_numbered(spark, tmp_p
     assert values(lake.table("unusual_files").read(), "layout") == ["other" if content else "empty"]
 
 
-def test_a_long_list_gives_the_lines_of_a_small_file(spark, tmp_path, small_splits):
-    draw = random.Random(0)
-    lines = [draw.choice([f" http://a/{draw.randrange(200)}\xa0", "", "\t", "nonsense"]) for _ in range(900)]
-    path = tmp_path / "urls.txt"
-    path.write_bytes("".join(line + draw.choice(["\n", "\r", "\r\n"]) for line in lines).encode())
-    folder = write_inputs(tmp_path, url_files=[dict(path=str(path), content=path.read_bytes().decode())])
-    assert_same_rows(ledger.load_url_ledger(spark, folder, list_file=str(path)), ledger.load_url_ledger(spark, folder))
+def test_long_lists_give_the_lines_of_small_files(spark, tmp_path, small_splits):
+    draw, files, folder = random.Random(0), [], tmp_path / "lists"
+    folder.mkdir()
+    for path in (folder / "a.txt", folder / "b.txt"):
+        lines = [draw.choice([f" http://a/{draw.randrange(200)}\xa0", "", "\t", "nonsense"]) for _ in range(900)]
+        path.write_bytes("".join(line + draw.choice(["\n", "\r", "\r\n"]) for line in lines).encode())
+        files.append(dict(path=f"file:{path}", content=path.read_bytes().decode()))
+    inputs = write_inputs(tmp_path, url_files=files)
+    assert_same_rows(ledger.load_url_ledger(spark, inputs, lists_dir=str(folder)), ledger.load_url_ledger(spark, inputs))
