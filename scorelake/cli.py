@@ -5,14 +5,16 @@ per line, which keeps credentials out of the process list.
 """
 
 import argparse
+import importlib
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorelake.plans import crawl, daily, extraction, facts, ledger, loading, models, scrape, seasons, serving, training
+from scorelake import plans
 from scorelake.sources.files import FILES_PER_BATCH, read_arrivals, stream_text_files
 from scorelake.sources.lake import Lake
 from scorelake.streaming.averages import start_team_averages
@@ -52,8 +54,8 @@ def batch_commands() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of ``scorelake.plans`` that take ``(spark, input_dir)``."""
     return {
         name: function
-        for module in (crawl, ledger, extraction, scrape, loading, facts, training, models, seasons, serving, daily)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
+        for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
         if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
     }
 

@@ -1,7 +1,10 @@
 """Names of clubs, models and games, and fixed-width layout."""
 
 from scorelake.functions.expressions import let, literal
-from scorelake.functions.text import strip_text
+from scorelake.functions.text import WHITE_SPACE, strip_text
+
+# LIKE patterns of the texts that ``club_name`` takes more than a star from.
+PADDED_NAMES = tuple(pattern.format(blank) for blank in WHITE_SPACE for pattern in ("{}%", "%{}", "%{}*"))
 
 _TRAILING_STAR = r"\*\z"
 _LETTER_RUN = r"\p{L}+|\P{L}+"

@@ -17,6 +17,9 @@ from scorelake.runtime import spread
 PENDING, DONE, FAILED = 0, 1, 2
 BATCH_SIZE = 10
 FETCH_FAILED = "fetch_failed"
+REFUSED = "refused"
+# A URL's status by its entries alone: pending if any says so, and otherwise the greatest.
+LISTED_STATUS = f"if(bool_or(scraped_status = {PENDING}), {PENDING}, max(scraped_status))"
 
 MARK_COLUMNS = {"error": "string", "team_rows": "int", "run_id": "string"}
 _REJECTIONS = ("known", "repeated", "invalid")
@@ -48,17 +51,16 @@ def reopen(ledger: DataFrame, fetched: DataFrame, run_id: str) -> DataFrame:
 def ledger_state(ledger: DataFrame, run_id: str | None = "") -> DataFrame:
     """One row per URL with its status, its error, and the team rows that run ``run_id``, or any if None, wrote for it.
 
-    A mark decides: that of a scraped page before a reopening, and that before a failed fetch. Without one a URL is
-    pending if any entry says so, and otherwise has its greatest status.
+    A mark decides: that of a scraped page before a reopening, and that before a failed fetch. Without one a URL has
+    its ``LISTED_STATUS``.
     """
-    listed = f"if(bool_or(scraped_status = {PENDING}), {PENDING}, max(scraped_status))"
     rank = f"""CASE WHEN error = '{FETCH_FAILED}' THEN 0 WHEN scraped_status = {PENDING} THEN 1
         WHEN scraped_status = {FAILED} THEN 2 ELSE 3 END"""
     mark = f"(max(struct({rank}, scraped_status, error)) FILTER (WHERE run_id IS NOT NULL))"
     counted = "run_id IS NOT NULL" if run_id is None else f"run_id = {literal(run_id)}"
     urls = ledger_entries(ledger).groupBy("game_url")
     return urls.agg(
-        F.expr(f"coalesce({mark}.scraped_status, {listed}) AS scraped_status"),
+        F.expr(f"coalesce({mark}.scraped_status, {LISTED_STATUS}) AS scraped_status"),
         F.expr(f"{mark}.error AS error"),
         F.expr(f"coalesce(max(team_rows) FILTER (WHERE {counted}), 0) AS team_rows"),
     )
@@ -109,6 +111,14 @@ def enqueue_urls(ledger: DataFrame, lines: DataFrame) -> DataFrame:
     return judged.selectExpr("path", "line_no", "game_url", f"{outcome} AS outcome")
 
 
+def with_refusals(outcomes: DataFrame, refusals: DataFrame) -> DataFrame:
+    """Give the lines that were to insert a URL of ``refusals`` the outcome ``refused`` and that URL's ``error``."""
+    # Only the one inserting line of a URL is joined by it, so no URL is a hot key.
+    inserting = outcomes.where("outcome = 'inserted'").join(refusals.select("game_url", "error"), "game_url", "left")
+    tried = inserting.withColumn("outcome", F.expr(f"if(error IS NULL, outcome, '{REFUSED}')"))
+    return outcomes.where("outcome <> 'inserted'").unionByName(tried, allowMissingColumns=True)
+
+
 def load_summary(files: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Per list file, empty ones included: how many lines it held, were inserted and failed for each reason."""
     lines = outcomes.unionByName(files.select("path"), allowMissingColumns=True)

@@ -18,6 +18,15 @@ from scorelake.schema import AVERAGES, CLUB_HEADERS, FEATURES, GAME_KEY, HEADERS
 _TEAM_NAME = "if(side = 0, visitor, home) AS team_name"
 
 
+def club_column(snapshot: DataFrame) -> str:
+    return first_column(snapshot, "team_name", *CLUB_HEADERS)
+
+
+def club_spellings(slate: DataFrame) -> DataFrame:
+    """The names of the slate's clubs as a snapshot may hold them, padding aside: plain and with a star."""
+    return slate.selectExpr("explode(array(visitor, home, concat(visitor, '*'), concat(home, '*'))) AS name")
+
+
 def serving_features(snapshot: DataFrame) -> DataFrame:
     """One row per cleaned club name with the 27 features, and whether they are ``complete``.
 
@@ -26,7 +35,7 @@ def serving_features(snapshot: DataFrame) -> DataFrame:
     """
     types = dict(snapshot.dtypes)
     order = [name for name in ("row_id", *SNAPSHOT_KEY) if name in types]
-    key = quoted(first_column(snapshot, "team_name", *CLUB_HEADERS))
+    key = quoted(club_column(snapshot))
 
     def average(name: str) -> str:
         source = first_column(snapshot, name, HEADERS[name])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.functions.dates import date_literal, season_label
+from scorelake.functions.labels import PADDED_NAMES
 from scorelake.ml.suite import NAME_BY_SLUG, STANDARD_MODELS, train_suite
 from scorelake.operators import averages, features, matchups, reports
 from scorelake.plans.defaults import FACTS_CUTOFF, FALLBACK_RUN, GAME_DAY
@@ -15,6 +16,7 @@ from scorelake.plans.models import publish_models
 from scorelake.plans.seasons import refresh_team_averages
 from scorelake.runtime import concurrently, materialize, materialize_measured
 from scorelake.schema import FEATURES, GAME_KEY, LABEL, STATS
+from scorelake.sources.database import DatabaseTable
 from scorelake.sources.lake import Lake, read_input
 from scorelake.sources.model_store import load_models, load_published
 
@@ -33,6 +35,36 @@ def lookup_team_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     return sides.select(*GAME_KEY, "side", "team_name", "complete", *FEATURES)
 
 
+def lookup_database_averages(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    url: str | None = None,
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """``lookup_team_stats`` in the ``team_average`` of the database at ``url``, which sends only the slate's clubs.
+
+    If the database has no such table, it starts as a copy of the stored one.
+    """
+    lake = Lake(spark, input_dir, output_dir)
+    slate = lake.read("slate_games")
+    snapshot = _averages_of(slate, _database_averages(lake, url, properties))
+    sides = matchups.lookup_team_stats(slate, materialize_measured(matchups.serving_features(snapshot)))
+    return sides.select(*GAME_KEY, "side", "team_name", "complete", *FEATURES)
+
+
+def _database_averages(lake: Lake, url: str | None, properties: Mapping[str, str] | None) -> DatabaseTable:
+    table = lake.database("team_average", url, properties)
+    if not table.exists():
+        table.replace(lake.read("team_average"))
+    return table
+
+
+def _averages_of(slate: DataFrame, table: DatabaseTable) -> DataFrame:
+    """All rows whose name can be cleaned to one of the slate's. Spark then cleans them and decides exactly."""
+    return table.read_matching(matchups.club_column(table.read()), matchups.club_spellings(slate), PADDED_NAMES)
+
+
 def matchup_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Both clubs' features for every coming game that can be scored."""
     clubs = matchups.complete_clubs(serving_features(spark, input_dir))
@@ -62,11 +94,13 @@ def score_slate(
 ) -> DataFrame:
     """Score the coming games into ``slate_predictions``, and report the others in ``slate_skipped_games``.
 
-    The models are those published at ``serving_dir``, or else the store's newest run. The averages are the table
-    ``team_average`` of the database at ``url``, or else the stored ones. A rerun replaces the rows of its ``stage``.
+    The models are those published at ``serving_dir``, or else the store's newest run. The averages are those of the
+    slate's clubs in ``team_average`` of the database at ``url``, or else the stored ones. A rerun replaces the rows of
+    its ``stage``.
     """
     lake = Lake(spark, input_dir, output_dir)
-    snapshot = lake.database("team_average", url, properties).read() if url else lake.read("team_average")
+    slate = lake.read("slate_games")
+    snapshot = _averages_of(slate, lake.database("team_average", url, properties)) if url else lake.read("team_average")
     bundle, clubs = concurrently(
         spark,
         lambda: load_published(spark, serving_dir) if serving_dir else load_models(lake.read("model_store")),
@@ -76,7 +110,6 @@ def score_slate(
     def store(name: str, rows: DataFrame) -> DataFrame:
         return lake.table(name).append(rows.select(F.lit(stage).alias("stage"), "*"), part=f"stage-{stage}")
 
-    slate = lake.read("slate_games")
     predictions, _ = concurrently(
         spark,
         lambda: store("slate_predictions", matchups.score_matchups(slate, matchups.complete_clubs(clubs), bundle)),
@@ -114,9 +147,7 @@ def score_from_database(
     If the database at ``url`` has no ``team_average``, that table starts as a copy of the stored one.
     """
     lake = Lake(spark, input_dir, output_dir)
-    database = lake.database("team_average", url, properties)
-    if not database.exists():
-        database.replace(lake.read("team_average"))
+    database = _database_averages(lake, url, properties).database
     place = {"output_dir": lake.output_dir, "url": database.url, "properties": properties}
     before = score_slate(spark, input_dir, **place, stage=1)
     refresh_team_averages(spark, input_dir, **place, as_of=as_of)

@@ -9,10 +9,13 @@ from pyspark.sql.types import StructType
 from scorelake.functions.expressions import quoted
 from scorelake.runtime import new_work_dir
 from scorelake.schema import INPUT_SCHEMAS
-from scorelake.sources.database import DatabaseTable, embedded_database_url
+from scorelake.sources.database import DatabaseTable
 from scorelake.sources.filesystem import Folder
+from scorelake.sources.jdbc import Database, embedded_database_url
+from scorelake.sources.model_store import ModelStore
 from scorelake.sources.tables import Table
 
+_MODEL_STORE = "model_store"
 _INPUT_NOTES = "_inputs"
 
 
@@ -23,7 +26,7 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     Plain files are read with their own schema. Under a declared one, an absent column would silently be null.
     """
     folder = _holder(spark, folder, name)
-    stored = Table(spark, f"{folder}/{name}")
+    stored = _stored(spark, folder, name)
     if stored.exists():
         return stored.read()
     rows = spark.read.parquet(f"{folder}/{name}.parquet")
@@ -33,6 +36,14 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return rows if ordered == rows.columns else rows.selectExpr(*map(quoted, ordered))
 
 
+def _stored(spark: SparkSession, folder: str, name: str) -> Table | ModelStore:
+    return (ModelStore if name == _MODEL_STORE else Table)(spark, f"{folder}/{name}")
+
+
+def _holds(spark: SparkSession, folder: str, name: str) -> bool:
+    return Folder(spark, folder).holds(f"{name}.parquet") or _stored(spark, folder, name).exists()
+
+
 def _noted_inputs(spark: SparkSession, folder: str) -> list[str]:
     notes = Folder(spark, f"{folder}/{_INPUT_NOTES}")
     return [notes.read_text(name) for name in sorted(filter(str.isdigit, notes.names()))]
@@ -42,7 +53,7 @@ def _holder(spark: SparkSession, folder: str, name: str) -> str:
     """The first of ``folder`` and the inputs behind it that holds the table, or else ``folder``."""
     candidates = [folder]
     for candidate in candidates:
-        if Folder(spark, candidate).holds(f"{name}.parquet") or Table(spark, f"{candidate}/{name}").exists():
+        if _holds(spark, candidate, name):
             return candidate
         candidates += [each for each in reversed(_noted_inputs(spark, candidate)) if each not in candidates]
     return folder
@@ -70,7 +81,7 @@ class Lake:
         return kind(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
-        stored = self.table(name)
+        stored = _stored(self.spark, self.output_dir, name)
         return stored.read() if stored.exists() else read_input(self.spark, self.input_dir, name)
 
     def adopt(self, name: str, **added_columns: str) -> Table:
@@ -87,10 +98,18 @@ class Lake:
             table.create(StructType.fromDDL(", ".join((schema.toDDL(), *added))), paths)
         return table
 
+    def model_store(self, empty: bool = False) -> ModelStore:
+        """The store that training adds to. On first use it is ``empty``, or a copy of the input's if there is one."""
+        store = ModelStore(self.spark, self.path(_MODEL_STORE))
+        if not store.exists():
+            copied = not empty and _holds(self.spark, _holder(self.spark, self.input_dir, _MODEL_STORE), _MODEL_STORE)
+            store.create(self.read(_MODEL_STORE) if copied else None)
+        return store
+
     def database(self, name: str, url: str | None, properties: Mapping[str, str] | None) -> DatabaseTable:
         """A table at the JDBC address ``url``. Without one, a local session uses a database in the output folder."""
         url = url or embedded_database_url(self.spark, self.path("database"))
-        return DatabaseTable(self.spark, url, name, properties)
+        return DatabaseTable(Database(self.spark, url, properties), name)
 
     def _note_input(self) -> None:
         noted, own = _noted_inputs(self.spark, self.output_dir), Folder(self.spark, self.input_dir).full_path()

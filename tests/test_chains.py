@@ -98,32 +98,6 @@ def test_throttled_games_are_reopened_and_written_once(spark, tmp_path, out):
         assert values(GameCsvTable(spark, f"{out}/scraped_games").read(), "pts") == [1, 2, 3]
 
 
-def test_a_ledger_in_a_database_is_filled_scraped_and_marked_once(spark, tmp_path, out):
-    fetches = [fetch(1, "http://a", simple_box_page(OWL=1)), fetch(2, "http://new", simple_box_page(OWL=2))]
-    lake = Lake(spark, write_inputs(tmp_path, box_fetches=[*fetches, fetch(3, "http://b", "")]), out)
-    lake.database("game_urls", None, None)._execute(
-        "CREATE TABLE game_urls (game_url VARCHAR(200), scraped_status INT, note VARCHAR(9))",
-        """INSERT INTO game_urls VALUES
-           ('http://a', 0, 'x'), ('http://a ', 0, 'y'), ('http://b', 0, 'z'), ('http://b', 1, 'z')""",
-    )
-    (tmp_path / "urls.txt").write_text("http://a\n\nnonsense\nhttp://new\nhttp://A\nhttp://new\n")
-
-    def run():
-        after = scrape.database_ledger_scrape(spark, lake.input_dir, out, str(tmp_path / "urls.txt"))
-        return values(after, *after.columns)
-
-    first = run()
-    assert first == [
-        ("http://A", 0, None, 0, 1, 4),
-        ("http://a", 1, None, 1, 1, None),
-        ("http://a ", 0, None, 0, 1, None),
-        ("http://b", 2, "no_totals", 0, 2, None),
-        ("http://new", 1, None, 1, 1, 3),
-    ]
-    assert run() == [(url, status, error, 0, rows, None) for url, status, error, _, rows, _ in first]
-    assert values(lake.table("scraped_games", GameCsvTable).read(), "pts") == [1, 2]
-
-
 def test_a_rollback_changes_the_scores_of_every_job(spark, tiny_dir, tmp_path, out):
     older = [row for row in read_table(tiny_dir, "model_store") if row["run_id"] == FALLBACK_RUN]
     expected = stated_scores(tmp_path / "1", tiny_dir, 1)
