@@ -23,12 +23,9 @@ _LANE_IDS = 512
 # The three mixing weights are whole numbers that sum to 2 ** 7.
 _WEIGHT_BITS = 7
 _ORDER2_BITS = 18
-# The model learns from every step until it has seen this many ids. After that it is sure enough to learn from fewer.
-_EAGER_IDS = 1 << 17
-# Steps between renewals of the guesses, the weights and the order-0 table. Primes keep periodic ids from dodging them.
-_VOTE_STEPS = 7
-_REFIT_STEPS = 23
-_RECOUNT_STEPS = 128
+# Steps between renewals of the weights and of the order-0 table. A prime keeps periodic ids from dodging the first.
+_REFIT_STEPS = 11
+_RECOUNT_STEPS = 64
 _WORD = np.uint64(1 << 32)
 _FULL_RANGE = np.uint64((1 << 64) - 1)
 
@@ -73,8 +70,7 @@ class _Model:
     def learn(self, ids: np.ndarray) -> None:
         """Take in the ids whose ``interval`` was just asked for, and predict the next ones."""
         self._step += 1
-        if self._step % _VOTE_STEPS == 0 or self._step * len(ids) <= _EAGER_IDS:
-            self._vote(ids)
+        self._vote(ids)
         self._uncounted.append(ids)
         if self._step % _RECOUNT_STEPS == 0 or self._step.bit_count() == 1:
             self._counts += np.bincount(np.concatenate(self._uncounted), minlength=len(self._counts))
@@ -91,8 +87,10 @@ class _Model:
     def _vote(self, ids: np.ndarray) -> None:
         fresh = ids.astype(np.int32) << 2
         for table, context, held in zip((self._order1, self._order2), (self._last, self._pair), self._held):
-            doubted = np.where(held & 3, held - 1, fresh)
-            table[context] = np.where(held ^ fresh < 4, np.minimum(held + 1, fresh + 3), doubted)
+            # Masks of all ones or all zeros choose several times faster than ``np.where`` on unpredictable flags.
+            right, unsure = (held ^ fresh) - 4 >> 31, (held & 3) - 1 >> 31
+            doubted = held - 1 & ~unsure | fresh & unsure
+            table[context] = doubted & ~right | np.minimum(held + 1, fresh + 3) & right
 
     def _predict(self) -> None:
         self._held = first, second = self._order1.take(self._last), self._order2.take(self._pair)

@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorelake.llm.arrays import Texts, offsets_of, packed
-from scorelake.llm.frames import ids_and_texts, slices_of, stage
+from scorelake.llm.frames import ids_and_texts, shuffle_partitions, slices_of, stage
 from scorelake.llm.range_coder import decode_block, encode_block
 from scorelake.llm.word_cache import TextEncoder
+from scorelake.runtime import estimated_bytes
 
 BLOCK_IDS = 3 << 20
-SHARD_BYTES = 64 << 20
+SHARD_BYTES = 32 << 20
 
 _BLOCK = "shard int, first long, n_ids long, doc_ids array<long>, lengths array<long>, code binary"
 _SLICE_BYTES = 2 << 20
@@ -37,10 +38,11 @@ def write_token_files(
 ) -> None:
     """Encode every text with a ``tokenizers`` file, append ``end_id``, and write the ids to the new folder ``path``.
 
-    A shard takes about ``shard_bytes`` of text, and a block ends after about ``block_ids`` ids. A null or empty text
-    is the end id alone; a text of any length stays whole in one block; bytes that are not UTF-8 become U+FFFD. Null
-    ids come first, and rows with equal ids are all written, ordered by text. Other columns are ignored, and an empty
-    table gives files without blocks. As in the library, the string of a special token in a text gives that token.
+    A shard takes about ``shard_bytes`` of the input's files, or more where that would make more shards than shuffle
+    partitions. A block ends after about ``block_ids`` ids. A null or empty text is the end id alone; a text of any
+    length stays whole in one block; bytes that are not UTF-8 become U+FFFD. Null ids come first, and rows with equal
+    ids are all written, ordered by text. Other columns are ignored, and an empty table gives files without blocks.
+    As in the library, the string of a special token in a text gives that token.
     Only this process needs to reach ``tokenizer_file``.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
@@ -61,12 +63,11 @@ def write_token_files(
                 }
             )
             first += len(ids)
+            del ids
 
-    rows = ids_and_texts(docs)
-    size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    shards = max(-(-size // shard_bytes), min(cores, size >> 20), 1)
-    ordered = rows.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
+    size, cores = estimated_bytes(docs), docs.sparkSession.sparkContext.defaultParallelism
+    shards = max(min(-(-size // shard_bytes), shuffle_partitions(docs.sparkSession)), min(cores, size >> 20), 1)
+    ordered = ids_and_texts(docs).repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
     valid = ordered.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
     blocks = stage(valid.mapInArrow(encode, _BLOCK), f"{path}/blocks")
     sizes = blocks.groupBy("shard").agg(F.sum("n_ids").alias("n_ids"))
@@ -107,13 +108,13 @@ def _filled_blocks(
     def joined(parts: list) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         doc_ids, lengths, ids = zip(*parts)
         parts.clear()
-        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(doc_ids), np.concatenate(lengths, dtype=np.int64), np.concatenate(ids)
 
     pending = []
     for batch in slices_of(batches, min(_SLICE_BYTES, 2 * block_ids)):
         ids, offsets = encoder.encode(Texts.of(batch["text"]))
         pending.append((batch["doc_id"], np.diff(offsets) + 1, np.insert(ids, offsets[1:], end_id)))
+        pa.default_memory_pool().release_unused()
         if sum(len(part[2]) for part in pending) >= block_ids:
             yield joined(pending)
     if pending:

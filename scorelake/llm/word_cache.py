@@ -13,8 +13,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 from scorelake.llm.arrays import Texts, offsets_of, packed
 from scorelake.llm.words import hash_spans
 
-# Words that a task remembers before it starts afresh.
-CACHED_WORDS = 1 << 20
+# How much of words and their ids a task remembers before it starts afresh.
+CACHE_BYTES = 32 << 20
 _WORDS_PER_CALL = 100
 # A word that the splitting pattern leaves whole.
 _PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ÿ]+$"
@@ -56,7 +56,7 @@ class TextEncoder:
         self._hashes, self._places = np.array([np.iinfo(np.uint64).max], np.uint64), np.zeros(1, np.int32)
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        if len(self._words) > CACHED_WORDS:
+        if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
             self._forget()
         coded = words.dictionary_encode()
         data, offsets = Texts.of(coded.dictionary)

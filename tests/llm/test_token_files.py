@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from scorelake.llm.arrays import Texts
+from scorelake.llm.frames import stage
 from scorelake.llm.queries import read_documents, stored_token_ids
 from scorelake.llm.range_coder import CorruptBlock, decode_block, encode_block
 from scorelake.llm.token_files import read_token_files, write_token_files
@@ -42,6 +43,14 @@ def test_each_order_of_context_saves_bits():
     assert bits[0] < 4.6 and bits[1] < 0.6 and bits[2] < 0.6
 
 
+def test_every_id_of_a_long_block_is_learned_from():
+    # Each lane of 512 ids says a passage of its own twice, late in the block.
+    passages = np.random.default_rng(0).integers(1, 50_000, (1000, 20))
+    ids = np.hstack([np.zeros((1000, 472), int), passages, passages])
+    once = np.hstack([ids[:, :-20], passages[::-1, ::-1]])
+    assert len(encode_block(ids.ravel(), 50_000)) < 0.85 * len(encode_block(once.ravel(), 50_000))
+
+
 def test_damage_is_noticed():
     block = encode_block(np.arange(2000) % 37, 100)
     # Deliberately corrupted copies.
@@ -69,7 +78,7 @@ def test_odd_rows_round_trip_through_many_shards_and_blocks(spark, out):
     rows = [(None, "no id"), (-5, None), (0, ""), (1, "twice"), (1, "twice"), (1, "under one id")]
     rows += [(2, prose(0, 40_000)), *((at, prose(at, 80)) for at in range(3, 120))]
     path = tokenizer_file("byte_bpe_50k.json")
-    write_token_files(frame(spark, rows[::-1]), out, path, block_ids=3000, shard_bytes=120_000)
+    write_token_files(stage(frame(spark, rows[::-1])), out, path, block_ids=3000, shard_bytes=120_000)
     found = read_token_files(spark, out).orderBy("start").collect()
     expected = [[*ids, 0] for ids in library_ids(text for _, text in rows)]
     assert [np.frombuffer(row.ids, "<u4").tolist() for row in found] == expected
