@@ -1,19 +1,14 @@
 """Format-preserving pseudonyms for personal data.
 
-Spark finds the candidates and rebuilds the texts; only the candidates pass through Python, where each is validated
-and permuted within the valid values of its kind. The permutation depends on the key alone, so equal values get equal
-pseudonyms in every document and run, with no table of them and no shuffle, and the key's holder can undo it.
+Only texts that can hold a value pass through Python. There each value is validated and permuted within the valid
+values of its kind. The permutation depends on the key alone, so equal values get equal pseudonyms in every document
+and run, with no table of them and no shuffle, and the key's holder can undo it.
 """
 
 import re
-from collections.abc import Callable, Iterable, Sequence
-from datetime import date, timedelta
+from collections.abc import Iterator
 from functools import cache
 from hashlib import sha256
-from itertools import count
-from math import prod
-from string import ascii_lowercase, digits
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,21 +16,21 @@ from pyspark.sql import functions as F
 
 from scorelake.llm.feistel import Feistel
 from scorelake.llm.frames import hand_back, set_aside
+from scorelake.llm.personal_formats import FORMATS
 
-FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
-MONTHS = "January February March April May June July August September October November December".split()
-# The characters of an address are permuted within these classes; any other character stays.
-_ALPHABETS = (digits, ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
-# The parts of an IPv4 address by their number of digits.
-_OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+# Every value holds a match of this pattern, which Java and Python read alike.
+_SIGN = "[0-9@]|:[A-Fa-f]"
+_ANY_FORMAT = re.compile("|".join(each.body.pattern for each in FORMATS), re.ASCII)
 
 
 def pseudonymize(docs: DataFrame, key: bytes, restore: bool = False) -> DataFrame:
     """Every row of ``docs`` with pseudonyms in ``text``, their ``kinds`` in order and their number ``n_pseudonyms``.
 
-    Kinds are e-mail addresses, IBANs, dates from 1900 to 2099, IPv4 addresses, US social security numbers, phone
-    numbers and payment cards. A candidate that fails its check digits, calendar or ranges stays. The same value in
-    another layout gets the same pseudonym in that layout. ``restore`` maps pseudonyms back with the same key.
+    Kinds are e-mail addresses, IBANs, dates from 1900 to 2099, IP addresses, US social security numbers, phone numbers
+    and payment cards. Where a span fails its check digits, calendar or ranges, all shorter and later ones are tried.
+    The same value in another layout gets the same pseudonym in that layout. ``restore`` maps pseudonyms back with the
+    same key. Of overlapping valid spans the first counts, so a card that directly follows four other digits can be
+    misread in either direction; a year is not taken for its start.
 
     A null text stays null and an empty one empty, both without pseudonyms; a text of any length is searched whole.
     Rows are treated one by one, so repeated rows agree and nulls elsewhere do not matter. Input columns named like a
@@ -43,19 +38,18 @@ def pseudonymize(docs: DataFrame, key: bytes, restore: bool = False) -> DataFram
     """
     cipher = Feistel(key, restore)
 
-    @F.arrow_udf("array<struct<kind: string, value: string>>")
-    def replace(candidates: pa.Array) -> pa.Array:
-        once = cache(lambda found: _replace(found, cipher))
-        rows = [[once(found) for found in row or ()] for row in candidates.to_pylist()]
-        return pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())])))
-
-    text = F.col("text")
-    candidates = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(_CANDIDATE), 0))
-    rows = set_aside(docs, text=text.cast("string")).withColumn("found", replace(candidates))
-    between = F.split(text, _CANDIDATE)
-    rebuilt = F.array_join(F.zip_with(between, "found.value", lambda plain, value: F.concat_ws("", plain, value)), "")
-    kinds = F.array_compact("found.kind")
-    changed = F.when(F.size(kinds) > 0, rebuilt).otherwise(text)
+    @F.arrow_udf("struct<text: binary, kinds: array<string>>")
+    def replace(texts: pa.Array) -> pa.Array:
+        once, rows = cache(lambda line: _replace(line, cipher)), []
+        for text in texts.cast(pa.binary()).to_pylist():
+            lines = [] if text is None else list(map(once, text.decode(errors="surrogateescape").split("\n")))
+            kinds = [kind for _, own in lines for kind in own]
+            rows.append(("\n".join(line for line, _ in lines).encode(errors="surrogateescape") if kinds else None, kinds))
+        return pa.array(rows, pa.struct([("text", pa.binary()), ("kinds", pa.list_(pa.string()))]))
+
+    text, kinds = F.col("text"), F.col("found.kinds")
+    rows = set_aside(docs, text=text.cast("string")).withColumn("found", replace(F.when(text.rlike(_SIGN), text)))
+    changed = F.coalesce(F.col("found.text").cast("string"), text)
     return hand_back(rows, docs, text=changed, kinds=kinds, n_pseudonyms=F.size(kinds))
 
 
@@ -70,161 +64,24 @@ def content_key(docs: DataFrame) -> bytes:
     return sha256(" ".join(map(str, digests.selectExpr(*parts).first())).encode()).digest()
 
 
-def _digits(value: str) -> str:
-    return "".join(filter(str.isdigit, value))
-
-
-def _laid_out(value: str, new_digits: Iterable[str]) -> str:
-    """``value`` with other digits in the places of its own."""
-    following = iter(new_digits)
-    return "".join(next(following) if each.isdigit() else each for each in value)
-
-
-def _permuted(number: str, cipher: Feistel, tweak: str, is_valid: Callable[[str], bool] = bool) -> str:
-    width = len(number)
-    return f"{cipher.permute(int(number), 10**width, tweak, lambda value: is_valid(f'{value:0{width}}')):0{width}}"
-
-
-def _permuted_within(items: Sequence, choices: Sequence[Sequence], cipher: Feistel, tweak: str) -> list:
-    """Permute all items together, as one number in mixed radix, so that each stays among its own ``choices``."""
-    number = 0
-    for item, own in zip(items, choices):
-        number = number * len(own) + own.index(item)
-    number, others = cipher.permute(number, prod(map(len, choices)), f"{tweak} {[own[0] for own in choices]}"), []
-    for own in reversed(choices):
-        number, index = divmod(number, len(own))
-        others.append(own[index])
-    return others[::-1]
-
-
-def _luhn_digit(number: str) -> str:
-    doubled = (int(digit) * (2 - place % 2) for place, digit in enumerate(reversed(number)))
-    return str(-sum(value // 10 + value % 10 for value in doubled) % 10)
-
-
-def _card(value: str, cipher: Feistel) -> str | None:
-    """The first digit, which names the industry, stays, and the check digit is made to fit."""
-    number = _digits(value)
-    if _luhn_digit(number[:-1]) != number[-1]:
-        return None
-    body = number[0] + _permuted(number[1:-1], cipher, f"card {number[0]}")
-    return _laid_out(value, body + _luhn_digit(body))
-
-
-def _iban(value: str, cipher: Feistel) -> str | None:
-    """Country and letters stay, and the check digits are made to fit."""
-
-    def check_digits(iban: str) -> str:
-        moved = iban[4:].replace(" ", "") + iban[:2] + "00"
-        return f"{98 - int(''.join(str(int(each, 36)) for each in moved)) % 97:02}"
-
-    if check_digits(value) != value[2:4] or not _digits(value[4:]):
-        return None
-    other = value[:4] + _laid_out(value[4:], _permuted(_digits(value[4:]), cipher, f"iban {value[:2]}"))
-    return other[:2] + check_digits(other) + other[4:]
-
-
-def _social_security(value: str, cipher: Feistel) -> str | None:
-    def is_issued(number: str) -> bool:
-        return "000" < number[:3] < "900" and number[:3] != "666" and number[3:5] != "00" and number[5:] != "0000"
-
-    number = _digits(value)
-    return _laid_out(value, _permuted(number, cipher, "ssn", is_issued)) if is_issued(number) else None
-
-
-def _phone(value: str, cipher: Feistel) -> str | None:
-    """The last ten digits at most are permuted, so a North American number is linked with and without its +1."""
-    number = _digits(value)
-    if not 8 <= len(number) <= 15:
-        return None
-    fixed = max(len(number) - 10, value.startswith("+"))
-    return _laid_out(value, number[:fixed] + _permuted(number[fixed:], cipher, "phone"))
-
-
-def _ip_address(value: str, cipher: Feistel) -> str | None:
-    parts = value.split(".")
-    if any(int(part) > 255 or part != str(int(part)) for part in parts):
-        return None
-    octets = _permuted_within(list(map(int, parts)), [_OCTETS[len(part)] for part in parts], cipher, "ipv4")
-    return ".".join(map(str, octets))
-
-
-def _permuted_day(day: date, cipher: Feistel) -> date:
-    def is_alike(number: int) -> bool:
-        return ((FIRST_DAY + timedelta(number)).day <= len(MONTHS)) == (day.day <= len(MONTHS))
-
-    days = (LAST_DAY - FIRST_DAY).days + 1
-    return FIRST_DAY + timedelta(cipher.permute((day - FIRST_DAY).days, days, "date", is_alike))
-
-
-def _date(order: str) -> Callable[[str, Feistel], str | None]:
-    """The rule for dates whose year, month and day stand in the ``order`` of these initials.
-
-    A day that could be taken for a month becomes another such day, so a pseudonym can be read in the same ways.
-    """
-
-    def rule(value: str, cipher: Feistel) -> str | None:
-        fields = dict(zip(order, re.findall(r"\w+", value)))
-        named = fields["m"] in MONTHS
-        try:
-            day = date(int(fields["y"]), MONTHS.index(fields["m"]) + 1 if named else int(fields["m"]), int(fields["d"]))
-        except ValueError:
-            return None
-        if not FIRST_DAY <= day <= LAST_DAY:
-            return None
-        day = _permuted_day(day, cipher)
-        written = (str(day.year), MONTHS[day.month - 1], str(day.day)) if named else day.isoformat().split("-")
-        places = count()
-        return re.sub(r"\w+", lambda _: written["ymd".index(order[next(places)])], value)
-
-    return rule
-
-
-def _slashed_date(value: str, cipher: Feistel) -> str | None:
-    """The month comes first unless the first number is too large for one."""
-    return _date("mdy" if int(value[:2]) <= len(MONTHS) else "dmy")(value, cipher)
-
-
-def _email(value: str, cipher: Feistel) -> str:
-    """The top-level domain stays. Case is kept by place and does not matter."""
-    name, _, top_level = value.rpartition(".")
-    lower = [each.lower() if each <= "þ" else each for each in name]
-    classes = [next((alphabet for alphabet in _ALPHABETS if each in alphabet), each) for each in lower]
-    letters = zip(_permuted_within(lower, classes, cipher, "email"), lower, name)
-    return f"{''.join(new if old == given else new.upper() for new, old, given in letters)}.{top_level}"
-
-
-class _Format(NamedTuple):
-    kind: str
-    pattern: str
-    rule: Callable[[str, Feistel], str | None]
-
-
-_ADDRESS_CHARACTER = "[A-Za-z0-9À-ÿ._%+-]"
-_NUMBER_START, _NUMBER_END = r"(?<![0-9A-Za-z])(?<![0-9][.-])", r"(?![0-9A-Za-z])(?![.-][0-9])"
-# Patterns that Java and Python read alike. The first that matches decides the kind.
-_NUMBER_FORMATS = (
-    _Format("iban", r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)", _iban),
-    _Format("date", r"[0-9]{4}(?:-[0-9]{2}-|/[0-9]{2}/)[0-9]{2}", _date("ymd")),
-    _Format("date", r"[0-9]{2}/[0-9]{2}/[0-9]{4}", _slashed_date),
-    _Format("date", r"[0-9]{2}(?:\.[0-9]{2}\.|-[0-9]{2}-)[0-9]{4}", _date("dmy")),
-    _Format("date", rf"(?:{'|'.join(MONTHS)}) [1-9][0-9]?, [0-9]{{4}}", _date("mdy")),
-    _Format("date", rf"[1-9][0-9]? (?:{'|'.join(MONTHS)}) [0-9]{{4}}", _date("dmy")),
-    _Format("ip_address", r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", _ip_address),
-    _Format("social_security", r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _social_security),
-    _Format("phone", r"(?:\+?1[ .-]|\+1)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}", _phone),
-    _Format("phone", r"\+[0-9]{8,15}|\+[0-9]{1,3}[ -](?:[0-9][ -]?){6,11}[0-9]", _phone),
-    _Format("card", r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}", _card),
-)
-_EMAIL = _Format("email", rf"{_ADDRESS_CHARACTER}{{1,254}}+@(?:[A-Za-z0-9-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}", _email)
-_CANDIDATE = (
-    rf"(?<!{_ADDRESS_CHARACTER}){_EMAIL.pattern}|(?=[0-9A-Z+(]){_NUMBER_START}"
-    rf"(?:{'|'.join(each.pattern for each in _NUMBER_FORMATS)})(?:{_NUMBER_END}|(?=T[0-9]{{2}}:))"
-)
-
-
-def _replace(found: str, cipher: Feistel) -> tuple[str | None, str]:
-    """A candidate's kind and pseudonym, or no kind and the candidate itself if it is not valid."""
-    kind, _, rule = next(each for each in (_EMAIL, *_NUMBER_FORMATS) if re.fullmatch(each.pattern, found))
-    pseudonym = rule(found, cipher)
-    return (None, found) if pseudonym is None else (kind, pseudonym)
+def _replace(line: str, cipher: Feistel) -> tuple[str, list[str]]:
+    """A line with pseudonyms, and their kinds."""
+    parts, kinds, done, at = [], [], 0, 0 if re.search(_SIGN, line) else len(line)
+    while found := _ANY_FORMAT.search(line, at):
+        at = found.start() + 1
+        if reading := next(_readings(line, found.start(), cipher), None):
+            kind, at, pseudonym = reading
+            parts += [line[done : found.start()], pseudonym]
+            kinds.append(kind)
+            done = at
+    return "".join(parts) + line[done:], kinds
+
+
+def _readings(line: str, start: int, cipher: Feistel) -> Iterator[tuple[str, int, str]]:
+    """The kind, the end and the pseudonym of each valid value that begins at ``start``, longer ones first."""
+    for kind, body, end, rule in FORMATS:
+        limit = len(line)
+        while found := body.match(line, start, limit):
+            if end.match(line, found.end()) and (pseudonym := rule(found[0], cipher)):
+                yield kind, found.end(), pseudonym
+            limit = found.end() - 1

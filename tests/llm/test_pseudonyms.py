@@ -1,11 +1,12 @@
 import ipaddress
+import random
 import re
 from datetime import datetime
 
 import pytest
 
 from scorelake.llm.feistel import Feistel
-from scorelake.llm.pseudonyms import content_key, pseudonymize
+from scorelake.llm.pseudonyms import _replace, content_key, pseudonymize
 from scorelake.llm.queries import PSEUDONYM_KEY_SETTING, pseudonymous_texts, read_documents
 from tests.llm.corpus import collected, frame, in_order, physical_plan, prose
 from tests.support import setting
@@ -34,6 +35,13 @@ VALID = {
     "29-02-1984": "date",
     "1984/02/29": "date",
     "03/04/2001": "date",
+    "1/5/1984": "date",
+    "5.1.1984": "date",
+    "Jan 5, 1984": "date",
+    "February 05, 1984": "date",
+    "michał@example.pl": "email",
+    "john@müller.de": "email",
+    "Иван@example.org": "email",
 }
 INVALID = ["4111111111111112", "GB83WEST12345698765432", "666-45-6789", "300.1.2.3", "1.2.3.4.5", "1983-02-29", "v4.0"]
 
@@ -90,6 +98,34 @@ def test_equal_values_stay_linked_across_layouts(pseudonyms):
     assert other[15].upper() == other[16]
 
 
+def test_a_pseudonym_does_not_depend_on_its_neighbours_and_no_valid_span_survives():
+    draw, cipher = random.Random(0), Feistel(KEY)
+    numbers = (" ".join(f"{draw.randrange(4000, 6000)}" for _ in range(4)) for _ in range(600))
+    values = [*VALID, *filter(passes_luhn, numbers), "BE68 5390 0754 7034", "2001:db8::8a2e:370:7334", "FE80::1FF:2A"]
+    surroundings = ["{} 100 EUR", "2024 {}", "{} 12 times", "({})", "请联系{}获取", "{0} {0}", "to:{}."]
+    for value in values:
+        alone, _ = _replace(value, cipher)
+        for around in surroundings:
+            line = around.format(value)
+            changed, _ = _replace(line, cipher)
+            assert changed == around.format(alone) != line
+            assert _replace(changed, Feistel(KEY, inverse=True))[0] == line
+            spans = {line[start:end] for start in range(len(line)) for end in range(start, len(line) + 1)}
+            assert not any(span in changed for span in spans.intersection(values))
+
+
+def test_addresses_are_linked_in_ranges_and_in_every_spelling():
+    def changed(line):
+        return _replace(line, Feistel(KEY))[0]
+
+    assert changed("192.0.2.17-192.0.2.99") == f"{changed('192.0.2.17')}-{changed('192.0.2.99')}"
+    spellings = ["2001:db8::ff00:42:8329", "2001:0DB8:0000:0000:0000:FF00:0042:8329", "2001:db8:0:0:0:ff00:42:8329"]
+    assert len({ipaddress.ip_address(each) for each in (*map(changed, spellings), spellings[0])}) == 2
+    layouts = {"1/5/1984": "%m/%d/%Y", "5.1.1984": "%d.%m.%Y", "Jan 5, 1984": "%b %d, %Y", "1984-01-05": "%Y-%m-%d"}
+    assert len({datetime.strptime(changed(value), layout) for value, layout in layouts.items()}) == 1
+    assert changed("std::vector at 12:30:45, face::") == "std::vector at 12:30:45, face::"
+
+
 def test_slashed_dates_can_be_read_as_before(pseudonyms):
     layouts = {"1984-02-29": "%Y-%m-%d", "29/02/1984": "%d/%m/%Y", "29-02-1984": "%d-%m-%Y", "1984/02/29": "%Y/%m/%d"}
     assert len({datetime.strptime(pseudonyms[value][0], layout) for value, layout in layouts.items()}) == 1
