@@ -1,11 +1,12 @@
 """Removal of boilerplate lines by their templates, in built-in functions only.
 
 Lines are parsed like log messages in a tree of fixed depth (He et al. 2017): first by their number of tokens, then by
-their leading tokens. Tokens with a digit are variable from the start. A token's support is the number of its leaf's
-different lines that have it in the same place, and it is shared if that is two or more. A line stands for several
-templates, whose constants are: its best supported tokens; all its shared tokens; and all of those but any one. No
-share of the leaf is asked for, so a leaf can hold any number of templates, and lines that differ in one place meet
-whatever else it holds. Unlike growing the tree line by line, this does not depend on the order of the lines.
+their leading tokens. Each line also takes a wildcard branch, past its leading tokens to the next ones. Runs of digits
+are variable from the start. A token's support is the number of its leaf's different lines that have it in the same
+place, and it is shared if that is two or more. A line stands for several templates, whose constants are: its best
+supported tokens; all its shared tokens; and all of those but any one. No share of the leaf is asked for, so a leaf
+can hold any number of templates, and lines that differ in one place meet whatever else it holds. Unlike growing the
+tree line by line, this does not depend on the order of the lines.
 """
 
 from dataclasses import dataclass
@@ -15,18 +16,27 @@ from pyspark.sql import functions as F
 
 from scorelake.llm.frames import Scratch, hand_back, salted_join, set_aside, stage
 
+_WILDCARD = "<*>"
+# A token with a letter and without a digit.
+_WORD = r"(?<!\S)[^\s\d\p{L}]*+\p{L}[^\s\d]*+(?!\S)"
+# The lowest bits of a token's hash hold its length up to this, and 0 if it has a wildcard.
+_LENGTH_BITS = 0xFF
+
 
 @dataclass(frozen=True)
 class LineDedup:
     """A template is boilerplate once ``min_documents`` documents hold it.
 
-    The tree branches on ``leading_tokens`` tokens. At least ``constant_percent`` of a template's tokens are constant,
-    and a line with fewer shared tokens than that is its own template.
+    The tree branches on ``leading_tokens`` tokens. Whole tokens may vary only if ``constant_percent`` of them do not,
+    and if the constant ones without digits have ``constant_characters``. Two words often meet by chance, so a template
+    with no more constants than that must also be filled in ``min_documents`` ways. Any other line is its own
+    template: with its digits variable if it has a word without any, and else exactly as it is.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
-    constant_percent: int = 70
+    constant_percent: int = 66
+    constant_characters: int = 8
 
 
 def drop_template_lines(docs: DataFrame, settings: LineDedup = LineDedup()) -> DataFrame:
@@ -42,7 +52,8 @@ def drop_template_lines(docs: DataFrame, settings: LineDedup = LineDedup()) -> D
     with Scratch(docs.sparkSession) as scratch:
         lines = _parsed_lines(rows, settings.leading_tokens)
         leaves = lines.groupBy("leaf").agg(F.expr("count(*) AS n_rows")).where(f"n_rows >= {settings.min_documents}")
-        lines = scratch.stage(_join(lines, scratch.stage(leaves), "leaf").withColumn("shape_id", F.xxhash64("shape")))
+        lines = _join(lines, scratch.stage(leaves), "leaf")
+        lines = scratch.stage(lines.withColumn("shape_id", F.xxhash64("leaf", "shape")))
         dropped = _join(lines.drop("shape"), _boilerplate(lines, settings, scratch), "shape_id").groupBy("document")
         dropped = stage(dropped.agg(F.expr("sort_array(collect_set(line_no)) AS dropped")))
     cut = rows.join(dropped, "document", "left").withColumn("lines", F.split("text", "\n"))
@@ -61,18 +72,21 @@ def _join(lines: DataFrame, lookup: DataFrame, *keys: str) -> DataFrame:
 
 
 def _parsed_lines(rows: DataFrame, leading_tokens: int) -> DataFrame:
-    """Each non-blank line's shape, and the leaf of the tree that its token count and leading tokens lead to."""
+    """Each non-blank line's shape, once for each leaf of the tree that it reaches."""
     lines = rows.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     shaped = lines.where(F.col("line").rlike(r"\S")).select("document", "line_no", _shape(F.col("line")).alias("shape"))
     gaps = F.octet_length("shape") - F.octet_length(F.replace("shape", F.lit(" ")))
-    return shaped.withColumn("leaf", F.xxhash64(gaps, F.substring_index("shape", " ", leading_tokens)))
+    shaped = shaped.withColumns({"gaps": gaps, "leading": F.substring_index("shape", " ", leading_tokens)})
+    following = f"substr(substring_index(shape, ' ', {2 * leading_tokens + 1}), length(leading) + 1)"
+    leaves = f"stack(2, xxhash64(gaps, leading), if(gaps < {leading_tokens}, NULL, xxhash64(gaps, {following})))"
+    return shaped.selectExpr("document", "line_no", "shape", f"{leaves} AS leaf").where("leaf IS NOT NULL")
 
 
 def _shape(line: Column) -> Column:
-    """The tokens between single blanks, with a wildcard for those that hold a digit."""
-    masked = F.regexp_replace(F.trim(F.regexp_replace(line, r"\s+", " ")), r"(?<!\S)[^\s\d]*+\d\S*", "<*>")
+    """The tokens between single blanks, with a wildcard for each run of digits if the line has a word."""
     untidy = line.startswith(" ") | line.endswith(" ") | line.contains("  ") | line.rlike(r"[\x09-\x0D0-9]")
-    return F.when(untidy, masked).otherwise(line)
+    tidied = F.trim(F.regexp_replace(line, r"\s+", " "))
+    return F.when(~untidy, line).when(line.rlike(_WORD), F.regexp_replace(tidied, r"\d+", _WILDCARD)).otherwise(tidied)
 
 
 def _boilerplate(lines: DataFrame, settings: LineDedup, scratch: Scratch) -> DataFrame:
@@ -81,9 +95,9 @@ def _boilerplate(lines: DataFrame, settings: LineDedup, scratch: Scratch) -> Dat
     # A line's further documents cannot change whether any of its templates has enough.
     number = F.row_number().over(Window.partitionBy("shape_id").orderBy("document"))
     holders = lines.select("shape_id", "document").distinct().withColumn("number", number).where(f"number <= {enough}")
-    held = templates.select("shape_id", "template").join(holders, "shape_id").groupBy("template")
+    held = templates.drop("n_rows").join(holders, "shape_id").groupBy("template", "is_short")
     spread = held.agg(F.expr("count_if(number = 1) AS n_rows"), F.expr("count(DISTINCT document) AS documents"))
-    recurring = scratch.stage(spread.where(f"documents >= {enough}"))
+    recurring = scratch.stage(spread.where(f"if(is_short, least(documents, n_rows), documents) >= {enough}"))
     found = salted_join(templates, recurring, ["template"], ["shape_id"])
     return scratch.stage(found.select("shape_id", "n_rows").distinct())
 
@@ -91,7 +105,9 @@ def _boilerplate(lines: DataFrame, settings: LineDedup, scratch: Scratch) -> Dat
 def _templates(lines: DataFrame, settings: LineDedup, scratch: Scratch) -> DataFrame:
     """The templates of each different line, named by the XOR of the hashes of their constant tokens in their places."""
     shapes = lines.groupBy("leaf", "shape_id", "shape").agg(F.expr("count(*) AS n_rows"))
-    fields = "transform(split(shape, ' '), (token, place) -> xxhash64(leaf, place, token)) AS fields"
+    length = f"if(contains(token, '{_WILDCARD}'), 0, least(length(token), {_LENGTH_BITS}))"
+    field = f"xxhash64(leaf, place, token) & ~{_LENGTH_BITS} | {length}"
+    fields = f"transform(split(shape, ' '), (token, place) -> {field}) AS fields"
     shapes = shapes.selectExpr("shape_id", "n_rows", fields)
     needed = f"int(greatest(({settings.constant_percent}L * size(fields) + 99) DIV 100, 1)) AS needed"
     shapes = scratch.stage(shapes.selectExpr("*", needed))
@@ -101,15 +117,20 @@ def _templates(lines: DataFrame, settings: LineDedup, scratch: Scratch) -> DataF
     ranked = supported.groupBy("shape_id").agg(
         F.expr("sort_array(collect_list(struct(-support, place, field))).field AS shared")
     )
-    named = shapes.drop("fields").join(ranked, "shape_id", "left").withColumns(
-        {"whole": _xor(F.col("shared")), "best": _xor(F.slice("shared", 1, F.col("needed")))}
+    named = shapes.drop("fields").join(ranked, "shape_id").where("size(shared) >= needed").selectExpr(
+        "*", f"{_template('shared')} AS whole", f"{_template('slice(shared, 1, needed)')} AS best"
     )
-    templates = """CASE
-      WHEN array_size(shared) > needed THEN concat(array(best, whole), transform(shared, field -> whole ^ field))
-      WHEN array_size(shared) = needed THEN array(whole)
-      ELSE array(shape_id) END"""
-    return scratch.stage(named.selectExpr("shape_id", "n_rows", f"explode({templates}) AS template"))
-
-
-def _xor(fields: Column) -> Column:
-    return F.aggregate(fields, F.lit(0).cast("long"), lambda name, field: name.bitwiseXOR(field))
+    but_one = f"named_struct('name', whole.name ^ field, 'length', whole.length - (field & {_LENGTH_BITS}))"
+    fewer = f"if(size(shared) > needed, transform(shared, field -> {but_one}), array())"
+    choices = f"if(size(shared) > needed + 1, array(whole, best), array(whole)) || {fewer}"
+    general = named.selectExpr("shape_id", "n_rows", "needed <= 2 AS is_short", f"inline({choices})")
+    general = general.where(F.col("length") >= settings.constant_characters).drop("length")
+    own = shapes.selectExpr("shape_id", "n_rows", "false AS is_short", "shape_id AS template")
+    return scratch.stage(own.union(general))
+
+
+def _template(fields: str) -> str:
+    """The ``name`` of the template with these constants, and their ``length``."""
+    name = f"aggregate({fields}, 0L, (name, field) -> name ^ field)"
+    length = f"aggregate({fields}, 0L, (length, field) -> length + (field & {_LENGTH_BITS}))"
+    return f"named_struct('name', {name}, 'length', {length})"

@@ -8,18 +8,30 @@ from tests.llm.corpus import collected, frame, in_order, prose, words
 
 def brute_force(rows, settings=LineDedup()):
     def shape(line):
-        return tuple(b"<*>" if re.search(rb"\d", token) else token for token in line.encode().split())
+        tokens = re.findall(r"\S+", line, re.ASCII)
+        worded = any(any(map(str.isalpha, token)) and not re.search("[0-9]", token) for token in tokens)
+        return tuple(re.sub("[0-9]+", "<*>", token) if worded else token for token in tokens)
 
-    leaves, templates, holders = defaultdict(set), {}, defaultdict(set)
+    def is_telling(fixed):
+        return sum(len(token) for _, token in fixed if "<*>" not in token) >= settings.constant_characters
+
+    leaves, templates, holders, depth = defaultdict(set), {}, defaultdict(set), settings.leading_tokens
     for tokens in {shape(line) for _, text in rows for line in (text or "").split("\n")} - {()}:
-        leaves[len(tokens), tokens[: settings.leading_tokens]].add(tokens)
+        templates[tokens] = [tokens]
+        leaves[len(tokens), tokens[:depth]].add(tokens)
+        if len(tokens) > depth:
+            leaves[len(tokens), "wildcard", tokens[depth : 2 * depth + 1]].add(tokens)
     for leaf, shapes in leaves.items():
         support = Counter(field for tokens in shapes for field in enumerate(tokens))
         for tokens in shapes:
             shared = sorted((field for field in enumerate(tokens) if support[field] > 1), key=lambda f: -support[f])
             needed, whole = -(-settings.constant_percent * len(tokens) // 100), frozenset(shared)
             choices = [frozenset(shared[:needed]), whole, *(whole - {field} for field in shared)]
-            templates[tokens] = [(leaf, fixed) for fixed in choices if len(fixed) >= needed] or [tokens]
+            templates[tokens] += [(leaf, fixed) for fixed in choices if len(fixed) >= needed and is_telling(fixed)]
+    fillings = Counter(template for own in templates.values() for template in set(own))
+    for tokens, (exact, *general) in templates.items():
+        if settings.constant_percent * len(tokens) <= 200:
+            templates[tokens] = [exact, *(each for each in general if fillings[each] >= settings.min_documents)]
     for row in rows:
         for tokens in filter(None, map(shape, (row[1] or "").split("\n"))):
             for template in templates[tokens]:
@@ -49,6 +61,21 @@ def test_variable_fields_are_generalised_and_odd_rows_survive(spark):
     assert cleaned.columns == [*frame(spark, []).columns, "n_lines", "dropped_lines"]
 
 
+def test_unrelated_lines_stay_and_short_or_leading_fields_vary(spark):
+    # The addresses, names and bylines are made up.
+    staying = ["北京在2008年举办了奥运会。", "这座桥长1500米。", "他今年35岁了。", "東京には23の区がある。", "ฉันมีแมว2ตัว"]
+    staying += [f"Note: {line}" for line in staying] + [f"https://site{at}.example/{at}" for at in range(5)]
+    staying += ["H2O CO2 O3", "1990 2000 2010", "A4 B5 C6", "3 + 4", "5 + 6", "7 + 8", "9 + 1", "2 + 2", "x1 y2 z3"]
+    staying += [f"It is {word}" for word in "late cold mine over blue wrong".split()]
+    names = sorted(set(words(1, 300)))
+    going = [f"Posted by {name}" for name in names[:50]] + ["2024-01-01"] * 5 + [f"Chapter {at}" for at in range(5)]
+    going += [f"Written by {first} {last} for Reuters" for first, last in zip(names[:50], names[50:])]
+    going += [f"User {name} logged in from the main office" for name in names[:50]]
+    going += [f"{first} {last} commented on this post" for first, last in zip(names[:50], names[50:])]
+    found = drop_template_lines(frame(spark, list(enumerate(staying + going)))).orderBy("doc_id").collect()
+    assert [row.text for row in found] == staying + [""] * len(going)
+
+
 def test_a_crowded_leaf_loses_no_template(spark):
     # Made-up forum and log lines.
     names = sorted(set(words(1, 300)))
