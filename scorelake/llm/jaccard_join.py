@@ -1,11 +1,11 @@
-"""Exact Jaccard self-join on word shingles, by recursive Voronoi partitioning of the metric space.
-
-Unrelated documents are all at distance 1 from each other, so documents are useless as the first pivots. The first
-pivots are single shingles instead: a set's home is the cell of its rarest shingle, and it is ``k / size`` away from
-the cell of the shingle ``k`` places later. Two linked sets are both within the join radius of their intersection,
-so both lie in the window of the intersection's cell. (This level selects what a prefix filter selects.) Cells with
-the same first document form one region. From there on the pivots are documents: a region too large for a task is
-split into cells and windows by Spark, level after level, and the others are split in the same way inside a task.
+"""Exact Jaccard self-join on word shingles: a prefix filter, then recursive Voronoi partitioning of what it leaves.
+
+Unrelated documents are all at distance 1 from each other, so no pivot can split a whole corpus. The first regions
+therefore come from a prefix filter with a positional bound (Xiao et al. 2008): two linked sets share one of their
+rarest shingles, and the shingles, or cells, with the same first document form a region. In ordinary text that
+finds nearly all links. Within a region the pivots are documents: one too large for a task is split into Voronoi cells
+and windows by Spark, level after level, and the others in the same way inside a task. What no pivot splits, such as
+templated text, is sieved by short signatures first, so that only sets with a possible link are compared.
 """
 
 from dataclasses import dataclass
@@ -22,6 +22,7 @@ from scorelake.llm.arrays import Texts, changes, listed, offsets_of, owners, pac
 from scorelake.llm.blocks import BLOCK_BYTES, FAN_IN, Block, count_keys, frequency_classes, map_blocks, pack_blocks
 from scorelake.llm.components import connected_components
 from scorelake.llm.frames import Scratch, map_groups, salted_join, stage
+from scorelake.llm.sieve import candidate_leaders, signatures
 from scorelake.llm.voronoi import PIVOTS, Region, voronoi_cells
 from scorelake.llm.words import hash_spans, split_words
 
@@ -29,6 +30,8 @@ from scorelake.llm.words import hash_spans, split_words
 # there, and an inner member reaches its own size. The load is its share of what one task may hold.
 _MEMBER = ("doc_id", "label", "reach", "is_inner", "load", "shingles")
 _LOW = (1 << 32) - 1
+# A task holds so many times more signatures than sets.
+_SIGNATURES_PER_SET = 16
 
 
 @dataclass(frozen=True)
@@ -178,7 +181,8 @@ def _join_regions(members: DataFrame, settings: JaccardJoin, scratch: Scratch) -
         outcomes = scratch.stage(large.join(work, "region").withColumn("helps", F.expr("work < 0.75 * total * total")))
         if not outcomes.where("NOT helps").isEmpty():
             unsplit = placed.where("size(cells) > 0").join(outcomes.where("NOT helps"), "region", "semi")
-            leaves.append(_tiles(_within_reach(unsplit, scratch), scratch))
+            candidates = _sieved(_within_reach(unsplit, scratch), settings.percent, scratch)
+            leaves.append(_tiles(candidates, scratch).selectExpr("tile AS region", *_MEMBER))
         if outcomes.where("helps").isEmpty():
             break
         split = copies.join(outcomes.where("helps"), "region", "semi")
@@ -246,6 +250,36 @@ def _within_reach(members: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.stage(rows.where("label != main OR length(shingles) <= 8 * farthest").select("region", *_MEMBER))
 
 
+def _sieved(members: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """The members that may have a link, in new regions that possible links connect. Only signatures meet in tiles."""
+
+    @F.arrow_udf("binary")
+    def signature(shingles: pa.Array) -> pa.Array:
+        sets = Texts.of(shingles)
+        return signatures(sets.data.view(np.int64), sets.offsets // 8).to_arrow()
+
+    measures = (F.expr("length(shingles) DIV 8 AS size"), signature("shingles").alias("signature"))
+    signed = scratch.stage(members.select("region", "doc_id", "label", "is_inner", "load", *measures))
+    sieve = partial(_sieve_tiles, percent)
+    pairs = map_groups(_tiles(signed, scratch), "tile", "signature", BLOCK_BYTES, sieve, "doc_id long, other long")
+    others = connected_components(pairs, scratch)
+    groups = others.union(others.select("component_id", "component_id").distinct())
+    # A group is connected, so its documents need to meet only once, whichever regions they came from.
+    regrouped = members.join(groups, "doc_id").groupBy(F.col("component_id").alias("region"), "doc_id", "load", "shingles")
+    merged = (F.min("label").alias("label"), F.max("reach").alias("reach"), F.bool_or("is_inner").alias("is_inner"))
+    return scratch.stage(regrouped.agg(*merged))
+
+
+def _sieve_tiles(percent: int, rows: pa.Table) -> pa.RecordBatch:
+    ids, leaders = rows["doc_id"].to_numpy(), []
+    for first, last in pairwise(run_offsets(rows["tile"].to_numpy())):
+        tile = rows.slice(first, last - first)
+        columns = (tile[name].to_numpy() for name in ("size", "label", "probes"))
+        leaders.append(ids[first + candidate_leaders(Texts.of(tile["signature"]), *columns, percent)])
+    others = np.concatenate(leaders)
+    return pa.record_batch({"doc_id": ids, "other": others}).filter(ids != others)
+
+
 def _tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
     """Cut regions that pivots cannot split into task-sized tiles, in which each probing member meets every other.
 
@@ -265,12 +299,13 @@ def _tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
         "probes", F.expr("if(inner_probes, is_inner, label != largest)")
     )
     tiled = rows.selectExpr(
-        "region",
-        *_MEMBER,
+        *members.columns,
+        "probes",
         "if(probes, pmod(xxhash64(doc_id), probing), probing + pmod(xxhash64(doc_id), probed)) AS own",
         "explode(sequence(0, if(probes, probing + probed, probing) - 1)) AS other",
     )
-    return tiled.selectExpr("xxhash64(region, least(own, other), greatest(own, other)) AS region", *_MEMBER)
+    tile = "xxhash64(region, least(own, other), greatest(own, other)) AS tile"
+    return tiled.selectExpr(*members.columns, "probes", tile)
 
 
 def _join_leaves(percent: int, rows: pa.Table) -> pa.RecordBatch:

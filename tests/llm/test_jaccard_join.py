@@ -4,10 +4,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from scorelake.llm import jaccard_join
 from scorelake.llm.arrays import offsets_of
 from scorelake.llm.components import connected_components
-from scorelake.llm.frames import Scratch
+from scorelake.llm.frames import Scratch, map_groups
 from scorelake.llm.jaccard_join import JaccardJoin, jaccard_components
+from scorelake.llm.sieve import candidate_leaders, signatures
 from scorelake.llm.voronoi import Region, voronoi_cells
 from tests.llm.corpus import collected, edited, frame, in_order, prose, words
 
@@ -84,6 +86,39 @@ def test_shingles_counted_over_several_levels(spark):
     assert result(spark, rows, block_bytes=1000, fan_in=6) == brute_force(rows)
 
 
+def templated(count, seed=0):
+    """Documents made of 8 of 40 shared paragraphs, and a near copy of every hundredth."""
+    draw, paragraphs = random.Random(seed), [prose(f"paragraph {at}", 40) for at in range(40)]
+    texts = [" ".join(draw.sample(paragraphs, 8)) for _ in range(count)]
+    return list(enumerate(texts + [edited(text, at, 2) for at, text in enumerate(texts[::100])]))
+
+
+def test_templated_text_is_sieved_before_its_sets_meet(spark, monkeypatch):
+    moved = []
+
+    def measured(rows, key, payload, *arguments):
+        moved.append(rows.selectExpr(f"coalesce(sum(length({payload})), 0)").first()[0])
+        return map_groups(rows, key, payload, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "map_groups", measured)
+    rows = templated(600)
+    assert result(spark, rows, task_documents=24) == brute_force(rows)
+    # A document lies in a small region for each of its seven joints, and in one large one.
+    assert len(moved) == 2 and sum(moved) < 8 * sum(len(text) for _, text in rows)
+
+
+@pytest.mark.parametrize("percent", [30, 75, 100])
+def test_signatures_rule_out_no_link(percent):
+    draw, hashes = random.Random(percent), np.random.default_rng(0).integers(-(2**63), 2**63, 2000)
+    sets = [set(hashes[draw.randrange(60) * 20 :][: draw.choice([1, 30, 33, 64, 65, 70, 200])]) for _ in range(150)]
+    sizes, everyone = np.array([len(own) for own in sets]), np.arange(len(sets))
+    signed = signatures(np.array([each for own in sets for each in own]), offsets_of(sizes))
+    leaders = candidate_leaders(signed, sizes, everyone, everyone >= 0, percent)
+    exact = components(list(enumerate(sets)), percent)
+    assert all(leaders[one] == leaders[other] for one, other in exact.items())
+    assert percent < 75 or len(set(leaders)) > 0.8 * len(set(exact.values()))
+
+
 def test_an_empty_table(spark):
     assert result(spark, []) == []
 
