@@ -36,7 +36,10 @@ that the this time tion todo token type update user value view with word write y
 KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "github_pat_", "glpat-", "sk_live_", "sk-", "xoxb-", "xoxp-")
 # Neighbouring words that speak for a secret, and those that explain a random string otherwise.
 SECRET_WORDS = "auth|bearer|credential|key|pass|pwd|secret|token"
-PUBLIC_WORDS = r"checksum|commit|digest|etag|hash|md5|order|revision|sha[-\d]|trace|uuid|version|\bid\b|_id"
+PUBLIC_WORDS = (
+    r"cache|checksum|commit|count|digest|etag|foreign|hash|length|md5|order|primary|public|revision|sha[-\d]|sort|trace"
+    r"|type|uuid|version|\bid\b|_id"
+)
 # Parts of paths: tests and examples, documentation, generated files, and settings.
 PATH_KINDS = (
     "test|spec|fixture|mock|example|sample",
@@ -45,9 +48,17 @@ PATH_KINDS = (
     "env|conf|setting|deploy",
 )
 
-# A value after an equals sign or colon, or a long token with a digit or a capital after its first character.
+_SIGN = r"(?::?=>?|:)[ \t]*+"
+_BEFORE_URL_PASSWORD = r"://[^\s/:@]*+:"
+_KEY_BLOCK = r"PRIVATE KEY(?: BLOCK)?-----"
+# The body of a private key; the password in a URL; a value of any length under a name with a secret word; eight
+# characters after any other sign; and a token of sixteen with a digit or a capital after its first character.
 _CANDIDATE = re.compile(
-    r"""[=:][ \t]{0,2}["']?(?P<assigned>(?!/)[^\s"',;=:]{8,}+={0,2})"""
+    rf"-----BEGIN [A-Z0-9 ]*?{_KEY_BLOCK}\s*+(?P<key>[\w+/=\\:,]++(?:(?:-|\s++)[\w+/=\\:,]++)*+)"
+    rf"|{_BEFORE_URL_PASSWORD}(?P<password>[^\s/]+)@"
+    rf"""|(?<![\w-])(?=[\w-]++["']?[ \t]*+[=:])(?>[\w-]*?(?i:{SECRET_WORDS}))[\w-]*+["']?[ \t]*+(?>{_SIGN})"""
+    r"""(?:"(?P<quoted>[^"\n]++)"|'(?P<single_quoted>[^'\n]++)'|(?:Basic |Bearer )?(?P<named>(?!//)[^\s"',;]++))"""
+    rf"""|{_SIGN}["']?(?P<assigned>(?!/)[^\s"',;=:]{{8,}}+={{0,2}})"""
     r"|(?<![\w+/-])(?=[\w+/-]{16})(?P<bare>[A-Za-z0-9][a-z_+/-]*+[A-Z0-9][A-Za-z0-9_+/-]*+={0,2})(?!\w)"
 )
 _FINDING = ("value", "before", "after", "path")
@@ -64,7 +75,12 @@ class SecretFilter:
 def find_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
     """One row per candidate: ``doc_id``, ``start``, ``end``, ``value``, ``before``, ``after`` and ``path``.
 
-    Places count code points, and the neighbouring text is that on its line. Labelled, these rows train a filter.
+    Candidates are private keys, passwords in URLs, and any value that is assigned to a name with a secret word. Without
+    such a name, a value needs 8 characters after a sign, or 16 with a digit or an inner capital. Places count code
+    points, and the neighbouring text is that on its line. Labelled, these rows train a filter.
+
+    A null or empty text has no candidate, and a text of any length is searched whole. Repeated rows repeat their
+    candidates, and a null id or path is carried along. Other columns are ignored, and an empty table gives no rows.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +122,11 @@ def train_secret_filter(
 
 
 def judge_findings(findings: DataFrame, model: SecretFilter, threshold: float = 0.5) -> DataFrame:
-    """Every finding with the forest's ``probability`` and ``is_secret``: at least ``threshold``, ties included."""
+    """Every finding with the forest's ``probability`` and ``is_secret``: at least ``threshold``, ties included.
+
+    Null texts count as empty, and a value of any length is measured whole. Repeated rows agree. Input columns named
+    like a result are replaced, and an empty table gives an empty result.
+    """
     rows = _with_features(set_aside(findings, **{name: F.col(name) for name in _FINDING}), model.dictionary)
     scored, probability = model.forest.transform(rows), vector_to_array("probability")[1]
     return hand_back(scored, findings, probability=probability, is_secret=probability >= threshold)
@@ -130,6 +150,7 @@ def _candidates(text: str) -> Iterator[tuple[int, int, str, str, str]]:
     for match in _CANDIDATE.finditer(text):
         start, end = match.span(match.lastgroup)
         before, after = text[max(start - CONTEXT_CHARACTERS, 0) : start], text[end : end + CONTEXT_CHARACTERS]
+        before = before.rstrip() if match.lastgroup == "key" else before
         yield start, end, text[start:end], before.rpartition("\n")[2], after.partition("\n")[0]
 
 
@@ -174,12 +195,16 @@ def _coverage(value: str, words: frozenset[str], lengths: Sequence[int]) -> floa
 
 def _setting(before: str, after: str, path: str) -> list[float]:
     """The path, how the candidate is introduced, and the two words before it and the one after it."""
+    # The layout of a URL says what a name says elsewhere.
+    if after.startswith("@"):
+        before = re.sub(f"{_BEFORE_URL_PASSWORD}$", " password:", before)
     names, following = re.findall(r"[\w-]+", before.lower())[-2:], re.findall(r"[\w-]+", after.lower())[:1]
     buckets = {zlib.crc32(word.encode()) % _NEIGHBOUR_BUCKETS for word in names + following}
     nearby = (" ".join(names[-1:]), " ".join(names + following))
     signs = [
         *(re.search(kind, path.lower()) for kind in PATH_KINDS),
-        re.search(r"""[=:]\s*["']?$""", before),
+        re.search(f"""{_SIGN}["']?$""", before),
+        re.search(f"{_KEY_BLOCK}$", before),
         before.endswith(("'", '"')),
         *(re.search(kind, text) for kind in (SECRET_WORDS, PUBLIC_WORDS) for text in nearby),
         *(bucket in buckets for bucket in range(_NEIGHBOUR_BUCKETS)),
