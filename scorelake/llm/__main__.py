@@ -2,40 +2,46 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from scorelake.llm import queries
 
-JOBS = (
-    queries.quality_verdicts,
-    queries.exact_copies,
-    queries.near_copy_components,
-    queries.repeated_spans,
-    queries.without_template_lines,
-    queries.pseudonymous_texts,
-    queries.source_schedule,
-    queries.sampled_segmentations,
-    queries.stored_token_ids,
-    queries.whitened_embeddings,
-    queries.best_collocations,
-    queries.learned_quality,
-)
+
+def _weights(text: str) -> dict[str | None, int]:
+    pairs = (each.rpartition("=") for each in text.split(","))
+    return {None if source == "*" else source: int(weight) for source, _, weight in pairs}
+
+
+# How a job's parameter of each type is given.
+_OPTION_BY_TYPE = {
+    str | None: {},
+    int: {"type": int},
+    float: {"type": float},
+    DataFrame | str | None: {"metavar": "FOLDER"},
+    Mapping[str | None, int] | None: {"type": _weights, "metavar": "SOURCE=N,...,*=N"},
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser("python -m scorelake.llm", description=__doc__.replace("``", ""))
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for name, job in inspect.getmembers(queries, inspect.isfunction):
+        parameters = list(inspect.signature(job).parameters.values())
+        if [each.name for each in parameters[:2]] != ["spark", "input_dir"] or job is queries.read_documents:
+            continue
         text = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(job.__name__, help=text.splitlines()[0], description=text)
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("--input-dir", required=True, help="folder that holds documents.parquet")
         command.add_argument("--save", required=True, metavar="FOLDER", help="new folder for the result")
+        for each in parameters[2:]:
+            flag = "--" + each.name.replace("_", "-")
+            command.add_argument(flag, default=each.default, **_OPTION_BY_TYPE[each.annotation])
         command.set_defaults(job=job)
-    options = parser.parse_args(arguments)
-    spark = SparkSession.builder.appName(f"scorelake {options.job.__name__}").getOrCreate()
-    options.job(spark, options.input_dir).write.parquet(options.save)
+    options = vars(parser.parse_args(arguments))
+    job, save = options.pop("job"), options.pop("save")
+    job(SparkSession.builder.appName(f"scorelake {job.__name__}").getOrCreate(), **options).write.parquet(save)
 
 
 if __name__ == "__main__":

@@ -2,13 +2,11 @@
 
 Block ``j`` of a source with share ``w`` is released at slot ``floor(j / w)`` and due before ``ceil((j + 1) / w)``.
 Each slot goes to the released block with the earliest deadline, which keeps every source less than one block away
-from its share after any number of slots. With whole weights that order repeats after their sum, so one period is
-worked out and every document finds its slot by arithmetic on its rank. With quotas the period is the whole mixture,
-and many tasks work it out together.
+from its share after any number of slots. With whole weights that order repeats after their sum. So many tasks work
+out the blocks of the first period together, and later blocks find their slots by arithmetic.
 """
 
 from collections.abc import Mapping
-from math import gcd
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,185 +14,144 @@ from pyspark.sql import functions as F
 
 from scorelake.llm.deadlines import earliest_deadline_slots
 from scorelake.llm.frames import Scratch, hand_back, set_aside, shuffle_partitions, stage
+from scorelake.operators.rows import number_distinct
 from scorelake.runtime import small_frame
 
-# The greatest sum of a Mixture's weights. It bounds the rows that are broadcast.
-MAX_PERIOD = 1 << 16
-
-_EARLIEST_DEADLINE_FIRST = """
-aggregate(
-  sequence(0, period - 1),
-  named_struct('served', transform(weights, weight -> 0L), 'turns', cast(array() AS array<int>)),
-  (state, slot) -> transform(
-    array(array_min(transform(weights, (weight, stream) -> named_struct(
-      'waiting', state.served[stream] * period DIV weight > slot,
-      'deadline', ((state.served[stream] + 1) * period + weight - 1) DIV weight,
-      'stream', stream))).stream),
-    next -> named_struct(
-      'served', transform(state.served, (blocks, stream) -> blocks + if(stream = next, 1, 0)),
-      'turns', concat(state.turns, array(next))))[0],
-  state -> state.turns)
-"""
+# The weight of the first source of a ranked mixture.
+_TOP_WEIGHT = 1_000_000
 
 
 class Mixture(NamedTuple):
-    """Whole ``weights`` by source, and the length of the mixture in blocks of ``block_size`` documents.
+    """Whole ``weights`` of any size, and the length of the mixture in blocks of ``block_size`` documents.
 
-    The key ``None`` stands for all sources that are not named, null included. Without ``n_slots`` the mixture ends
-    at the first slot whose source has no block left.
+    The weights are a table of ``source`` and ``weight``, in which null is a source like any other, or a mapping, whose
+    key ``None`` stands for all sources that it does not name, null included. Without ``n_slots`` the mixture ends at
+    the first slot whose source has no block left.
     """
 
-    weights: Mapping[str | None, int]
+    weights: Mapping[str | None, int] | DataFrame
     n_slots: int | None = None
     block_size: int = 1
 
 
-class Quotas(NamedTuple):
-    """A table of each ``source`` and its ``target``, the documents that it gives, and the ``total`` of the targets.
+def damped_mixture(docs: DataFrame, exponent: float = 0.5) -> Mixture:
+    """A mixture that needs no repeats: a source above the mean size gives ``mean * (size / mean) ** exponent`` rows.
 
-    Every source is a stream of its own, null too, with its target as its weight and one document in a block.
+    That number is rounded up, and all other sources stay whole, as all do with an exponent of 1. The mean is the
+    geometric one over documents, which a long tail of tiny sources hardly moves. Null is a source, repeated rows count
+    each time, and an empty table gives a mixture without slots. Only two numbers are collected.
     """
-
-    targets: DataFrame
-    total: int
+    sizes = _source_sizes(docs)
+    mean = sizes.selectExpr("round(exp(sum(count * ln(count)) / sum(count)), 2)").first()[0] or 1.0
+    target = F.least("count", F.ceil(mean * F.pow(F.col("count") / mean, exponent)))
+    weights = sizes.select("source", target.alias("weight"))
+    return Mixture(weights, weights.agg(F.sum("weight")).first()[0] or 0)
 
 
-def damped_mixture(docs: DataFrame, exponent: float = 0.5) -> Quotas:
-    """A mixture that needs no repeats: a source above the mean size gives ``mean * (size / mean) ** exponent`` rows.
+def ranked_mixture(docs: DataFrame, exponent: float = 0.5) -> Mixture:
+    """Weights that follow only the order of the sources' sizes: the k-th largest gets ``k ** -exponent``.
 
-    That number is rounded up, and all other sources stay whole. The mean is the geometric one over documents, which
-    a long tail of tiny sources hardly moves. Only two numbers are collected however many sources there are.
+    Sources of equal size rank by name. Null is a source, and an empty table gives no weights.
     """
-    sizes = stage(docs.groupBy(F.col("source").cast("string").alias("source")).count())
-    mean = sizes.selectExpr("round(exp(sum(count * ln(count)) / sum(count)), 2)").first()[0] or 1.0
-    target = F.least("count", F.ceil(mean * F.pow(F.col("count") / mean, exponent)))
-    targets = sizes.select("source", target.alias("target"))
-    return Quotas(targets, targets.agg(F.sum("target")).first()[0] or 0)
+    ranked = number_distinct(_source_sizes(docs).selectExpr("struct(-count, source) AS key"), "key", "rank")
+    weight = F.ceil(_TOP_WEIGHT * F.pow("rank", -exponent))
+    return Mixture(stage(ranked.select("key.source", weight.alias("weight"))))
 
 
-def schedule_sources(docs: DataFrame, mixture: Mixture | Quotas, seed: int = 0) -> DataFrame:
+def schedule_sources(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """Every row of ``docs`` with its place in the mixture.
 
     The results are its source's ``target_share``, its ``block`` in that source, the block's ``release``,
     ``deadline`` and ``slot``, the row's ``position``, and whether it is ``selected``: within the mixture's length.
     A source's documents are drawn in an order fixed by ``seed`` and ``doc_id``; rows with equal or null ids each get
     a place of their own, next to each other. Equal deadlines go to the source that sorts first. A source without
-    weight has null places and is not selected; one that runs out before ``n_slots`` leaves its slots empty. Texts
-    are not read. Input columns named like a result are replaced, and an empty table gives an empty result.
+    weight has null places and is not selected; one that runs out before ``n_slots`` leaves slots empty. Texts are
+    not read. Input columns named like a result are replaced, and an empty table gives an empty result.
     """
-    if isinstance(mixture, Quotas):
-        return _schedule_quotas(docs, mixture, seed)
-    spark, size = docs.sparkSession, mixture.block_size
-    streams, weights = _streams(mixture)
-    period = sum(weights)
-    listed = [{"source": name, "own": streams.get(name), "listed": True} for name in mixture.weights]
-    names = small_frame(spark, listed, "source string, own int, listed boolean")
-    rows = set_aside(docs, source=F.col("source").cast("string"), **_drawn(docs, seed))
-    rows = rows.join(F.broadcast(names), "source", "left")
-    stream = F.when(F.col("listed"), F.col("own")).otherwise(F.lit(streams.get(None)))
-    rows = rows.withColumn("stream", F.coalesce(stream, F.lit(-1)))
-
-    before = F.sum("count").over(Window.partitionBy("stream").orderBy("stripe")) - F.col("count")
-    stripes = stage(rows.groupBy("stream", "stripe").count().withColumn("before", before))
-    turns = stage(_one_period(small_frame(spark, [{"weights": weights}] if weights else [], "weights array<long>")))
-    within = F.row_number().over(Window.partitionBy("stream", "stripe").orderBy("draw", "doc_id"))
-    ranked = rows.join(stripes, ["stream", "stripe"]).withColumn("place", F.col("before") + within - 1)
-    placed = _with_slots(ranked.withColumn("block", F.expr(f"place DIV {size}")), turns, weights)
-
+    stream, weights, period = _streams(docs, mixture)
+    draw, size = F.xxhash64("doc_id", F.lit(seed)), mixture.block_size
+    # Stripes are ranges of the draw, so a hot source is ranked by many tasks and ranks do not depend on their number.
+    stripe = F.shiftright(draw, 64 - shuffle_partitions(docs.sparkSession).bit_length())
+    rows = set_aside(docs, stream=stream, doc_id=F.col("doc_id"), draw=draw, stripe=stripe)
+    # Decimals, because these products soon outgrow a long.
+    times = {
+        "release": F.expr(f"cast(block AS decimal(19)) * {period} DIV weight"),
+        "deadline": F.expr(f"(cast(block + 1 AS decimal(19)) * {period} + weight - 1) DIV weight"),
+    }
+    with Scratch(docs.sparkSession) as scratch:
+        ranks = scratch.stage(_ranks(rows, weights, size, scratch).withColumn("block", F.expr(f"rank DIV {size}")))
+        jobs = ranks.where(f"block < weight AND rank % {size} = 0").withColumns(times)
+        jobs = jobs.selectExpr("stream", "block AS turn", *times)
+        turns = earliest_deadline_slots(jobs, jobs.agg(F.max("deadline")).first()[0] or 0, scratch)
+        places = ranks.withColumn("turn", F.expr("block % weight")).join(turns, ["stream", "turn"], "left")
+        place = f"struct(weight, rank, block, (block DIV weight) * {period} + slot AS slot) AS place"
+        places = stage(places.selectExpr("stream", "stripe", "within", place))
     n_slots = mixture.n_slots
     if n_slots is None:
-        missing = stripes.groupBy("stream").agg(F.expr(f"(sum(count) + {size - 1}) DIV {size} AS block"))
-        missing = turns.select("stream").distinct().join(missing, "stream", "left").fillna(0)
-        n_slots = _with_slots(missing, turns, weights).agg(F.min("slot")).first()[0]
+        n_slots = places.where("within IS NULL").agg(F.min("place.slot")).first()[0]
     return hand_back(
-        placed,
+        _with_places(rows, places.where("within IS NOT NULL")),
         docs,
         target_share=F.try_divide("weight", F.lit(period)),
         block=F.when(F.isnotnull("slot"), F.col("block")),
-        release=F.expr(f"block * {period} DIV weight"),
-        deadline=F.expr(f"((block + 1) * {period} + weight - 1) DIV weight"),
+        **times,
         slot=F.col("slot"),
-        position=F.col("slot") * size + F.col("place") % size,
+        position=F.col("slot") * size + F.col("rank") % size,
         selected=F.coalesce(F.col("slot") < F.lit(n_slots), F.lit(False)),
     )
 
 
-def mix_sources(docs: DataFrame, mixture: Mixture | Quotas, seed: int = 0) -> DataFrame:
-    """The rows of ``docs``, unchanged, that ``schedule_sources`` selects, in the order of the mixture."""
+def mix_sources(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
+    """The rows of ``docs``, unchanged, that ``schedule_sources`` selects, in the order of the mixture.
+
+    Files do not keep that order. To store it, store the ``position`` that ``schedule_sources`` gives.
+    """
     placed = schedule_sources(set_aside(docs, doc_id=F.col("doc_id"), source=F.col("source")), mixture, seed)
     return hand_back(placed.where("selected").orderBy("position"), docs)
 
 
-def _drawn(docs: DataFrame, seed: int) -> dict[str, Column]:
-    draw = F.xxhash64("doc_id", F.lit(seed))
-    # Stripes are ranges of the draw, so a hot source is ranked by many tasks and ranks do not depend on their number.
-    stripe = F.shiftright(draw, 64 - shuffle_partitions(docs.sparkSession).bit_length())
-    return {"doc_id": F.col("doc_id"), "draw": draw, "stripe": stripe}
+def _source_sizes(docs: DataFrame) -> DataFrame:
+    return stage(docs.groupBy(F.col("source").cast("string").alias("source")).count())
 
 
-def _schedule_quotas(docs: DataFrame, quotas: Quotas, seed: int) -> DataFrame:
-    """``schedule_sources`` for quotas: a row is selected if its rank in its source is below that source's target."""
-    total = quotas.total
-    # A join key that sorts like the source, with null last.
-    stream = F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1"))
-    rows = set_aside(docs, stream=stream, **_drawn(docs, seed))
-    targets = quotas.targets.where("target > 0").select(stream.alias("stream"), "target")
-    # Decimals, because these products outgrow a long from three billion documents on.
-    times = {
-        "release": F.expr(f"cast(block AS decimal(19)) * {total} DIV target"),
-        "deadline": F.expr(f"(cast(block + 1 AS decimal(19)) * {total} + target - 1) DIV target"),
-    }
-    with Scratch(docs.sparkSession) as scratch:
-        before = F.sum("count").over(Window.partitionBy("stream").orderBy("stripe")) - F.col("count")
-        stripes = rows.groupBy("stream", "stripe").count().withColumn("before", before).join(targets, "stream", "left")
-        within = F.row_number().over(Window.partitionBy("stream", "stripe").orderBy("draw"))
-        blocks = rows.join(stripes, ["stream", "stripe"]).withColumn("within", within)
-        blocks = blocks.selectExpr("stream", "stripe", "within", "target", "before + within - 1 AS block")
-        blocks = scratch.stage(blocks)
-        jobs = blocks.where("block < target").withColumns(times).selectExpr("stream", "block AS turn", *times)
-        turns = earliest_deadline_slots(jobs, total, scratch).selectExpr("stream", "turn", "slot AS phase")
-        places = blocks.withColumn("turn", F.expr("block % target")).join(turns, ["stream", "turn"], "left")
-        place = f"struct(target, block, (block DIV target) * {total} + phase AS slot) AS place"
-        places = stage(places.selectExpr("stream", "stripe", "within", place))
-    # Rows meet their places in the shuffle that ranks them. A join would move the texts a second time.
-    both = rows.unionByName(places, allowMissingColumns=True).withColumn("is_row", F.isnull("place"))
-    rank = F.row_number().over(Window.partitionBy("stream", "stripe").orderBy(F.desc("is_row"), "draw", "doc_id"))
-    own = F.lag("place").over(Window.partitionBy("stream", "stripe").orderBy("within", "is_row"))
-    placed = both.withColumn("within", F.coalesce("within", rank)).withColumn("place", own).where("is_row")
-    return hand_back(
-        placed.select("*", "place.*"),
-        docs,
-        target_share=F.try_divide("target", F.lit(total)),
-        block=F.when(F.isnotnull("slot"), F.col("block")),
-        **times,
-        slot=F.col("slot"),
-        position=F.col("slot"),
-        selected=F.coalesce(F.col("block") < F.col("target"), F.lit(False)),
-    )
+def _streams(docs: DataFrame, mixture: Mixture) -> tuple[Column, DataFrame, int]:
+    """A row's stream, which sorts like its source with null last; each stream's positive weight; and their sum."""
 
+    def stream_of(name: Column) -> Column:
+        return F.coalesce(F.concat(F.lit("0"), name), F.lit("1")).alias("stream")
 
-def _streams(mixture: Mixture) -> tuple[dict[str | None, int], list[int]]:
-    """A number for each source with weight, and the weights by that number in lowest terms."""
-    if mixture.block_size < 1 or any(not isinstance(each, int) or each < 0 for each in mixture.weights.values()):
+    own = source = F.col("source").cast("string")
+    table = mixture.weights
+    if isinstance(table, Mapping):
+        own = F.when(source.isin(list(table)), source)
+        given = ({"source": name, "weight": each if isinstance(each, int) else None} for name, each in table.items())
+        table = small_frame(docs.sparkSession, given, "source string, weight long")
+    period, sound = table.selectExpr("sum(bigint(weight))", "every(weight >= 0 AND weight % 1 <=> 0)").first()
+    if sound is False or mixture.block_size < 1:
         raise ValueError("Weights must be whole and not negative, and a block must hold a document")
-    weighted = (name for name, weight in mixture.weights.items() if weight)
-    names = sorted(weighted, key=lambda name: (name is None, name))
-    common = gcd(*mixture.weights.values())
-    weights = [mixture.weights[name] // common for name in names]
-    if sum(weights) > MAX_PERIOD:
-        raise ValueError(f"In lowest terms the weights may sum to {MAX_PERIOD} at most")
-    return {name: stream for stream, name in enumerate(names)}, weights
-
-
-def _one_period(weights: DataFrame) -> DataFrame:
-    """(stream, turn, phase): the slot within the period of each turn of each stream."""
-    summed = weights.withColumn("period", F.expr("aggregate(weights, 0L, (total, weight) -> total + weight)"))
-    slots = summed.selectExpr(f"posexplode({_EARLIEST_DEADLINE_FIRST}) AS (phase, stream)")
-    return slots.withColumn("turn", F.row_number().over(Window.partitionBy("stream").orderBy("phase")).cast("long") - 1)
-
-
-def _with_slots(blocks: DataFrame, turns: DataFrame, weights: list[int]) -> DataFrame:
-    weight = F.get(F.expr(f"cast(array({', '.join(map(str, weights))}) AS array<long>)"), "stream")
-    timed = blocks.withColumn("weight", weight).withColumn("turn", F.col("block") % F.col("weight"))
-    timed = timed.join(F.broadcast(turns), ["stream", "turn"], "left")
-    return timed.withColumn("slot", F.expr(f"(block DIV weight) * {sum(weights)} + phase"))
+    weights = table.where("weight > 0").select(stream_of(source), F.col("weight").cast("long").alias("weight"))
+    return stream_of(own), weights, period or 0
+
+
+def _ranks(rows: DataFrame, weights: DataFrame, block_size: int, scratch: Scratch) -> DataFrame:
+    """Each row's ``rank`` in its stream, by its number ``within`` its stripe, with the stream's ``weight``.
+
+    One more row for each weighted stream, outside all stripes, stands for the first block that the stream lacks.
+    """
+    before = F.sum("count").over(Window.partitionBy("stream").orderBy("stripe")) - F.col("count")
+    stripes = scratch.stage(rows.groupBy("stream", "stripe").count().withColumn("before", before))
+    within = F.row_number().over(Window.partitionBy("stream", "stripe").orderBy("draw"))
+    ranked = rows.join(stripes.join(weights, "stream", "left"), ["stream", "stripe"]).withColumn("within", within)
+    sizes = weights.join(stripes.groupBy("stream").agg(F.sum("count").alias("size")), "stream", "left").fillna(0)
+    lacking = sizes.selectExpr("stream", "weight", f"size + pmod(-size, {block_size}) AS rank")
+    ranked = ranked.selectExpr("stream", "stripe", "within", "weight", "before + within - 1 AS rank")
+    return ranked.unionByName(lacking, allowMissingColumns=True)
+
+
+def _with_places(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Rows meet their places in the shuffle that ranks them. A join would move the texts a second time."""
+    both = rows.unionByName(places, allowMissingColumns=True).withColumn("is_row", F.isnull("place"))
+    rank = F.row_number().over(Window.partitionBy("stream", "stripe").orderBy(F.desc("is_row"), "draw", "doc_id"))
+    own = F.lag("place").over(Window.partitionBy("stream", "stripe").orderBy("within", "is_row"))
+    placed = both.withColumn("within", F.coalesce("within", rank)).withColumn("place", own)
+    return placed.where("is_row").select("*", "place.*")

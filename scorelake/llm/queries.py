@@ -5,6 +5,7 @@ The constants state some results in DuckDB's SQL, for tests.
 """
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +15,13 @@ from scorelake.llm.exact_dedup import mark_exact_copies
 from scorelake.llm.frames import listed_documents, stage
 from scorelake.llm.jaccard_join import jaccard_components
 from scorelake.llm.line_dedup import drop_template_lines
-from scorelake.llm.mixing import damped_mixture, schedule_sources
+from scorelake.llm.mixing import Mixture, ranked_mixture, schedule_sources
 from scorelake.llm.piece_lattice import PieceModel
 from scorelake.llm.pseudonyms import content_key, pseudonymize
 from scorelake.llm.quality import QualityModel, fit_quality_model, judge_quality
 from scorelake.llm.quality_classifier import measure_documents, score_quality, train_quality_classifier
 from scorelake.llm.sampled_pieces import sample_pieces
+from scorelake.llm.secret_scan import find_candidates, scan_secrets, train_secret_filter
 from scorelake.llm.suffix_dedup import remove_repeated_spans
 from scorelake.llm.token_files import read_token_files, write_token_files
 from scorelake.llm.whitening import fit_whitening, identity_error, whiten
@@ -151,10 +153,31 @@ def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "score")
 
 
-def source_schedule(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each document's place in a mixture that damps the sources above the mean size by a square root."""
+def source_schedule(
+    spark: SparkSession, input_dir: str, weights: Mapping[str | None, int] | None = None, block_size: int = 1
+) -> DataFrame:
+    """Each document's place in a mixture of its sources at whole target ``weights``, such as token budgets.
+
+    The mixture ends when a source runs out. Without weights, the k-th largest source gets one over the root of k.
+    """
     docs = read_documents(spark, input_dir).select("doc_id", "source")
-    return schedule_sources(docs, damped_mixture(docs))
+    mixture = ranked_mixture(docs) if weights is None else Mixture(weights)
+    return schedule_sources(docs, mixture._replace(block_size=block_size))
+
+
+def secret_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Everything in the documents that may be a secret. Add ``is_secret`` to some of the rows to train a scan."""
+    return find_candidates(read_documents(spark, input_dir))
+
+
+def found_secrets(spark: SparkSession, input_dir: str, findings: DataFrame | str | None = None) -> DataFrame:
+    """Every secret in the documents, by a forest trained on labelled rows of ``secret_candidates``.
+
+    Those are the table or the Parquet folder ``findings``, or else ``findings.parquet`` in the input folder.
+    """
+    if not isinstance(findings, DataFrame):
+        findings = spark.read.parquet(findings or f"{input_dir}/findings.parquet")
+    return scan_secrets(read_documents(spark, input_dir), train_secret_filter(findings))
 
 
 def exact_copies(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reproducible sampled SentencePiece segmentations of documents, and their lossless decoding. Neither shuffles."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +15,10 @@ from scorelake.llm.piece_lattice import PieceModel
 _SLICE_BYTES = 2 << 20
 
 
-def sample_pieces(docs: DataFrame, model: PieceModel, alpha: float = 0.5, seed: int = 0) -> DataFrame:
-    """One row per input row: ``doc_id``, the sampled piece ``ids``, ``n_pieces`` and ``lossless``.
+def sample_pieces(
+    docs: DataFrame, model: PieceModel, alpha: float = 0.5, seed: int = 0, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per input row: ``doc_id``, the sampled piece ``ids``, ``n_pieces``, ``lossless`` and those to ``keep``.
 
     A segmentation is drawn with its probability to the power ``alpha``: 0 is uniform, and more favours the best one.
     The draw depends on ``seed``, ``doc_id`` and the text alone, so neither partitioning nor retries change it, and
@@ -31,23 +33,27 @@ def sample_pieces(docs: DataFrame, model: PieceModel, alpha: float = 0.5, seed:
             ids, offsets = model.sample(Texts.of(batch["text"]), batch["seed"].to_numpy().view(np.uint64), alpha)
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"],
                     "ids": listed(ids, offsets),
                     "n_pieces": np.diff(offsets),
                     "lossless": pc.equal(model.decode(ids, offsets).to_arrow(), batch["text"]),
+                    "kept": batch["kept"],
                 }
             )
 
     doc_id = F.col("doc_id").cast("long")
-    rows = docs.select(doc_id.alias("doc_id"), text_bytes(), F.xxhash64(F.lit(seed), doc_id).alias("seed"))
-    return rows.mapInArrow(encode, "doc_id long, ids array<int>, n_pieces long, lossless boolean")
+    kept = F.struct(doc_id.alias("doc_id"), *keep).alias("kept")
+    rows = docs.select(text_bytes(), F.xxhash64(F.lit(seed), doc_id).alias("seed"), kept)
+    schema = f"ids array<int>, n_pieces long, lossless boolean, {rows.select('kept').schema.toNullable().toDDL()}"
+    encoded = rows.mapInArrow(encode, schema)
+    return encoded.select("kept.doc_id", *encoded.columns[:-1], *(F.col("kept")[name].alias(name) for name in keep))
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     """One row per row of (doc_id, ids): ``doc_id`` and the ``text`` that any segmentation spells.
 
-    A null list, null elements and control ids spell nothing; an id outside the vocabulary fails the job. Other
-    columns are ignored, and an empty table gives an empty result.
+    A null list, null elements and control ids spell nothing; an id outside the vocabulary fails the job. A list of
+    any length is decoded whole, and repeated rows agree. Other columns are ignored, and an empty table gives an empty
+    result.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,8 +1,14 @@
 from scorelake.llm.__main__ import main
 from scorelake.llm.queries import read_documents
-from tests.llm.corpus import collected
+from tests.llm.corpus import collected, frame
 
 
 def test_a_job_saves_a_row_for_every_document(spark, tiny_dir, out):
     main(["exact_copies", "--input-dir", tiny_dir, "--save", out])
     assert collected(spark.read.parquet(out), "doc_id") == collected(read_documents(spark, tiny_dir), "doc_id")
+
+
+def test_a_jobs_parameters_are_options(spark, tmp_path, out):
+    frame(spark, [(at, "text", "abc"[at % 3]) for at in range(30)]).write.parquet(str(tmp_path / "documents.parquet"))
+    main(["source_schedule", "--input-dir", str(tmp_path), "--weights", "a=3,*=1", "--block-size", "2", "--save", out])
+    assert set(collected(spark.read.parquet(out), "source", "target_share")) == {("a", 0.75), ("b", 0.25), ("c", 0.25)}

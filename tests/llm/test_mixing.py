@@ -5,6 +5,7 @@ from math import ceil, exp, log, sqrt
 import pytest
 
 from scorelake.llm.mixing import Mixture, damped_mixture, mix_sources, schedule_sources
+from scorelake.llm.queries import source_schedule
 from tests.llm.corpus import frame, physical_plan, prose
 
 
@@ -43,6 +44,20 @@ def test_every_prefix_is_within_one_block_of_the_weights(spark):
     assert "Python" not in physical_plan(placed) and "Arrow" not in physical_plan(placed)
 
 
+@pytest.mark.parametrize("weights", [{"a": 1_000_003, "b": 999_983}, {"a": 10**15 + 1, "b": 3 * 10**14, "c": 1 << 30}])
+def test_weights_of_any_size_are_scheduled(spark, weights):
+    order = [row.source for row in mix_sources(documents(spark, {"a": 90, "b": 70, "c": 2}), Mixture(weights)).collect()]
+    *served, lacking = earliest_deadline_first(weights, len(order) + 1)
+    assert order == served and order.count(lacking) in (70, 90) and greatest_lag(order, weights) < 1
+
+
+def test_the_job_gives_unequal_weights_by_rank(spark, tmp_path):
+    documents(spark, {"b": 50, "a": 50, "large": 60}).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = source_schedule(spark, str(tmp_path)).where("selected").orderBy("position").collect()
+    order = [row.source for row in rows]
+    assert order.count("large") == 60 and greatest_lag(order, {"large": 10**6, "a": 707_107, "b": 577_351}) < 1
+
+
 def test_the_order_depends_on_the_seed_and_not_on_partitions(spark):
     def order(partitions, seed):
         docs = documents(spark, {"a": 60, "b": 20}, partitions)
@@ -100,7 +115,7 @@ def test_an_empty_table(spark):
     assert schedule_sources(empty, Mixture({"a": 1})).collect() == []
 
 
-@pytest.mark.parametrize("weights", [{"a": -1}, {"a": 0.5}, {"a": 1, "b": 1 << 20}])
+@pytest.mark.parametrize("weights", [{"a": -1}, {"a": 0.5}])
 def test_unusable_weights_are_refused(spark, weights):
     with pytest.raises(ValueError):
         schedule_sources(frame(spark, []), Mixture(weights))

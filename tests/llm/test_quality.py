@@ -1,5 +1,7 @@
 import re
 from collections import Counter
+from itertools import pairwise
+from math import log
 
 import pytest
 
@@ -43,6 +45,23 @@ def test_counts_of_odd_rows(spark, model):
     assert "Exchange" not in physical_plan(judged) and physical_plan(judged).count("ArrowEvalPython") == 1
 
 
+def test_scores_and_verdicts_against_a_plain_computation(spark):
+    def ngrams(text):
+        tokens = re.findall(r"[^\s$,]+|[$,]+", text)
+        return [*tokens, *pairwise(tokens)]
+
+    texts = [*(f"{prose(at % 3, 20)}, {prose(at, 6)}" for at in range(6)), *(spam(at % 2, 25) for at in range(4)), ""]
+    docs = frame(spark, list(enumerate(texts)))
+    trusted, raw = (Counter(each for text in some for each in ngrams(text)) for some in (texts[:4], texts))
+    weights = {each: log((trusted[each] + 3) / (count * trusted.total() / raw.total() + 3)) for each, count in raw.items()}
+    scores = [sum(map(weights.get, ngrams(text))) / max(len(ngrams(text)), 1) for text in texts]
+    # With so many buckets none of these n-grams collide.
+    judged = judge_quality(docs, fit_quality_model(docs.where("doc_id < 4"), docs, buckets=1 << 22)).collect()
+    assert [row.score for row in judged] == pytest.approx(scores, abs=1e-6)
+    assert [row.kept for row in judged] == [bool(text) and score >= -0.22 for text, score in zip(texts, scores)]
+    assert [row.kept for row in judged] == [True] * 6 + [False] * 5
+
+
 def test_unseen_spam_goes_whatever_its_length(spark, model):
     docs = frame(spark, [(1, prose(200, 30)), (2, prose(201, 3000)), (3, spam(202, 30)), (4, spam(203, 3000))])
     kept = drop_low_quality(docs, model)
