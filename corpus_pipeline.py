@@ -1,8 +1,8 @@
 """From raw documents to a mixed, tokenised training corpus. Each stage is stored as Parquet before the next reads it.
 
 Every stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the input tables. All but the last return
-rows of ``docs`` unchanged, extra columns included, whatever their names. All take texts of any length whole and give
-an empty result for an empty table.
+rows of ``docs`` unchanged, extra columns included, whatever their names. All take texts of any length whole, give an
+empty result for an empty table, and treat each of several repeated rows like the others unless they say otherwise.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from scorelake.llm.exact_dedup import drop_exact_copies
 from scorelake.llm.frames import stage
 from scorelake.llm.jaccard_join import drop_near_copies
-from scorelake.llm.mixing import damped_mixture, mix_sources
+from scorelake.llm.mixing import damped_mixture, mix_sources, schedule_sources
 from scorelake.llm.quality import drop_low_quality
 from scorelake.llm.queries import labelled_quality_model, piece_model, read_documents
 from scorelake.llm.sampled_pieces import sample_pieces
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and unlikely texts, null and empty ones too. A score at the threshold stays."""
+    """Drop short, repetitive and unlikely texts, null and empty ones too.
+
+    A score at the threshold stays. Repeated rows all count in the model, and all stay or all go.
+    """
     return drop_low_quality(docs, labelled_quality_model(spark, docs, sf_dir))
 
 
@@ -27,18 +30,29 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies. Rows without words or without an id stay."""
+    """Keep the smallest id of each group of near copies.
+
+    Rows without words or without an id stay, and repeated rows all stay or all go with their id.
+    """
     return drop_near_copies(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the sources above the mean size and interleave all at their weights. Null is a source too."""
+    """Thin out the sources above the mean size to their weights in the mixture. Null is a source too.
+
+    Repeated rows each take a place, and tied deadlines go to the source that sorts first.
+    """
     return mix_sources(docs, damped_mixture(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's sampled piece ids, checked by decoding them. A null or empty text has none."""
-    return sample_pieces(docs, piece_model())
+    """Each row's sampled piece ids, checked by decoding them, with its ``source`` and ``position`` in the mixture.
+
+    Files keep no order. But the mixed sources are as large as their weights, so scheduling them whole gives every row
+    the place that it had. A null or empty text has no piece; repeated rows get the same ids and a position each.
+    """
+    placed = schedule_sources(docs.select("doc_id", "source", "text"), damped_mixture(docs, exponent=1))
+    return sample_pieces(placed, piece_model(), keep=["source", "position"])
 
 
 STAGES = [
@@ -51,7 +65,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents.parquet`` and return the last one's rows."""
+    """Apply all stages to ``documents.parquet`` and return the last one's rows. Train in the order of ``position``."""
     docs = read_documents(spark, sf_dir)
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
