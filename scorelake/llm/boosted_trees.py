@@ -70,7 +70,7 @@ def _bin_edges(column: np.ndarray, bins: int) -> np.ndarray:
 
 
 def _grow(binned: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, settings: Boosting) -> tuple[np.ndarray, ...]:
-    """One tree's features, its last bins to the left, its leaves, and each row's leaf. An unsplit node sends all left."""
+    """One tree's features, its last bins to the left, its leaves, and each row's leaf. Unsplit nodes send all left."""
     bins, row = settings.bins, np.arange(binned.shape[1])
     node, features, cuts = np.zeros(len(row), np.int64), [], []
     for level in range(settings.depth):

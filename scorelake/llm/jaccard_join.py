@@ -259,15 +259,16 @@ def _sieved(members: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
         return signatures(sets.data.view(np.int64), sets.offsets // 8).to_arrow()
 
     measures = (F.expr("length(shingles) DIV 8 AS size"), signature("shingles").alias("signature"))
-    signed = scratch.stage(members.select("region", "doc_id", "label", "is_inner", "load", *measures))
+    load = (F.col("load") / _SIGNATURES_PER_SET).alias("load")
+    signed = scratch.stage(members.select("region", "doc_id", "label", "is_inner", load, *measures))
     sieve = partial(_sieve_tiles, percent)
     pairs = map_groups(_tiles(signed, scratch), "tile", "signature", BLOCK_BYTES, sieve, "doc_id long, other long")
     others = connected_components(pairs, scratch)
     groups = others.union(others.select("component_id", "component_id").distinct())
     # A group is connected, so its documents need to meet only once, whichever regions they came from.
-    regrouped = members.join(groups, "doc_id").groupBy(F.col("component_id").alias("region"), "doc_id", "load", "shingles")
+    regrouped = members.drop("region").join(groups.toDF("doc_id", "region"), "doc_id")
     merged = (F.min("label").alias("label"), F.max("reach").alias("reach"), F.bool_or("is_inner").alias("is_inner"))
-    return scratch.stage(regrouped.agg(*merged))
+    return scratch.stage(regrouped.groupBy("region", "doc_id", "load", "shingles").agg(*merged))
 
 
 def _sieve_tiles(percent: int, rows: pa.Table) -> pa.RecordBatch:

@@ -210,7 +210,8 @@ def _email(value: str, cipher: Feistel) -> str:
     """The top-level domain stays. Case is kept by place and does not matter."""
     name, _, top_level = value.rpartition(".")
     lower = [each.lower() if each in _ALPHABET_OF else each for each in name]
-    letters = zip(_permuted_within(lower, [_ALPHABET_OF.get(each, each) for each in name], cipher, "email"), lower, name)
+    classes = [_ALPHABET_OF.get(each, each) for each in name]
+    letters = zip(_permuted_within(lower, classes, cipher, "email"), lower, name)
     return f"{''.join(new if old == given else new.upper() for new, old, given in letters)}.{top_level}"
 
 

@@ -43,8 +43,8 @@ def pseudonymize(docs: DataFrame, key: bytes, restore: bool = False) -> DataFram
         once, rows = cache(lambda line: _replace(line, cipher)), []
         for text in texts.cast(pa.binary()).to_pylist():
             lines = [] if text is None else list(map(once, text.decode(errors="surrogateescape").split("\n")))
-            kinds = [kind for _, own in lines for kind in own]
-            rows.append(("\n".join(line for line, _ in lines).encode(errors="surrogateescape") if kinds else None, kinds))
+            changed, kinds = "\n".join(line for line, _ in lines), [kind for _, own in lines for kind in own]
+            rows.append((changed.encode(errors="surrogateescape") if kinds else None, kinds))
         return pa.array(rows, pa.struct([("text", pa.binary()), ("kinds", pa.list_(pa.string()))]))
 
     text, kinds = F.col("text"), F.col("found.kinds")

@@ -54,7 +54,7 @@ _ENDS_SENTENCE = _flags(b'.!?"')
 
 
 def text_statistics(texts: Texts) -> np.ndarray:
-    """One row of the ``STATISTICS`` for each text. Apart from sizes they are shares, and all are 0 for an empty text."""
+    """One row of the ``STATISTICS`` for each text. Apart from sizes they are shares, and an empty text has zeros."""
     found = _of_bytes(texts) | _of_words(texts) | _of_lines(texts)
     return np.column_stack([found[name] for name in STATISTICS]).astype(np.float32)
 

@@ -46,7 +46,8 @@ def test_every_prefix_is_within_one_block_of_the_weights(spark):
 
 @pytest.mark.parametrize("weights", [{"a": 1_000_003, "b": 999_983}, {"a": 10**15 + 1, "b": 3 * 10**14, "c": 1 << 30}])
 def test_weights_of_any_size_are_scheduled(spark, weights):
-    order = [row.source for row in mix_sources(documents(spark, {"a": 90, "b": 70, "c": 2}), Mixture(weights)).collect()]
+    docs = documents(spark, {"a": 90, "b": 70, "c": 2})
+    order = [row.source for row in mix_sources(docs, Mixture(weights)).collect()]
     *served, lacking = earliest_deadline_first(weights, len(order) + 1)
     assert order == served and order.count(lacking) in (70, 90) and greatest_lag(order, weights) < 1
 

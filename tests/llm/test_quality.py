@@ -53,7 +53,8 @@ def test_scores_and_verdicts_against_a_plain_computation(spark):
     texts = [*(f"{prose(at % 3, 20)}, {prose(at, 6)}" for at in range(6)), *(spam(at % 2, 25) for at in range(4)), ""]
     docs = frame(spark, list(enumerate(texts)))
     trusted, raw = (Counter(each for text in some for each in ngrams(text)) for some in (texts[:4], texts))
-    weights = {each: log((trusted[each] + 3) / (count * trusted.total() / raw.total() + 3)) for each, count in raw.items()}
+    share = trusted.total() / raw.total()
+    weights = {each: log((trusted[each] + 3) / (count * share + 3)) for each, count in raw.items()}
     scores = [sum(map(weights.get, ngrams(text))) / max(len(ngrams(text)), 1) for text in texts]
     # With so many buckets none of these n-grams collide.
     judged = judge_quality(docs, fit_quality_model(docs.where("doc_id < 4"), docs, buckets=1 << 22)).collect()
