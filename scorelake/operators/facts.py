@@ -24,6 +24,7 @@ _BROKEN_RULES = {
     "total": "total_pts <> pts",
     "quarters": f"0L + {' + '.join(QUARTERS)} > pts",
 }
+_SITE = f"coalesce({site_of('game_url')}, '') AS site"
 
 
 def current_games(team_games: DataFrame, count_as: str | None = None) -> DataFrame:
@@ -49,13 +50,15 @@ def name_clubs(team_games: DataFrame, incoming: DataFrame) -> DataFrame:
     """Fill in ``side`` and ``team_name`` of incoming rows, so that they count in their clubs' averages.
 
     A correction keeps those of the stored row. Otherwise the club is the one of the game's two that current rows of
-    the same site and team code name. If they name both or neither, the row stays nameless.
+    the same site and team code name. If they name both or neither, the row stays nameless. The stored facts are
+    scanned, but what is grouped follows the incoming rows and not the length of their clubs' history.
     """
-    site, code = f"coalesce({site_of('game_url')}, '') AS site", ["site", "team"]
-    rows = incoming.drop("side", "team_name").selectExpr("*", site)
-    known = _current_names(matching(team_games.selectExpr("*", site), rows, code))
+    code = ["site", "team"]
+    rows = incoming.drop("side", "team_name").selectExpr("*", _SITE)
+    clubs = rows.selectExpr(*code, "explode(array(away_team, home_team)) AS team_name").where("site <> ''")
+    known = _telling_rows(team_games, rows.select(*FACT_KEY), clubs)
     rows = lookup_join(rows, known, FACT_KEY, "left")
-    names = known.selectExpr(site, "team", "team_name").where("site <> '' AND team_name IS NOT NULL").distinct()
+    names = known.selectExpr(_SITE, "team", "team_name").where("site <> '' AND team_name IS NOT NULL").distinct()
     for club in ("away_team", "home_team"):
         lookup = names.selectExpr(*code, f"team_name AS {club}", f"team_name AS known_{club}")
         rows = lookup_join(rows, lookup, [*code, club], "left")
@@ -65,10 +68,26 @@ def name_clubs(team_games: DataFrame, incoming: DataFrame) -> DataFrame:
     return named.withColumn("side", F.expr(side)).select(*incoming.columns)
 
 
-def _current_names(team_games: DataFrame) -> DataFrame:
-    """``side`` and ``team_name`` of ``current_games``. Stats are read only where rows loaded together disagree."""
-    naming = team_games.selectExpr(*FACT_KEY, "loaded_at", "struct(side, team_name) AS club").groupBy(*FACT_KEY)
-    extremes = naming.agg(
+def _telling_rows(team_games: DataFrame, keys: DataFrame, clubs: DataFrame) -> DataFrame:
+    """The current names of the rows with these ``keys``, and of enough others to show which of ``clubs`` exist.
+
+    A club's last loaded row nearly always shows that. Its other rows count only if that one has been renamed.
+    """
+    named = team_games.selectExpr(*FACT_KEY, "loaded_at", "team_name", _SITE)
+    newest = F.expr("max(struct(loaded_at, game_url)).game_url AS game_url")
+    witnesses = materialize_measured(matching(named, clubs, clubs.columns).groupBy(*clubs.columns).agg(newest))
+    known = _current_names(team_games, keys.union(witnesses.select(*FACT_KEY)))
+    renamed = witnesses.join(known, [*FACT_KEY, "team_name"], "anti")
+    if renamed.isEmpty():
+        return known
+    others = matching(named, renamed, clubs.columns).join(known, list(FACT_KEY), "anti")
+    return known.union(_current_names(team_games, materialize_measured(others.select(*FACT_KEY))))
+
+
+def _current_names(team_games: DataFrame, keys: DataFrame) -> DataFrame:
+    """``side`` and ``team_name`` of some ``current_games``. Stats are read only if rows loaded together disagree."""
+    naming = matching(team_games, keys, FACT_KEY).selectExpr(*FACT_KEY, "loaded_at", "struct(side, team_name) AS club")
+    extremes = naming.groupBy(*FACT_KEY).agg(
         F.expr("max(struct(loaded_at, club)).club AS greatest"),
         F.expr("min(struct(TIMESTAMP_NTZ '1970-01-01' - loaded_at, club)).club AS least"),
     )

@@ -5,6 +5,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from scorelake.operators import facts as fact_operators
 from scorelake.operators import features, fetches
 from scorelake.operators.facts import name_clubs
 from scorelake.operators.rows import lookup_join, one_per_key
@@ -12,7 +13,7 @@ from scorelake.plans import facts, training
 from scorelake.runtime import small_frame
 from scorelake.schema import FEATURES, LABEL
 from scorelake.sources.lake import Lake
-from tests.support import assert_same_rows, fact, frame, read_table, records, setting, values, write_inputs
+from tests.support import START, assert_same_rows, fact, frame, read_table, records, setting, values, write_inputs
 
 
 def test_ties_are_settled_column_by_column_with_null_lowest_and_nan_highest(spark):
@@ -116,3 +117,22 @@ def test_a_correction_takes_the_name_of_the_current_one_of_rows_loaded_together(
     incoming = frame(spark, "team_games", [fact("u1", "OWL", loaded=1, team_name=None)])
     named = name_clubs(frame(spark, "team_games", stored), incoming)
     assert values(named, "team_name", "side") == [("Owls", 1)]
+
+
+def test_naming_groups_no_more_rows_against_a_long_history(spark, monkeypatch):
+    def game(number, team, **changes):
+        return fact(f"http://s/{number}", team, home_team="OWL", away_team="ELK", **changes)
+
+    grouped = []
+    monkeypatch.setattr(fact_operators, "materialize_measured", lambda rows: grouped.append(rows.count()) or rows)
+    history = frame(spark, "team_games", [game(number, "OWL", loaded=number) for number in range(2000)])
+    named = name_clubs(history, frame(spark, "team_games", [game("new", "OWL", team_name=None)]))
+    assert values(named, "team_name", "side") == [("OWL", 1)] and grouped == [1, 1]
+
+
+def test_a_club_exists_while_any_of_its_rows_is_not_renamed(spark):
+    stored = [fact(f"http://s/{n}", team, loaded=n) for n, team in enumerate(["OWL", "OWL", "ELK"])]
+    stored += [row | {"team_name": "Renamed", "loaded_at": START.replace(2026)} for row in stored[1:]]
+    incoming = [fact("http://s/new", team, home_team="OWL", away_team="ELK", team_name=None) for team in ("OWL", "ELK")]
+    named = name_clubs(frame(spark, "team_games", stored), frame(spark, "team_games", incoming))
+    assert values(named, "team", "team_name") == [("ELK", None), ("OWL", "OWL")]
