@@ -3,7 +3,6 @@
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 _COLUMN_LIMIT_SETTING = "spark.sql.pivotMaxValues"
 
@@ -22,14 +21,12 @@ def first_column(rows: DataFrame, *candidates: str) -> str:
     raise ValueError(f"None of these columns is there: {', '.join(candidates)}")
 
 
-def collect_columns(described: DataFrame, weight: str, name: str) -> tuple[list[Row], bool]:
-    """The rows that each describe one column of a schema to be, and whether there are more than a schema can hold.
-
-    As many as a pivot may have are taken, those of the greatest ``weight`` first. Callers keep the rest in a map.
-    """
+def collect_columns(described: DataFrame, long_form: str) -> list[Row]:
+    """The rows that each describe one column of a schema to be. Like a pivot, this refuses an unusably wide one."""
     most = int(described.sparkSession.conf.get(_COLUMN_LIMIT_SETTING))
-    columns = described.orderBy(F.desc(weight), name).take(most + 1)
-    return columns[:most], len(columns) > most
+    if len(columns := described.take(most + 1)) > most:
+        raise ValueError(f"There are over {most} column names. Use {long_form}, or raise {_COLUMN_LIMIT_SETTING}")
+    return columns
 
 
 def distinct_labels(names: Iterable[str], reserved: Iterable[str]) -> list[str]:

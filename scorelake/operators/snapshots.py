@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorelake.functions.expressions import array, computed_once, first_match, literal, quoted, struct, text_array
+from scorelake.functions.expressions import array, computed_once, first_match, literal, quoted, struct
 from scorelake.functions.text import to_number
 from scorelake.operators.columns import collect_columns, distinct_labels
 from scorelake.operators.fetches import newest, recent_pages
@@ -184,22 +184,27 @@ def tidy_columns(merged: DataFrame, page: str) -> DataFrame:
 def full_snapshot(merged: DataFrame) -> DataFrame:
     """The joined rows with one text column for every name that any page keeps; null where a page lacks it.
 
-    The schema depends on the pages, so this runs a job to learn it. If they name more columns than a schema can
-    hold, the rarest ones are kept as JSON in ``other_cells``.
+    The schema depends on the pages, so this runs a job to learn it.
     """
     columns = materialize(tidy_columns(merged, "url"))
-    usual_places = columns.groupBy("column_name").agg(F.avg("position").alias("place"), F.count("*").alias("pages"))
-    described, more = collect_columns(usual_places, "pages", "column_name")
+    described = collect_columns(columns.groupBy("column_name").agg(F.avg("position").alias("place")), "snapshot_cells")
     names = [name for _, name in sorted((column.place, column.column_name) for column in described)]
-
-    kept = columns.groupBy("url").agg(F.expr("array_sort(collect_list(struct(source_position, column_name))) AS kept"))
-    rows = lookup_join(merged.select(*SNAPSHOT_KEY, "team_name", "cell_texts"), kept, ["url"], "left")
     fixed = (*SNAPSHOT_KEY, "team_name")
     cells = (
         f"get(cell_texts, {first_match('kept.column_name', 'kept.source_position', literal(name))}) AS {quoted(label)}"
         for name, label in zip(names, distinct_labels(names, fixed))
     )
-    unnamed = f"filter(kept, own -> NOT array_contains({text_array(names)}, own.column_name))"
-    cell = struct(name="own.column_name", text="get(cell_texts, own.source_position)")
-    others = [f"to_json(transform({unnamed}, own -> {cell})) AS other_cells"] if more else []
-    return rows.selectExpr(*fixed, *cells, *others)
+    return _with_kept(merged, columns).selectExpr(*fixed, *cells)
+
+
+def snapshot_cells(merged: DataFrame) -> DataFrame:
+    """``full_snapshot`` in long form, whose columns do not depend on the pages: a row for each kept cell."""
+    rows = _with_kept(merged, materialize(tidy_columns(merged, "url")))
+    cells = rows.selectExpr(*SNAPSHOT_KEY, "team_name", "cell_texts", "posexplode(kept) AS (position, own)")
+    text = "get(cell_texts, own.source_position) AS text"
+    return cells.selectExpr(*SNAPSHOT_KEY, "team_name", "position", "own.column_name", text)
+
+
+def _with_kept(merged: DataFrame, columns: DataFrame) -> DataFrame:
+    kept = columns.groupBy("url").agg(F.expr("array_sort(collect_list(struct(source_position, column_name))) AS kept"))
+    return lookup_join(merged.select(*SNAPSHOT_KEY, "team_name", "cell_texts"), kept, ["url"], "left")
