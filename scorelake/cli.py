@@ -31,6 +31,13 @@ STREAMS = {
     "stream_backfill_progress": (start_backfill_progress, "box_fetches"),
     "stream_request_rate": (start_request_rate, "box_fetches"),
 }
+# A stream's state grows with its keys, so it is kept on the executors' disks unless the session says otherwise.
+_DEFAULT_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class _KeyValues(argparse.Action):
@@ -95,6 +102,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("scorelake").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"scorelake {name}").getOrCreate()
+    for setting, value in _DEFAULT_SETTINGS.items():
+        spark.conf.set(setting, spark.conf.get(setting, value))
     (_run_stream if name in STREAMS else _run_batch)(spark, name, **options)
 
 

@@ -43,7 +43,7 @@ def newest(parsed: DataFrame) -> DataFrame:
 
 def accepted(fetches: DataFrame, limit: int = ATTEMPT_LIMIT) -> DataFrame:
     """Every success within ``limit`` attempts: ``url``, ``fetched_at``, ``fetch_id`` and ``html``."""
-    return fetches.where(_is_accepted(limit)).select("url", *FETCH_ORDER, "html")
+    return fetches.where(is_accepted(limit)).select("url", *FETCH_ORDER, "html")
 
 
 def earliest(parsed: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def resolve_attempts(fetches: DataFrame, limit: int = ATTEMPT_LIMIT) -> DataFram
     The outcome is ``ok`` with such a fetch, ``failed`` once the attempts are used up, and otherwise ``open``.
     """
     urls = fetches.groupBy("url").agg(
-        F.expr(f"min(struct(fetched_at, fetch_id, attempt)) FILTER (WHERE {_is_accepted(limit)}) AS page"),
+        F.expr(f"min(struct(fetched_at, fetch_id, attempt)) FILTER (WHERE {is_accepted(limit)}) AS page"),
         F.expr("max(attempt) AS attempts"),
         F.expr("count(*) AS requests"),
     )
@@ -65,7 +65,7 @@ def resolve_attempts(fetches: DataFrame, limit: int = ATTEMPT_LIMIT) -> DataFram
     return urls.selectExpr("url", f"{outcome} AS outcome", "page.fetch_id", "page.attempt", "requests")
 
 
-def _is_accepted(limit: int) -> str:
+def is_accepted(limit: int = ATTEMPT_LIMIT) -> str:
     return f"{IS_OK} AND attempt <= {limit}"
 
 

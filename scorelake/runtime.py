@@ -62,12 +62,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame) -> DataFrame:
-    """``materialize`` as Parquet, so that joins are planned by the rows' real size and not by that of their source."""
+def materialize_measured(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """``materialize`` as Parquet, so that joins are planned by the rows' real size and not by that of their source.
+
+    The result belongs to the session ``reader``, or else to that of the rows.
+    """
     short_lived = rows.sparkSession.sparkContext.getLocalProperty(_SHORT_LIVED)
     folder = f"{short_lived}/{uuid.uuid4().hex}" if short_lived else new_work_dir(rows.sparkSession)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

@@ -1,10 +1,9 @@
-"""Tables in a relational database: reading them, or only some of their rows, over many connections, and filling them."""
+"""Tables in a relational database: filling them, and reading all or some of their rows over many connections."""
 
 from collections.abc import Sequence
 from itertools import batched, pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scorelake.functions.expressions import quoted, text_array
 from scorelake.sources.jdbc import PREFIX_UNITS, Database, working_name

@@ -34,6 +34,11 @@ class Folder:
     def names(self) -> set[str]:
         return {entry.getPath().getName() for entry in self._files.listStatus(self._path)} if self.exists() else set()
 
+    def matches(self, pattern: str) -> list[str]:
+        """The full paths of the entries below this folder that match a glob."""
+        found = self._files.globStatus(self._path_class(self._path, pattern))
+        return [entry.getPath().toString() for entry in found or ()]
+
     def hidden_sibling(self, suffix: str) -> str:
         """A path beside this folder that readers of its parent pass over; inside it, if it is a root."""
         full = self._files.makeQualified(self._path)

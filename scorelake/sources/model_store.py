@@ -36,7 +36,7 @@ _MODEL = ("layers", "weights", "intercept", "archive")
 
 
 class ModelStore:
-    """Parquet partitioned by ``run_id``, so that a filter on the run opens no other run's files. It is only added to."""
+    """Parquet partitioned by ``run_id``, so that a filter on the run opens no other run's files. It only grows."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -51,7 +51,7 @@ class ModelStore:
         return rows.select(*StructType.fromDDL(_SCHEMA).names)
 
     def create(self, earlier: DataFrame | None = None) -> None:
-        """Start the store, unless it exists: empty, or with the ``earlier`` runs that a stopped start has not copied."""
+        """Start the store, unless it exists: empty, or with the ``earlier`` runs that no stopped start has copied."""
         if not self.exists():
             Folder(self.spark, self.path).create()
             copied = self.read()

@@ -1,19 +1,17 @@
-"""Stored tables whose writes appear whole or not at all.
+"""The output folders of batch jobs, written by Spark and replaced without deleting anything.
 
-Spark's overwrite mode empties its target first, and its append mode doubles the rows of a repeated write. So
-each write goes to a new folder in ``_<table>.history`` beside the table, and a small numbered file under
-``_versions`` then lists the folders that make up the table. After that, superseded folders move to the history
-and new ones into the table. Its folder thus holds only committed, current files, and never two versions at once.
-Nothing is ever deleted. A table takes one writer at a time.
+Spark's overwrite mode deletes what its target holds, and does so before the new rows are written. Here a write goes to
+a new folder in ``_<table>.history`` beside the table, and a small numbered file under ``_versions`` lists the current
+folders. Then superseded folders move to the history and new ones into the table, which thus holds only whole, current
+writes. A table takes one writer at a time.
 """
 
 import json
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import date
 from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,19 +68,11 @@ class Table:
         """The folders that hold the table's current files."""
         return self._locate(self._current().folder_by_part.values())
 
-    def read(self, without_part: str | None = None) -> DataFrame:
-        """The current rows. A batch that is run again reads the table without its own earlier part."""
+    def read(self) -> DataFrame:
         version = self._current()
-        return self._read(version, version.folder_by_part.keys() - {without_part})
-
-    def read_parts(self, parts: Collection[str]) -> DataFrame:
-        return self._read(self._current(), parts)
-
-    def _read(self, version: _Version, parts: Collection[str]) -> DataFrame:
         if version.schema is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        schema = StructType.fromJson(version.schema)
-        folders = [folder for part, folder in version.folder_by_part.items() if part in parts]
+        schema, folders = StructType.fromJson(version.schema), version.folder_by_part.values()
         # Files that the table started from may be partitioned in their own way, so each such place is read apart.
         scans = [[folder] for folder in folders if _is_outside(folder)]
         scans.append(self._locate(folder for folder in folders if not _is_outside(folder)))
@@ -122,12 +112,6 @@ class Table:
         """
         return self._write(rows, self._current().number, {}, None, shared=True)
 
-    def replace_parts(self, parts: Collection[str], rows: DataFrame, part: str) -> None:
-        """Let ``rows``, as one ``part``, take the place of some parts, and leave the files of the others alone."""
-        before = self._current()
-        kept = {name: folder for name, folder in before.folder_by_part.items() if name not in parts}
-        self._write(rows, before.number, kept, part)
-
     def _write(
         self, rows: DataFrame, after: int, kept: dict[str, str], part: str | None, shared: bool = False
     ) -> DataFrame:
@@ -178,18 +162,3 @@ class Table:
 
     def _read_files(self, folders: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
-
-
-class DailyTable(Table):
-    """Parquet with a subfolder for each ``game_date``, so that some days are read without opening the others."""
-
-    def read_days(self, days: Collection[date]) -> DataFrame:
-        wanted, nothing = {f"day={day.isoformat()}" for day in days}, self.read_parts(())
-        found = [f"{part}/{day}" for part in self.folders() for day in wanted & Folder(self.spark, part).names()]
-        return self._read_files(found, nothing.schema) if found else nothing
-
-    def _write_files(self, rows: DataFrame, folder: str) -> None:
-        rows.selectExpr("*", "game_date AS day").hint("rebalance", "day").write.partitionBy("day").parquet(folder)
-
-    def _read_files(self, folders: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)

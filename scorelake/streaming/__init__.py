@@ -1,6 +1,7 @@
 """Jobs that keep stored tables current as files arrive.
 
 Each ``start_`` function takes a streaming DataFrame and returns the running query. Its progress is kept beside its
-tables, so starting it again resumes where it stopped. Every batch writes parts named after itself, so a replayed
+tables, so starting it again resumes where it stopped. What a job must remember about a key lies in Spark's state
+store, so a batch's work follows its own size. Every batch adds a partition named after itself, once, so a replayed
 batch changes nothing. No job sets a watermark: games and corrections that come decades late still count.
 """

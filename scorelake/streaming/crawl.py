@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from scorelake.functions.urls import site_of
 from scorelake.operators import fetches, ledger
-from scorelake.runtime import materialize_measured
 from scorelake.sources.lake import Lake
-from scorelake.streaming.runner import CountTable, KeyedTable, start
+from scorelake.streaming.batches import BatchTable, summed
+from scorelake.streaming.runner import start
 
+MINUTES = BatchTable("request_rate", summed("site", "minute_start"))
+PROGRESS = BatchTable("backfill_progress", summed("site"))
 
-def _minutes(lake: Lake) -> CountTable:
-    return CountTable(lake.table("request_rate"), ["site", "minute_start"])
+_WATCHED = BatchTable("watched_urls")
+_PROGRESS_COUNTS = ("urls", "done_before", "fetched", "failed", "waiting")
 
 
 def start_request_rate(fetch_log: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -21,65 +22,57 @@ def start_request_rate(fetch_log: DataFrame, lake: Lake, every: str | None = Non
 
     Each batch stores its own counts and readers add them up, so the stream keeps no state and no row is too late.
     """
-    requests, table = fetch_log.drop("html"), _minutes(lake)
-    table.create(fetches.requests_per_minute(requests).schema)
+    requests = fetch_log.select("url", "status", "fetched_at")
+    MINUTES.create(lake, fetches.requests_per_minute(requests).schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.merge(fetches.requests_per_minute(batch), batch_id)
+        MINUTES.write(lake, fetches.requests_per_minute(batch), batch_id)
 
     return start(requests, store, lake, "request_rate", every)
 
 
 def request_rate(lake: Lake, limit: int = fetches.REQUESTS_PER_MINUTE) -> DataFrame:
     """The counts that ``start_request_rate`` has stored so far, with the minutes above ``limit`` flagged."""
-    return _minutes(lake).read().withColumn("over_limit", F.col("requests") > limit)
+    return MINUTES.read(lake).withColumn("over_limit", F.col("requests") > limit)
 
 
-# A URL only ever moves to a later stage, so an accepted success overrides a failure.
-_WAITING, _FAILED, _FETCHED, _DONE_BEFORE = range(4)
-_STAGES = {"done_before": _DONE_BEFORE, "fetched": _FETCHED, "failed": _FAILED, "waiting": _WAITING}
+def start_backfill_progress(box_fetches: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Keep ``backfill_progress`` current: per site, how many of the ledger's URLs are done, failed and waiting.
 
+    Every start adds the ledger's new URLs to those it watches. A waiting URL counts as failed from its first settled
+    fetch on, and as fetched from its first accepted one. Each batch stores these moves, and readers add them up.
+    """
+    watched, accepted = _watch_ledger(lake), fetches.is_accepted()
+    settling = box_fetches.where(f"{accepted} OR attempt >= {fetches.ATTEMPT_LIMIT}")
+    steps = settling.selectExpr("url", f"explode(array(false, {accepted})) AS has_page").dropDuplicates()
+    moved = steps.join(watched.where("pending"), "url")
+    changes = _counts(watched, urls="1", done_before="NOT pending", waiting="pending").union(
+        _counts(moved, fetched="has_page", failed="if(has_page, -1, 1)", waiting="if(has_page, 0, -1)")
+    )
+    PROGRESS.create(lake, changes.schema)
 
-def _as_counts(urls: DataFrame, weight: str) -> DataFrame:
-    """What each URL adds to its site's counts: ``weight`` to the total and to the count of its ``stage``."""
-    stages = (f"if(stage = {stage}, {weight}, 0L) AS {name}" for name, stage in _STAGES.items())
-    return urls.selectExpr(f"{site_of('url')} AS site", f"{weight} AS urls", *stages)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        PROGRESS.write(lake, PROGRESS.resolve(batch), batch_id)
 
+    return start(changes, store, lake, "backfill_progress", every)
 
-def _per_site(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("site").sum("urls", *_STAGES).toDF("site", "urls", *_STAGES)
 
+def _watch_ledger(lake: Lake) -> DataFrame:
+    """Each ``url`` of the ledger once, and whether it was ``pending`` when first seen, as a stream."""
+    urls = ledger.ledger_state(lake.read("game_urls"))
+    urls = urls.selectExpr("game_url AS url", f"scraped_status = {ledger.PENDING} AS pending")
+    _WATCHED.create(lake, urls.schema)
+    # The stream also reads what a killed write has left, so that must count as watched.
+    watched = lake.spark.read.schema(urls.schema).parquet(lake.path(_WATCHED.name), recursiveFileLookup=True)
+    _WATCHED.write(lake, urls.join(watched, "url", "anti"), max(_WATCHED.batches(lake)) + 1)
+    return lake.spark.readStream.schema(urls.schema).parquet(lake.path(_WATCHED.name), recursiveFileLookup=True)
 
-def start_backfill_progress(box_fetches: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Keep ``backfill_progress`` current: per site, how many of the ledger's URLs are done, failed and waiting.
 
-    Every start counts the whole ledger against the stages stored in ``url_stages``, which also repairs a batch
-    that was cut short. After that a batch only moves the URLs that it advances from one count to another.
-    """
-    progress, stages = lake.table("backfill_progress"), KeyedTable(lake.table("url_stages"), ["url"], ["stage"])
-    stages.create(StructType.fromDDL("url string, stage int"))
-    first_stage = f"if(scraped_status = {ledger.PENDING}, {_WAITING}, {_DONE_BEFORE}) AS first_stage"
-    state = ledger.ledger_state(lake.read("game_urls"))
-    listed = materialize_measured(state.selectExpr("game_url AS url", first_stage))
-
-    def with_stage(urls: DataFrame, stored: DataFrame) -> DataFrame:
-        return urls.join(stored, "url", "left").withColumn("stage", F.greatest("first_stage", "stage"))
-
-    def advance(batch: DataFrame, batch_id: int) -> None:
-        settled = fetches.resolve_attempts(batch).where("outcome <> 'open'")
-        stage = f"if(outcome = 'ok', {_FETCHED}, {_FAILED}) AS stage"
-        reached = materialize_measured(settled.selectExpr("url", stage))
-        urls = listed.join(reached.withColumnRenamed("stage", "reached"), "url")
-        # The lookup includes an earlier try of this batch, as the count made at the start did.
-        moved = with_stage(urls, stages.lookup(reached)).where("reached > stage")
-        moves = moved.selectExpr("url", "stack(2, stage, -1L, reached, 1L) AS (stage, weight)")
-        progress.publish(_per_site(progress.read().union(_as_counts(moves, "weight"))))
-        stages.merge(reached, batch_id)
-
-    progress.publish(_per_site(_as_counts(with_stage(listed, stages.read()), "1L")))
-    return start(box_fetches.drop("html"), advance, lake, "backfill_progress", every)
+def _counts(rows: DataFrame, **changes: str) -> DataFrame:
+    counts = (f"bigint({changes.get(name, 0)}) AS {name}" for name in _PROGRESS_COUNTS)
+    return rows.selectExpr(f"{site_of('url')} AS site", *counts)
 
 
 def backfill_progress(lake: Lake) -> DataFrame:
     """The counts that ``start_backfill_progress`` has stored so far."""
-    return lake.table("backfill_progress").read()
+    return PROGRESS.read(lake)

@@ -3,61 +3,48 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scorelake.operators import box_scores, fetches, game_files
-from scorelake.operators.rows import matching
-from scorelake.runtime import concurrently, materialize, materialize_measured
+from scorelake.operators.rows import one_per_key
+from scorelake.runtime import concurrently
 from scorelake.schema import FACT_COLUMNS, FACT_KEY
 from scorelake.sources.lake import Lake
-from scorelake.streaming.runner import BatchTable, KeyedTable, start
+from scorelake.streaming.batches import BatchTable
+from scorelake.streaming.runner import improvements, start
 
-
-def _games(lake: Lake) -> KeyedTable:
-    """One row per URL that holds all its fact rows, so that another fetch replaces them together."""
-    return KeyedTable(lake.table("ingested_games"), ["url"], fetches.FETCH_ORDER, keep="first")
+# One row per URL holds all its fact rows, so that an earlier fetch that arrives late replaces them together.
+GAMES = BatchTable("ingested_games", fetches.earliest)
+BROKEN_PAGES = BatchTable("ingest_quarantine")
+RECORDS = BatchTable("loaded_records", partial(one_per_key, keys=FACT_KEY, order=game_files.RECORD_ORDER))
+BAD_RECORDS = BatchTable("load_quarantine")
 
 
 def start_page_ingest(box_fetches: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Extract arriving box-score pages into ``ingested_games``, and put broken ones in ``ingest_quarantine``.
 
-    A URL's earliest accepted fetch counts, in whatever order fetches arrive. Pages are parsed where they
-    are read, and only the bodies of broken ones go any further.
+    A URL's earliest accepted fetch counts, in whatever order fetches arrive, and later ones are not stored. Pages are
+    parsed where they are read, and only the bodies of broken ones go any further.
     """
-    games, quarantine = _games(lake), BatchTable(lake.table("ingest_quarantine"))
-    games.create(box_scores.check_pages(fetches.accepted(box_fetches)).drop("html").schema)
-    version = f"struct({', '.join(fetches.FETCH_ORDER)})"
+    checked = box_scores.check_pages(fetches.accepted(box_fetches))
+    stored = checked.drop("html").schema
+    GAMES.create(lake, stored)
+    BROKEN_PAGES.create(lake, box_scores.broken_pages(checked).schema)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        pages = fetches.accepted(batch)
-        checked, known = concurrently(
-            lake.spark,
-            lambda: materialize_measured(box_scores.check_pages(pages)),
-            lambda: games.lookup(pages, before_batch=batch_id, order_only=True),
-        )
-        known = known.selectExpr("url AS known_url", f"{version} AS known_version")
-
-        def counting(rows: DataFrame) -> DataFrame:
-            return fetches.earliest(rows).join(known, F.expr(f"url = known_url AND known_version <= {version}"), "anti")
-
-        broken, counted = box_scores.broken_pages(checked), counting(checked.select("url", *fetches.FETCH_ORDER))
         concurrently(
             lake.spark,
-            partial(games.merge, counting(checked), batch_id),
-            partial(quarantine.merge, matching(broken, counted, ["fetch_id"]), batch_id),
+            partial(GAMES.write, lake, batch.select(*stored.names), batch_id),
+            partial(BROKEN_PAGES.write, lake, box_scores.broken_pages(batch), batch_id),
         )
 
-    return start(box_fetches, ingest, lake, "page_ingest", every)
+    earliest = improvements(checked, ["url"], fetches.FETCH_ORDER, keep="first")
+    return start(earliest, ingest, lake, "page_ingest", every, "update")
 
 
 def ingested_facts(lake: Lake) -> DataFrame:
     """The fact rows that ``start_page_ingest`` has stored so far, one per game and team."""
-    return box_scores.fact_rows(_games(lake).read())
-
-
-def _records(lake: Lake) -> KeyedTable:
-    return KeyedTable(lake.table("loaded_records"), FACT_KEY, game_files.RECORD_ORDER)
+    return box_scores.fact_rows(GAMES.read(lake))
 
 
 def start_file_load(files: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -65,16 +52,15 @@ def start_file_load(files: DataFrame, lake: Lake, every: str | None = None) -> S
 
     The record of the most recently modified file counts, in whatever order files arrive.
     """
-    table, quarantine = _records(lake), BatchTable(lake.table("load_quarantine"))
     parsed = game_files.read_records(files)
-    table.create(game_files.good_records(parsed).schema)
+    RECORDS.create(lake, game_files.good_records(parsed).schema)
+    BAD_RECORDS.create(lake, game_files.bad_records(parsed).schema)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        records = materialize(batch)
         concurrently(
             lake.spark,
-            partial(table.merge, game_files.good_records(records), batch_id),
-            partial(quarantine.merge, game_files.bad_records(records), batch_id),
+            partial(RECORDS.write, lake, game_files.good_records(batch), batch_id),
+            partial(BAD_RECORDS.write, lake, game_files.bad_records(batch), batch_id),
         )
 
     return start(parsed, load, lake, "file_load", every)
@@ -82,4 +68,4 @@ def start_file_load(files: DataFrame, lake: Lake, every: str | None = None) -> S
 
 def loaded_records(lake: Lake) -> DataFrame:
     """Each game and team's newest record that ``start_file_load`` has stored, with the path it came from."""
-    return _records(lake).read().select(*FACT_COLUMNS, "path")
+    return RECORDS.read(lake).select(*FACT_COLUMNS, "path")

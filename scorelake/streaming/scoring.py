@@ -8,28 +8,25 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from scorelake.operators import matchups, reports
-from scorelake.operators.rows import matching
+from scorelake.operators.rows import matching, one_per_key
 from scorelake.runtime import concurrently, materialize
 from scorelake.schema import GAME_KEY, INPUT_SCHEMAS
 from scorelake.sources.lake import Lake
 from scorelake.sources.model_store import load_models
-from scorelake.sources.tables import DailyTable
-from scorelake.streaming.runner import BatchTable, KeyedTable, start
+from scorelake.streaming.batches import BatchTable
+from scorelake.streaming.runner import start
 
 _DAY = ("site", "game_date")
-_PREDICTION_SCHEMA = (
-    f"{INPUT_SCHEMAS['slate_games']}, side int, model string, team_name string, run_id string, predicted_score double"
+_SCORE_SCHEMA = (
+    f"{INPUT_SCHEMAS['slate_games']}, side int, model string, team_name string, run_id string, predicted_score double, "
+    "reason string"
 )
 _OUTBOX_SCHEMA = "site string, game_date date, games int, recipients string, subject string, body string"
 
-
-def _predictions(lake: Lake) -> DailyTable:
-    return DailyTable(lake.spark, lake.path("live_predictions"))
-
-
-def _outbox(lake: Lake) -> KeyedTable:
-    """Games are only ever added to a day, so its message with the most games is the current one."""
-    return KeyedTable(lake.table("live_outbox"), _DAY, ["games"])
+# Predictions and skipped games are one write, so that a game is in just one of them whatever changes before a replay.
+SCORES = BatchTable("live_scores", by="game_date")
+# Games are only ever added to a day, so its message with the most games is the current one.
+OUTBOX = BatchTable("live_outbox", partial(one_per_key, keys=_DAY, order=["games"]))
 
 
 def start_slate_scoring(
@@ -37,42 +34,42 @@ def start_slate_scoring(
 ) -> StreamingQuery:
     """Score each game once, when it is first listed, with the averages and models stored at that time.
 
-    Writes ``live_predictions`` and ``live_skipped_games``, and renews the message in ``live_outbox`` of every
-    site and day that a batch adds games to.
+    Writes ``live_scores``, in which a game that is skipped has a ``reason`` instead, and renews the message in
+    ``live_outbox`` of every site and day that a batch adds games to.
     """
-    listed = KeyedTable(lake.table("listed_games"), GAME_KEY, [])
-    predictions, skipped, outbox = _predictions(lake), BatchTable(lake.table("live_skipped_games")), _outbox(lake)
-    listed.create(slate.select(*GAME_KEY).schema)
-    predictions.create(StructType.fromDDL(_PREDICTION_SCHEMA))
-    outbox.create(StructType.fromDDL(_OUTBOX_SCHEMA))
-
-    def publish(scores: DataFrame, batch_id: int) -> None:
-        added = BatchTable(predictions).merge(scores, batch_id)
-        days = matching(predictions.read_days(added.selectExpr("collect_set(game_date)").first()[0]), added, _DAY)
-        outbox.merge(reports.daily_digest(reports.game_reports(days), recipients), batch_id)
-
-    def score(batch: DataFrame, batch_id: int) -> None:
-        known = listed.lookup(batch, before_batch=batch_id)
-        games, clubs, bundle = concurrently(
+    SCORES.create(lake, StructType.fromDDL(_SCORE_SCHEMA))
+    OUTBOX.create(lake, StructType.fromDDL(_OUTBOX_SCHEMA))
+
+    def score(games: DataFrame, batch_id: int) -> None:
+        clubs, bundle = concurrently(
             lake.spark,
-            lambda: listed.merge(matchups.distinct_games(batch).join(known, list(GAME_KEY), "anti"), batch_id),
             lambda: materialize(matchups.serving_features(lake.read("team_average"))),
             lambda: load_models(lake.read("model_store")),
         )
-        concurrently(
-            lake.spark,
-            partial(publish, matchups.score_matchups(games, matchups.complete_clubs(clubs), bundle), batch_id),
-            partial(skipped.merge, matchups.skipped_games(games, clubs), batch_id),
-        )
+        scores = matchups.score_matchups(games, matchups.complete_clubs(clubs), bundle)
+        outcomes = scores.unionByName(matchups.skipped_games(games, clubs), allowMissingColumns=True)
+        added = _predictions(SCORES.write(lake, outcomes, batch_id))
+        days = _predictions(SCORES.rows(lake, of=added.selectExpr("collect_set(game_date)").first()[0]))
+        game_reports = reports.game_reports(matching(days, added, _DAY))
+        OUTBOX.write(lake, reports.daily_digest(game_reports, recipients), batch_id)
+
+    return start(slate.select(*GAME_KEY).dropDuplicates(), score, lake, "slate_scoring", every)
+
 
-    return start(slate, score, lake, "slate_scoring", every)
+def _predictions(scores: DataFrame) -> DataFrame:
+    return scores.where("reason IS NULL").drop("reason")
 
 
 def live_predictions(lake: Lake) -> DataFrame:
     """The predictions that ``start_slate_scoring`` has stored so far."""
-    return _predictions(lake).read()
+    return _predictions(SCORES.read(lake))
+
+
+def live_skipped_games(lake: Lake) -> DataFrame:
+    """The games that could not be scored when they were listed, and which club was the cause."""
+    return SCORES.read(lake).where("reason IS NOT NULL").select(*GAME_KEY, "side", "team_name", "reason")
 
 
 def live_outbox(lake: Lake) -> DataFrame:
     """The current message for each site and day."""
-    return _outbox(lake).read()
+    return OUTBOX.read(lake)

@@ -80,4 +80,5 @@ def test_long_lists_give_the_lines_of_small_files(spark, tmp_path, small_splits)
         path.write_bytes("".join(line + draw.choice(["\n", "\r", "\r\n"]) for line in lines).encode())
         files.append(dict(path=f"file:{path}", content=path.read_bytes().decode()))
     inputs = write_inputs(tmp_path, url_files=files)
-    assert_same_rows(ledger.load_url_ledger(spark, inputs, lists_dir=str(folder)), ledger.load_url_ledger(spark, inputs))
+    from_files = ledger.load_url_ledger(spark, inputs, lists_dir=str(folder))
+    assert_same_rows(from_files, ledger.load_url_ledger(spark, inputs))
