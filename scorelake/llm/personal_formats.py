@@ -253,3 +253,5 @@ FORMATS = (
     _number("card", rf"\d{{13,19}}|{_NO_YEAR_BEFORE_A_CARD}\d{{4}}(?:[ -]\d{{4}}){{3}}", _card),
     _number("card", r"\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
 )
+# Finds the next place where any format may begin. The first character spares most places all the number formats.
+ANY_FORMAT = re.compile(f"{_ADDRESS}|(?=[0-9A-Zf+(])(?:{'|'.join(own.body.pattern for own in FORMATS[1:])})", re.ASCII)

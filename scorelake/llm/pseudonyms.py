@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 
 from scorelake.llm.feistel import Feistel
 from scorelake.llm.frames import hand_back, set_aside
-from scorelake.llm.personal_formats import FORMATS
+from scorelake.llm.personal_formats import ANY_FORMAT, FORMATS
 
 # Every value holds a match of this pattern, which Java and Python read alike.
 _SIGN = "[0-9@]|:[A-Fa-f]"
-_ANY_FORMAT = re.compile("|".join(each.body.pattern for each in FORMATS), re.ASCII)
 
 
 def pseudonymize(docs: DataFrame, key: bytes, restore: bool = False) -> DataFrame:
@@ -67,7 +66,7 @@ def content_key(docs: DataFrame) -> bytes:
 def _replace(line: str, cipher: Feistel) -> tuple[str, list[str]]:
     """A line with pseudonyms, and their kinds."""
     parts, kinds, done, at = [], [], 0, 0 if re.search(_SIGN, line) else len(line)
-    while found := _ANY_FORMAT.search(line, at):
+    while found := ANY_FORMAT.search(line, at):
         at = found.start() + 1
         if reading := next(_readings(line, found.start(), cipher), None):
             kind, at, pseudonym = reading

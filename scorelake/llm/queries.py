@@ -196,7 +196,8 @@ def whitened_embeddings(spark: SparkSession, input_dir: str, components: int = 8
 
     Entries are first put on a grid of 1/1024 with a large offset, so that every engine starts from the same whole
     numbers and careless centring would show. ``deviation`` is the squared distance from the mean, times ``n`` squared.
-    It outgrows a long at some millions of vectors and is then null; ``wide_deviation`` holds 38 digits.
+    It outgrows a long at some millions of vectors and is then null; ``wide_deviation`` holds 38 digits. A vector with
+    an entry too large for the grid is not usable.
     """
     on_grid = f"transform(embedding, c -> if(abs(c) < {1 << 52}, floor(1024 * double(c)) + 100000, NULL))"
     vectors = spark.read.parquet(f"{input_dir}/embeddings.parquet").selectExpr("vec_id", f"{on_grid} AS embedding")
