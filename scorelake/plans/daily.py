@@ -119,7 +119,9 @@ def _predict_day(lake: Lake, day: date, snapshot: Callable[[], DataFrame], model
 
 
 def _post_digests(lake: Lake, day: date, predictions: DataFrame, recipients: Sequence[str]) -> DataFrame:
-    return _store_day(lake, day, "outbox", reports.daily_digest(reports.game_reports(predictions), recipients))
+    """A mailer may be reading the day's messages when the job runs again."""
+    digests = reports.daily_digest(reports.game_reports(predictions), recipients)
+    return lake.table("outbox").publish(digests, part=day.isoformat())
 
 
 def _store_day(lake: Lake, day: date, name: str, rows: DataFrame) -> DataFrame:

@@ -91,30 +91,30 @@ class Table:
     def append(self, rows: DataFrame, part: str | None = None) -> DataFrame:
         """Add ``rows``, creating the table if it is absent, and return them as stored.
 
-        Writing a named ``part`` again replaces that part's rows, which makes reruns and replays harmless.
+        Writing a named ``part`` again replaces that part's rows, which makes reruns harmless.
         """
-        before = self._current()
-        if before.schema is not None:
-            stored = StructType.fromJson(before.schema).simpleString()
-            if stored != rows.schema.simpleString():
-                raise ValueError(f"Cannot append {rows.schema.simpleString()} to {self.path}, which holds {stored}")
-        return self._write(rows, before.number, before.folder_by_part, part)
+        return self._write(rows, part or uuid.uuid4().hex)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace all rows and the schema, and return the new rows as stored. They may derive from the old ones."""
-        return self._write(rows, self._current().number, {}, None)
+        return self._write(rows, None)
 
-    def publish(self, rows: DataFrame) -> DataFrame:
-        """``replace`` for a table that other jobs may be reading, at the price of computing and writing it twice.
+    def publish(self, rows: DataFrame, part: str | None = None) -> DataFrame:
+        """Replace all rows, or those of one ``part``, while others may be reading them. They are written twice.
 
         A DataFrame read from these rows keeps them whatever is written later. After other writes it lasts only until
-        its rows are superseded.
+        its rows are superseded, as it would under Spark's overwrite mode.
         """
-        return self._write(rows, self._current().number, {}, None, shared=True)
+        return self._write(rows, part, shared=True)
 
-    def _write(
-        self, rows: DataFrame, after: int, kept: dict[str, str], part: str | None, shared: bool = False
-    ) -> DataFrame:
+    def _write(self, rows: DataFrame, part: str | None, shared: bool = False) -> DataFrame:
+        """Let ``rows`` be one ``part`` of the table, or all of it."""
+        before = self._current()
+        if part and before.schema is not None:
+            stored = StructType.fromJson(before.schema).simpleString()
+            if stored != rows.schema.simpleString():
+                raise ValueError(f"Cannot append {rows.schema.simpleString()} to {self.path}, which holds {stored}")
+        after, kept = before.number, before.folder_by_part if part else {}
         folder = f"{after + 1:06d}-{uuid.uuid4().hex[:12]}{_SHARED if shared else ''}"
         schema, staged = rows.schema.toNullable(), f"{self._history}/{folder}"
         if shared:

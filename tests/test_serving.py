@@ -76,13 +76,14 @@ def as_slate(folder, sample_dir, **replaced):
 
 def test_the_daily_job_replaces_only_its_own_day(spark, data_dir, tmp_path, out):
     slate, lake = as_slate(tmp_path, data_dir), Lake(spark, data_dir, out)
-    daily.daily_predictions(spark, data_dir, out, recipients=["first@example.com"])
+    held = daily.daily_predictions(spark, data_dir, out, recipients=["first@example.com"])
     earlier = records(
         daily.daily_predictions(spark, data_dir, out, date(2025, 3, 1), ["a@example.com", "b@example.com"])
     )
     expected = run_sql(slate, query_sql("daily_digests"))
 
     assert_same_rows(daily.daily_predictions(spark, data_dir, out), expected)
+    assert set(values(held, "recipients")) == {"first@example.com"}
     assert set(values(earlier, "recipients")) == {"a@example.com, b@example.com"}
     assert_same_rows(lake.table("outbox").read(), earlier + expected)
     for table, query in (("predictions", "score_matchups"), ("skipped_games", "skipped_games")):
