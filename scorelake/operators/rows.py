@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelake.functions.expressions import quoted
@@ -66,11 +66,16 @@ def number_through(rows: DataFrame, piece: str, number: str, within: Sequence[st
     return rows.join(shifts, [*within, piece]).withColumn(number, F.col(number) + F.col("_shift")).drop("_shift")
 
 
-def number_distinct(rows: DataFrame, key: str, number: str) -> DataFrame:
-    """Each different ``key`` with its ``number`` from 1 in ascending order, sorted by many tasks."""
-    ordered = rows.select(key).distinct().orderBy(key)
+def number_rows(rows: DataFrame, order: Sequence[Column | str], number: str, within: Sequence[str] = ()) -> DataFrame:
+    """``row_number`` by a sort over many tasks, for groups ``within`` some keys that are too large for one."""
+    ordered = rows.orderBy(*within, *order)
     placed = ordered.withColumns({"_task": F.spark_partition_id(), number: F.monotonically_increasing_id()})
-    return number_through(materialize(placed), "_task", number).drop("_task")
+    return number_through(materialize(placed), "_task", number, within).drop("_task")
+
+
+def number_distinct(rows: DataFrame, key: str, number: str) -> DataFrame:
+    """Each different ``key`` with its ``number`` from 1 in ascending order."""
+    return number_rows(rows.select(key).distinct(), [key], number)
 
 
 def lookup_join(
