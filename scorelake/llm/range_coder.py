@@ -9,6 +9,7 @@ CRC-32 of the ids (32 bits each); each lane's number of code words (16 bits); th
 
 import struct
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -20,13 +21,17 @@ _MARK = b"TKR1"
 _HEADER = "<4sIII"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _LANE_IDS = 512
+_LINE_IDS = 16
 # The three mixing weights are whole numbers that sum to 2 ** 7.
 _WEIGHT_BITS = 7
-_ORDER2_BITS = 18
+# The hashed contexts of order 2. Those of order 1 follow them in the same table.
+_PAIRS = 1 << 18
 # Steps between renewals of the weights and of the order-0 table. A prime keeps periodic ids from dodging the first.
 _REFIT_STEPS = 11
 _RECOUNT_STEPS = 64
 _WORD = np.uint64(1 << 32)
+_LOW_HALF = np.uint64((1 << 32) - 1)
+_ROW_NUMBERS = np.array([[0], [1]], np.uint8)
 _FULL_RANGE = np.uint64((1 << 64) - 1)
 
 
@@ -38,15 +43,16 @@ class _Model:
     """p(id) = w0 * frequency(id) + w1 * [id is the order-1 guess] + w2 * [id is the order-2 guess], in integers.
 
     A context's guess is an id with a two-bit confidence, kept by majority vote. There is one set of weights for each
-    pair of confidences and for whether the guesses agree, fitted online by expectation-maximisation.
+    pair of confidences and for whether the guesses agree, fitted online by expectation-maximisation. Arrays with two
+    rows have one for each of the two orders, and whatever fits a byte is computed in bytes.
     """
 
     def __init__(self, vocabulary: int, lanes: int):
         self._scale = max(vocabulary.bit_length() + 3, 12)
         self.bits = self._scale + _WEIGHT_BITS
         self._counts, self._credit = np.zeros(vocabulary, np.int64), np.ones((3, 32), np.int64)
-        self._order1, self._order2 = np.zeros(vocabulary, np.int32), np.zeros(1 << _ORDER2_BITS, np.int32)
-        self._last, self._pair = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
+        self._table, self._contexts = np.zeros(_PAIRS + vocabulary, np.int32), np.zeros((2, lanes), np.int64)
+        self._contexts[0], self._last = _PAIRS, np.zeros(lanes, np.uint32)
         self._step, self._uncounted = 0, []
         self._recount()
         self._reweigh()
@@ -54,18 +60,25 @@ class _Model:
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The cumulative and the own frequency of each lane's id."""
-        (one, two), (base, first, second), narrow = self._guesses, self._mix, ids.astype(np.int32)
-        below = base * self._cumulative.take(ids) + first * (one < narrow) + second * (two < narrow)
-        self._parts = base * self._frequency.take(ids), first * (one == narrow), second * (two == narrow)
-        return below.astype(np.uint64), (self._parts[0] + self._parts[1] + self._parts[2]).astype(np.uint64)
+        self._right = self._guesses == ids
+        lower, self._hits = self._weights * (self._guesses < ids).view("u1"), self._weights * self._right.view("u1")
+        order0 = self._intervals.take(ids, mode="wrap") * self._base
+        self._own = order0 & _LOW_HALF
+        below, own = (lower[0] + lower[1]).astype(np.uint64), (self._hits[0] + self._hits[1]).astype(np.uint64)
+        return (below << self._scale) + (order0 >> 32), (own << self._scale) + self._own
 
     def find(self, targets: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold the targets: take out the two guesses' mass, then invert order 0."""
-        (one, two), (base, first, second) = self._guesses, self._mix
-        in_first = targets - base * self._cumulative.take(one) - second * (two < one)
-        in_second = targets - base * self._cumulative.take(two) - first * (one <= two)
-        rest = targets - np.minimum(np.maximum(in_first, 0), first) - np.minimum(np.maximum(in_second, 0), second)
-        return self._inverse.take((rest / base).astype(np.int64)).astype(np.int64)
+        if self._inverse is None:
+            ids = np.arange(len(self._counts), dtype=np.min_scalar_type(len(self._counts)))
+            self._inverse = np.repeat(ids, np.diff(self._cumulative))
+        second_is_lower = (self._guesses[1] < self._guesses[0]).view("u1")
+        other = self._weights[::-1] * (second_is_lower ^ _ROW_NUMBERS)
+        masses, base = self._weights.astype(np.int32) << self._scale, self._base.astype(np.int32)
+        starts = base * self._cumulative.take(self._guesses, mode="wrap") + (other.astype(np.int32) << self._scale)
+        inside = np.minimum(np.maximum(starts, targets) - starts, masses)
+        rest = (targets - inside[0] - inside[1]) / base
+        return self._inverse.take(rest.astype(np.int64), mode="wrap").astype(np.int32)
 
     def learn(self, ids: np.ndarray) -> None:
         """Take in the ids whose ``interval`` was just asked for, and predict the next ones."""
@@ -77,39 +90,42 @@ class _Model:
             self._uncounted.clear()
             self._recount()
         if self._step % _REFIT_STEPS == 0 or self._step < _REFIT_STEPS:
-            parts = np.array(self._parts, np.int64)
-            earned = [np.bincount(self._state, share, 32) for share in (parts << 8) // parts.sum(axis=0)]
+            parts = np.vstack([self._own.view(np.int64), self._hits * float(1 << self._scale)])
+            earned = [np.bincount(self._state, share, 32) for share in np.floor(256 * parts / parts.sum(axis=0))]
             self._credit += np.array(earned, np.int64) - self._credit // 2
             self._reweigh()
-        self._last, self._pair = ids, (self._last * 40503 + ids * 2654435761 >> 5) & (1 << _ORDER2_BITS) - 1
+        pairs = (self._last * 40503 + ids.view(np.uint32) * 2654435761 >> 5) & _PAIRS - 1
+        self._contexts[0], self._contexts[1], self._last = ids + _PAIRS, pairs, ids.view(np.uint32)
         self._predict()
 
     def _vote(self, ids: np.ndarray) -> None:
-        fresh = ids.astype(np.int32) << 2
-        for table, context, held in zip((self._order1, self._order2), (self._last, self._pair), self._held):
-            # Masks of all ones or all zeros choose several times faster than ``np.where`` on unpredictable flags.
-            right, unsure = (held ^ fresh) - 4 >> 31, (held & 3) - 1 >> 31
-            doubted = held - 1 & ~unsure | fresh & unsure
-            table[context] = doubted & ~right | np.minimum(held + 1, fresh + 3) & right
+        """A right guess gains confidence. A wrong one loses some, and without any it gives way to the id."""
+        right, sure = self._right, self._confidences > 0
+        change = (right & (self._confidences < 3)).view("i1") - (sure > right).view("i1")
+        self._held += ((ids << 2) - self._held) * (~(sure | right)).astype(np.int32) + change
+        self._table[self._contexts.ravel()] = self._held.ravel()
 
     def _predict(self) -> None:
-        self._held = first, second = self._order1.take(self._last), self._order2.take(self._pair)
-        self._guesses = one, two = first >> 2, second >> 2
-        self._state = ((first & 3) << 3 | (second & 3) << 1 | (one == two)).astype(np.int64)
-        masses = [weights.take(self._state) for weights in self._weights]
-        self._mix = (1 << _WEIGHT_BITS) - (masses[0] + masses[1] >> self._scale), *masses
+        self._held = self._table.take(self._contexts, mode="wrap")
+        self._guesses, self._confidences = self._held >> 2, self._held.astype(np.uint8) & 3
+        agree = (self._guesses[0] == self._guesses[1]).view("u1")
+        self._state = self._confidences[0] * 8 + self._confidences[1] * 2 + agree
+        looked_up = b"".join(map(self._state.tobytes().translate, self._weights_by_state))
+        self._weights = np.frombuffer(looked_up, np.uint8).reshape(2, -1)
+        self._base = (1 << _WEIGHT_BITS) - self._weights[0] - self._weights[1]
 
     def _recount(self) -> None:
         total, vocabulary = 1 << self._scale, len(self._counts)
         smoothed = 64 * self._counts + 1
         frequency = 1 + smoothed * (total - vocabulary) // smoothed.sum()
         frequency[frequency.argmax()] += total - frequency.sum()
-        self._frequency, self._cumulative = frequency.astype(np.int32), offsets_of(frequency).astype(np.int32)
-        self._inverse = np.repeat(np.arange(vocabulary, dtype=np.min_scalar_type(vocabulary)), frequency)
+        cumulative = offsets_of(frequency)
+        self._cumulative, self._inverse = cumulative.astype(np.int32), None
+        self._intervals = (cumulative[:-1] << 32 | frequency).view(np.uint64)
 
     def _reweigh(self) -> None:
         guesses = self._credit[1:] * ((1 << _WEIGHT_BITS) - 3) // self._credit.sum(axis=0) + 1
-        self._weights = (guesses << self._scale).astype(np.int32)
+        self._weights_by_state = [row.astype(np.uint8).tobytes().ljust(256) for row in guesses]
 
 
 def _shape(count: int) -> tuple[int, int]:
@@ -117,6 +133,12 @@ def _shape(count: int) -> tuple[int, int]:
     return lanes, -(-count // lanes)
 
 
+def _columns(rows: np.ndarray) -> Iterator[np.ndarray]:
+    """A cache line of each row at a time, which is several times faster than transposing all at once."""
+    for first in range(0, rows.shape[1], _LINE_IDS):
+        yield from rows[:, first : first + _LINE_IDS].copy().T.copy()
+
+
 def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     """A self-contained block of ids from 0 to below ``vocabulary``."""
     if not 0 < vocabulary <= MAX_VOCABULARY or ids.min(initial=0) < 0 or ids.max(initial=0) >= vocabulary:
@@ -127,17 +149,16 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     model = _Model(vocabulary, lanes)
     low, width, carry = np.zeros(lanes, np.uint64), np.full(lanes, _FULL_RANGE), np.zeros(lanes, bool)
     # Words are kept with the carry into their predecessor, which is added when all are known.
-    words, used = np.zeros((steps + 2, lanes), np.uint64), np.zeros(lanes, np.int64)
+    words, places = np.zeros((steps + 2, lanes), np.uint64), np.arange(lanes)
 
     def shift_out(some: np.ndarray) -> None:
-        row, settled = used[some], low[some]
-        words.ravel()[row * lanes + some] = settled >> 32 | carry[some] * _WORD
-        used[some], low[some] = row + 1, settled << 32
+        place, settled = places[some], low[some]
+        words.ravel()[place] = settled >> 32 | carry[some] * _WORD
+        places[some], low[some] = place + lanes, settled << 32
         width[some] <<= 32
         carry[some] = False
 
-    for column in np.ascontiguousarray(padded.reshape(lanes, steps).T):
-        column = column.astype(np.int64)
+    for column in _columns(padded.view(np.int32).reshape(lanes, steps)):
         below, own = model.interval(column)
         width >>= model.bits
         below *= width
@@ -148,6 +169,7 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
         model.learn(column)
     shift_out(np.arange(lanes))
     shift_out(np.arange(lanes))
+    used = places // lanes
     words = words[: used.max()]
     for row in range(len(words) - 1, 0, -1):
         words[row - 1] += words[row] >> 32
@@ -165,8 +187,8 @@ def decode_block(block: bytes) -> np.ndarray:
     _, count, vocabulary, checksum = struct.unpack_from(_HEADER, body)
     lanes, steps = _shape(count)
     cursor = offsets_of(np.frombuffer(body, "<u2", lanes, _HEADER_BYTES))[:-1] + 2
-    code = np.frombuffer(body, "<u4", offset=_HEADER_BYTES + 2 * lanes).astype(np.uint64)
-    value, width = code[cursor - 2] << 32 | code[cursor - 1], np.full(lanes, _FULL_RANGE)
+    code = np.frombuffer(body, "<u4", offset=_HEADER_BYTES + 2 * lanes).copy()
+    value, width = code[cursor - 2] * _WORD | code[cursor - 1], np.full(lanes, _FULL_RANGE)
     model, columns = _Model(vocabulary, lanes), np.empty((steps, lanes), "<u4")
     for step in range(steps):
         width >>= model.bits
@@ -175,9 +197,9 @@ def decode_block(block: bytes) -> np.ndarray:
         value -= below * width
         width *= own
         some = np.flatnonzero(width < _WORD)
-        value[some] = value[some] << 32 | code[cursor[some]]
+        place = cursor[some]
+        value[some], cursor[some] = value[some] << 32 | code[place], place + 1
         width[some] <<= 32
-        cursor[some] += 1
         model.learn(column)
     ids = columns.T.ravel()[:count]
     if zlib.crc32(ids) != checksum:

@@ -25,7 +25,7 @@ BLOCK_IDS = 3 << 20
 SHARD_BYTES = 32 << 20
 
 _BLOCK = "shard int, first long, n_ids long, doc_ids array<long>, lengths array<long>, code binary"
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 19
 
 
 def write_token_files(
@@ -113,8 +113,9 @@ def _filled_blocks(
     pending = []
     for batch in slices_of(batches, min(_SLICE_BYTES, 2 * block_ids)):
         ids, offsets = encoder.encode(Texts.of(batch["text"]))
-        pending.append((batch["doc_id"], np.diff(offsets) + 1, np.insert(ids, offsets[1:], end_id)))
-        pa.default_memory_pool().release_unused()
+        # A copy of the ids, because a view would keep the texts of its whole batch in memory.
+        doc_ids = pa.concat_arrays([batch["doc_id"]])
+        pending.append((doc_ids, np.diff(offsets) + 1, np.insert(ids, offsets[1:], end_id)))
         if sum(len(part[2]) for part in pending) >= block_ids:
             yield joined(pending)
     if pending:

@@ -1,21 +1,29 @@
 """Token ids from the ``tokenizers`` library, asking it only once for each word where that gives the same ids."""
 
+import codecs
 import json
 import re
-from itertools import chain
+from collections.abc import Callable
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-from scorelake.llm.arrays import Texts, offsets_of, packed
-from scorelake.llm.words import hash_spans
-
-# How much of words and their ids a task remembers before it starts afresh.
-CACHE_BYTES = 32 << 20
-_WORDS_PER_CALL = 100
+from scorelake.llm.arrays import GOLDEN, Texts, numbers_at, offsets_of, packed, ranges
+
+# A task remembers one word for each of 2 ** 20 hashes, in 32 bytes, and starts afresh after so many ids.
+_SLOT_BITS = 20
+_CACHED_IDS = 1 << 22
+# A word is known by its bytes and its length, which together fill three numbers. Longer words are not remembered.
+_KEY_BYTES = 24
+_KEY_MASKS = np.tril(np.full((_KEY_BYTES + 1, _KEY_BYTES), 255, np.uint8), -1).view("<u8").T.copy()
+# The library is fastest on short texts that come several at a time.
+_WORDS_PER_TEXT, _TEXTS_PER_CALL = 8, 32
+# A byte-level vocabulary spells a visible Latin-1 byte as itself, and the others as the characters from 256 on.
+_INVISIBLE = [byte for byte in range(256) if not chr(byte).isprintable() or byte == 0x20]
+_BYTE_ALPHABET = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 # A word that the splitting pattern leaves whole.
 _PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ÿ]+$"
 # Bytes that cannot begin white space: all but ASCII blanks and controls and four UTF-8 lead bytes.
@@ -35,8 +43,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._by_word = _splits_into_words(json.loads(definition))
-        self._unsplit = Tokenizer(self._tokenizer.model)
-        self._unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._merges_only = Tokenizer(self._tokenizer.model)
         vocabulary = self._tokenizer.get_vocab()
         self.vocabulary_size = max(vocabulary.values()) + 1
         self._token_bytes = np.zeros(self.vocabulary_size, np.int64)
@@ -45,34 +52,41 @@ class TextEncoder:
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the offsets of each text's ids among them."""
-        bounds = _word_bounds(texts) if self._by_word else texts.offsets
-        parts = Texts(texts.data, bounds).to_arrow()
-        ids = Texts.of(self._look_up(parts) if self._by_word else _encode_each(self._tokenizer, parts))
-        return ids.data.view(np.int32), ids.offsets[np.searchsorted(bounds, texts.offsets)] // 4
+        if not self._by_word:
+            ids = Texts.of(_encode_each(self._tokenizer, texts.to_arrow()))
+            return ids.data.view(np.int32), ids.offsets // 4
+        bounds = _word_bounds(texts)
+        starts, counts = self._look_up(Texts(texts.data, bounds))
+        return self._ids[ranges(starts, counts)], offsets_of(counts)[np.searchsorted(bounds, texts.offsets)]
 
     def _forget(self) -> None:
-        """Words and their ids are kept in order of arrival, and found through their sorted fingerprints."""
-        self._words, self._ids = pa.array([b""]), pa.array([b""])
-        self._hashes, self._places = np.array([np.iinfo(np.uint64).max], np.uint64), np.zeros(1, np.int32)
+        """A slot holds a word's key, and then the start and the number of its ids among ``_ids``."""
+        self._slots, self._ids, self._used = np.zeros((1 << _SLOT_BITS, 4), np.uint64), np.empty(0, np.int32), 0
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
+    def _look_up(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word's ids start among ``_ids``, and how many they are."""
+        if self._used > _CACHED_IDS:
             self._forget()
+        eight, sizes = numbers_at(words.data, "<u8", _KEY_BYTES), np.minimum(np.diff(words.offsets), _KEY_BYTES)
+        keys = [eight[8 * at :][words.offsets[:-1]] & masks[sizes] for at, masks in enumerate(_KEY_MASKS)]
+        keys[-1] |= sizes.view(np.uint64) << 56
+        slots = ((((keys[2] * GOLDEN) ^ keys[1]) * GOLDEN ^ keys[0]) * GOLDEN >> 64 - _SLOT_BITS).view(np.int64)
+        *held, places = self._slots.take(slots, axis=0).T
+        new = np.flatnonzero((held[0] != keys[0]) | (held[1] != keys[1]) | (held[2] != keys[2]) | (sizes == _KEY_BYTES))
+        places[new] = self._add(words.to_arrow().take(new))
+        kept = new[sizes[new] < _KEY_BYTES]
+        self._slots[slots[kept]] = np.column_stack([column[kept] for column in (*keys, places)])
+        return (places >> 32).view(np.int64), (places & 0xFFFFFFFF).view(np.int64)
+
+    def _add(self, words: pa.Array) -> np.ndarray:
+        """Append the ids of the different ``words`` to ``_ids``, and return each word's place as a slot holds it."""
         coded = words.dictionary_encode()
-        data, offsets = Texts.of(coded.dictionary)
-        hashes = hash_spans(data, offsets[:-1], offsets[1:])
-        order, slots = np.argsort(hashes), np.empty(len(hashes), np.int64)
-        slots[order] = np.searchsorted(self._hashes, hashes[order])
-        places = self._places[slots]
-        new = pc.not_equal(self._words.take(places), coded.dictionary).to_numpy(zero_copy_only=False)
-        added = order[new[order]]
-        places[added] = len(self._words) + np.arange(len(added))
-        self._hashes = np.insert(self._hashes, slots[added], hashes[added])
-        self._places = np.insert(self._places, slots[added], places[added])
-        unknown = coded.dictionary.take(added)
-        self._words = pa.concat_arrays([self._words, unknown])
-        self._ids = pa.concat_arrays([self._ids, self._encode_new(unknown)])
-        return self._ids.take(places).take(coded.indices)
+        ids = Texts.of(self._encode_new(coded.dictionary))
+        offsets = self._used + ids.offsets // 4
+        if offsets[-1] > len(self._ids):
+            self._ids = np.concatenate([self._ids, np.empty(offsets[-1], np.int32)])
+        self._ids[self._used : offsets[-1]], self._used = ids.data.view(np.int32), offsets[-1]
+        return (offsets[:-1] << 32 | np.diff(offsets))[coded.indices.to_numpy()]
 
     def _encode_new(self, words: pa.Array) -> pa.Array:
         """Words that begin with their blank are encoded as running text, and plain ones need not be split either."""
@@ -82,23 +96,28 @@ class TextEncoder:
         plain = pc.match_substring_regex(words.cast(pa.string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
         kinds = [np.flatnonzero(each) for each in (plain, running & ~plain, ~running)]
         ids = [
-            self._encode_running(self._unsplit, words.take(kinds[0])),
-            self._encode_running(self._tokenizer, words.take(kinds[1])),
+            self._encode_running(self._merges_only, words.take(kinds[0]), _in_byte_alphabet),
+            self._encode_running(self._tokenizer, words.take(kinds[1]), bytes.decode),
             _encode_each(self._tokenizer, words.take(kinds[2])),
         ]
         return pa.concat_arrays(ids).take(np.argsort(np.concatenate(kinds)))
 
-    def _encode_running(self, tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    def _encode_running(self, tokenizer: Tokenizer, words: pa.Array, spell: Callable[[bytes], str]) -> pa.Array:
         """Each word's ids, told apart by the bytes that they spell."""
         data, offsets = Texts.of(words)
-        calls = Texts(data, np.append(offsets[:-1:_WORDS_PER_CALL], offsets[-1])).to_arrow()
-        ids = Texts.of(_encode_each(tokenizer, calls)).data.view(np.int32)
+        texts = Texts(data, np.append(offsets[:-1:_WORDS_PER_TEXT], offsets[-1])).to_arrow()
+        ids = Texts.of(_encode_each(tokenizer, texts, spell)).data.view(np.int32)
         return packed(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
 
-def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+def _in_byte_alphabet(text: bytes) -> str:
+    return codecs.charmap_decode(text, "strict", _BYTE_ALPHABET)[0]
+
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array, spell: Callable[[bytes], str] = bytes.decode) -> pa.Array:
     """Each text's ids, as the bytes of 32-bit numbers."""
-    ids = [tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids for text in texts.to_pylist()]
+    calls = batched(map(spell, texts.to_numpy(zero_copy_only=False)), _TEXTS_PER_CALL)
+    ids = [each.ids for call in calls for each in tokenizer.encode_batch_fast(list(call), add_special_tokens=False)]
     offsets = offsets_of(np.fromiter(map(len, ids), np.int64, len(ids)))
     return packed(np.fromiter(chain.from_iterable(ids), np.int32, offsets[-1]), offsets)
 

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from scorelake.llm import word_cache
 from scorelake.llm.arrays import Texts
 from scorelake.llm.frames import stage
 from scorelake.llm.queries import read_documents, stored_token_ids
@@ -74,6 +75,16 @@ def test_the_word_cache_gives_the_ids_of_whole_texts(name):
     check()
 
 
+def test_words_that_share_a_slot_or_a_key_are_told_apart(monkeypatch):
+    monkeypatch.setattr(word_cache, "_SLOT_BITS", 3)
+    monkeypatch.setattr(word_cache, "_CACHED_IDS", 2000)
+    encoder = TextEncoder(Path(tokenizer_file("byte_bpe_50k.json")).read_text(encoding="utf-8"))
+    alike = " ".join("a" * length + end for length in range(30) for end in ("", "b", "\0"))
+    for seed in range(6):
+        texts = [alike, prose(seed % 3, 200)]
+        assert encoder.encode(Texts.of(pa.array(texts)))[0].tolist() == sum(library_ids(texts), [])
+
+
 def test_odd_rows_round_trip_through_many_shards_and_blocks(spark, out):
     rows = [(None, "no id"), (-5, None), (0, ""), (1, "twice"), (1, "twice"), (1, "under one id")]
     rows += [(2, prose(0, 40_000)), *((at, prose(at, 80)) for at in range(3, 120))]
