@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from scorelake import plans
-from scorelake.sources.files import FILES_PER_BATCH, read_arrivals, stream_text_files
+from scorelake.sources.files import FILES_PER_BATCH, read_arrivals, stream_file_paths
 from scorelake.sources.lake import Lake
 from scorelake.streaming.averages import start_team_averages
 from scorelake.streaming.crawl import start_backfill_progress, start_request_rate
@@ -92,7 +92,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
         command.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
         if table == "game_csv_files":
-            command.add_argument("--loose-files", action="store_true", help="the CSV files themselves arrive")
+            command.add_argument("--loose-files", action="store_true", help="CSV files of any size arrive instead")
     return parser
 
 
@@ -127,7 +127,7 @@ def _run_stream(
 ) -> None:
     start, table = STREAMS[name]
     if loose_files:
-        rows = stream_text_files(spark, arrivals, files_per_batch)
+        rows = stream_file_paths(spark, arrivals, files_per_batch)
     else:
         rows = read_arrivals(spark, arrivals, table, files_per_batch)
     start(rows, Lake(spark, input_dir, output_dir), every).awaitTermination()

@@ -5,6 +5,9 @@ their split and their place in it. Only one small summary of each split or piece
 number the lines and to find out where CSV records begin.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,20 +16,27 @@ from scorelake.functions.text import strip_text
 from scorelake.operators.game_files import with_headers
 from scorelake.operators.rows import number_through
 from scorelake.runtime import materialize
-from scorelake.sources.files import current_folders, in_utc
+from scorelake.sources.tables import Table
 
 LINES_PER_PIECE = 5000
 # Files up to this size, or to that of a split if less, are read as one value.
 WHOLE_FILE_BYTES = 16 << 20
+# No value can be longer, so a quote that stays open for longer is reported instead of exhausting a task's memory.
+MAX_RECORD_BYTES = (1 << 31) - 1
 
 _FILE = (
     "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
-    f"{in_utc('_metadata.file_modification_time')} AS modified_at",
+    """timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time), TIMESTAMP_NTZ '1970-01-01')
+       AS modified_at""",
 )
 
 
-def _read(spark: SparkSession, path: str, **options: object) -> DataFrame:
-    return spark.read.text(current_folders(spark, path), recursiveFileLookup=True, **options)
+def _read(spark: SparkSession, source: str | Sequence[str], **options: object) -> DataFrame:
+    if isinstance(source, str):
+        paths = Table(spark, source).folders() or [source]
+    else:
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in source]
+    return spark.read.text(paths, recursiveFileLookup=True, **options)
 
 
 def _placed(lines: DataFrame) -> DataFrame:
@@ -43,16 +53,18 @@ def read_url_lists(spark: SparkSession, path: str) -> DataFrame:
     return number_through(placed, "split", "line_no", within=["path"]).select("path", "line_no", "game_url")
 
 
-def read_csv_files(spark: SparkSession, path: str, lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
-    """The CSV files at or below ``path`` as rows of ``path``, ``content``, ``modified_at`` and ``records_before``.
+def read_csv_files(
+    spark: SparkSession, source: str | Sequence[str], lines_per_piece: int = LINES_PER_PIECE
+) -> DataFrame:
+    """A CSV file, a folder or a list of them, as rows of ``path``, ``content``, ``modified_at`` and ``records_before``.
 
     A large file gives many rows, each with the file's own header and some of its records. Of a stored table, the
     files are those of its current version.
     """
     largest = min(WHOLE_FILE_BYTES, spark._jconf.filesMaxPartitionBytes())
-    small = _read(spark, path, wholetext=True).where(f"_metadata.file_size <= {largest}")
+    small = _read(spark, source, wholetext=True).where(f"_metadata.file_size <= {largest}")
     files = small.selectExpr(_FILE[0], "make_valid_utf8(value) AS content", _FILE[1], "0L AS records_before")
-    large = _read(spark, path, lineSep="\n").where(f"_metadata.file_size > {largest}")
+    large = _read(spark, source, lineSep="\n").where(f"_metadata.file_size > {largest}")
     return files if large.isEmpty() else files.unionByName(with_headers(_pieces(_placed(large), lines_per_piece)))
 
 
@@ -84,6 +96,7 @@ def _record_starts(pieces: DataFrame) -> DataFrame:
         "path",
         "piece",
         "size(lines) AS n_lines",
+        "aggregate(lines, 0L, (total, line) -> total + octet_length(line) + 1) AS n_bytes",
         *(
             f"int(aggregate(lines, {start}, (inside, line) -> {ends_in_quotes('line', 'inside')})) AS {name}"
             for name, start in (("from_outside", "false"), ("from_inside", "true"))
@@ -94,10 +107,13 @@ def _record_starts(pieces: DataFrame) -> DataFrame:
     flips = F.count_if(F.col("from_outside") > F.col("from_inside")).over(so_far)
     fixed = F.last(F.expr("if(from_outside = from_inside, from_inside + flips, NULL)"), ignorenulls=True).over(so_far)
     starts_record = F.expr("if(NOT inside OR closed_at > 0, piece, NULL)")
+    head = f"""CASE WHEN NOT inside THEN 0 WHEN closed_at > 0 THEN closed_at
+        WHEN sum(n_bytes) OVER (PARTITION BY path, owner ORDER BY piece) <= {MAX_RECORD_BYTES} THEN n_lines
+        ELSE raise_error(concat('A quote after byte ', owner.split, ' of ', path, ' is not closed')) END"""
     return (
         summaries.withColumn("flips", flips)
         .withColumn("ends_inside", (F.coalesce(fixed, F.lit(0)) + F.col("flips")) % 2 == 1)
         .withColumn("inside", F.lag("ends_inside", default=False).over(so_far))
         .withColumn("owner", F.last(starts_record, True).over(so_far.rowsBetween(Window.unboundedPreceding, -1)))
-        .selectExpr("path", "piece", "owner", "if(inside, if(closed_at > 0, closed_at, n_lines), 0) AS head")
+        .selectExpr("path", "piece", "owner", f"{head} AS head")
     )

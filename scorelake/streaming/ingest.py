@@ -7,9 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scorelake.operators import box_scores, fetches, game_files
 from scorelake.operators.rows import one_per_key
-from scorelake.runtime import concurrently
+from scorelake.runtime import concurrently, materialize
 from scorelake.schema import FACT_COLUMNS, FACT_KEY
 from scorelake.sources.lake import Lake
+from scorelake.sources.large_files import read_csv_files
 from scorelake.streaming.batches import BatchTable
 from scorelake.streaming.runner import improvements, start
 
@@ -50,20 +51,25 @@ def ingested_facts(lake: Lake) -> DataFrame:
 def start_file_load(files: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Merge arriving game files into ``loaded_records``, and put their bad records in ``load_quarantine``.
 
-    The record of the most recently modified file counts, in whatever order files arrive.
+    The record of the most recently modified file counts, in whatever order files arrive. A stream without their
+    ``content`` names files of any size by their ``path``, and many tasks read each.
     """
-    parsed = game_files.read_records(files)
+    by_path = "content" not in files.columns
+    parsed = game_files.read_records(read_csv_files(lake.spark, []) if by_path else files)
     RECORDS.create(lake, game_files.good_records(parsed).schema)
     BAD_RECORDS.create(lake, game_files.bad_records(parsed).schema)
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        if by_path:
+            paths = [row.path for row in batch.collect()]
+            batch = materialize(game_files.read_records(read_csv_files(lake.spark, paths)))
         concurrently(
             lake.spark,
             partial(RECORDS.write, lake, game_files.good_records(batch), batch_id),
             partial(BAD_RECORDS.write, lake, game_files.bad_records(batch), batch_id),
         )
 
-    return start(parsed, load, lake, "file_load", every)
+    return start(files if by_path else parsed, load, lake, "file_load", every)
 
 
 def loaded_records(lake: Lake) -> DataFrame:

@@ -8,8 +8,11 @@ import pytest
 
 from scorelake.operators import game_files
 from scorelake.plans import ledger, loading
+from scorelake.sources import large_files
+from scorelake.sources.files import stream_file_paths
 from scorelake.sources.lake import Lake
 from scorelake.sources.large_files import read_csv_files
+from scorelake.streaming import ingest
 from tests import plain_files
 from tests.support import START, assert_same_rows, fact, records, setting, values, write_inputs
 
@@ -62,6 +65,22 @@ def test_a_folder_of_large_and_small_files_gives_the_rows_of_whole_files(spark,
         assert_same_rows(divided, job(spark, inputs))
 
 
+def test_a_stream_takes_files_larger_than_a_split(spark, tmp_path, out, small_splits):
+    content, lake = awkward_file("Game URL,Home Team,Team", 3, 90), Lake(spark, str(tmp_path), out)
+    (tmp_path / "arrivals").mkdir()
+    (tmp_path / "arrivals" / "games [1] 5%.csv").write_bytes(content.encode())
+    ingest.start_file_load(stream_file_paths(spark, str(tmp_path / "arrivals")), lake).awaitTermination()
+    expected = map(plain_files.columns, plain_files.good_records(content))
+    assert_same_rows(ingest.loaded_records(lake).drop("path"), expected)
+
+
+def test_a_quote_that_no_value_can_hold_is_reported(spark, tmp_path, small_splits, monkeypatch):
+    (tmp_path / "games.csv").write_text('Game URL,Team\nu1,"OWL\n' + "u2,OWL\n" * 500)
+    monkeypatch.setattr(large_files, "MAX_RECORD_BYTES", 2000)
+    with pytest.raises(Exception, match=r"after byte 0 of .*games\.csv is not closed"):
+        read_csv_files(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize(("content", "good", "bad"), [("", [], []), ("Game URL,Team\nu1,A\nshort\nu1,A", [1, 3], [2])])
 def test_a_merged_file_is_appended_and_its_bad_records_are_numbered(spark, tmp_path, out, content, good, bad):
     (tmp_path / "merged.csv").write_text(content)
