@@ -19,7 +19,7 @@ from scorelake.functions.urls import path_basename
 from scorelake.ml.estimators import FittedEstimator
 from scorelake.ml.models import Bundle, LinearModel, Model, Network, Scaler
 from scorelake.operators.rows import one_per_key
-from scorelake.runtime import small_frame
+from scorelake.runtime import fits_broadcast, small_frame
 from scorelake.schema import FEATURES, INPUT_SCHEMAS
 from scorelake.sources.filesystem import Folder
 from scorelake.sources.tables import Table
@@ -27,7 +27,7 @@ from scorelake.sources.tables import Table
 # The name reserved for a run's scaler, and the prefix of every artefact's path.
 SCALER_NAME = "feature_scaler"
 PATH_PREFIX = "saved_models/"
-# The search for the newest run that can be served opens so many runs at a time.
+# Beyond a few megabytes of store, the search for the newest run that can be served opens so many runs at a time.
 RUNS_PER_LOOK = 8
 
 _SCHEMA = f"{INPUT_SCHEMAS['model_store']}, archive binary"
@@ -119,7 +119,10 @@ def _looks(store: DataFrame, run_id: str | None) -> Iterator[tuple[DataFrame, bo
     if run_id is not None:
         yield _newest_servable(store.where(F.col("run_id") == run_id)), True
         return
-    while len(ids := store.select("run_id").distinct().orderBy(F.desc("run_id")).take(RUNS_PER_LOOK)) == RUNS_PER_LOOK:
+    while not fits_broadcast(store):
+        ids = store.select("run_id").distinct().orderBy(F.desc("run_id")).take(RUNS_PER_LOOK)
+        if len(ids) < RUNS_PER_LOOK:
+            break
         yield _newest_servable(store.where(F.col("run_id") >= ids[-1].run_id)), False
         store = store.where(F.col("run_id") < ids[-1].run_id)
     yield _newest_servable(store), True
