@@ -141,3 +141,16 @@ def test_a_named_load_of_files_is_appended_and_reported_once(spark, tmp_path, ou
         ("first", 2, 2, "field_count"),
         ("second", 2, 2, "field_count"),
     ]
+
+
+def test_the_sample_files_are_numbered_by_path_and_loaded_whole(spark, tiny_dir):
+    files = sorted(read_table(tiny_dir, "game_csv_files"), key=lambda file: file["path"])
+    numbered = enumerate((plain_files.good_records(file["content"]) for file in files), 1)
+    expected = ({"file_no": number} | row for number, rows in numbered for row in rows)
+    assert_same_rows(loading.load_csv_to_database(spark, tiny_dir), expected)
+
+
+def test_the_scrape_of_the_sample_ledger_tells_of_every_pending_url(spark, tiny_dir):
+    listed = plain_files.statuses(tiny_dir)
+    expected = (row for row in plain_files.scrape_pending_games(tiny_dir) if 0 in listed[row["game_url"]])
+    assert_same_rows(database_ledger.scrape_database_ledger(spark, tiny_dir), expected)
