@@ -24,9 +24,9 @@ _TOP_WEIGHT = 1_000_000
 class Mixture(NamedTuple):
     """Whole ``weights`` of any size, and the length of the mixture in blocks of ``block_size`` documents.
 
-    The weights are a table of ``source`` and ``weight``, in which null is a source like any other, or a mapping, whose
-    key ``None`` stands for all sources that it does not name, null included. Without ``n_slots`` the mixture ends at
-    the first slot whose source has no block left.
+    The weights are a table with one ``weight`` for each ``source``, in which null is a source like any other, or a
+    mapping, whose key ``None`` stands for all sources that it does not name, null included. Without ``n_slots`` the
+    mixture ends at the first slot whose source has no block left.
     """
 
     weights: Mapping[str | None, int] | DataFrame
