@@ -1,19 +1,16 @@
 """Collocations: frequent phrases whose parts mostly occur together."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorelake.llm.frames import shuffle_partitions, stage
+from scorelake.llm.frames import stage
 from scorelake.llm.phrase_counts import PhraseCounting, count_phrases
-from scorelake.operators.rows import lookup_join
+from scorelake.operators.rows import lookup_join, number_rows
 
 # The score of a phrase whose parts never occur apart.
 FULL_SCORE = 1_000_000
 ABSORBING_PERCENT = 80
 
-# How many partial rankings of a language meet in one task.
-_RANKINGS_PER_MERGE = 256
-
 
 def mine_collocations(
     docs: DataFrame, settings: PhraseCounting = PhraseCounting(), absorbing_percent: int = ABSORBING_PERCENT
@@ -42,16 +39,10 @@ def mine_collocations(
 def top_collocations(collocations: DataFrame, limit: int) -> DataFrame:
     """Each language's first ``limit`` rows with their ``rank``: by score, then occurrences, then the phrase's bytes.
 
-    A language is ranked in salted shares first, so a large one never meets in one task.
+    Many tasks sort a language together, so a large one never meets in one.
     """
-    order = (F.desc("score"), F.desc("occurrences"), "phrase")
-    rows, shares = collocations, shuffle_partitions(collocations.sparkSession)
-    while True:
-        share = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(shares))).orderBy(*order)
-        rows = rows.withColumn("rank", F.row_number().over(share)).where(F.col("rank") <= limit)
-        if shares == 1:
-            return rows
-        shares = -(-shares // _RANKINGS_PER_MERGE)
+    ranked = number_rows(collocations, [F.desc("score"), F.desc("occurrences"), "phrase"], "rank", within=["lang"])
+    return ranked.where(F.col("rank") <= limit)
 
 
 def _not_absorbed(phrases: DataFrame, percent: int) -> DataFrame:

@@ -223,7 +223,7 @@ def best_collocations(spark: SparkSession, input_dir: str, limit: int = 2000) ->
     """
     return top_collocations(mine_collocations(read_documents(spark, input_dir)), limit).selectExpr(
         "lang",
-        "bigint(rank) AS rank",
+        "rank",
         "phrase",
         "occurrences AS a",
         "first_occurrences AS l",
