@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelake.llm.frames import Scratch, hand_back, salted_join, set_aside, stage
+from scorelake.operators.rows import probably_matching
 
 _WILDCARD = "<*>"
 # A token with a letter and without a digit.
@@ -52,7 +53,8 @@ def drop_template_lines(docs: DataFrame, settings: LineDedup = LineDedup()) -> D
     with Scratch(docs.sparkSession) as scratch:
         lines = _parsed_lines(rows, settings.leading_tokens)
         leaves = lines.groupBy("leaf").agg(F.expr("count(*) AS n_rows")).where(f"n_rows >= {settings.min_documents}")
-        lines = _join(lines, scratch.stage(leaves), "leaf")
+        leaves = scratch.stage(leaves)
+        lines = _join(probably_matching(lines, leaves, "leaf"), leaves, "leaf")
         lines = scratch.stage(lines.withColumn("shape_id", F.xxhash64("leaf", "shape")))
         dropped = _join(lines.drop("shape"), _boilerplate(lines, settings, scratch), "shape_id").groupBy("document")
         dropped = stage(dropped.agg(F.expr("sort_array(collect_set(line_no)) AS dropped")))
