@@ -1,14 +1,21 @@
 """Small metadata files on any file system that the session's Hadoop configuration can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """The pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder that need not exist yet. Nothing here removes or overwrites a file."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._jvm = spark._jvm
         self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
@@ -36,7 +43,7 @@ class Folder:
 
     def matches(self, pattern: str) -> list[str]:
         """The full paths of the entries below this folder that match a glob."""
-        found = self._files.globStatus(self._path_class(self._path, pattern))
+        found = self._files.globStatus(self._path_class(escape_glob(self.full_path()), pattern))
         return [entry.getPath().toString() for entry in found or ()]
 
     def hidden_sibling(self, suffix: str) -> str:

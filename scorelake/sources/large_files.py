@@ -5,7 +5,6 @@ their split and their place in it. Only one small summary of each split or piece
 number the lines and to find out where CSV records begin.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,6 +15,7 @@ from scorelake.functions.text import strip_text
 from scorelake.operators.game_files import with_headers
 from scorelake.operators.rows import number_through
 from scorelake.runtime import materialize
+from scorelake.sources.filesystem import escape_glob
 from scorelake.sources.tables import Table
 
 LINES_PER_PIECE = 5000
@@ -35,7 +35,7 @@ def _read(spark: SparkSession, source: str | Sequence[str], **options: object) -
     if isinstance(source, str):
         paths = Table(spark, source).folders() or [source]
     else:
-        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in source]
+        paths = list(map(escape_glob, source))
     return spark.read.text(paths, recursiveFileLookup=True, **options)
 
 
@@ -59,7 +59,7 @@ def read_csv_files(
     """A CSV file, a folder or a list of them, as rows of ``path``, ``content``, ``modified_at`` and ``records_before``.
 
     A large file gives many rows, each with the file's own header and some of its records. Of a stored table, the
-    files are those of its current version.
+    files are those of its finished writes.
     """
     largest = min(WHOLE_FILE_BYTES, spark._jconf.filesMaxPartitionBytes())
     small = _read(spark, source, wholetext=True).where(f"_metadata.file_size <= {largest}")

@@ -1,18 +1,16 @@
-"""The output folders of batch jobs, written by Spark and replaced without deleting anything.
+"""The output folders of batch jobs: Spark's own files, with one ``write=`` partition for each time rows were added.
 
-Spark's overwrite mode deletes what its target holds, and does so before the new rows are written. Here a write goes to
-a new folder in ``_<table>.history`` beside the table, and a small numbered file under ``_versions`` lists the current
-folders. Then superseded folders move to the history and new ones into the table, which thus holds only whole, current
-writes. A table takes one writer at a time.
+Adding rows is a plain Spark write. It moves nothing, so readers and other appends go on undisturbed. Replacing rows
+acts like Spark's overwrite mode but deletes nothing: the new partition is written beside the table, in
+``_<table>.history``, and then changes places with those that it supersedes. That takes one writer at a time.
 """
 
 import json
 import re
 import uuid
-from bisect import bisect_left
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Sequence
 from functools import cached_property, partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,25 +18,33 @@ from pyspark.sql.types import StructType
 from scorelake.runtime import concurrently
 from scorelake.sources.filesystem import Folder
 
-# A folder with the first ending stays in the history for good, and the table shows a copy with the second added.
-_SHARED, _COPY = "-shared", "-copy"
-_SHOWN_FOLDER = re.compile(rf"[0-9]{{6,}}-[0-9a-f]{{12}}({_SHARED}{_COPY})?")
+# The columns of a partition, which text files do not tell. It is written last, so it also marks a finished write.
+_SCHEMA = "_schema.json"
+# What ``Table.create`` was given.
+_START = "_start.json"
+_PARTITION = re.compile(r"write=([0-9]+)-([0-9a-f]+)(?:-(.+))?")
+_PLAIN_NAME = re.compile(r"[0-9A-Za-z_-]{1,100}")
 
 
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    schema: dict | None = None
-    folder_by_part: dict[str, str] = field(default_factory=dict)
+class _Write(NamedTuple):
+    """The name of a partition. One without a ``part`` replaces the whole table."""
 
+    number: int
+    attempt: str
+    part: str
 
-def _file_name(version_number: int) -> str:
-    return f"{version_number:06d}.json"
+    @classmethod
+    def named(cls, folder_name: str) -> "_Write":
+        number, attempt, part = _PARTITION.fullmatch(folder_name).groups("")
+        return cls(int(number), attempt, part)
 
+    @property
+    def folder_name(self) -> str:
+        return "-".join(filter(None, (f"write={self.number:06d}", self.attempt, self.part)))
 
-def _is_outside(folder: str) -> bool:
-    """A table lists its own folders by name, so that it can be moved, and any others by full path."""
-    return "/" in folder
+    def supersedes(self, other: "_Write") -> bool:
+        """A try that never finished has the same number as the next."""
+        return self.number >= other.number and self.part in ("", other.part)
 
 
 class Table:
@@ -47,35 +53,38 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._versions = Folder(spark, f"{path}/_versions")
 
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
     @cached_property
-    def _history(self) -> str:
-        return self._folder.hidden_sibling(".history")
+    def _history(self) -> Folder:
+        return Folder(self.spark, self._folder.hidden_sibling(".history"))
+
+    @cached_property
+    def _published(self) -> Folder:
+        return Folder(self.spark, f"{self._history.path}/published")
 
     def exists(self) -> bool:
-        return self._has_version(1)
+        return self._folder.holds(_START) or bool(self._current())
 
     def parts(self) -> list[str]:
-        """The names of the writes that make up the table."""
-        return list(self._current().folder_by_part)
+        """The names of the writes that make up the table, oldest first. A name unfit for a folder shows as a digest."""
+        current = self._current()
+        return [*self._continued(current), *(write.part or write.attempt for write in current)]
 
     def folders(self) -> list[str]:
         """The folders that hold the table's current files."""
-        return self._locate(self._current().folder_by_part.values())
+        current = self._current()
+        return [*self._continued(current), *current.values()]
 
     def read(self) -> DataFrame:
-        version = self._current()
-        if version.schema is None:
+        current = self._current()
+        if (schema := self._schema(current)) is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        schema, folders = StructType.fromJson(version.schema), version.folder_by_part.values()
         # Files that the table started from may be partitioned in their own way, so each such place is read apart.
-        scans = [[folder] for folder in folders if _is_outside(folder)]
-        scans.append(self._locate(folder for folder in folders if not _is_outside(folder)))
+        scans = [*([folder] for folder in self._continued(current)), list(current.values())]
         frames = [self._read_files(scan, schema).to(schema) for scan in scans if scan]
         return reduce(DataFrame.union, frames) if frames else self.spark.createDataFrame([], schema).limit(0)
 
@@ -85,8 +94,9 @@ class Table:
         Columns that those files lack read as null.
         """
         if not self.exists():
-            locations = [Folder(self.spark, path).full_path() for path in existing]
-            self._commit(_Version(1, schema.toNullable().jsonValue(), dict(zip(locations, locations))))
+            places = [Folder(self.spark, path).full_path() for path in existing]
+            start = {"schema": schema.toNullable().jsonValue(), "continues": list(dict.fromkeys(places))}
+            self._folder.create_text(_START, json.dumps(start))
 
     def append(self, rows: DataFrame, part: str | None = None) -> DataFrame:
         """Add ``rows``, creating the table if it is absent, and return them as stored.
@@ -97,7 +107,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace all rows and the schema, and return the new rows as stored. They may derive from the old ones."""
-        return self._write(rows, None)
+        return self._write(rows, "")
 
     def publish(self, rows: DataFrame, part: str | None = None) -> DataFrame:
         """Replace all rows, or those of one ``part``, while others may be reading them. They are written twice.
@@ -105,57 +115,62 @@ class Table:
         A DataFrame read from these rows keeps them whatever is written later. After other writes it lasts only until
         its rows are superseded, as it would under Spark's overwrite mode.
         """
-        return self._write(rows, part, shared=True)
-
-    def _write(self, rows: DataFrame, part: str | None, shared: bool = False) -> DataFrame:
-        """Let ``rows`` be one ``part`` of the table, or all of it."""
-        before = self._current()
-        if part and before.schema is not None:
-            stored = StructType.fromJson(before.schema).simpleString()
-            if stored != rows.schema.simpleString():
-                raise ValueError(f"Cannot append {rows.schema.simpleString()} to {self.path}, which holds {stored}")
-        after, kept = before.number, before.folder_by_part if part else {}
-        folder = f"{after + 1:06d}-{uuid.uuid4().hex[:12]}{_SHARED if shared else ''}"
-        schema, staged = rows.schema.toNullable(), f"{self._history}/{folder}"
-        if shared:
-            concurrently(self.spark, *(partial(self._write_files, rows, each) for each in (staged, staged + _COPY)))
-        else:
-            self._write_files(rows, staged)
-        version = _Version(after + 1, schema.jsonValue(), {**kept, part or folder: folder})
-        self._commit(version)
-        self._show(version)
-        return self._read_files([staged if shared else f"{self.path}/{folder}"], schema)
-
-    def _show(self, version: _Version) -> None:
-        """Make the table's folder hold this version. That also completes a write that stopped after its commit."""
-        own = (folder for folder in version.folder_by_part.values() if not _is_outside(folder))
-        wanted = {folder + _COPY if folder.endswith(_SHARED) else folder for folder in own}
-        shown, history = set(filter(_SHOWN_FOLDER.fullmatch, self._folder.names())), Folder(self.spark, self._history)
-        for name in shown - wanted:
-            self._folder.move(name, history)
-        for name in wanted - shown:
-            history.move(name, self._folder)
-
-    def _locate(self, folders: Iterable[str]) -> list[str]:
-        shown = self._folder.names()
-        return [
-            folder if _is_outside(folder) else f"{self.path if folder in shown else self._history}/{folder}"
-            for folder in folders
-        ]
-
-    def _has_version(self, number: int) -> bool:
-        return self._versions.holds(_file_name(number))
-
-    def _current(self) -> _Version:
-        """Versions are numbered without gaps, so a few probes find the last one however many there are."""
-        beyond = 1
-        while self._has_version(beyond):
-            beyond *= 2
-        last = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda number: not self._has_version(number)) - 1
-        return _Version(**json.loads(self._versions.read_text(_file_name(last)))) if last else _Version()
-
-    def _commit(self, version: _Version) -> None:
-        self._versions.create_text(_file_name(version.number), json.dumps(asdict(version)))
+        return self._write(rows, part or "", published=True)
+
+    def _write(self, rows: DataFrame, part: str, published: bool = False) -> DataFrame:
+        """Let ``rows`` be one ``part`` of the table, or all of it. If ``published``, readers get a lasting copy."""
+        before, schema = self._current(), rows.schema.toNullable()
+        stored = self._schema(before) if part else None
+        if stored is not None and stored.simpleString() != schema.simpleString():
+            raise ValueError(f"Cannot append {schema.simpleString()} to {self.path}, a {stored.simpleString()}")
+        if part and not _PLAIN_NAME.fullmatch(part):
+            part = uuid.uuid5(uuid.NAMESPACE_OID, part).hex
+        write = _Write(max(before).number + 1 if before else 1, uuid.uuid4().hex[:12], part)
+        target = self._history if any(map(write.supersedes, self._shown())) else self._folder
+        places = [self._published, target] if published else [target]
+        folders = [f"{place.path}/{write.folder_name}" for place in places]
+        concurrently(self.spark, *(partial(self._write_files, rows, folder) for folder in folders))
+        for place in places:
+            place.create_text(f"{write.folder_name}/{_SCHEMA}", schema.json())
+        self._swap()
+        return self._read_files([folders[0] if published else f"{self.path}/{write.folder_name}"], schema)
+
+    def _swap(self) -> None:
+        """Exchange superseded partitions for their successors. That also completes a swap that was stopped."""
+        current, shown = self._current().keys(), self._shown()
+        for old in shown - current:
+            if any(new.supersedes(old) for new in current):
+                self._history.create()
+                self._folder.move(old.folder_name, self._history)
+        for new in current - shown:
+            self._history.move(new.folder_name, self._folder)
+
+    def _shown(self) -> set[_Write]:
+        return set(map(_Write.named, filter(_PARTITION.fullmatch, self._folder.names())))
+
+    def _current(self) -> dict[_Write, str]:
+        """The finished writes that no later one supersedes, oldest first, with the folders to read them from."""
+        finished, latest = {}, {}
+        for place in (self._history, self._folder, self._published):
+            names = (mark.split("/")[-2] for mark in place.matches(f"write=*/{_SCHEMA}"))
+            finished |= {_Write.named(name): f"{place.path}/{name}" for name in names}
+        for write in sorted(finished):
+            if not write.part:
+                latest.clear()
+            latest[write.part] = write
+        return {write: finished[write] for write in sorted(latest.values())}
+
+    def _start(self) -> dict:
+        return json.loads(self._folder.read_text(_START)) if self._folder.holds(_START) else {}
+
+    def _continued(self, current: dict[_Write, str]) -> list[str]:
+        """The files that the table started from, until it is replaced."""
+        return self._start().get("continues", []) if all(write.part for write in current) else []
+
+    def _schema(self, current: dict[_Write, str]) -> StructType | None:
+        if current:
+            return StructType.fromJson(json.loads(Folder(self.spark, current[max(current)]).read_text(_SCHEMA)))
+        return StructType.fromJson(start["schema"]) if (start := self._start()) else None
 
     def _write_files(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
