@@ -25,6 +25,9 @@ _BROKEN_RULES = {
     "quarters": f"0L + {' + '.join(QUARTERS)} > pts",
 }
 _SITE = f"coalesce({site_of('game_url')}, '') AS site"
+# Stored rows are looked up by eight bytes instead of their URL, so that larger loads can still be broadcast. A
+# collision only brings along all versions of another key.
+_KEY_HASH = f"xxhash64({', '.join(FACT_KEY)}) AS key_hash"
 
 
 def current_games(team_games: DataFrame, count_as: str | None = None) -> DataFrame:
@@ -73,20 +76,21 @@ def _telling_rows(team_games: DataFrame, keys: DataFrame, clubs: DataFrame) -> D
 
     A club's last loaded row nearly always shows that. Its other rows count only if that one has been renamed.
     """
-    named = team_games.selectExpr(*FACT_KEY, "loaded_at", "team_name", _SITE)
-    newest = F.expr("max(struct(loaded_at, game_url)).game_url AS game_url")
+    named = team_games.selectExpr("team", "team_name", "loaded_at", _SITE, _KEY_HASH)
+    newest = F.max_by("key_hash", "loaded_at").alias("key_hash")
     witnesses = materialize_measured(matching(named, clubs, clubs.columns).groupBy(*clubs.columns).agg(newest))
-    known = _current_names(team_games, keys.union(witnesses.select(*FACT_KEY)))
-    renamed = witnesses.join(known, [*FACT_KEY, "team_name"], "anti")
+    known = _current_names(team_games, keys.selectExpr(_KEY_HASH).union(witnesses.select("key_hash")))
+    renamed = witnesses.join(known.selectExpr("*", _SITE, _KEY_HASH), witnesses.columns, "anti")
     if renamed.isEmpty():
         return known
-    others = matching(named, renamed, clubs.columns).join(known, list(FACT_KEY), "anti")
-    return known.union(_current_names(team_games, materialize_measured(others.select(*FACT_KEY))))
+    others = matching(named, renamed, clubs.columns).join(known.selectExpr(_KEY_HASH), "key_hash", "anti")
+    return known.union(_current_names(team_games, materialize_measured(others.select("key_hash"))))
 
 
-def _current_names(team_games: DataFrame, keys: DataFrame) -> DataFrame:
+def _current_names(team_games: DataFrame, key_hashes: DataFrame) -> DataFrame:
     """``side`` and ``team_name`` of some ``current_games``. Stats are read only if rows loaded together disagree."""
-    naming = matching(team_games, keys, FACT_KEY).selectExpr(*FACT_KEY, "loaded_at", "struct(side, team_name) AS club")
+    versions = team_games.selectExpr(*FACT_KEY, "loaded_at", "struct(side, team_name) AS club", _KEY_HASH)
+    naming = matching(versions, key_hashes, ["key_hash"])
     extremes = naming.groupBy(*FACT_KEY).agg(
         F.expr("max(struct(loaded_at, club)).club AS greatest"),
         F.expr("min(struct(TIMESTAMP_NTZ '1970-01-01' - loaded_at, club)).club AS least"),

@@ -136,3 +136,12 @@ def test_a_club_exists_while_any_of_its_rows_is_not_renamed(spark):
     incoming = [fact("http://s/new", team, home_team="OWL", away_team="ELK", team_name=None) for team in ("OWL", "ELK")]
     named = name_clubs(frame(spark, "team_games", stored), frame(spark, "team_games", incoming))
     assert values(named, "team", "team_name") == [("ELK", None), ("OWL", "OWL")]
+
+
+def test_keys_whose_hashes_collide_keep_their_own_names(spark, monkeypatch):
+    monkeypatch.setattr(fact_operators, "_KEY_HASH", "bigint(length(team)) AS key_hash")
+    stored = [fact("http://s/1", "OWL"), fact("http://s/1", "ELK"), fact("http://s/1", "ELK", loaded=1, team_name="X")]
+    keys = [("http://s/1", "ELK"), ("http://s/2", "ELK"), ("http://s/2", "OWL"), ("http://t/2", "OWL")]
+    incoming = [fact(*key, home_team="OWL", away_team="ELK", team_name=None) for key in keys]
+    named = name_clubs(frame(spark, "team_games", stored), frame(spark, "team_games", incoming))
+    assert [name for *_, name in values(named, "game_url", "team", "team_name")] == ["X", None, "OWL", None]
