@@ -50,10 +50,11 @@ def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, so that a lost executor costs no earlier step."""
     spark = rows.sparkSession
     folder = folder or new_work_dir(spark)
-    before = {name: spark.conf.get(name) for name in _STAGING_SETTINGS}
+    # A value that a concurrent stage has set is for that one to restore.
+    before = {name: found for name, value in _STAGING_SETTINGS.items() if (found := spark.conf.get(name)) != value}
     try:
-        for name, value in _STAGING_SETTINGS.items():
-            spark.conf.set(name, value)
+        for name in before:
+            spark.conf.set(name, _STAGING_SETTINGS[name])
         rows.write.parquet(folder)
     finally:
         for name, value in before.items():
