@@ -6,20 +6,23 @@ is formed, which keeps axes of small variance accurate beside large ones and bes
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from math import sqrt
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.llm.arrays import offsets_of
 from scorelake.llm.bidiagonal import EPSILON, Bidiagonal
 from scorelake.llm.frames import hand_back, set_aside
 from scorelake.ml.pooling import pool_summaries
+from scorelake.runtime import small_frame
+
+_MODEL = "count long, mean array<double>, directions array<array<double>>, variances array<double>, total double"
 
 
 @dataclass(frozen=True, eq=False)
@@ -93,6 +96,18 @@ def identity_error(whitened: DataFrame, components: int) -> float:
     return float(np.abs(factor.T @ factor / count - np.eye(components)).max()) if count else 0.0
 
 
+def save_whitening(spark: SparkSession, model: Whitening, path: str) -> None:
+    """Write the model as one row of Parquet to the new folder ``path``, so that later vectors get the same axes."""
+    record = {name: np.asarray(values).tolist() for name, values in asdict(model).items()}
+    small_frame(spark, [record | {"total": model.total_variance}], _MODEL).write.parquet(path)
+
+
+def load_whitening(spark: SparkSession, path: str) -> Whitening:
+    count, mean, directions, variances, total = spark.read.schema(_MODEL).parquet(path).first()
+    matrix = np.reshape(directions, (len(variances), len(mean)))
+    return Whitening(count, np.array(mean), matrix, np.array(variances), total)
+
+
 class _Reduced(NamedTuple):
     """``count`` rows as their ``mean`` and a triangular ``factor`` with the Gram matrix of the centred rows."""
 
