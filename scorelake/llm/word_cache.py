@@ -42,6 +42,9 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        # The library's own cache outlives its tokenizer, so a worker would grow by megabytes with every task.
+        if hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
         self._by_word = _splits_into_words(json.loads(definition))
         self._merges_only = Tokenizer(self._tokenizer.model)
         vocabulary = self._tokenizer.get_vocab()

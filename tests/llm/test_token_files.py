@@ -1,3 +1,5 @@
+import subprocess
+import sys
 import zlib
 from itertools import accumulate
 from pathlib import Path
@@ -110,3 +112,25 @@ def test_the_documents_table(spark, tiny_dir):
 def test_an_empty_table(spark, out):
     write_token_files(frame(spark, []), out, tokenizer_file("byte_bpe_50k.json"))
     assert read_token_files(spark, out).collect() == []
+
+
+ONE_ENCODER_PER_TASK = """
+import os, random, string, sys
+from pathlib import Path
+import pyarrow as pa
+from scorelake.llm.arrays import Texts
+from scorelake.llm.word_cache import TextEncoder
+
+os.environ["TOKENIZERS_PARALLELISM"] = "false"
+draw, definition = random.Random(0), Path(sys.argv[1]).read_text(encoding="utf-8")
+words = " ".join("".join(draw.choices(string.ascii_lowercase, k=20)) for _ in range(10_000))
+for _ in range(14):
+    TextEncoder(definition).encode(Texts.of(pa.array([words])))
+    print(int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20)
+"""
+
+
+def test_a_worker_does_not_grow_with_its_number_of_tasks():
+    command = [sys.executable, "-c", ONE_ENCODER_PER_TASK, tokenizer_file("byte_bpe_50k.json")]
+    megabytes = list(map(int, subprocess.check_output(command, cwd=Path(__file__).parents[2]).split()))
+    assert min(megabytes[-2:]) - max(megabytes[2:4]) < 30
