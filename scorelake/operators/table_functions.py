@@ -8,6 +8,7 @@ from scorelake.operators.box_scores import BOX_SCORE_READER, box_of, team_rows
 from scorelake.operators.html_tables import chosen_columns, grid_of
 from scorelake.operators.schedules import SCHEDULE_READER, schedule_games
 from scorelake.operators.snapshots import PER_GAME_COLUMNS, PER_GAME_TABLE
+from scorelake.runtime import bound_arrow_batches
 
 
 def register_table_functions(spark: SparkSession) -> None:
@@ -19,6 +20,7 @@ def register_table_functions(spark: SparkSession) -> None:
 
     A page that yields nothing drops out. Spark 4.1 drops it from a ``LEFT JOIN LATERAL`` as well.
     """
+    bound_arrow_batches(spark)
     extractors = {
         "box_score_rows": (BOX_SCORE_READER, let("box", box_of("page"), team_rows("box"))),
         "schedule_rows": (SCHEDULE_READER, schedule_games("page")),
