@@ -4,17 +4,30 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from scorelake.cli import batch_commands
 from scorelake.functions.html_readers import PageReader
 from scorelake.operators.table_functions import register_table_functions
 from scorelake.sources.files import read_arrivals
 from scorelake.sources.lake import Lake
 from scorelake.streaming import ingest
-from tests.markup import simple_box_page
-from tests.support import fetch, setting, values, write_file
+from tests.markup import cells, hidden, line, schedule_page, simple_box_page, team_table
+from tests.support import assert_same_rows, fetch, records, setting, values, write_file, write_inputs
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 PAGES = 40
 PADDING = f"<p>{'x' * (1 << 20)}</p>"
+LAST_FIVE = {f"last{i}": f"L{i}" for i in range(5)}
+PER_GAME = team_table("per_game-team", dict(ranker="Rk", team="Team", fga="FGA"), cells(team="Owls", fga=80))
+ADVANCED = team_table(
+    "advanced-team",
+    dict(ranker="Rk", team="Team", efg="eFG%", opp_efg="eFG%", **LAST_FIVE),
+    cells(team="Owls", efg=".540", opp_efg=".510", **LAST_FIVE),
+)
+BODIES = {
+    "box_fetches": simple_box_page(OWL=7) + hidden("line_score", line("OWL", 1, 2, 3, 1, 7)),
+    "schedule_pages": schedule_page(("Wed, Mar 5, 2025", "Owls", "Rooks")),
+    "season_pages": PER_GAME + ADVANCED,
+}
 
 
 @pytest.fixture(autouse=True)
@@ -63,3 +76,21 @@ def test_a_lower_limit_of_the_session_is_kept(spark):
     spark.conf.set(BATCH_BYTES, "1m")
     register_table_functions(spark)
     assert spark.conf.get(BATCH_BYTES) == "1m"
+
+
+@pytest.mark.parametrize(
+    ("query", "log"),
+    [
+        ("extract_schedule", "schedule_pages"),
+    ],
+)
+def test_long_pages_give_the_rows_of_short_ones(spark, tmp_path, query, log):
+    long = padded_fetches(BODIES[log])
+    short = [page | {"html": BODIES[log]} for page in long]
+    ledger = [dict(game_url=page["url"], scraped_status=0) for page in long]
+    found, expected = (
+        records(batch_commands()[query](spark, write_inputs(tmp_path / name, game_urls=ledger, **{log: pages})))
+        for name, pages in (("long", long), ("short", short))
+    )
+    assert len(expected) >= PAGES
+    assert_same_rows(found, expected)
