@@ -82,6 +82,7 @@ def test_a_lower_limit_of_the_session_is_kept(spark):
     ("query", "log"),
     [
         ("extract_schedule", "schedule_pages"),
+        ("html_table_cells", "season_pages"),
     ],
 )
 def test_long_pages_give_the_rows_of_short_ones(spark, tmp_path, query, log):
