@@ -88,6 +88,7 @@ def test_a_lower_limit_of_the_session_is_kept(spark):
         ("footer_totals", "box_fetches"),
         ("build_team_snapshot", "season_pages"),
         ("commented_html", "box_fetches"),
+        ("compare_average_readings", "season_pages"),
     ],
 )
 def test_long_pages_give_the_rows_of_short_ones(spark, tmp_path, query, log):
