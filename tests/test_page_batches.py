@@ -89,6 +89,7 @@ def test_a_lower_limit_of_the_session_is_kept(spark):
         ("build_team_snapshot", "season_pages"),
         ("commented_html", "box_fetches"),
         ("compare_average_readings", "season_pages"),
+        ("build_snapshot_cells", "season_pages"),
     ],
 )
 def test_long_pages_give_the_rows_of_short_ones(spark, tmp_path, query, log):
