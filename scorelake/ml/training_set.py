@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from scorelake.ml.models import as_matrix
 from scorelake.ml.moments import Moments
 from scorelake.ml.pooling import pool_summaries
+from scorelake.runtime import bound_arrow_batches
 from scorelake.schema import FACT_KEY, LABEL
 
 BLOCK_ROWS = 8192
@@ -66,6 +67,8 @@ class TrainingSet:
                 rows = np.frombuffer(packed.as_buffer()).reshape(-1, width)
                 yield None, work(Block(number, rows[:, :-1], rows[:, -1]))
 
+        # Each row is a whole block, so Spark's limit on the rows of a batch does not keep it small.
+        bound_arrow_batches(self._rows.sparkSession)
         with self._lock:
             if self._blocks is None:
                 self._blocks = self._pack().persist()

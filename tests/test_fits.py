@@ -14,7 +14,7 @@ from scorelake.ml.sgd import fit_sgd
 from scorelake.ml.svr import fit_svr
 from scorelake.ml.training_set import TrainingSet
 from scorelake.runtime import small_frame
-from tests.support import values
+from tests.support import setting, values
 
 NAMES = ("a", "b", "a_plus_b", "b_again", "constant", "far")
 
@@ -143,3 +143,20 @@ def test_metrics_including_constant_labels(spark):
 def test_a_lasso_that_has_not_converged_is_an_error():
     with pytest.raises(ArithmeticError, match="not converged"):
         fit_lasso(MOMENTS, max_steps=3)
+
+
+def test_a_task_takes_its_blocks_a_few_megabytes_at_a_time(spark, monkeypatch):
+    def pool_in_one_task(blocks, summarize, merge):
+        def summarize_few(batch):
+            if batch.nbytes > 8 << 20:
+                raise MemoryError(f"{batch.num_rows} blocks came at once")
+            return summarize(batch)
+
+        return pooling.pool_summaries(blocks.coalesce(1), summarize_few, merge)
+
+    monkeypatch.setattr("scorelake.ml.training_set.pool_summaries", pool_in_one_task)
+    size, numbers = 400_000, (f"double(id) AS {name}" for name in (*NAMES, "pts"))
+    rows = spark.range(size).selectExpr("string(id) AS game_url", "'OWL' AS team", *numbers)
+    with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "64m"), training_set(rows) as training:
+        sums = training.sum_over_blocks(lambda block: np.array([len(block.labels), block.labels.sum()]))
+    assert list(sums) == [size, sum(range(size))]
