backfill_site_to_facts: shuffle only facts that have several versions

Symptom: On 0.08 GB of input the backfill wrote and read 327 MB of shuffle.
Evidence: 204 MB of it came from picking each game's current version, which sorted and shuffled 877,622 whole fact rows although only about 36,000 keys had more than one version.
Fix: Count 8-byte key hashes first and split the stored rows with the existing Bloom filter, which has at most 2^20 rows at any data size. Only rows that may have another version go through current_games; the rest go straight to the result.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1404 -> 1297 s, shuffle 3.52 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 1.38 GB, longest task 35 -> 33 s, peak JVM execution memory of a task 503 -> 210 MB; at 6 GB of input CPU 6168 -> 5992 s, shuffle 26.07 -> 13.94 GB, spill 8.86 -> 0.00 GB, read 5.41 -> 8.35 GB, longest task 197 -> 194 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1290 -> 1369 s, shuffle 3.52 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 1.39 GB, longest task 33 -> 36 s, peak JVM execution memory of a task 503 -> 210 MB.

@@ -35,6 +35,17 @@ def current_games(team_games: DataFrame, count_as: str | None = None) -> DataFra
     return one_per_key(team_games, FACT_KEY, ["loaded_at"], count_as=count_as)
 
 
+def current_stored_games(team_games: DataFrame) -> DataFrame:
+    """``current_games`` of rows that are cheap to read three times, as those of a stored table are.
+
+    Most keys have one version. Counting hashes finds the others, and only their rows are shuffled and compared.
+    """
+    hashed = team_games.selectExpr("*", _KEY_HASH)
+    repeated = hashed.groupBy("key_hash").count().where("count > 1")
+    single = probably_matching(hashed, repeated, "key_hash", "anti").drop("key_hash")
+    return single.union(current_games(probably_matching(hashed, repeated, "key_hash").drop("key_hash")))
+
+
 def versions_of(team_games: DataFrame, wanted: DataFrame) -> DataFrame:
     """All versions of the games and teams in ``wanted``. A Bloom filter stops nearly all other rows at the scan."""
     likely = probably_matching(team_games.selectExpr("*", _KEY_HASH), wanted.selectExpr(_KEY_HASH), "key_hash")

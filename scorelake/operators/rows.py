@@ -43,16 +43,19 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     return rows.join(wanted.select(*keys).distinct(), list(keys), "semi")
 
 
-def probably_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def probably_matching(
+    rows: DataFrame, wanted: DataFrame, key: str, how: Literal["semi", "anti"] = "semi"
+) -> DataFrame:
     """All ``rows`` whose integer ``key`` occurs in ``wanted`` and some others, without shuffling any of them.
 
-    Only a Bloom filter of at most ``_FILTER_WORDS`` rows is broadcast, however many keys are wanted.
+    Only a Bloom filter of at most ``_FILTER_WORDS`` rows is broadcast, however many keys are wanted. ``anti`` gives
+    exactly the remaining rows, none of which is wanted.
     """
     word = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(_FILTER_WORDS))
     bits = F.expr(" | ".join(f"shiftleft(1L, hash(bigint({key}), {salt}))" for salt in range(3)))
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == words["_word"]) & (words["_bits"].bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), passes, "semi")
+    return rows.join(F.broadcast(words), passes, how)
 
 
 def number_through(rows: DataFrame, piece: str, number: str, within: Sequence[str] = ()) -> DataFrame:

@@ -131,3 +131,20 @@ def run_selected(request, spark, folder):
 
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(rows, column):
+    """Compute ``rows``, and count the rows sent through those of its shuffles that carry ``column``."""
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    nodes, total = [execution.executedPlan()], 0
+    for node in nodes:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        elif kind == "ShuffleExchangeExec" and f'"{column}"' in node.schema().json():
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+    return total

@@ -25,6 +25,19 @@ def test_ties_are_settled_column_by_column_with_null_lowest_and_nan_highest(spar
     assert values(one_per_key(rows.where("v = 2"), ["k"], ["v"], keep="first"), "n") == ["null"]
 
 
+@pytest.mark.parametrize("filter_words", [1, 1 << 20])
+def test_stored_games_are_the_current_ones_however_full_the_filter(spark, monkeypatch, filter_words):
+    monkeypatch.setattr("scorelake.operators.rows._FILTER_WORDS", filter_words)
+    games = [fact(f"u{number % 200}", "OWL", loaded=number % 3, pts=number) for number in range(220)]
+    games += [fact("hot", "OWL", loaded=number % 2, pts=number) for number in range(100)]
+    games += [fact("twice", "OWL")] * 2 + [fact("tied", "OWL", pace=pace) for pace in (None, float("nan"), 1.0)]
+    games += [fact(*key) for key in ((None, "OWL"), ("OWL", None), (None, None), (None, None), ("", ""))]
+    games += [fact("undated", "OWL") | {"loaded_at": None}]
+    stored = frame(spark, "team_games", games)
+    assert_same_rows(fact_operators.current_stored_games(stored), fact_operators.current_games(stored))
+    assert fact_operators.current_stored_games(stored.limit(0)).isEmpty()
+
+
 @pytest.fixture
 def skewed(spark):
     rows = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
