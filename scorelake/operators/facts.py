upsert_game_facts: keep untouched stored facts out of the shuffles

Symptom: On 0.05 GB of input the upsert wrote 386 MB of shuffle and read 391 MB.
Evidence: All 850,533 stored rows were shuffled four times for about 100,000 incoming records: 217 MB to pick current versions, 30 MB to look up club names, 14 MB to find each club's last row and 13 MB to compare load times.
Fix: Thin the stored rows out at the scan. The two key lookups go through the bounded Bloom filter before their exact join, clubs are grouped before they are joined, and the result compares only keys that have several versions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1074 -> 1054 s, shuffle 3.34 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.56 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 503 -> 274 MB; at 6 GB of input CPU 3617 -> 3304 s, shuffle 27.78 -> 11.07 GB, spill 8.50 -> 0.00 GB, read 5.73 -> 8.86 GB, longest task 78 -> 86 s, peak JVM execution memory of a task 805 -> 541 MB; with hot keys, at 1 GB of input CPU 1097 -> 1090 s, shuffle 3.35 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 2.49 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 503 -> 274 MB.

@@ -71,7 +71,7 @@ def name_clubs(team_games: DataFrame, incoming: DataFrame) -> DataFrame:
 
     A correction keeps those of the stored row. Otherwise the club is the one of the game's two that current rows of
     the same site and team code name. If they name both or neither, the row stays nameless. The stored facts are
-    scanned, but what is grouped follows the incoming rows and not the length of their clubs' history.
+    scanned, but what is shuffled follows the incoming rows and the number of clubs, not the length of their history.
     """
     code = ["site", "team"]
     rows = incoming.drop("side", "team_name").selectExpr("*", _SITE)
@@ -95,7 +95,8 @@ def _telling_rows(team_games: DataFrame, keys: DataFrame, clubs: DataFrame) -> D
     """
     named = team_games.selectExpr("team", "team_name", "loaded_at", _SITE, _KEY_HASH)
     newest = F.max_by("key_hash", "loaded_at").alias("key_hash")
-    witnesses = materialize_measured(matching(named, clubs, clubs.columns).groupBy(*clubs.columns).agg(newest))
+    # Grouped first, each task shuffles one row per club. A join too large to broadcast would shuffle all its rows.
+    witnesses = materialize_measured(matching(named.groupBy(*clubs.columns).agg(newest), clubs, clubs.columns))
     known = _current_names(team_games, keys.selectExpr(_KEY_HASH).union(witnesses.select("key_hash")))
     renamed = witnesses.join(known.selectExpr("*", _SITE, _KEY_HASH), witnesses.columns, "anti")
     if renamed.isEmpty():
@@ -107,7 +108,7 @@ def _telling_rows(team_games: DataFrame, keys: DataFrame, clubs: DataFrame) -> D
 def _current_names(team_games: DataFrame, key_hashes: DataFrame) -> DataFrame:
     """``side`` and ``team_name`` of some ``current_games``. Stats are read only if rows loaded together disagree."""
     versions = team_games.selectExpr(*FACT_KEY, "loaded_at", "struct(side, team_name) AS club", _KEY_HASH)
-    naming = matching(versions, key_hashes, ["key_hash"])
+    naming = matching(probably_matching(versions, key_hashes, "key_hash"), key_hashes, ["key_hash"])
     extremes = naming.groupBy(*FACT_KEY).agg(
         F.expr("max(struct(loaded_at, club)).club AS greatest"),
         F.expr("min(struct(TIMESTAMP_NTZ '1970-01-01' - loaded_at, club)).club AS least"),
@@ -125,7 +126,7 @@ def changed_facts(team_games: DataFrame, incoming: DataFrame) -> DataFrame:
 
     ``action`` says which: ``inserted`` or ``updated``. Only the stored keys and load times are read.
     """
-    stored = matching(team_games, incoming, FACT_KEY).groupBy(*FACT_KEY).agg(F.max("loaded_at").alias("stored_at"))
+    stored = versions_of(team_games, incoming).groupBy(*FACT_KEY).agg(F.max("loaded_at").alias("stored_at"))
     later = incoming.join(stored, list(FACT_KEY), "left").where("stored_at IS NULL OR loaded_at > stored_at")
     return later.selectExpr(*incoming.columns, "if(stored_at IS NULL, 'inserted', 'updated') AS action")
 

@@ -13,7 +13,18 @@ from scorelake.plans import facts, training
 from scorelake.runtime import small_frame
 from scorelake.schema import FEATURES, LABEL
 from scorelake.sources.lake import Lake
-from tests.support import START, assert_same_rows, fact, frame, read_table, records, setting, values, write_inputs
+from tests.support import (
+    START,
+    assert_same_rows,
+    fact,
+    frame,
+    read_table,
+    records,
+    setting,
+    shuffled_rows,
+    values,
+    write_inputs,
+)
 
 
 def test_ties_are_settled_column_by_column_with_null_lowest_and_nan_highest(spark):
@@ -143,6 +154,34 @@ def test_naming_groups_no_more_rows_against_a_long_history(spark, monkeypatch):
     assert values(named, "team_name", "side") == [("OWL", 1)] and grouped == [1, 1]
 
 
+def test_a_load_too_large_to_broadcast_does_not_shuffle_the_history(spark, monkeypatch, no_broadcasts):
+    def game(number, **changes):
+        return fact(f"http://s/{number}", "OWL", home_team="OWL", away_team="ELK", **changes)
+
+    history = frame(spark, "team_games", [game(number, loaded=number) for number in range(2000)])
+    incoming = frame(spark, "team_games", [game(key, loaded=9, team_name=None) for key in (8, 9, "new")])
+    changes = fact_operators.changed_facts(history, incoming)
+    assert shuffled_rows(changes, "game_url") < 50
+    assert values(changes, "game_url", "action") == [("http://s/8", "updated"), ("http://s/new", "inserted")]
+
+    steps, materialize = [], fact_operators.materialize_measured
+    monkeypatch.setattr(fact_operators, "materialize_measured", lambda rows: steps.append(rows) or materialize(rows))
+    assert values(name_clubs(history, incoming), "team_name") == ["OWL"] * 3
+    assert [shuffled_rows(step, "team") < 50 for step in steps] == [True, True]
+
+
+def test_a_load_matches_no_null_key_and_keeps_repeated_rows(spark):
+    clubs = dict(home_team="OWL", away_team="ELK")
+    stored = [fact(None, "OWL"), fact("http://s/1", None, team_name="ELK"), *[fact("http://s/2", "OWL")] * 2]
+    keys = [(None, "OWL"), ("http://s/1", None), ("http://s/2", "OWL"), *[("http://s/3", "OWL")] * 2]
+    history = frame(spark, "team_games", stored)
+    incoming = frame(spark, "team_games", [fact(*key, team_name=None, **clubs) for key in keys])
+    changes = fact_operators.changed_facts(history, incoming.distinct())
+    assert values(changes, "game_url", "action") == [(url, "inserted") for url in (None, "http://s/1", "http://s/3")]
+    named = values(name_clubs(history, incoming), "game_url", "team_name")
+    assert named == [(None, None), ("http://s/1", None), ("http://s/2", "OWL"), *[("http://s/3", "OWL")] * 2]
+
+
 def test_a_club_exists_while_any_of_its_rows_is_not_renamed(spark):
     stored = [fact(f"http://s/{n}", team, loaded=n) for n, team in enumerate(["OWL", "OWL", "ELK"])]
     stored += [row | {"team_name": "Renamed", "loaded_at": START.replace(2026)} for row in stored[1:]]
